@@ -176,7 +176,8 @@ def load_manifest(files: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("delivery_id", f"explode(array{sql_list(FILE_LAYOUTS)}) AS file_name")
     )
-    found = files.groupBy("delivery_id", "file_name").agg(
+    present = files.where(F.col("file_status") != MISSING)
+    found = present.groupBy("delivery_id", "file_name").agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr(f"bool_and(file_status = '{LOADED}') AS whole"),
         combined_checksum("checksum").alias("checksum"),

@@ -12,7 +12,7 @@ from wardflow.operators.keys import without_keys_of
 from wardflow.operators.validation import CONSTRAINT_PREFIX
 from wardflow.plans.entities import APPOINTMENTS, PATIENTS
 from wardflow.plans.views import billed_by_month_and_department
-from wardflow.plans.warehouse import Warehouse
+from wardflow.plans.warehouse import Run, Warehouse
 from wardflow.schemas import DATE, LONG, TEXT, TOTAL, schema
 from wardflow.sources.store import Table
 from wardflow.streaming.runner import add_to_totals, start_stream
@@ -101,5 +101,9 @@ def track_registration_quality(
             F.expr(f"count_if(startswith(rule_name, '{CONSTRAINT_PREFIX}')) AS constraint_failures"),
         )
     )
-    store = registration_quality(warehouse).replace
+
+    def store(all_days: DataFrame, label: str) -> None:
+        # Spark saves its state only while the rows are read, so a replay must write them again too.
+        registration_quality(warehouse).replace(all_days, Run().run_id)
+
     return start_stream(warehouse, "registration-quality", counts, store, every=every, output_mode="complete")
