@@ -92,10 +92,11 @@ def test_quartiles_agree_with_numpy_for_groups_of_every_size(spark):
     rng = random.Random(1)
     groups = {size: [rng.choice([7, rng.randint(-9000, 9000)]) for _ in range(size)] for size in range(1, 40)}
     rows = [(size, Decimal(cents) / 100) for size, values in groups.items() for cents in values]
-    counts = distribution.value_counts(spark.createDataFrame(rows, "size int, x decimal(10,2)"), "x", ["size"])
-    found = distribution.quartiles(counts, ["size"], bucket_width=10)
+    table = spark.createDataFrame(rows, "size int, x decimal(10,2)")
+    counts = distribution.value_counts(table, distribution.hundredths("x"), ["size"])
+    found = distribution.quartiles(counts, ["size"], bucket_width=1000)
     assert_rows(
-        found.selectExpr("size", "double(q1)", "double(median)", "double(q3)"),
+        found.selectExpr("size", "q1 / 100", "median / 100", "q3 / 100"),
         [(size, *map(float, np.quantile(values, [0.25, 0.5, 0.75]) / 100)) for size, values in groups.items()],
     )
 

@@ -135,7 +135,7 @@ def test_month_first_wins_for_every_day_and_month(spark):
 
 
 def test_other_date_forms_can_be_given(spark):
-    dotted = [DateForm(r"(\d\d\.\d\d\.\d{4})", ("dd.MM.yyyy",))]
+    dotted = [DateForm(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy")]
     assert_parses(spark, lambda column: parse_date(column, dotted), {"05.01.2020": date(2020, 1, 5), "2020-01-05": None})
 
 

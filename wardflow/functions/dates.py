@@ -13,53 +13,49 @@ from wardflow.functions.text import sql_text, stripped_sql
 
 @dataclass(frozen=True)
 class DateForm:
-    """One way of writing a date.
+    """One way of writing a date: a regular expression for the whole text, and a Spark pattern to read it.
 
-    ``shape`` is a regular expression for the whole text whose first group is the date part.
-    ``patterns`` are the Spark date patterns to try on that part; the first to give a real day wins.
+    Without a ``pattern`` the text starts with year-month-day, and whatever follows the day is dropped.
     """
 
     shape: str
-    patterns: tuple[str, ...]
+    pattern: str | None = None
+
+    def branch_sql(self, text: str) -> str:
+        """The ``WHEN`` clause that reads ``text`` if it has this form."""
+        reading = f"try_to_date({text}, {sql_text(self.pattern)})" if self.pattern else f"try_cast({text} AS date)"
+        whole_text = sql_text(rf"^{self.shape}\z")
+        return f"WHEN {text} RLIKE {whole_text} THEN {reading}"
 
 
 _YEAR = "(?!0000)[0-9]{4}"
-_SHORT = "[0-9]{1,2}"
+_MONTH = "(?:0?[1-9]|1[0-2])"
+_DAY = "[0-9]{1,2}"
 _TIME = "(?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-# Month-first wins where both readings give a real day.
+# Month-first wins wherever the first number can be a month.
 DATE_FORMS = (
-    DateForm(f"({_YEAR}-{_SHORT}-{_SHORT})(?:[ T]{_TIME})?", ("yyyy-M-d",)),
-    DateForm(f"({_YEAR}/{_SHORT}/{_SHORT})", ("yyyy/M/d",)),
-    DateForm(f"({_SHORT}/{_SHORT}/{_YEAR})", ("M/d/yyyy", "d/M/yyyy")),
-    DateForm(f"({_SHORT}-{_SHORT}-{_YEAR})", ("M-d-yyyy", "d-M-yyyy")),
-    DateForm(f"({_YEAR}[0-9]{{4}})", ("yyyyMMdd",)),
-    DateForm(f"([A-Za-z]{{3}} {_SHORT}, {_YEAR})", ("MMM d, yyyy",)),
+    DateForm(f"{_YEAR}-{_MONTH}-{_DAY}(?:[ T]{_TIME})?"),
+    DateForm(f"{_YEAR}/{_MONTH}/{_DAY}", "yyyy/M/d"),
+    DateForm(f"{_MONTH}/{_DAY}/{_YEAR}", "M/d/yyyy"),
+    DateForm(f"{_DAY}/{_MONTH}/{_YEAR}", "d/M/yyyy"),
+    DateForm(f"{_MONTH}-{_DAY}-{_YEAR}", "M-d-yyyy"),
+    DateForm(f"{_DAY}-{_MONTH}-{_YEAR}", "d-M-yyyy"),
+    DateForm(f"{_YEAR}[0-9]{{4}}", "yyyyMMdd"),
+    DateForm(f"[A-Za-z]{{3}} {_DAY}, {_YEAR}", "MMM d, yyyy"),
 )
 
 
 def parse_date(column: str, forms: Sequence[DateForm] = DATE_FORMS) -> Column:
-    """The date in the first of ``forms`` that fits the whole stripped text, or null.
+    """The date by the first of ``forms`` that fits the stripped text; null if none does or it is no real day.
 
-    Checking the shape first means that a value meets one date parser, not all of them in turn.
+    Going by shape means that a value meets one date parser, not all of them in turn. The first form is
+    taken to be the usual one, and is tried before the text is even stripped.
     """
-    text = stripped_sql(column)
-    branches = []
-    for form in forms:
-        shape = sql_text(rf"^{form.shape}\z")
-        readings = ", ".join(_reading_sql(text, shape, pattern) for pattern in form.patterns)
-        branches.append(f"WHEN {text} RLIKE {shape} THEN coalesce({readings})")
+    branches = [forms[0].branch_sql(column), *(form.branch_sql(stripped_sql(column)) for form in forms)]
     return F.expr(f"CASE {' '.join(branches)} END")
 
 
-def _reading_sql(text: str, shape: str, pattern: str) -> str:
-    date_part = f"regexp_extract({text}, {shape}, 1)"
-    if pattern == "yyyy-M-d":
-        # By far the most common form, and a cast reads it several times faster than a pattern.
-        return f"try_cast({date_part} AS date)"
-    return f"try_to_date({date_part}, {sql_text(pattern)})"
-
-
 def completed_years(born: Column, on: Column) -> Column:
     """Age in whole years. Someone born on 29 February has a birthday on 1 March in common years."""
 

@@ -6,6 +6,8 @@ and control characters, for example. Results are the same with ANSI mode on or o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,42 +16,45 @@ from wardflow.functions.text import sql_text, stripped_sql
 _UNSIGNED = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+\z"
 _WHOLE_NUMBER = sql_text(r"^[+-]?[0-9]++\z")
 _DECIMAL_NUMBER = sql_text(rf"^[+-]?{_UNSIGNED}")
+_PLAIN_AMOUNT = sql_text(r"^[0-9]{1,15}+(?:\.[0-9]{1,15}+)?\z")
 _BELOW_ZERO = sql_text(rf"^-(?=[0.]*+[1-9]){_UNSIGNED}")
 
 MONEY_SATURATION = 10**15
 
 
-def _double_sql(column: str) -> str:
-    text = stripped_sql(column)
-    return f"CASE WHEN {text} RLIKE {_DECIMAL_NUMBER} THEN cast({text} AS double) END"
+def _if_matches_sql(column: str, pattern: str, convert: Callable[[str], str]) -> str:
+    """Convert the text if it matches, as it stands or once stripped. Few values need the costlier second try."""
+    branches = (f"WHEN {text} RLIKE {pattern} THEN {convert(text)}" for text in (column, stripped_sql(column)))
+    return f"CASE {' '.join(branches)} END"
 
 
 def strict_int(column: str) -> Column:
     """A 64-bit integer from an optional sign and digits, padding ignored. ``88.0`` and ``1e3`` give null."""
-    text = stripped_sql(column)
-    return F.expr(f"CASE WHEN {text} RLIKE {_WHOLE_NUMBER} THEN try_cast({text} AS bigint) END")
+    return F.expr(_if_matches_sql(column, _WHOLE_NUMBER, "try_cast({} AS bigint)".format))
 
 
 def lenient_int(column: str) -> Column:
     """A 64-bit integer from any decimal number, cut toward zero: ``88.0`` is 88 and ``3.9`` is 3."""
+    number = _if_matches_sql(column, _DECIMAL_NUMBER, "double({})".format)
     # The cast would take 2**63, the first double that does not fit, for the largest integer that does.
-    return F.expr(f"try_cast(nullif({_double_sql(column)}, double({2**63})) AS bigint)")
+    return F.expr(f"try_cast(nullif({number}, double({2**63})) AS bigint)")
 
 
 def money(column: str) -> Column:
     """A decimal number of any size to exactly two places, halves away from zero, or null if unreadable.
 
     Magnitudes beyond ``MONEY_SATURATION`` come back as that bound, so that a range check can tell
-    "too large" from "not a number". The double only picks the branch; the digits come from the text.
+    "too large" from "not a number".
     """
     text = stripped_sql(column)
+    # The double only picks the branch; the digits come from the text.
     return F.expr(
-        f"""CASE WHEN {text} RLIKE {_DECIMAL_NUMBER} THEN cast(CASE
-                WHEN abs(double({text})) < 1e-3 THEN 0
-                WHEN abs(double({text})) < {MONEY_SATURATION} THEN cast({text} AS decimal(18, 2))
-                WHEN double({text}) > 0 THEN {MONEY_SATURATION}
-                ELSE -{MONEY_SATURATION}
-            END AS decimal(18, 2)) END"""
+        f"""CASE WHEN {column} RLIKE {_PLAIN_AMOUNT} THEN cast({column} AS decimal(18, 2))
+                 WHEN {text} RLIKE {_DECIMAL_NUMBER} THEN CASE
+                     WHEN abs(double({text})) < 1e-3 THEN 0
+                     WHEN abs(double({text})) < {MONEY_SATURATION} THEN cast({text} AS decimal(18, 2))
+                     ELSE if(startswith({text}, '-'), -{MONEY_SATURATION}.00, {MONEY_SATURATION}.00)
+                 END END"""
     )
 
 

@@ -78,6 +78,11 @@ def normalize_enum(column: str, allowed: Iterable[str]) -> Column:
     )
 
 
+def null_if_token_sql(column: str, tokens: Iterable[str] = NULL_TOKENS) -> str:
+    """SQL for :func:`null_if_token`, for use inside larger expressions."""
+    return f"CASE WHEN {column} NOT IN {sql_list(tokens)} THEN {column} END"
+
+
 def null_if_token(column: str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Null if the text is exactly one of ``tokens``, else the text unchanged."""
-    return F.expr(f"CASE WHEN {column} NOT IN {sql_list(tokens)} THEN {column} END")
+    return F.expr(null_if_token_sql(column, tokens))

@@ -105,7 +105,7 @@ def _matches(records: DataFrame, record_count: int) -> DataFrame:
     It has the ``rule`` (which details agree), the lowest id among the sharers, and the number of
     ``strangers`` expected to share both values by chance.
     """
-    values = _values(records)
+    values = stage(_values(records), "linkage-values")
     shared = values.groupBy("value").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
     # A record has one value per letter of its name and a few more, so these lists are short.
     per_record = (

@@ -2,70 +2,74 @@
 
 Spark's exact ``percentile`` gathers all the distinct values of a group in one task. Here values are
 counted, the counts are summed into coarse buckets, and only the few buckets that hold a quartile are
-opened again. All arithmetic is decimal, so a value on a fence or an edge is judged exactly.
+opened again.
+
+The work is done in whole hundredths. Quartiles and fences are then multiples of 1/8, which doubles hold
+exactly for values of up to 12 digits, so a value that lies on a fence or an edge is judged correctly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUARTILES = {"q1": "0.25", "median": "0.5", "q3": "0.75"}
-FENCE_FACTOR = "1.5"
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+FENCE_FACTOR = 1.5
 
 # For decimal(10,2) this bounds both steps: 100,000 distinct values in a bucket, 200,000 buckets in a group.
-BUCKET_WIDTH = 1000
+BUCKET_WIDTH = 100_000
+
+
+def hundredths(column: str) -> Column:
+    """An integer or two-place decimal column in whole hundredths."""
+    return F.expr(f"bigint({column} * 100L)")
 
 
-def value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """How often (``n``) each non-null ``value`` of ``column`` occurs in each ``by`` group."""
-    values = rows.selectExpr(*by, f"{column} AS value").where("value IS NOT NULL")
+def value_counts(rows: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:
+    """How often (``n``) each non-null ``value`` occurs in each ``by`` group."""
+    values = rows.select(*by, value).toDF(*by, "value").where("value IS NOT NULL")
     return values.groupBy(*by, "value").agg(F.expr("count(*) AS n"))
 
 
 def quartiles(counts: DataFrame, by: Sequence[str] = (), bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """``q1``, ``median``, ``q3`` and the two fences of :func:`value_counts`, per non-null ``by`` group.
+    """``q1``, ``median``, ``q3`` and both fences of integer :func:`value_counts`, per non-null group.
 
     The quartile at fraction p lies at position p * (n - 1) of the n sorted values, interpolated linearly.
     """
     bucketed = counts.selectExpr("*", f"value div {bucket_width} AS bucket")
-    positions = {name: f"({fraction} * (total - 1))" for name, fraction in QUARTILES.items()}
-    holds_a_position = " OR ".join(f"{at} > below - 1 AND {at} < below + n" for at in positions.values())
+    positions = {name: f"({fraction}D * (total - 1))" for name, fraction in QUARTILES.items()}
 
-    by_bucket = Window.partitionBy(*by).orderBy("bucket")
-    everything = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = Window.partitionBy(*by).orderBy("bucket")
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wanted = (
         bucketed.groupBy(*by, "bucket")
         .agg(F.expr("sum(n) AS n"))
-        .withColumns({"below": F.sum("n").over(by_bucket) - F.col("n"), "total": F.sum("n").over(everything)})
-        .where(holds_a_position)
+        .withColumn("below", F.sum("n").over(so_far) - F.col("n"))
+        .withColumn("total", F.sum("n").over(everything))
+        .where(" OR ".join(f"{at} > below - 1 AND {at} < below + n" for at in positions.values()))
         .drop("n")
     )
 
-    in_bucket = Window.partitionBy(*by, "bucket").orderBy("value")
-    ranked = bucketed.join(wanted, [*by, "bucket"]).withColumn("through", F.col("below") + F.sum("n").over(in_bucket))
-
     def interpolated(at: str) -> str:
-        low, high = (f"min(if(through > {side}({at}), decimal_value, NULL))" for side in ("floor", "ceil"))
-        return f"cast({low} + ({high} - {low}) * cast(min({at} % 1) AS decimal(2, 2)) AS decimal(24, 4))"
+        low, high = (f"min(if(through > {side}({at}), value, NULL))" for side in ("floor", "ceil"))
+        return f"{low} + ({high} - {low}) * min({at} % 1)"
 
+    through = F.col("below") + F.sum("n").over(Window.partitionBy(*by, "bucket").orderBy("value"))
+    reach = f"{FENCE_FACTOR}D * (q3 - q1)"
     return (
-        ranked.selectExpr("*", "cast(value AS decimal(21, 2)) AS decimal_value")
+        bucketed.join(wanted, [*by, "bucket"])
+        .withColumn("through", through)
         .groupBy(*by)
         .agg(*(F.expr(f"{interpolated(at)} AS {name}") for name, at in positions.items()))
-        .selectExpr(
-            "*",
-            f"q1 - {FENCE_FACTOR} * (q3 - q1) AS lower_fence",
-            f"q3 + {FENCE_FACTOR} * (q3 - q1) AS upper_fence",
-        )
+        .selectExpr("*", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
     )
 
 
 def _with_quartiles(rows: DataFrame, column: str) -> DataFrame:
-    """The column's value counts, each beside the column's quartiles and fences."""
-    counts = value_counts(rows, column)
+    """The column's value counts, each beside the column's quartiles and fences, all in hundredths."""
+    counts = value_counts(rows, hundredths(column))
     summary = quartiles(counts).selectExpr("struct(*)").scalar()
     return counts.withColumn("summary", summary).select("value", "n", "summary.*")
 
@@ -73,9 +77,9 @@ def _with_quartiles(rows: DataFrame, column: str) -> DataFrame:
 def box_statistics(rows: DataFrame, column: str) -> DataFrame:
     """One row: quartiles, whiskers at the furthest values within the fences, and the count beyond them."""
     return _with_quartiles(rows, column).selectExpr(
-        *(f"double(min({name})) AS {name}" for name in QUARTILES),
-        "double(least(min(q1), min(if(value >= lower_fence, value, NULL)))) AS whisker_lo",
-        "double(greatest(min(q3), max(if(value <= upper_fence, value, NULL)))) AS whisker_hi",
+        *(f"min({name}) / 100 AS {name}" for name in QUARTILES),
+        "least(min(q1), min(if(value >= lower_fence, value, NULL))) / 100 AS whisker_lo",
+        "greatest(min(q3), max(if(value <= upper_fence, value, NULL))) / 100 AS whisker_hi",
         "coalesce(sum(if(value < lower_fence OR value > upper_fence, n, 0)), 0) AS outlier_count",
     )
 
@@ -83,10 +87,10 @@ def box_statistics(rows: DataFrame, column: str) -> DataFrame:
 def high_outlier_summary(rows: DataFrame, column: str) -> DataFrame:
     """One row: the outer quartiles, the upper fence, and how many of the values lie above it."""
     return _with_quartiles(rows, column).selectExpr(
-        "double(min(q1)) AS q1",
-        "double(min(q3)) AS q3",
-        "double(min(q3 - q1)) AS iqr",
-        "double(min(upper_fence)) AS upper_threshold",
+        "min(q1) / 100 AS q1",
+        "min(q3) / 100 AS q3",
+        "min(q3 - q1) / 100 AS iqr",
+        "min(upper_fence) / 100 AS upper_threshold",
         "coalesce(sum(n), 0) AS total_obs",
         "coalesce(sum(if(value > upper_fence, n, 0)), 0) AS outlier_count",
     )
@@ -98,25 +102,23 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     A bin takes its lower edge ``lo``, and only the last one also its upper edge ``hi``. If all values are
     equal, the range is widened by 0.5 each way. Without values there are no bins.
     """
-    values = rows.selectExpr(f"{column} AS value").where("value IS NOT NULL")
-    margin = "if(min(value) = max(value), 0.5, 0)"
-    span = values.selectExpr(
-        f"struct(min(value) - {margin} AS start, max(value) - min(value) + 2 * {margin} AS length) AS span"
-    ).scalar()
+    values = rows.select(hundredths(column).alias("value")).where("value IS NOT NULL")
+    margin = "if(min(value) = max(value), 50, 0)"
+    span = values.selectExpr(f"struct(min(value) - {margin} AS low, max(value) + {margin} AS high)").scalar()
     filled = (
         values.withColumn("span", span)
-        .groupBy(F.expr(f"least((value - span.start) * {bins} div span.length, {bins - 1}) AS id"))
-        .count()
+        .groupBy(F.expr(f"least((value - span.low) * {bins} div (span.high - span.low), {bins - 1}) AS id"))
+        .agg(F.expr("count(*) AS n"))
     )
     return (
         rows.sparkSession.range(bins, numPartitions=1)
         .join(filled, "id", "left")
         .withColumn("span", span)
-        .where("span.start IS NOT NULL")
+        .where("span.low IS NOT NULL")
         .selectExpr(
             "int(id) AS bin",
-            f"double(span.start * {bins} + span.length * int(id)) / {bins} AS lo",
-            f"double(span.start * {bins} + span.length * int(id + 1)) / {bins} AS hi",
-            "coalesce(count, 0) AS n",
+            f"(span.low * ({bins} - id) + span.high * id) / {100 * bins} AS lo",
+            f"(span.low * ({bins} - id - 1) + span.high * (id + 1)) / {100 * bins} AS hi",
+            "coalesce(n, 0) AS n",
         )
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
+from wardflow.operators.joins import hot_keys, lookup, salted_join
+from wardflow.operators.sizes import fits_broadcast
 from wardflow.sources.scratch import stage, stage_counted
 
 _ITERATIONS_PER_STAGE = 5

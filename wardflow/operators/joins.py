@@ -7,18 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.sizes import fits_broadcast
+
 # A key is hot once it holds one part in this many of the rows, so there are never more hot keys than this.
 HOT_KEY_PARTS = 500
 _TRACKED_KEYS = 16 * HOT_KEY_PARTS
 _SALTS_PER_PARTITION = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the hot values of ``keys``, null included, from one pass with a fixed-size sketch."""
     leaders, row_count = (

@@ -28,7 +28,7 @@ from wardflow.sources.csv_files import (
     read_whole_files,
 )
 from wardflow.sources.dataset import LazyTables, Tables
-from wardflow.sources.deliveries import FAILED, IGNORED, LOADED, MISSING, field, split_files
+from wardflow.sources.deliveries import FAILED, IGNORED, LOADED, MISSING, split_files
 from wardflow.sources.files import Folder
 from wardflow.sources.store import Batch, Facts, no_rows
 
@@ -53,27 +53,16 @@ def load_deliveries(warehouse: Warehouse, files: DataFrame, run: Run, truncate:
     """Load delivered files, held one per row, after the earlier loads or, with ``truncate``, in their place.
 
     A file that cannot be read loads nothing, and the others go on. Nothing is deduplicated. The files
-    are scanned once, for all five tables together, and not shuffled.
+    are scanned once, for all five tables together.
     """
-    all_columns = dict.fromkeys(name for names in FILE_LAYOUTS.values() for name in names)
 
     def write(path: str, load_no: int) -> list[str]:
-        lines = split_files(files, FILE_LAYOUTS).selectExpr(
-            f"if(record_no = 0, '{FILES}', replace(file_name, '.csv')) AS section",
+        rows = split_files(files, FILE_LAYOUTS).selectExpr(
+            "*",
             f"{load_no} AS load_no",
-            "received_at",
-            "delivery_id",
-            "file_id",
-            "file_name",
-            "status AS file_status",
-            "row_count",
             "row_count AS last_record_no",
-            "if(record_no = 0, checksum, NULL) AS checksum",
-            "bigint(record_no) AS record_no",
-            "header",
-            "fields",
+            f"if(record_no = 0, '{FILES}', replace(file_name, '.csv')) AS section",
         )
-        rows = lines.withColumns({name: field(name) for name in all_columns}).drop("header", "fields")
         rows.write.partitionBy("section").parquet(path)
         written = Folder(warehouse.spark, path)
         return [section for section in _SECTIONS if written.has(f"section={section}")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.numbers import percent, total, total_or_zero
 from wardflow.operators.baskets import recurring_pairs
-from wardflow.operators.distribution import quartiles, value_counts
+from wardflow.operators.distribution import hundredths, quartiles, value_counts
 from wardflow.operators.frames import union_all
 from wardflow.operators.joins import lookup
 from wardflow.plans.marts import COMPLETED, PAID, PENDING, month_year
@@ -112,9 +112,11 @@ def billing_integrity_audit(silver: Tables) -> DataFrame:
     }
     applying = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in findings.items())
     on_bills = traced.selectExpr(f"explode(array({applying})) AS finding", "appointment_id", "bill_id", "amount")
+    # Under an anti join Spark would drop the aggregation, and send all bills of a visit to one task.
     unbilled = (
         appointments.where(COMPLETED)
-        .join(bills.select("appointment_id").distinct(), "appointment_id", "left_anti")
+        .join(bills.groupBy("appointment_id").count(), "appointment_id", "left")
+        .where("count IS NULL")
         .selectExpr("'unbilled_visit' AS finding", "appointment_id")
     )
     return union_all([on_bills.where("finding IS NOT NULL"), unbilled])
@@ -153,12 +155,12 @@ def department_amount_outliers(silver: Tables) -> DataFrame:
     """Bills above the exact upper fence of their own department's amounts."""
     bills = bills_with_department(silver["billing"], silver).select("bill_id", "department", "amount")
     bills = stage(bills, "department-bills")
-    fences = quartiles(value_counts(bills, "amount", by=["department"]), by=["department"])
+    fences = quartiles(value_counts(bills, hundredths("amount"), by=["department"]), by=["department"])
     fences = stage(fences.select("department", "upper_fence"), "department-fences")
     return (
         lookup(bills, fences, "department", spread_by="bill_id")
-        .where("amount > upper_fence")
-        .selectExpr(*bills.columns, "double(upper_fence) AS upper_threshold")
+        .where(hundredths("amount") > F.col("upper_fence"))
+        .selectExpr(*bills.columns, "upper_fence / 100 AS upper_threshold")
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.frames import union_labelled
 from wardflow.operators.keys import insert_if_absent, upsert_latest
+from wardflow.operators.sizes import spread_if_small
 from wardflow.operators.validation import CONSTRAINT_PREFIX, validate_split
 from wardflow.plans.entities import ENTITIES, GENERATIONS, Entity
 from wardflow.plans.warehouse import Run, Warehouse, utc_literal
@@ -127,7 +128,7 @@ def store_verdicts(
     Silver and the reject log are both fed from them, so the text is parsed once and the two agree even
     across a restart. Also returns the counts ``rows``, ``rejected`` and ``violations``.
     """
-    judged = entity.judge(bronze, warehouse.silver(), run.today)
+    judged = entity.judge(spread_if_small(bronze, "row_no"), warehouse.silver(), run.today)
     table = warehouse.table(f"audit/verdicts/{entity.name}", judged.schema)
     batch = table.replace(
         judged,
@@ -209,7 +210,7 @@ def preview_load(spark: SparkSession, bronze: Tables, silver: Tables, today: dat
 
     def judge(name: str) -> DataFrame:
         parents = LazyTables(ENTITIES, keys_after_load)
-        return stage(ENTITIES[name].judge(bronze[name], parents, today), f"verdicts-{name}")
+        return stage(ENTITIES[name].judge(spread_if_small(bronze[name], "row_no"), parents, today), f"verdicts-{name}")
 
     for names in GENERATIONS:
         verdicts.update(zip(names, concurrently(spark, judge, names)))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.csv_text import csv_fields, csv_records, has_surplus_fields_sql
-from wardflow.functions.text import null_if_token, sql_list, sql_text
+from wardflow.functions.text import null_if_token_sql, sql_list, sql_text
 from wardflow.operators.joins import lookup
+from wardflow.operators.sizes import spread_if_small
 from wardflow.sources.scratch import stage
 
 LOADED, FAILED, IGNORED, MISSING = "loaded", "failed", "ignored", "missing_file"
@@ -19,54 +20,55 @@ Layouts = Mapping[str, Sequence[str]]
 
 
 def split_files(files: DataFrame, layouts: Layouts) -> DataFrame:
-    """Take each file's ``content`` apart, in one pass and without a shuffle.
+    """Take each file's ``content`` apart, in one pass.
 
-    Every file gives a row with ``record_no`` 0, which stands for the file. Its ``status`` is ``ignored``
-    for a name not in ``layouts``, and ``failed`` if it has no header, an unknown or repeated header name,
-    or a record with surplus fields. A ``loaded`` file is followed by its ``row_count`` records, numbered
-    from 1, whose values :func:`field` looks up by column name. Other columns of ``files`` are kept.
+    Every file gives a row with ``record_no`` 0, which has its ``checksum``, ``row_count`` and ``file_status``:
+    ``ignored`` for a name not in ``layouts``, and ``failed`` if it has no header, an unknown or repeated
+    header name, or a record with surplus fields. A ``loaded`` file is followed by its records, numbered
+    from 1. They have a column for each name in any layout, null where absent, empty or a null token.
+    Other columns of ``files`` are kept.
     """
+    kept = [name for name in files.columns if name != "content"]
+    columns = list(dict.fromkeys(name for names in layouts.values() for name in names))
     known = " ".join(f"WHEN {sql_text(name)} THEN array{sql_list(names)}" for name, names in layouts.items())
-    status = f"""CASE
+    file_status = f"""CASE
         WHEN known_columns IS NULL THEN '{IGNORED}'
         WHEN header IS NULL OR size(array_intersect(header, known_columns)) < size(header) THEN '{FAILED}'
         WHEN exists(records, record -> {has_surplus_fields_sql("record", "size(header)")}) THEN '{FAILED}'
         ELSE '{LOADED}' END"""
-    kept = [name for name in files.columns if name != "content"]
-    return (
-        files.selectExpr("*", f"CASE file_name {known} END AS known_columns")
+    per_file = (
+        spread_if_small(files, "file_id")
+        .selectExpr("*", f"CASE file_name {known} END AS known_columns")
         .withColumn("records", csv_records("if(known_columns IS NULL, '', content)"))
         .withColumn("header", csv_fields("get(records, 0)"))
-        .selectExpr("*", f"{status} AS status", "md5(content) AS checksum")
-        .selectExpr("*", f"bigint(if(status = '{LOADED}', size(records) - 1, 0)) AS row_count")
+        .selectExpr("*", f"{file_status} AS file_status", "md5(content) AS checksum")
+        .selectExpr(
+            "*",
+            f"bigint(if(file_status = '{LOADED}', size(records) - 1, 0)) AS row_count",
+            *(f"int(array_position(header, '{name}')) - 1 AS place_of_{name}" for name in columns),
+        )
+    )
+    return (
+        per_file.selectExpr("*", f"posexplode(if(file_status = '{LOADED}', records, array(''))) AS (place, record)")
+        .withColumn("fields", csv_fields("if(place > 0, record, NULL)"))
+        .withColumn("fields", F.expr(f"transform(fields, field -> {null_if_token_sql('field')})"))
         .selectExpr(
             *kept,
-            "status",
-            "checksum",
-            "row_count",
-            "header",
-            f"posexplode(if(status = '{LOADED}', records, array(''))) AS (record_no, record)",
+            "bigint(place) AS record_no",
+            *(f"if(place = 0, {name}, NULL) AS {name}" for name in ("file_status", "row_count", "checksum")),
+            *(f"get(fields, place_of_{name}) AS {name}" for name in columns),
         )
-        .withColumn("fields", csv_fields("if(record_no > 0, record, NULL)"))
-        .drop("record")
     )
 
 
-def field(name: str) -> Column:
-    """The value of a column in a record of :func:`split_files`; null if absent, empty or a null token."""
-    return null_if_token(f"get(fields, int(array_position(header, {sql_text(name)})) - 1)")
-
-
 def csv_to_bronze(files: DataFrame, layouts: Layouts) -> DataFrame:
     """The records of all accepted files, with their ``fields`` in the order of the file's layout."""
     expected = files.select("file_id", "file_name", "content").where(F.col("file_name").isin(*layouts))
-    in_layout_order = F.coalesce(
-        *(F.when(F.col("file_name") == name, F.array(*map(field, names))) for name, names in layouts.items())
-    )
+    fields = " ".join(f"WHEN {sql_text(name)} THEN array({', '.join(names)})" for name, names in layouts.items())
     return (
         split_files(expected, layouts)
         .where("record_no > 0")
-        .select("file_id", F.col("record_no").cast("long"), "file_name", in_layout_order.alias("fields"))
+        .selectExpr("file_id", "record_no", "file_name", f"CASE file_name {fields} END AS fields")
     )
 
 

@@ -103,7 +103,10 @@ def track_registration_quality(
     )
 
     def store(all_days: DataFrame, label: str) -> None:
-        # Spark saves its state only while the rows are read, so a replay must write them again too.
-        registration_quality(warehouse).replace(all_days, Run().run_id)
+        table = registration_quality(warehouse)
+        if table.find(label):
+            # Spark saves its state only as the rows are read, so a replay must read them even to no purpose.
+            all_days.count()
+        table.replace(all_days, label)
 
     return start_stream(warehouse, "registration-quality", counts, store, every=every, output_mode="complete")
