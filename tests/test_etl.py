@@ -30,12 +30,12 @@ def stocked(warehouse, awkward_dir):
     return warehouse.adopt_silver(awkward_dir)
 
 
-def crash_after(last_step):
-    def after_step(step):
-        if step == last_step:
+def crash_before(fatal_step):
+    def before_step(step):
+        if step == fatal_step:
             raise RuntimeError("crash")
 
-    return after_step
+    return before_step
 
 
 def assert_equals_a_rebuild(warehouse):
@@ -55,13 +55,13 @@ def extract_lines(batch, name):
 def test_readers_see_the_previous_refresh_until_a_restart_finishes(spark, stocked, awkward_dir):
     before = rows_of(gold.control_totals(gold.refresh_marts(stocked, Run(TODAY))))
     load = Load(stocked, bronze_tables=raw_tables(spark, awkward_dir))
-    run = Run(TODAY, after_step=crash_after("gold.total_patients"))
+    run = Run(TODAY, before_step=crash_before("gold.total_patients"))
     with pytest.raises(RuntimeError, match="crash"):
         load.run(run, ["silver", "gold", "export"])
     assert rows_of(gold.control_totals(gold.stored_marts(stocked))) == before
     assert not stocked.extracts.batches()
 
-    assert replace(last_run(stocked), after_step=run.after_step) == run
+    assert replace(last_run(stocked), before_step=run.before_step) == run
     load.run(last_run(stocked), ["silver", "gold"])
     assert list(gold.stored_marts(stocked)) == list(MARTS)
     assert_equals_a_rebuild(stocked)
@@ -142,14 +142,16 @@ def test_a_fingerprint_ignores_order_but_not_nulls(spark):
     assert rows_of(export.table_fingerprint(rows.fillna(""))) != fingerprint
 
 
-@pytest.mark.parametrize(("latest", "first"), [(date(2024, 8, 15), date(2024, 3, 1)), (date(2024, 8, 1), date(2024, 2, 1))])
+@pytest.mark.parametrize(
+    ("latest", "first"), [(date(2024, 8, 15), date(2024, 3, 1)), (date(2024, 8, 1), date(2024, 2, 1))]
+)
 def test_the_recent_period_counts_month_starts(spark, latest, first):
     days = spark.createDataFrame([(latest - timedelta(back),) for back in range(300)], "scheduled_date date")
     recent = profiles.daily_appointments_recent({"appointments": days})
     assert rows_of(recent.selectExpr("min(appointment_date)", "max(appointment_date)")) == [(first, latest)]
 
 
-def test_command_line_stage_by_stage(warehouse, awkward_dir, caplog):
+def test_command_line_stage_by_stage(warehouse, awkward_dir, caplog, capsys):
     def run(*arguments):
         return cli.main([*arguments, "--warehouse", warehouse.root, "--today", "2025-01-01"])
 
@@ -167,3 +169,10 @@ def test_command_line_stage_by_stage(warehouse, awkward_dir, caplog):
     assert len(warehouse.folder("reports").batches()) == 2
     # Some stored bills are neither paid nor pending, and no mart accounts for those.
     assert run("reconcile") == 1
+    assert run("audit") == 0
+    assert warehouse.folder("audit/root_causes").latest().facts["rows"] > 0
+
+    capsys.readouterr()
+    assert run("superseded") == 0
+    old_gold = [path for path in capsys.readouterr().out.split() if path.startswith(warehouse.gold.root)]
+    assert len(old_gold) == 1 and old_gold != [warehouse.gold.latest().path]

@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import io
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -12,7 +13,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, read_records, rows_of, write_dataset
-from wardflow import schemas
+from wardflow import cli, schemas
 from wardflow.functions.text import NULL_TOKENS
 from wardflow.operators import cleaning
 from wardflow.plans import bronze, extract
@@ -74,7 +75,7 @@ def cleaned_grids(data_dir):
 def troublesome_texts(count):
     """Made-up values that mix everything a CSV writer or reader might trip over."""
     rng = random.Random(3)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "007", "é", "𠮷", "\ufeff", "NA", "'"]
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "007", "é", "𠮷", "\ufeff", "NA", "'", "\0"]
     return ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(count)] + ["x" * 50_000]
 
 
@@ -210,7 +211,8 @@ def test_landed_tabs_hold_the_cleaned_grids(spark, warehouse, awkward_dir, lines
 
 def test_landed_workbooks_load_into_bronze(spark, awkward_dir):
     manifest = etl.workbooks_to_bronze(spark, awkward_dir).where("status = 'loaded'")
-    assert_rows(manifest.select("delivery_id", "file_name", "row_count"), [(1, "prescriptions.csv", 40), (2, "patients.csv", 1)])
+    expected = [(1, "prescriptions.csv", 40), (2, "patients.csv", 1)]
+    assert_rows(manifest.select("delivery_id", "file_name", "row_count"), expected)
 
 
 def landed_rows(data_dir, name):
@@ -262,6 +264,27 @@ def test_folder_of_plain_files(warehouse, tmp_path, line_breaks_in_values):
     assert tables["billing"].isEmpty()
 
 
+def test_delivery_folders_can_be_loaded_or_watched(warehouse, tmp_path):
+    def deliver(folder, name, content):
+        file = tmp_path / "inbox" / folder / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(content)
+        os.utime(file, (86_400, 86_400))
+
+    def run(*arguments):
+        assert cli.main([*arguments, str(tmp_path / "inbox"), "--warehouse", warehouse.root]) == 0
+        return rows_of(bronze.bronze_table(warehouse, "billing").selectExpr("bill_id", "string(received_at)"))
+
+    first, second = ("1", "1970-01-02 00:00:00"), ("2", "1970-01-02 00:00:00")
+    deliver("north", "billing.csv", "bill_id\n1\n")
+    assert run("watch") == [first]
+    deliver("south", "billing.csv", "amount,bill_id\n5,2\n")
+    assert run("watch") == [first, second]
+    assert rows_of(warehouse.load_manifest.read().select("status")) == [("loaded",)] * 2
+    assert run("load-files", "--deliveries") == [first, first, second, second]
+    assert warehouse.load_manifest.read().count() == 10
+
+
 def test_a_split_file_keeps_its_order(spark, warehouse, tmp_path, as_if_large):
     (tmp_path / "billing.csv").write_text("bill_id\n" + "".join(f"{key}\n" for key in range(1, 3001)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")

@@ -95,7 +95,7 @@ def test_every_later_row_gets_a_usable_score(spark, data_dir, query):
         (learning.appointment_demand_forecast, "appointments", "doctor_id", 1, date(2023, 12, 1)),
     ],
 )
-def test_held_out_outcomes_do_not_reach_the_scores(spark, awkward_dir, tmp_path, query, table, column, value, held_out_from):
+def test_held_out_outcomes_change_no_score(spark, awkward_dir, tmp_path, query, table, column, value, held_out_from):
     tables = {name: read_records(awkward_dir, name) for name in schemas.TABLE_NAMES}
     held_out = {row["appointment_id"] for row in tables["appointments"] if row["appointment_date"] >= held_out_from}
     for row in tables[table]:
@@ -163,4 +163,5 @@ def test_linkage_gives_every_patient_one_person(spark, data_dir):
     assert linked.patient_id.is_unique
     assert set(linked.patient_id) >= {row["patient_id"] for row in read_records(data_dir, "patients")}
     people = linked.groupby("person_id").patient_id
-    assert (linked.person_id == people.transform("min")).all() and (linked.record_count == people.transform("size")).all()
+    assert (linked.person_id == people.transform("min")).all()
+    assert (linked.record_count == people.transform("size")).all()

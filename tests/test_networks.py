@@ -74,7 +74,8 @@ def test_doctor_flow_rank(spark, data_dir):
     histories = defaultdict(list)
     for visit in read_records(data_dir, "appointments"):
         if visit["status"] == "Completed":
-            histories[visit["patient_id"]].append((visit["appointment_date"], visit["appointment_id"], visit["doctor_id"]))
-    steps = (pair for visits in histories.values() for pair in pairwise(doctor for *_, doctor in sorted(visits)))
+            when = visit["appointment_date"], visit["appointment_id"]
+            histories[visit["patient_id"]].append((when, visit["doctor_id"]))
+    steps = (pair for visits in histories.values() for pair in pairwise(doctor for _, doctor in sorted(visits)))
     links = Counter((earlier, later) for earlier, later in steps if earlier != later)
     assert_rows(reports.doctor_flow_rank(spark, data_dir), ranks(links, 20))

@@ -118,7 +118,8 @@ def test_dates(spark, either_ansi_mode):
         *("2020-01-05 junk", "2020-01-05 24:00:00", "2020-01-05 1:60:00", "2020-01-05 1:05", "1/5-2020"),
         *("January 5, 2020", "Foo 5, 2020", "Feb 30, 2020", "20201301", "2020-01-05t01:00:00"),
     ]
-    assert_parses(spark, parse_date, dict.fromkeys(fifth_of_january, date(2020, 1, 5)) | others | dict.fromkeys(unreadable))
+    readable = dict.fromkeys(fifth_of_january, date(2020, 1, 5)) | others
+    assert_parses(spark, parse_date, readable | dict.fromkeys(unreadable))
 
 
 def test_month_first_wins_for_every_day_and_month(spark):
@@ -136,7 +137,8 @@ def test_month_first_wins_for_every_day_and_month(spark):
 
 def test_other_date_forms_can_be_given(spark):
     dotted = [DateForm(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy")]
-    assert_parses(spark, lambda column: parse_date(column, dotted), {"05.01.2020": date(2020, 1, 5), "2020-01-05": None})
+    cases = {"05.01.2020": date(2020, 1, 5), "2020-01-05": None}
+    assert_parses(spark, lambda column: parse_date(column, dotted), cases)
 
 
 def test_codes_and_text(spark):

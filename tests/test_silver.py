@@ -12,9 +12,10 @@ import pytest
 from tests.support import assert_rows, database_over, rows_of, write_dataset
 from wardflow import schemas
 from wardflow.plans.entities import BILLING, DOCTORS, DOCTORS_IN_FULL, PATIENTS
+from wardflow.plans.integrity import silver_integrity_check
 from wardflow.plans.silver import ConstraintViolation, load_silver, upsert_silver
 from wardflow.plans.warehouse import Run
-from wardflow.queries import loading, loading_sql
+from wardflow.queries import loading, loading_sql, reports
 from wardflow.sources.dataset import raw_tables
 
 TODAY = date(2025, 1, 1)
@@ -126,6 +127,34 @@ def test_an_upsert_takes_the_last_row_and_a_second_one_changes_nothing(warehouse
         assert rows_of(warehouse.silver()["billing"]) == [(1, 1, 1, Decimal(5), "Paid", None)]
 
 
+def test_a_load_leaves_nothing_for_the_integrity_check(spark, warehouse, awkward_dir):
+    load_silver(warehouse, raw_tables(spark, awkward_dir), Run(TODAY))
+    assert not warehouse.silver()["appointments"].isEmpty()
+    assert rows_of(silver_integrity_check(warehouse.silver(), TODAY).where("violations > 0")) == []
+
+
+def test_the_integrity_check_finds_what_parquet_lets_through(spark, tmp_path):
+    data_dir = write_dataset(
+        tmp_path,
+        patients=[(1, "Ann", "F", TODAY, None, None), (1, None, "x", date(2030, 1, 1), None, None)],
+        appointments=[(7, 1, 3, TODAY, None), (8, 1, 3, TODAY, "Done"), (9, 1, None, TODAY, None)],
+        billing=[(4, 1, 7, Decimal(-1), "Paid", None)],
+    )
+    assert_rows(
+        reports.silver_integrity_check(spark, data_dir).where("violations > 0"),
+        [
+            ("patients", "patient_id", "unique", 2, 1),
+            ("patients", "name", "not_null", 1, 1),
+            ("patients", "gender", "allowed_values", 1, 1),
+            ("patients", "dob", "value_range", 1, 1),
+            ("appointments", "doctor_id", "foreign_key", 2, 7),
+            ("appointments", "doctor_id", "not_null", 1, 9),
+            ("appointments", "status", "allowed_values", 1, 8),
+            ("billing", "amount", "not_negative", 1, 4),
+        ],
+    )
+
+
 def test_the_reject_log_gives_back_the_raw_values(spark, data_dir):
     expected = {}
     with database_over(data_dir) as connection:

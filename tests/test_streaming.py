@@ -1,6 +1,7 @@
 """Each stream gives its batch result however its input is cut, reordered, or interrupted."""
 
 import random
+from datetime import datetime
 from itertools import count
 
 import pytest
@@ -72,7 +73,15 @@ def test_files_load_once_each(spark, warehouse, awkward_dir, arriving, run_with_
     assert contents(warehouse) == contents(at_once)
 
 
-def test_silver_gets_the_first_valid_row_and_each_reject_once(spark, warehouse, awkward_dir, arriving, run_with_crashes):
+def test_a_file_announced_again_is_passed_over(spark, warehouse, tmp_path):
+    for part, file_id in enumerate([1, 1, 2]):
+        file = (file_id, 1, "billing.csv", datetime(2024, 1, 1), "bill_id\n7\n")
+        write_file(tmp_path / "landing_files.parquet" / f"{part}.parquet", "landing_files", [file])
+        ingest.ingest_files(warehouse, stream_table(spark, str(tmp_path), "landing_files")).awaitTermination()
+    assert rows_of(bronze.bronze_table(warehouse, "billing").select("file_id")) == [(1,), (2,)]
+
+
+def test_first_valid_rows_and_rejects_are_stored_once(spark, warehouse, awkward_dir, arriving, run_with_crashes):
     load_silver(warehouse.adopt_silver(awkward_dir), raw_tables(spark, awkward_dir), Run(AS_OF), [PATIENTS, DOCTORS])
     rows = arriving("raw_appointments")
     run_with_crashes(lambda: ingest.validate_into_silver(warehouse, APPOINTMENTS, rows, AS_OF))

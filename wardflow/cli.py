@@ -8,12 +8,15 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from wardflow.plans import bronze, database, gold, profiles, reconcile
+from wardflow.plans import audit, bronze, database, gold, integrity, profiles, reconcile
 from wardflow.plans.etl import STAGES, Load, last_run
+from wardflow.plans.silver import latest_verdicts
 from wardflow.plans.warehouse import Run, Warehouse, utc_now
 from wardflow.session import build_session
 from wardflow.sources.dataset import raw_tables, read_table
+from wardflow.sources.deliveries import read_delivery_folders, watch_delivery_folders
 from wardflow.sources.jdbc import Database
+from wardflow.streaming.ingest import ingest_files
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +51,12 @@ def _load_files(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> Non
     if args.folder:
         bronze.load_folder(warehouse, args.folder, run, args.truncate, not args.single_line_records)
     else:
-        files = read_table(warehouse.spark, args.deliveries, "landing_files")
-        bronze.load_deliveries(warehouse, files, run, args.truncate)
+        bronze.load_deliveries(warehouse, read_delivery_folders(warehouse.spark, args.deliveries), run, args.truncate)
+
+
+def _watch(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
+    """Append delivered CSV files to bronze as they arrive, each exactly once."""
+    ingest_files(warehouse, watch_delivery_folders(warehouse.spark, args.deliveries), args.every).awaitTermination()
 
 
 def _update_gold(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
@@ -75,6 +82,21 @@ def _reconcile(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> int:
     return 1
 
 
+def _audit(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
+    """Store reports on the last load's rejects and ignored changes, and on the integrity of silver."""
+    verdicts, silver = latest_verdicts(warehouse), warehouse.silver()
+    warehouse.store("audit/reject_reasons", audit.reject_reason_summary(verdicts), run)
+    warehouse.store("audit/root_causes", audit.reject_root_causes(verdicts), run)
+    warehouse.store("audit/ignored_updates", audit.ignored_update_report(verdicts, silver), run)
+    warehouse.store("audit/integrity", integrity.silver_integrity_check(silver, run.today), run)
+
+
+def _superseded(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
+    """List the folders that can be deleted while no job is running."""
+    for path in warehouse.superseded():
+        print(path)
+
+
 def _sync_database(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
     """Rebuild a database's gold tables from its silver tables, which replace the warehouse's."""
     login = {"user": os.environ.get("WARDFLOW_DB_USER"), "password": os.environ.get("WARDFLOW_DB_PASSWORD")}
@@ -113,13 +135,19 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-files", _load_files)
     files = load.add_mutually_exclusive_group(required=True)
     files.add_argument("--folder", metavar="DIR", help="holds patients.csv and the other four files")
-    files.add_argument("--deliveries", metavar="DIR", help="holds landing_files.parquet")
+    files.add_argument("--deliveries", metavar="DIR", help="holds one such folder per delivery")
     load.add_argument("--truncate", action="store_true", help="empty bronze first")
     load.add_argument("--single-line-records", action="store_true", help="let Spark split large files")
 
+    watch = command("watch", _watch)
+    watch.add_argument("deliveries", help="holds one folder of CSV files per delivery")
+    watch.add_argument("--every", metavar="INTERVAL", help="keep looking, say every '1 minute' (default: catch up)")
+
     command("update-gold", _update_gold)
     command("profile", _profile)
     command("reconcile", _reconcile)
+    command("audit", _audit)
+    command("superseded", _superseded)
     command("sync-database", _sync_database).add_argument("url", help="JDBC URL of the database")
     return parser
 

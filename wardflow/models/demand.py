@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.models.metrics import report_quality
@@ -44,38 +44,56 @@ def forecast_demand(warehouse: Warehouse, start: date, run: Run, days: int = 28)
     return stored.select("department", "forecast_date", "actual", "forecast")
 
 
-def _count_within(oldest: int, newest: int = 1, also: str = "true") -> str:
-    """SQL for the appointments from ``oldest`` to ``newest`` days before the start."""
-    return f"double(sum(if(ago BETWEEN {newest} AND {oldest} AND {also}, count, 0)))"
+def _count_within(oldest: int, newest: int = 1, also: str = "true") -> Column:
+    """Aggregate: the appointments from ``oldest`` to ``newest`` days before the start."""
+    return F.expr(f"double(sum(if(ago BETWEEN {newest} AND {oldest} AND {also}, count, 0)))")
 
 
-def _forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
-    past = daily.withColumn("ago", F.datediff(F.lit(start), "appointment_date")).where("ago > 0")
-    by_weekday = ", ".join(_count_within(YEAR_DAYS, also=f"weekday(appointment_date) = {day}") for day in range(7))
-    volumes = [
-        f"{_count_within(YEAR_DAYS)} AS year",
-        f"{_count_within(RECENT_DAYS)} AS recent",
-        f"array({by_weekday}) AS by_weekday",
+def _volumes() -> list[Column]:
+    """Aggregates: the appointments of the last ``year``, of its ``recent`` weeks, and ``by_weekday``."""
+    by_weekday = (_count_within(YEAR_DAYS, also=f"weekday(appointment_date) = {day}") for day in range(7))
+    return [
+        _count_within(YEAR_DAYS).alias("year"),
+        _count_within(RECENT_DAYS).alias("recent"),
+        F.array(*by_weekday).alias("by_weekday"),
     ]
-    prior = PRIOR_APPOINTMENTS
+
+
+def _damped_ratio(seen: Column, expected: Column) -> Column:
+    return (seen + PRIOR_APPOINTMENTS) / (expected + PRIOR_APPOINTMENTS)
+
+
+def _network(past: DataFrame, days: int) -> Column:
+    """One value for all departments: their volumes, the ``recent_days`` on record, and the ``season``."""
     ahead_last_year = _count_within(YEAR_DAYS, YEAR_DAYS - days + 1)
-    recent_last_year = f"{_count_within(YEAR_DAYS + RECENT_DAYS, YEAR_DAYS + 1)} * {days} / {RECENT_DAYS}"
-    season = f"if(max(ago) < {YEAR_DAYS + RECENT_DAYS}, 1, ({ahead_last_year} + {prior}) / ({recent_last_year} + {prior}))"
-    network = past.selectExpr(
-        f"struct({', '.join(volumes)}, least(max(ago), {RECENT_DAYS}) AS recent_days, {season} AS season)"
-    ).scalar()
+    recent_last_year = _count_within(YEAR_DAYS + RECENT_DAYS, YEAR_DAYS + 1)
+    season = _damped_ratio(ahead_last_year, recent_last_year * days / RECENT_DAYS)
+    days_on_record = F.max("ago")
+    figures = F.struct(
+        *_volumes(),
+        F.least(days_on_record, F.lit(RECENT_DAYS)).alias("recent_days"),
+        F.when(days_on_record >= YEAR_DAYS + RECENT_DAYS, season).otherwise(1).alias("season"),
+    )
+    return past.select(figures).scalar()
+
 
+def _forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
+    past = daily.withColumn("ago", F.datediff(F.lit(start), "appointment_date")).where("ago > 0")
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
-    usual_recent = "year * network.recent / greatest(network.year, 1)"
-    level = f"{usual_recent} * (recent + {prior}) / ({usual_recent} + {prior}) / network.recent_days"
-    usual_share = "network.by_weekday[weekday(forecast_date)] / greatest(network.year, 1)"
-    weekday_factor = f"7 * (by_weekday[weekday(forecast_date)] + {prior} * {usual_share}) / (year + {prior})"
+
+    year, network_year = F.col("year"), F.greatest("network.year", F.lit(1))
+    usual_recent = year * F.col("network.recent") / network_year
+    level = usual_recent * _damped_ratio(F.col("recent"), usual_recent) / F.col("network.recent_days")
+    weekday = F.weekday("forecast_date")
+    usual_share = F.get("network.by_weekday", weekday) / network_year
+    weekday_share = (F.get("by_weekday", weekday) + PRIOR_APPOINTMENTS * usual_share) / (year + PRIOR_APPOINTMENTS)
+
     # The count with the least absolute error is the median, which this gives for a Poisson mean.
     median = "if(mean < ln(2), 0, double(floor(mean + 1 / 3 - 0.02 / mean)))"
     return (
         past.groupBy("department")
-        .agg(*map(F.expr, volumes), F.expr(f"{_count_within(FLAT_DAYS)} / {FLAT_DAYS} AS flat"))
-        .select("*", network.alias("network"), horizon.alias("forecast_date"))
-        .withColumn("mean", F.expr(f"({level}) * ({weekday_factor}) * network.season"))
+        .agg(*_volumes(), (_count_within(FLAT_DAYS) / FLAT_DAYS).alias("flat"))
+        .select("*", _network(past, days).alias("network"), horizon.alias("forecast_date"))
+        .withColumn("mean", level * 7 * weekday_share * F.col("network.season"))
         .selectExpr("department", "forecast_date", f"{median} AS forecast", "flat")
     )

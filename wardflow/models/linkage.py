@@ -71,7 +71,8 @@ def link_patients(warehouse: Warehouse, patients: DataFrame, run: Run, min_proba
 def _comparable_details(patients: DataFrame) -> DataFrame:
     """Each record's name, birth date and phone, without case, accents, punctuation or day-month order."""
     plain = f"translate(lower(name), {sql_text(_ACCENTED)}, {sql_text(_UNACCENTED)})"
-    words = rf"array_remove(split(regexp_replace({plain}, r'\p{{InCombiningDiacriticalMarks}}', ''), r'[^\p{{L}}\p{{M}}]+'), '')"
+    plain = rf"regexp_replace({plain}, r'\p{{InCombiningDiacriticalMarks}}', '')"
+    words = rf"regexp_extract_all({plain}, r'[\p{{L}}\p{{M}}]+', 0)"
     day_and_month = "least(day(dob), month(dob)), greatest(day(dob), month(dob))"
     return patients.selectExpr(
         "patient_id",
@@ -131,9 +132,8 @@ def _matches(records: DataFrame, record_count: int) -> DataFrame:
         .agg(F.expr("min(patient_id) AS first_id"), F.expr("count(*) AS sharers"))
         .where("sharers > 1")
     )
-    return lookup(keys, sharers, ["one", "other"], spread_by="patient_id", how="inner").select(
-        "patient_id", "first_id", "rule", "strangers"
-    ).distinct()
+    matches = lookup(keys, sharers, ["one", "other"], spread_by="patient_id", how="inner")
+    return matches.select("patient_id", "first_id", "rule", "strangers").distinct()
 
 
 def learn_repeat_rates(matches: DataFrame, record_count: int) -> dict[str, float]:

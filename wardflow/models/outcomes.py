@@ -47,7 +47,7 @@ BILL_AMOUNT = Predictor(
 
 
 def _visits(silver: Tables) -> DataFrame:
-    """Every appointment with what is known of its doctor and patient. ``age`` is in decades from 45."""
+    """Every appointment with what is known of its doctor and patient. ``age`` is in decades from 50, up to 5."""
     appointments = silver["appointments"]
     births = silver["patients"].select("patient_id", "dob")
     visits = with_department(appointments, silver, "left")
@@ -55,7 +55,7 @@ def _visits(silver: Tables) -> DataFrame:
         *appointments.columns,
         f"lower({stripped_sql('department')}) AS specialty",
         "weekday(appointment_date) AS weekday",
-        "coalesce(datediff(appointment_date, dob) / 3652.5D - 4.5D, 0) AS age",
+        "greatest(-5, least(5, coalesce(datediff(appointment_date, dob) / 3652.5D - 5, 0))) AS age",
     )
 
 

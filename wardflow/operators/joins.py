@@ -7,22 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.sizes import fits_broadcast
+from wardflow.operators.frequent import frequent_values
+from wardflow.operators.sizes import fits_broadcast, shuffle_partitions
 
-# A key is hot once it holds one part in this many of the rows, so there are never more hot keys than this.
-HOT_KEY_PARTS = 500
-_TRACKED_KEYS = 16 * HOT_KEY_PARTS
+# A key is hot from this share of the rows, which allows some 500 of them. Adaptive execution evens out the rest.
+HOT_SHARE = 0.002
 _SALTS_PER_PARTITION = 4
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot values of ``keys``, null included, from one pass with a fixed-size sketch."""
-    leaders, row_count = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .selectExpr(f"approx_top_k(key, {HOT_KEY_PARTS}, {_TRACKED_KEYS})", "count(*)")
-        .first()
-    )
-    return [key for key, count in leaders if count > 1 and count * HOT_KEY_PARTS >= row_count]
+    """Hashes of the hot values of ``keys``, null included."""
+    hot = frequent_values(rows, F.xxhash64(*keys), HOT_SHARE).where("estimate > 1")
+    return [key.value for key in hot.collect()]
 
 
 def narrow_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,7 +65,7 @@ def salted_join(
     """The shuffled form of :func:`lookup`, for callers that know the :func:`hot_keys` of ``rows``."""
     if not hot:
         return rows.join(table, list(keys), how)
-    rows, table = _salted(rows, table, F.xxhash64(*keys).isin(hot), spread_by, "_salt")
+    rows, table = _salted(rows, table, _is_among(keys, hot), spread_by, "_salt")
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -79,12 +75,17 @@ def balanced_join(
     """An inner join in which keys may repeat, and be hot, on both sides."""
     if fits_broadcast(left) or fits_broadcast(right):
         return left.join(right, list(keys))
-    hot_left, hot_right = (F.xxhash64(*keys).isin(hot_keys(side, keys)) for side in (left, right))
+    hot_left, hot_right = (_is_among(keys, hot_keys(side, keys)) for side in (left, right))
     left, right = _salted(left, right, hot_left, spread_left_by, "_left_salt")
     right, left = _salted(right, left, hot_right, spread_right_by, "_right_salt")
     return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
+def _is_among(keys: Sequence[str], hashes: list[int]) -> Column:
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})" if hashes else "false")
+
+
 def _salted(
     spread: DataFrame, copied: DataFrame, is_hot: Column, spread_by: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +93,7 @@ def _salted(
 
     The salt is a hash of the row's data, so a task that is run again deals its rows out the same way.
     """
-    salts = _SALTS_PER_PARTITION * int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(spread)
     salt_count = F.when(is_hot, salts).otherwise(1)
     return (
         spread.withColumn(salt, F.pmod(F.hash(spread_by), salt_count)),

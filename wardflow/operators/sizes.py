@@ -20,6 +20,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``rows`` starts out with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_if_small(rows: DataFrame, row_id: str) -> DataFrame:
     """Deal out an input that one or two tasks would parse alone. Larger inputs are not shuffled."""
     size = estimated_bytes(rows)

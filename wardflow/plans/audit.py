@@ -26,10 +26,11 @@ _ORPHAN_RULES = {
 
 def reject_reason_summary(verdicts: Tables) -> DataFrame:
     """Rejects per table, month of arrival and rule, and their percentage of that month's rows."""
-    rows = union_labelled({name: rows.select("received_at", "rule_name") for name, rows in verdicts.items()}, "table_name")
+    judged = {name: rows.select("received_at", "rule_name") for name, rows in verdicts.items()}
     month = F.expr("trunc(date(received_at), 'month') AS received_month")
     return (
-        rows.groupBy("table_name", month, "rule_name")
+        union_labelled(judged, "table_name")
+        .groupBy("table_name", month, "rule_name")
         .agg(F.expr("count(*) AS rejected"))
         .withColumn("checked", F.sum("rejected").over(Window.partitionBy("table_name", "received_month")))
         .where("rule_name IS NOT NULL")

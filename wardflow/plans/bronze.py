@@ -50,11 +50,17 @@ TABLE_NAME = "'bronze.' || replace(file_name, '.csv') AS table_name"
 
 
 def load_deliveries(warehouse: Warehouse, files: DataFrame, run: Run, truncate: bool = False) -> Batch:
-    """Load delivered files, held one per row, after the earlier loads or, with ``truncate``, in their place.
+    """Load delivered files after the earlier loads or, with ``truncate``, in their place; replace the manifest.
 
-    A file that cannot be read loads nothing, and the others go on. Nothing is deduplicated. The files
-    are scanned once, for all five tables together.
+    A file that cannot be read loads nothing, and the others go on. Nothing is deduplicated.
     """
+    load = store_deliveries(warehouse, files, run, truncate)
+    _replace_manifest(warehouse, load)
+    return load
+
+
+def store_deliveries(warehouse: Warehouse, files: DataFrame, run: Run, truncate: bool = False) -> Batch:
+    """:func:`load_deliveries` without the manifest. The files are scanned once, for all five tables together."""
 
     def write(path: str, load_no: int) -> list[str]:
         rows = split_files(files, FILE_LAYOUTS).selectExpr(
@@ -67,7 +73,7 @@ def load_deliveries(warehouse: Warehouse, files: DataFrame, run: Run, truncate:
         written = Folder(warehouse.spark, path)
         return [section for section in _SECTIONS if written.has(f"section={section}")]
 
-    return _load(warehouse, run, truncate, write)
+    return _publish(warehouse, run, truncate, write)
 
 
 def load_folder(
@@ -103,7 +109,9 @@ def load_folder(
         union_all(entries).write.parquet(f"{path}/section={FILES}")
         return [FILES, *(name for name, status in zip(schemas.TABLE_NAMES, statuses) if status == LOADED)]
 
-    return _load(warehouse, run, truncate, write)
+    load = _publish(warehouse, run, truncate, write)
+    _replace_manifest(warehouse, load)
+    return load
 
 
 def _write_records(
@@ -136,23 +144,25 @@ def _write_records(
     return {"file_status": LOADED, "row_count": seen.get["row_count"], "last_record_no": seen.get["last_record_no"]}
 
 
-def _load(warehouse: Warehouse, run: Run, truncate: bool, write: Callable[[str, int], list[str]]) -> Batch:
-    """Publish the sections that ``write`` fills as one batch, then replace the manifest."""
+def _publish(warehouse: Warehouse, run: Run, truncate: bool, write: Callable[[str, int], list[str]]) -> Batch:
+    """Publish the sections that ``write`` fills, given a folder and the load's number, as one batch."""
     earlier = warehouse.bronze.batches()
     load_no = 1 if truncate else len(earlier) + 1
-    load = warehouse.bronze.add(
+    return warehouse.bronze.add(
         run.run_id, lambda path: {"sections": write(path, load_no)}, replaces=earlier if truncate else ()
     )
+
+
+def _replace_manifest(warehouse: Warehouse, load: Batch) -> None:
     manifest = warehouse.load_manifest.replace(
         load_manifest(loaded_files(warehouse, [load])),
-        run.run_id,
+        load.label,
         records=F.expr("coalesce(sum(row_count), 0)"),
         skipped=F.expr(f"count_if(status != '{LOADED}')"),
     )
     log.info("bronze: loaded %d records", manifest.facts["records"])
     if manifest.facts["skipped"]:
         log.warning("bronze: %d files were missing or failed; see the load manifest", manifest.facts["skipped"])
-    return load
 
 
 def load_manifest(files: DataFrame) -> DataFrame:

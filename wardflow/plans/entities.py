@@ -151,7 +151,7 @@ DOCTORS_IN_FULL = replace(
     DOCTORS,
     constraints=(
         *DOCTORS.constraints,
-        value_range("years_experience", high=MAX_INT),
+        value_range("years_experience", 0, MAX_INT),
         max_length("department", 100),
         allowed_values("availability_status", AVAILABILITY_STATUSES),
     ),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.frequent import frequent_values
 from wardflow.plans.marts import month_year
 from wardflow.plans.views import bills_with_department, with_department
 from wardflow.sources.dataset import Tables
@@ -47,16 +48,6 @@ def approx_distinct_patients(silver: Tables, log2_registers: int = 14) -> DataFr
 
 
 def approx_frequent_medicines(silver: Tables, min_share: float = 0.01) -> DataFrame:
-    """Every medicine on at least ``min_share`` of the prescriptions, with an estimate of its count.
-
-    The frequent-items sketch is sized to be off by under a twentieth of ``min_share``, and the cut is made
-    a tenth below it, so a medicine just short of the share may be listed but none above it is missed.
-    """
-    cut = 0.9 * min_share
-    listed, tracked = int(2 / cut), int(80 / min_share)
-    return (
-        silver["prescriptions"]
-        .selectExpr(f"approx_top_k(medicine, {listed}, {tracked}) AS leaders", "count(*) AS total_prescriptions")
-        .selectExpr("inline(leaders) AS (medicine_name, count_estimate)", "total_prescriptions")
-        .where(F.col("count_estimate") >= cut * F.col("total_prescriptions"))
-    )
+    """The medicines on about ``min_share`` of the prescriptions or more, without counting the long tail."""
+    frequent = frequent_values(silver["prescriptions"], "medicine", min_share)
+    return frequent.toDF("medicine_name", "count_estimate", "total_prescriptions")

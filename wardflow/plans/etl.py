@@ -48,9 +48,9 @@ class Load:
         work = (self._extract, self._bronze, self._silver, self._gold, self._export)
         for stage, do_stage in zip(STAGES, work):
             if stage in stages:
+                run.before_step(stage)
                 with _timed(stage):
                     do_stage(run)
-                run.after_step(stage)
 
     def _extract(self, run: Run) -> None:
         if self.source is None:

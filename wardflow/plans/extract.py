@@ -14,6 +14,7 @@ from wardflow.operators.cleaning import drop_empty_columns, drop_empty_rows, nor
 from wardflow.operators.frames import union_labelled
 from wardflow.operators.grids import clean_lines, describe_grids
 from wardflow.operators.joins import lookup
+from wardflow.operators.sizes import shuffle_partitions
 from wardflow.plans.warehouse import Run, Warehouse, utc_literal
 from wardflow.schemas import INT, LONG, TEXT, schema
 from wardflow.session import concurrently
@@ -129,7 +130,7 @@ def _write_tabs(lines: DataFrame, tabs: DataFrame, path: str, lines_per_part: in
     headers = lookup(parts, tabs.selectExpr(*TAB, "columns.column_name AS cells"), TAB, spread_by="part", how="inner")
     file = ["workbook_id", "file_name", "part"]
     # An explicit number of partitions keeps many small files from all being written by one task.
-    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writers = shuffle_partitions(lines)
     (
         records.unionByName(headers, allowMissingColumns=True)
         .withColumns(

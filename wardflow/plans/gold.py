@@ -110,9 +110,9 @@ def _publish(
 ) -> Tables:
     def write_all(path: str) -> Facts:
         def write(name: str) -> int:
+            run.before_step(f"gold.{name}")
             written = write_parquet(build(MARTS[name]).to(MARTS[name].schema), f"{path}/{name}")
             log.info("gold.%s: %d rows", name, written["rows"])
-            run.after_step(f"gold.{name}")
             return written["rows"]
 
         return {

@@ -29,10 +29,9 @@ def patient_identity_clusters(silver: Tables) -> DataFrame:
     keys = details.selectExpr(
         "patient_id", "posexplode(array(dob || '|' || name, phone || '|' || name, dob || '|' || phone)) AS (kind, key)"
     ).where("key IS NOT NULL")
-    shared = (
-        keys.groupBy("kind", "key").agg(F.expr("min(patient_id) AS b"), F.expr("count(*) AS records")).where("records > 1")
-    )
-    edges = lookup(keys, shared, ["kind", "key"], spread_by="patient_id", how="inner").selectExpr("patient_id AS a", "b")
+    groups = keys.groupBy("kind", "key").agg(F.expr("min(patient_id) AS first_id"), F.expr("count(*) AS records"))
+    agreeing = lookup(keys, groups.where("records > 1"), ["kind", "key"], spread_by="patient_id", how="inner")
+    edges = agreeing.selectExpr("patient_id AS a", "first_id AS b")
     clusters = connected_components(edges).withColumnRenamed("node", "patient_id")
     return patients.join(clusters, "patient_id", "left").selectExpr(
         "patient_id", "coalesce(component, patient_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"

@@ -19,7 +19,7 @@ from wardflow.plans.warehouse import Run, Warehouse, utc_literal
 from wardflow.session import concurrently
 from wardflow.sources.dataset import LazyTables, Tables
 from wardflow.sources.scratch import stage
-from wardflow.sources.store import Batch, write_parquet
+from wardflow.sources.store import Batch, Facts, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +87,7 @@ def _in_generations(entities: Iterable[Entity]) -> Iterator[list[Entity]]:
 def _load_table(
     warehouse: Warehouse, entity: Entity, bronze: DataFrame, run: Run, fail_on_violation: bool
 ) -> TableLoad:
+    run.before_step(f"silver.{entity.name}")
     verdicts, counts = store_verdicts(warehouse, entity, bronze, run)
     if fail_on_violation and counts["violations"]:
         raise ConstraintViolation(f"{counts['violations']} rows break a constraint of silver.{entity.name}")
@@ -102,7 +103,6 @@ def _load_table(
         done.rejected,
         done.inserted,
     )
-    run.after_step(f"silver.{entity.name}")
     return done
 
 
@@ -120,23 +120,34 @@ def upsert_silver(warehouse: Warehouse, entity: Entity, bronze: DataFrame, run:
     return warehouse.spark.read.schema(merged.schema).parquet(batch.path)
 
 
-def store_verdicts(
-    warehouse: Warehouse, entity: Entity, bronze: DataFrame, run: Run
-) -> tuple[DataFrame, Mapping[str, int]]:
+def store_verdicts(warehouse: Warehouse, entity: Entity, bronze: DataFrame, run: Run) -> tuple[DataFrame, Facts]:
     """Judge ``bronze`` against stored silver, once per run, and keep the verdicts.
 
     Silver and the reject log are both fed from them, so the text is parsed once and the two agree even
     across a restart. Also returns the counts ``rows``, ``rejected`` and ``violations``.
     """
-    judged = entity.judge(spread_if_small(bronze, "row_no"), warehouse.silver(), run.today)
-    table = warehouse.table(f"audit/verdicts/{entity.name}", judged.schema)
-    batch = table.replace(
-        judged,
-        run.run_id,
-        rejected=F.expr("count(rule_name)"),
-        violations=F.expr(f"count_if(startswith(rule_name, '{CONSTRAINT_PREFIX}'))"),
-    )
-    return table.read([batch]), batch.facts
+
+    def write(path: str) -> Facts:
+        judged = entity.judge(spread_if_small(bronze, "row_no"), warehouse.silver(), run.today)
+        counts = write_parquet(
+            judged,
+            path,
+            rejected=F.expr("count(rule_name)"),
+            violations=F.expr(f"count_if(startswith(rule_name, '{CONSTRAINT_PREFIX}'))"),
+        )
+        return {**counts, "schema": judged.schema.toDDL()}
+
+    batch = warehouse.verdicts(entity.name).replace_all(run.run_id, write)
+    return _read_verdicts(warehouse, batch), batch.facts
+
+
+def latest_verdicts(warehouse: Warehouse) -> Tables:
+    """The verdicts of the last load of each table."""
+    return LazyTables(ENTITIES, lambda name: _read_verdicts(warehouse, warehouse.verdicts(name).latest()))
+
+
+def _read_verdicts(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    return warehouse.spark.read.schema(batch.facts["schema"]).parquet(batch.path)
 
 
 def valid_rows(entity: Entity, verdicts: DataFrame) -> DataFrame:
@@ -147,6 +158,7 @@ def valid_rows(entity: Entity, verdicts: DataFrame) -> DataFrame:
 
 def quarantine_rejects(warehouse: Warehouse, verdicts: Mapping[str, DataFrame], run: Run) -> None:
     """Add the rejected rows of each table's ``verdicts`` to the reject log, once per run."""
+    run.before_step("silver.rejects")
     rejected = {
         name: validate_split(rows)[1].selectExpr("row_no", "row_data", "rule_name", "error_reason")
         for name, rows in verdicts.items()
@@ -159,7 +171,6 @@ def quarantine_rejects(warehouse: Warehouse, verdicts: Mapping[str, DataFrame],
         }
     )
     warehouse.reject_log.append(entries, "-".join([run.run_id, *verdicts]))
-    run.after_step("silver.rejects")
 
 
 def dq_counts(warehouse: Warehouse, loads: Mapping[str, TableLoad]) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructField, StructType
 from wardflow import schemas
 from wardflow.schemas import LONG, TEXT, UTC_TIME, schema
 from wardflow.sources.dataset import LazyTables, Tables, table_path
-from wardflow.sources.store import BatchFolder, Table
+from wardflow.sources.files import Folder
+from wardflow.sources.store import MARKERS, BatchFolder, Table
 
 REJECT_LOG = schema(
     reject_id=TEXT,
@@ -50,14 +51,14 @@ def _new_run_id() -> str:
 class Run:
     """One run of a job. Its writes carry ``run_id``, so repeating the run skips those that are done.
 
-    ``today`` is the date for ages and birth dates. ``after_step`` is told the name of each finished step;
-    it can report progress, or raise to stop the run there.
+    ``today`` is the date for ages and birth dates. ``before_step`` is told the name of each step about to
+    start, such as ``silver.billing``; it can report progress, or raise to stop the run there.
     """
 
     today: date = field(default_factory=lambda: utc_now().date())
     run_id: str = field(default_factory=_new_run_id)
     started_at: datetime = field(default_factory=utc_now)
-    after_step: Callable[[str], None] = lambda step: None
+    before_step: Callable[[str], None] = lambda step: None
 
 
 class Warehouse:
@@ -115,6 +116,10 @@ class Warehouse:
         """The rejected rows of all tables and runs."""
         return self.table("audit/rejected_rows", REJECT_LOG)
 
+    def verdicts(self, name: str) -> BatchFolder:
+        """The latest silver load's verdict on each bronze row of one table."""
+        return self.folder(f"audit/verdicts/{name}")
+
     def silver_table(self, name: str) -> Table:
         """One silver table. ``row_no`` traces a row back to bronze, and is null for adopted rows."""
         return self.table(f"silver/{name}", StructType([*schemas.SILVER[name], StructField("row_no", LONG)]))
@@ -123,6 +128,12 @@ class Warehouse:
         """The five silver tables, each as it is when first used."""
         return LazyTables(schemas.TABLE_NAMES, lambda name: self.silver_table(name).read().drop("row_no"))
 
+    def superseded(self) -> list[str]:
+        """Folders that no new reader will use. They are safe to delete while no job is running."""
+        markers = [path for depth in (1, 2, 3) for path in Folder(self.spark, self.root).find("*/" * depth + MARKERS)]
+        folders = (BatchFolder(self.spark, path.removesuffix(f"/{MARKERS}")) for path in markers)
+        return [path for folder in folders for path in folder.superseded()]
+
     def adopt_silver(self, data_dir: str) -> Warehouse:
         """Start silver from the typed tables in ``data_dir``. They are neither copied nor changed."""
         for name in schemas.TABLE_NAMES:

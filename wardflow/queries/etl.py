@@ -16,7 +16,7 @@ from wardflow.plans.entities import ENTITIES
 from wardflow.plans.etl import Load, last_run
 from wardflow.plans.export import published_marts
 from wardflow.plans.gold import control_totals
-from wardflow.plans.marts import revenue_by_department
+from wardflow.plans.marts import MARTS, revenue_by_department
 from wardflow.plans.silver import dq_counts, load_silver
 from wardflow.plans.warehouse import Run
 from wardflow.queries.common import AS_OF, warehouse_over
@@ -34,12 +34,12 @@ class PlannedStop(Exception):
     """A run was stopped on purpose, to rehearse its restart."""
 
 
-def _stop_after(last_step: str) -> Callable[[str], None]:
-    def after_step(step: str) -> None:
-        if step == last_step:
-            raise PlannedStop(f"planned stop after {step}")
+def _stop_before(*steps: str) -> Callable[[str], None]:
+    def before_step(step: str) -> None:
+        if step in steps:
+            raise PlannedStop(f"planned stop before {step}")
 
-    return after_step
+    return before_step
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
@@ -51,9 +51,10 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, today: date = AS_
     warehouse = warehouse_over(spark, data_dir)
     load, stages = Load(warehouse, bronze_tables=raw_tables(spark, data_dir)), ("silver", "gold")
     with suppress(PlannedStop):
-        load.run(Run(today, after_step=_stop_after("silver.appointments")), stages)
+        load.run(Run(today, before_step=_stop_before("silver.prescriptions", "silver.billing")), stages)
     with suppress(PlannedStop):
-        load.run(replace(last_run(warehouse), after_step=_stop_after("gold.total_revenue")), stages)
+        later_marts = [f"gold.{name}" for name in MARTS][len(MARTS) // 2 :]
+        load.run(replace(last_run(warehouse), before_step=_stop_before(*later_marts)), stages)
     run = last_run(warehouse)
     load.run(run, stages)
 

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.plans import estimates, networks, reports
+from wardflow.plans import estimates, integrity, networks, reports
 from wardflow.plans.warehouse import Run
-from wardflow.queries.common import warehouse_over
+from wardflow.queries.common import AS_OF, warehouse_over
 from wardflow.sources.dataset import silver_tables
 
 
@@ -28,6 +28,11 @@ def billing_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.billing_integrity_audit(silver_tables(spark, data_dir))
 
 
+def silver_integrity_check(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """How many stored rows break each key, value list and limit of the silver schema."""
+    return integrity.silver_integrity_check(silver_tables(spark, data_dir), today)
+
+
 def receivables_ageing(spark: SparkSession, data_dir: str, closing_date: date = date(2023, 12, 31)) -> DataFrame:
     """Unpaid bills by department and by their age on ``closing_date``."""
     return reports.receivables_ageing(silver_tables(spark, data_dir), closing_date)

@@ -50,7 +50,10 @@ def stream_daily_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_counts(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Streaming patient registrations per day of arrival, counted by their first fault."""
     warehouse = empty_warehouse(spark)
-    arriving = stream_table(spark, data_dir, "raw_patients")
+    # Spark keeps one state store per shuffle partition, and a row per day needs only a few.
+    own_session = spark.newSession()
+    own_session.conf.set("spark.sql.shuffle.partitions", "4")
+    arriving = stream_table(own_session, data_dir, "raw_patients")
     totals.track_registration_quality(warehouse, arriving, today).awaitTermination()
     return totals.registration_quality(warehouse).read()
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.csv_text import csv_fields, csv_records, has_surplus_fields_sql
 from wardflow.functions.text import null_if_token_sql, sql_list, sql_text
 from wardflow.operators.joins import lookup
 from wardflow.operators.sizes import spread_if_small
+from wardflow.sources.csv_files import read_whole_files
 from wardflow.sources.scratch import stage
 
 LOADED, FAILED, IGNORED, MISSING = "loaded", "failed", "ignored", "missing_file"
@@ -19,6 +20,31 @@ LOADED, FAILED, IGNORED, MISSING = "loaded", "failed", "ignored", "missing_file"
 Layouts = Mapping[str, Sequence[str]]
 
 
+def as_deliveries(whole_files: DataFrame) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source, batch or streaming, as delivered files. A folder is a delivery.
+
+    That source passes over empty files, so they will count as missing.
+    """
+    return whole_files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "xxhash64(regexp_replace(path, '/[^/]*$', '')) AS delivery_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "TIMESTAMP_NTZ '1970-01-01' + unix_seconds(modificationTime) * INTERVAL 1 SECOND AS received_at",
+        "string(content) AS content",
+    )
+
+
+def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The files in each subfolder of ``root``, as delivered files."""
+    return as_deliveries(read_whole_files(spark, f"{root}/*"))
+
+
+def watch_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Like :func:`read_delivery_folders`, as a stream. Files must be moved into place once complete."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    return as_deliveries(spark.readStream.format("binaryFile").schema(columns).load(f"{root}/*"))
+
+
 def split_files(files: DataFrame, layouts: Layouts) -> DataFrame:
     """Take each file's ``content`` apart, in one pass.
 

@@ -24,6 +24,10 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._file_system.exists(self._child(name))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths under the folder that match a glob pattern."""
+        return [match.getPath().toString() for match in self._file_system.globStatus(self._child(pattern)) or []]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._child(name))

@@ -25,6 +25,8 @@ from wardflow.sources.files import Folder
 
 Facts = dict[str, Any]
 
+MARKERS = "_markers"
+
 _PUBLISH_LOCK = threading.Lock()
 
 
@@ -50,8 +52,8 @@ class BatchFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._markers = Folder(spark, f"{root}/_markers")
-        self.root = self._markers.path.removesuffix("/_markers")
+        self._markers = Folder(spark, f"{root}/{MARKERS}")
+        self.root = self._markers.path.removesuffix(f"/{MARKERS}")
 
     def batches(self) -> list[Batch]:
         """The current batches, oldest first."""
@@ -68,6 +70,11 @@ class BatchFolder:
             raise FileNotFoundError(f"Nothing has been written to {self.root} yet.")
         return batches[-1]
 
+    def superseded(self) -> list[str]:
+        """Own subfolders that are not current: replaced batches, and writes that failed or are under way."""
+        current = {self._markers.path, *(batch.path for batch in self.batches())}
+        return [path for path in Folder(self.spark, self.root).find("*") if path not in current]
+
     def add(self, label: str, write: Callable[[str], Facts], replaces: Sequence[Batch] = ()) -> Batch:
         """Let ``write`` fill a new folder, then make it current in place of the batches it ``replaces``.
 

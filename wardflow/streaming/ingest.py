@@ -5,21 +5,30 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardflow.operators.keys import dedupe_first
-from wardflow.plans.bronze import load_deliveries
+from wardflow.operators.keys import dedupe_first, without_keys_of
+from wardflow.plans.bronze import load_manifest, loaded_files, store_deliveries
 from wardflow.plans.entities import Entity
 from wardflow.plans.silver import TableLoad, load_silver, valid_rows
 from wardflow.plans.warehouse import Run, Warehouse, utc_now
+from wardflow.sources.deliveries import MISSING
 from wardflow.streaming.runner import start_stream
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each file of a stream of delivered files to bronze, once, and record what became of it."""
+    """Append each file of a stream of delivered files to bronze and to the load manifest.
+
+    A file that is announced again is passed over; the same content under a new id loads again.
+    """
 
     def store(batch: DataFrame, label: str) -> None:
-        load_deliveries(warehouse, batch, Run(run_id=label))
+        unseen = without_keys_of(batch, loaded_files(warehouse), ["file_id", "delivery_id"])
+        load = store_deliveries(warehouse, unseen, Run(run_id=label))
+        # The rest of a delivery may still be on its way, so nothing is reported missing.
+        arrived = load_manifest(loaded_files(warehouse, [load])).where(F.col("status") != MISSING)
+        warehouse.load_manifest.append(arrived, label)
 
     return start_stream(warehouse, "bronze", files, store, every=every)
 

@@ -56,12 +56,13 @@ def match_bills(
 
 def _pairs(bills_among: DataFrame, appointments_among: DataFrame, within_days: int) -> DataFrame:
     """A range join as an equi-join: a bill's reach touches exactly two periods of twice ``within_days``."""
-    period = 2 * within_days
+    period = max(2 * within_days, 1)
+    first_period = f"floor((day - {within_days}) / {period})"
     bills = bills_among.where("side = 'bill'").selectExpr(
         "row_no AS bill_row_no",
         "appointment_id",
         "received_at AS billed_at",
-        f"explode(sequence(floor((day - {within_days}) / {period}), floor((day + {within_days}) / {period}))) AS period",
+        f"explode(array({first_period}, {first_period} + 1)) AS period",
     )
     appointments = appointments_among.where("side = 'appointment'").selectExpr(
         "row_no AS appointment_row_no", "appointment_id", "received_at AS booked_at", f"floor(day / {period}) AS period"
