@@ -8,12 +8,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
-from tests.support import assert_rows, database_over, rows_of, write_dataset
+from tests.support import assert_matches_sql, assert_rows, database_over, rows_of, write_dataset
 from wardflow import schemas
 from wardflow.plans.entities import BILLING, DOCTORS, DOCTORS_IN_FULL, PATIENTS
 from wardflow.plans.integrity import silver_integrity_check
-from wardflow.plans.silver import ConstraintViolation, load_silver, upsert_silver
+from wardflow.plans.silver import ConstraintViolation, dq_counts, load_silver, upsert_silver
 from wardflow.plans.warehouse import Run
 from wardflow.queries import loading, loading_sql, reports
 from wardflow.sources.dataset import raw_tables
@@ -97,6 +98,19 @@ def test_a_retry_logs_nothing_twice_and_a_new_run_keeps_the_old_entries(warehous
     assert rows_of(counts) == [(4, 4, 2, 4)]
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, warehouse, awkward_dir, as_if_large):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    raw = raw_tables(spark, awkward_dir)
+    fragile = {name: rows.mapInArrow(die_on_first_attempt, rows.schema) for name, rows in raw.items()}
+    loads = load_silver(warehouse.adopt_silver(awkward_dir), fragile, Run(TODAY))
+    assert_matches_sql(dq_counts(warehouse, loads), loading_sql.QUALITY_COUNTS, awkward_dir)
+    assert warehouse.reject_log.read().count() == sum(done.rejected for done in loads.values())
+
+
 def test_a_load_can_be_told_to_stop_at_a_broken_constraint(warehouse, bronze):
     tables = bronze(patients=[patient("1"), patient("2", name=None)])
     with pytest.raises(ConstraintViolation, match="silver.patients"):

@@ -15,8 +15,14 @@ from wardflow.schemas import schema, text_columns
 # A file whose values may hold line breaks is read by one task, so files are kept to a moderate size.
 ROWS_PER_FILE = 500_000
 
-# Spark's defaults trim values and treat a backslash as an escape.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Spark's defaults trim values, treat a backslash as an escape, and drop NUL characters inside quotes.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 class HeaderError(ValueError):
@@ -54,6 +60,9 @@ def read_csv_by_name(
     The header may hold any of ``known_columns`` in any order. ``has_surplus`` marks records with more
     fields than the header, and ``position`` sorts records into file order. Turning off
     ``line_breaks_in_values`` lets Spark split a single large file among tasks.
+
+    Spark takes a file's first line end to be that of all its records. If it is CRLF, a CRLF inside a
+    value comes back as LF.
     """
     header = read_header(spark, path)
     unknown = [name for name in header if name not in known_columns]
