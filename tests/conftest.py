@@ -4,10 +4,13 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_dataset
-from tests.support import write_dataset
+from tests.support import AS_IF_LARGE, write_dataset
 from wardflow.plans.warehouse import Warehouse
 from wardflow.session import build_session
 
+# The tests run many short jobs, which the optimising compiler only slows down.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # Far from UTC and with daylight saving, to show up anything that depends on the session's zone.
@@ -64,13 +67,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Treat every table as too large to broadcast or to fit one partition."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_LARGE:
         spark.conf.unset(name)

@@ -10,6 +10,12 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from wardflow.sources.dataset import INPUT_SCHEMAS
 
+# Settings under which every table is too large to broadcast or to fit one partition.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def rows_of(frame):
     """A table's rows as tuples, in a fixed order."""

@@ -14,13 +14,7 @@ def exact(data_dir, sql):
 
 
 def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
-    groups = dict(
-        exact(
-            data_dir,
-            f"""SELECT department, list(amount ORDER BY amount) FROM {reports_sql.BILLS_WITH_DEPARTMENT}
-                GROUP BY ROLLUP (department) HAVING count(*) > 0""",
-        )
-    )
+    groups = dict(exact(data_dir, reports_sql.SORTED_AMOUNTS))
     found = rows_of(reports.approx_amount_quantiles(spark, data_dir))
     assert Counter(row[:2] for row in found) == Counter((name, pct) for name in groups for pct in (25, 50, 75, 95, 99))
     for department, pct, count, amount in found:
@@ -30,12 +24,7 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
 
 
 def test_distinct_patients_are_within_five_percent(spark, data_dir):
-    truth = exact(
-        data_dir,
-        """SELECT specialization, date_trunc('month', appointment_date)::DATE AS month_year,
-                  count(*), count(DISTINCT patient_id)
-           FROM appointments JOIN doctors USING (doctor_id) GROUP BY specialization, ROLLUP (month_year)""",
-    )
+    truth = exact(data_dir, reports_sql.DISTINCT_PATIENTS)
     found = {row[:3]: row[3] for row in rows_of(reports.approx_distinct_patients(spark, data_dir))}
     assert found.keys() == {row[:3] for row in truth}
     assert all(abs(found[row[:3]] - row[3]) <= max(3, 0.05 * row[3]) for row in truth)

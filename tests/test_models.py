@@ -14,11 +14,9 @@ from wardflow import schemas
 from wardflow.models import demand, linkage, outcomes
 from wardflow.models.metrics import latest_quality
 from wardflow.plans.warehouse import Run
-from wardflow.queries import learning
+from wardflow.queries import learning, learning_sql
 from wardflow.queries.learning import CUT_OFF
 
-LATER_BILLS = "FROM billing JOIN appointments USING (appointment_id) WHERE appointment_date >= '2023-07-01'"
-
 
 def area_under_roc(scores):
     known = scores.toDF("id", "outcome", "risk").dropna().toPandas()
@@ -39,41 +37,27 @@ def test_risks_rank_held_out_rows(warehouse, sample_dir, job, model, least):
 def test_expected_amounts_beat_the_median(warehouse, sample_dir):
     scores = rows_of(outcomes.expected_bill_amount(warehouse.adopt_silver(sample_dir), CUT_OFF, Run()))
     with database_over(sample_dir) as connection:
-        [(median,)] = connection.sql(f"SELECT median(amount) {LATER_BILLS.replace('>=', '<')}").fetchall()
+        [(median,)] = connection.sql(learning_sql.EARLIER_MEDIAN_AMOUNT).fetchall()
     error = statistics.fmean(abs(float(amount) - expected) for _, amount, expected in scores)
     assert error <= 0.75 * statistics.fmean(abs(amount - median) for _, amount, _ in scores)
     assert latest_quality(warehouse, "bill_amount")["mean_absolute_error"] == pytest.approx(error)
 
 
-DEMAND = """
-SELECT specialization AS department, ahead::DATE AS forecast_date,
-       count(*) FILTER (appointment_date = ahead) AS actual,
-       count(*) FILTER (appointment_date BETWEEN '2023-11-03' AND '2023-11-30') / 28 AS flat
-FROM (SELECT *, unnest(range(DATE '2023-12-01', DATE '2023-12-29', INTERVAL 1 DAY)) AS ahead
-      FROM appointments JOIN doctors USING (doctor_id))
-GROUP BY 1, 2 HAVING min(appointment_date) < '2023-12-01'
-"""
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_a_flat_one(warehouse, data_root, scale):
     data_dir = str(data_root / scale)
     forecast = rows_of(demand.forecast_demand(warehouse.adopt_silver(data_dir), date(2023, 12, 1), Run()))
     with database_over(data_dir) as connection:
-        [(flat_error,)] = connection.sql(f"SELECT avg(abs(actual - flat)) FROM ({DEMAND})").fetchall()
+        [(flat_error,)] = connection.sql(learning_sql.FLAT_FORECAST_ERROR).fetchall()
     assert statistics.fmean(abs(actual - expected) for *_, actual, expected in forecast) <= 0.9 * flat_error
     assert latest_quality(warehouse, "appointment_demand")["flat_forecast_error"] == pytest.approx(flat_error)
 
 
 SCORED_ROWS = {
-    learning.cancellation_risk_model: """
-        SELECT appointment_id, CASE status WHEN 'Cancelled' THEN true WHEN 'Completed' THEN false END AS cancelled
-        FROM appointments WHERE appointment_date >= '2023-07-01'""",
-    learning.pending_payment_model: f"""
-        SELECT bill_id, CASE payment_status WHEN 'Pending' THEN true WHEN 'Paid' THEN false END AS pending
-        {LATER_BILLS}""",
-    learning.bill_amount_model: f"SELECT bill_id, amount {LATER_BILLS}",
-    learning.appointment_demand_forecast: f"SELECT * EXCLUDE (flat) FROM ({DEMAND})",
+    learning.cancellation_risk_model: learning_sql.LATER_CANCELLATIONS,
+    learning.pending_payment_model: learning_sql.LATER_PENDING_BILLS,
+    learning.bill_amount_model: learning_sql.LATER_AMOUNTS,
+    learning.appointment_demand_forecast: learning_sql.ACTUAL_DEMAND,
 }
 
 

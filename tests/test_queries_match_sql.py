@@ -1,8 +1,10 @@
 """Every ready-made job that SQL can state gives what DuckDB gives, in names, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from wardflow.queries import (
     cleaning,
     cleaning_sql,
@@ -96,6 +98,25 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Starts all selected comparisons, several at a time, as a single small job leaves most cores idle."""
+    large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        large.conf.set(name, value)
+    inputs = {"sample": (spark, sample_dir), "awkward": (large, awkward_dir), "empty": (spark, empty_dir)}
+
+    def compare(query, tables):
+        session, data_dir = inputs[tables]
+        assert_matches_sql(query(session, data_dir), STATED_IN_SQL[query], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

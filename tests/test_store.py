@@ -56,8 +56,8 @@ def test_every_batch_of_concurrent_threads_is_kept(spark, tmp_path):
 
 
 def test_staged_rows_lie_in_the_checkpoint_folder(spark):
-    staged, count = scratch.stage_counted(spark.range(3), "example")
-    assert count == 3
+    staged, facts = scratch.stage_measured(spark.range(3), "example", highest=F.max("id"))
+    assert facts == {"rows": 3, "highest": 2}
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(Path(urlparse(file).path).is_relative_to(shared) for file in staged.inputFiles())
 

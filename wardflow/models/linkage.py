@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from wardflow.functions.text import sql_text
 from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import lookup
+from wardflow.operators.sizes import spread_if_small
 from wardflow.plans.networks import PHONE_DIGITS
 from wardflow.plans.warehouse import Run, Warehouse
-from wardflow.sources.scratch import stage, stage_counted
+from wardflow.sources.scratch import stage, stage_measured
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,8 @@ def link_patients(warehouse: Warehouse, patients: DataFrame, run: Run, min_proba
     ``record_count`` is the number of those records, and ``match_probability`` that of the record's best
     match, accepted or not; it is null if nothing matched. The learnt rates are stored as the model.
     """
-    records, record_count = stage_counted(_comparable_details(patients), "linkage-records")
+    records, counts = stage_measured(_comparable_details(spread_if_small(patients, "patient_id")), "linkage-records")
+    record_count = counts["rows"]
     matches = stage(_matches(records, record_count), "linkage-matches")
     model = warehouse.folder("models/patient_linkage").replace_all(
         run.run_id, lambda path: learn_repeat_rates(matches, record_count)

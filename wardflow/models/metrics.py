@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.plans.warehouse import Run, Warehouse
@@ -20,11 +20,15 @@ def area_under_roc(scored: DataFrame, outcome: str, risk: str) -> float | None:
 
     Risks are compared to four places, which bounds the curve at 10,001 points. None without both outcomes.
     """
-    steps = scored.groupBy(F.expr(f"floor({risk} * {_RISK_STEPS}) AS step")).agg(
-        F.expr(f"double(count_if({outcome})) AS hits"), F.expr(f"double(count_if(NOT {outcome})) AS misses")
+    curve = scored.groupBy(F.expr(f"floor({risk} * {_RISK_STEPS})")).agg(
+        F.expr(f"count_if({outcome})"), F.expr(f"count_if(NOT {outcome})")
     )
-    curve = steps.withColumn("misses_so_far", F.sum("misses").over(Window.orderBy("step")))
-    return curve.selectExpr("try_divide(sum(hits * (misses_so_far - misses / 2)), sum(hits) * sum(misses))").first()[0]
+    area = all_hits = lower_misses = 0
+    for _, hits, misses in sorted(curve.collect()):
+        area += hits * (lower_misses + misses / 2)
+        all_hits += hits
+        lower_misses += misses
+    return area / (all_hits * lower_misses) if all_hits and lower_misses else None
 
 
 def report_quality(warehouse: Warehouse, model: str, run: Run, **measures: float | None) -> None:

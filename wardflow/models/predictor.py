@@ -14,13 +14,13 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
 from wardflow.plans.warehouse import Run, Warehouse
 from wardflow.session import concurrently
-from wardflow.sources.scratch import stage
+from wardflow.sources.scratch import stage_measured
 from wardflow.sources.store import BatchFolder, Facts
 
 log = logging.getLogger(__name__)
@@ -51,22 +51,22 @@ class Predictor:
     def train(self, warehouse: Warehouse, rows: DataFrame, before: date, run: Run) -> None:
         """Learn from the labelled ``rows`` dated before the cut-off, and replace the stored model."""
         known = rows.where((F.col("appointment_date") < before) & F.col("label").isNotNull())
+        known = known.select(self.row_id, "label", *self.categories, *self.numbers, *self.history_keys)
 
         def write(path: str) -> Facts:
-            overall = Observation()
-            summary = (F.expr("count(*) AS rows"), F.expr("coalesce(avg(label), 0) AS average"))
-            examples = stage(known.observe(overall, *summary), f"{self.name}-examples")
+            average = F.expr("coalesce(avg(label), 0)")
+            examples, overall = stage_measured(known, f"{self.name}-examples", average=average)
 
             def write_history(key: str) -> None:
                 history = examples.groupBy(key).agg(F.expr("count(*) AS seen"), F.expr("sum(label) AS total"))
                 history.write.parquet(f"{path}/{key}")
 
             concurrently(warehouse.spark, write_history, self.history_keys)
-            if overall.get["rows"]:
-                features = self._features(examples, path, overall.get["average"], in_history=True)
+            if overall["rows"]:
+                features = self._features(examples, path, overall["average"], in_history=True)
                 learner = LogisticRegression(family="binomial") if self.binary else LinearRegression(solver="l-bfgs")
                 learner.setParams(**FIT_SETTINGS).fit(features).save(f"{path}/weights")
-            return overall.get
+            return overall
 
         stored = self._folder(warehouse).replace_all(run.run_id, write)
         log.info("Model %s learnt from %d rows and is stored in %s", self.name, stored.facts["rows"], stored.path)

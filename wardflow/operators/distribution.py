@@ -38,31 +38,36 @@ def quartiles(counts: DataFrame, by: Sequence[str] = (), bucket_width: int = BUC
 
     The quartile at fraction p lies at position p * (n - 1) of the n sorted values, interpolated linearly.
     """
-    bucketed = counts.selectExpr("*", f"value div {bucket_width} AS bucket")
-    positions = {name: f"({fraction}D * (total - 1))" for name, fraction in QUARTILES.items()}
+    # A bucket that cannot be null gets no extra filter from the join below, so the counts are computed once.
+    bucketed = counts.selectExpr("*", f"coalesce(value div {bucket_width}, 0) AS bucket")
+    fractions = F.explode(F.lit(list(QUARTILES.values()))).alias("fraction")
+    per_quartile = Window.partitionBy(*by, "fraction")
 
-    so_far = Window.partitionBy(*by).orderBy("bucket")
-    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The one or two buckets around each quartile's position, and the number of values below each of them.
     wanted = (
         bucketed.groupBy(*by, "bucket")
-        .agg(F.expr("sum(n) AS n"))
-        .withColumn("below", F.sum("n").over(so_far) - F.col("n"))
-        .withColumn("total", F.sum("n").over(everything))
-        .where(" OR ".join(f"{at} > below - 1 AND {at} < below + n" for at in positions.values()))
-        .drop("n")
+        .agg(F.expr("sum(n) AS in_bucket"))
+        .select("*", fractions)
+        .withColumn("below", F.sum("in_bucket").over(per_quartile.orderBy("bucket")) - F.col("in_bucket"))
+        .withColumn("position", F.col("fraction") * (F.sum("in_bucket").over(per_quartile) - 1))
+        .where("position > below - 1 AND position < below + in_bucket")
     )
+    so_far = per_quartile.orderBy("value")
+    through = F.min("below").over(so_far) + F.sum("n").over(so_far)
 
-    def interpolated(at: str) -> str:
-        low, high = (f"min(if(through > {side}({at}), value, NULL))" for side in ("floor", "ceil"))
-        return f"{low} + ({high} - {low}) * min({at} % 1)"
+    def interpolated(fraction: float) -> Column:
+        def smallest(value: str, where: str = "true") -> str:
+            return f"min({value}) FILTER (WHERE fraction = {fraction} AND {where})"
+
+        low, high = smallest("value", "through > floor(position)"), smallest("value", "through > ceil(position)")
+        return F.expr(f"{low} + ({high} - {low}) * {smallest('position % 1')}")
 
-    through = F.col("below") + F.sum("n").over(Window.partitionBy(*by, "bucket").orderBy("value"))
     reach = f"{FENCE_FACTOR}D * (q3 - q1)"
     return (
         bucketed.join(wanted, [*by, "bucket"])
         .withColumn("through", through)
         .groupBy(*by)
-        .agg(*(F.expr(f"{interpolated(at)} AS {name}") for name, at in positions.items()))
+        .agg(*(interpolated(fraction).alias(name) for name, fraction in QUARTILES.items()))
         .selectExpr("*", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
     )
 

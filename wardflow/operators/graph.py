@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import hot_keys, lookup, salted_join
 from wardflow.operators.sizes import fits_broadcast
-from wardflow.sources.scratch import stage, stage_counted
+from wardflow.sources.scratch import stage, stage_measured
 
 _ITERATIONS_PER_STAGE = 5
 _IDLE = -1
@@ -42,7 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return stage_counted(undirected.distinct(), "component-edges")
+    staged, counts = stage_measured(undirected.distinct(), "component-edges")
+    return staged, counts["rows"]
 
 
 def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
@@ -65,18 +66,16 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     iteration a single join and aggregation, with no separate pass to add the idle scores up.
     """
     links = stage(links, "rank-links")
-    census = Observation()
     nodes = (
         links.selectExpr("posexplode(array(source, target)) AS (inbound, node)", "weight")
         .groupBy("node")
         .agg(F.expr("sum(weight * (1 - inbound)) AS departures"), F.expr("sum(weight * inbound) AS arrivals"))
         .withColumn("place", F.monotonically_increasing_id())
-        .observe(census, F.expr("count(*) AS nodes"), F.expr("count_if(departures = 0) AS idle"))
     )
-    nodes = stage(nodes, "rank-nodes")
-    even_share = 1 / max(census.get["nodes"], 1)
+    nodes, counts = stage_measured(nodes, "rank-nodes", idle=F.expr("count_if(departures = 0)"))
+    even_share = 1 / max(counts["rows"], 1)
     moves = stage(_moves(links, nodes, even_share), "rank-moves")
-    even_score = F.when(F.col("to") == _IDLE, census.get["idle"] * even_share).otherwise(even_share)
+    even_score = F.when(F.col("to") == _IDLE, counts["idle"] * even_share).otherwise(even_share)
 
     # There is one score per node, so the stored nodes tell whether the scores can be broadcast.
     few_nodes = fits_broadcast(nodes)

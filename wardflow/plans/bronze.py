@@ -30,6 +30,7 @@ from wardflow.sources.csv_files import (
 from wardflow.sources.dataset import LazyTables, Tables
 from wardflow.sources.deliveries import FAILED, IGNORED, LOADED, MISSING, split_files
 from wardflow.sources.files import Folder
+from wardflow.sources.scratch import stage
 from wardflow.sources.store import Batch, Facts, no_rows
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def load_deliveries(warehouse: Warehouse, files: DataFrame, run: Run, truncate:
 def store_deliveries(warehouse: Warehouse, files: DataFrame, run: Run, truncate: bool = False) -> Batch:
     """:func:`load_deliveries` without the manifest. The files are scanned once, for all five tables together."""
 
-    def write(path: str, load_no: int) -> list[str]:
+    def write(path: str, load_no: int) -> Facts:
         rows = split_files(files, FILE_LAYOUTS).selectExpr(
             "*",
             f"{load_no} AS load_no",
@@ -71,7 +72,8 @@ def store_deliveries(warehouse: Warehouse, files: DataFrame, run: Run, truncate:
         )
         rows.write.partitionBy("section").parquet(path)
         written = Folder(warehouse.spark, path)
-        return [section for section in _SECTIONS if written.has(f"section={section}")]
+        sections = [section for section in _SECTIONS if written.has(f"section={section}")]
+        return {"sections": sections, "one_file_per_table": False}
 
     return _publish(warehouse, run, truncate, write)
 
@@ -87,7 +89,7 @@ def load_folder(
     spark = warehouse.spark
     source = Folder(spark, folder)
 
-    def write(path: str, load_no: int) -> list[str]:
+    def write(path: str, load_no: int) -> Facts:
         origin = {
             "load_no": F.lit(load_no),
             "received_at": utc_literal(run.started_at),
@@ -107,7 +109,8 @@ def load_folder(
 
         statuses, entries = zip(*concurrently(spark, load_table, schemas.TABLE_NAMES))
         union_all(entries).write.parquet(f"{path}/section={FILES}")
-        return [FILES, *(name for name, status in zip(schemas.TABLE_NAMES, statuses) if status == LOADED)]
+        loaded = [name for name, status in zip(schemas.TABLE_NAMES, statuses) if status == LOADED]
+        return {"sections": [FILES, *loaded], "one_file_per_table": True}
 
     load = _publish(warehouse, run, truncate, write)
     _replace_manifest(warehouse, load)
@@ -144,13 +147,11 @@ def _write_records(
     return {"file_status": LOADED, "row_count": seen.get["row_count"], "last_record_no": seen.get["last_record_no"]}
 
 
-def _publish(warehouse: Warehouse, run: Run, truncate: bool, write: Callable[[str, int], list[str]]) -> Batch:
+def _publish(warehouse: Warehouse, run: Run, truncate: bool, write: Callable[[str, int], Facts]) -> Batch:
     """Publish the sections that ``write`` fills, given a folder and the load's number, as one batch."""
     earlier = warehouse.bronze.batches()
     load_no = 1 if truncate else len(earlier) + 1
-    return warehouse.bronze.add(
-        run.run_id, lambda path: {"sections": write(path, load_no)}, replaces=earlier if truncate else ()
-    )
+    return warehouse.bronze.add(run.run_id, lambda path: write(path, load_no), replaces=earlier if truncate else ())
 
 
 def _replace_manifest(warehouse: Warehouse, load: Batch) -> None:
@@ -170,24 +171,24 @@ def load_manifest(files: DataFrame) -> DataFrame:
 
     A file that came in several parts is ``failed`` if any part is, and has the MD5 of their sorted MD5s.
     """
-    expected = (
-        files.select("delivery_id")
-        .distinct()
-        .selectExpr("delivery_id", f"explode(array{sql_list(FILE_LAYOUTS)}) AS file_name")
-    )
-    present = files.where(F.col("file_status") != MISSING)
-    found = present.groupBy("delivery_id", "file_name").agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr(f"bool_and(file_status = '{LOADED}') AS whole"),
-        combined_checksum("checksum").alias("checksum"),
-    )
-    return expected.join(found, ["delivery_id", "file_name"], "left").selectExpr(
-        "delivery_id",
-        "file_name",
-        TABLE_NAME,
-        "coalesce(row_count, 0) AS row_count",
-        "checksum",
-        f"CASE WHEN whole THEN '{LOADED}' WHEN NOT whole THEN '{FAILED}' ELSE '{MISSING}' END AS status",
+    # Each file speaks for all five names, so that even a delivery of stray files gets its rows.
+    found = f"file_name = expected AND file_status != '{MISSING}'"
+    return (
+        files.selectExpr("*", f"explode(array{sql_list(FILE_LAYOUTS)}) AS expected")
+        .selectExpr(
+            "delivery_id",
+            "expected AS file_name",
+            *(f"if({found}, {name}, NULL) AS {name}" for name in ("row_count", "checksum", "file_status")),
+        )
+        .groupBy("delivery_id", "file_name", F.expr(TABLE_NAME))
+        .agg(
+            F.expr("coalesce(sum(row_count), 0) AS row_count"),
+            F.when(F.count("checksum") > 0, combined_checksum("checksum")).alias("checksum"),
+            F.expr(
+                f"""CASE bool_and(file_status = '{LOADED}')
+                    WHEN true THEN '{LOADED}' WHEN false THEN '{FAILED}' ELSE '{MISSING}' END AS status"""
+            ),
+        )
     )
 
 
@@ -238,9 +239,10 @@ def numbered_bronze(warehouse: Warehouse) -> Tables:
     Files go by load, then time of receipt. Only the list of files is sorted, not the records.
     """
     loads = warehouse.bronze.batches()
-    files = loaded_files(warehouse, loads).where("row_count > 0")
-    one_file_each = files.groupBy("file_name").count().where("count > 1").isEmpty()
-    starts = None if one_file_each else total_before(files, list(_FILE), "last_record_no", "start", ["file_name"])
+    starts = None
+    if len(loads) > 1 or not all(load.facts["one_file_per_table"] for load in loads):
+        files = loaded_files(warehouse, loads).where("row_count > 0")
+        starts = stage(total_before(files, list(_FILE), "last_record_no", "start", ["file_name"]), "file-starts")
 
     def read(name: str) -> DataFrame:
         rows = bronze_table(warehouse, name, loads)

@@ -20,8 +20,8 @@ from wardflow.schemas import INT, LONG, TEXT, schema
 from wardflow.session import concurrently
 from wardflow.sources.csv_files import checksum_parts, read_whole_files, write_csv
 from wardflow.sources.dataset import Tables
-from wardflow.sources.scratch import stage, stage_counted
-from wardflow.sources.store import Batch, Facts, no_rows, write_parquet
+from wardflow.sources.scratch import stage_measured
+from wardflow.sources.store import Batch, Facts, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -81,25 +81,18 @@ def land_workbooks(
 
     def write_all(path: str) -> Facts:
         lines = sheet_rows.where(F.col("tab").isin(*schemas.TABLE_NAMES))
-        tabs = stage(_plan_tabs(sheet_rows, describe_grids(lines, TAB)), "tabs")
-        landing, landed = stage_counted(tabs.where("status = 'landed'"), "landing-tabs")
-        _write_tabs(lines, landing, f"{path}/files", lines_per_part)
-
-        parts = _read_parts(warehouse, path, landed).selectExpr("*", "replace(file_name, '.csv') AS tab")
-        report = tabs.join(checksum_parts(parts, TAB), list(TAB), "left").selectExpr(
-            *TAB,
-            "status",
-            "if(status = 'landed', row_count, 0) AS row_count",
-            "if(status = 'landed', size(columns), 0) AS column_count",
-            "checksum",
-            f"""if(status = 'landed', format_string('%s/files/workbook_id=%d/file_name=%s.csv',
-                                                    {sql_text(path)}, workbook_id, tab), NULL) AS path""",
+        tabs, counts = stage_measured(
+            _plan_tabs(sheet_rows, describe_grids(lines, TAB)),
+            "tabs",
+            landed=F.expr("count_if(status = 'landed')"),
+            stopped=F.expr("count_if(status = 'missing_tab')"),
         )
-        stopped = write_parquet(report, f"{path}/report", stopped=F.expr("count_if(status = 'missing_tab')"))["stopped"]
-        log.info("Landed %d tabs under %s/files", landed, path)
-        if stopped:
-            log.error("%d workbooks lack a tab and were stopped there; see %s/report", stopped, path)
-        return {"source": "workbooks", "landed_tabs": landed}
+        _write_tabs(lines, tabs.where("status = 'landed'"), f"{path}/files", lines_per_part)
+        _report(tabs, _read_parts(warehouse, path, counts["landed"])).write.parquet(f"{path}/report")
+        log.info("Landed %d tabs under %s/files", counts["landed"], path)
+        if counts["stopped"]:
+            log.error("%d workbooks lack a tab and were stopped there; see %s/report", counts["stopped"], path)
+        return {"source": "workbooks", "landed_tabs": counts["landed"]}
 
     batch = warehouse.landing.replace_all(run.run_id, write_all)
     return warehouse.spark.read.schema(EXTRACT_REPORT).parquet(f"{batch.path}/report")
@@ -148,10 +141,28 @@ def _write_tabs(lines: DataFrame, tabs: DataFrame, path: str, lines_per_part: in
 
 
 def _read_parts(warehouse: Warehouse, path: str, landed_tabs: int) -> DataFrame:
+    """Each landed part's ``content``, with the ``path`` of its tab's folder."""
     if not landed_tabs:
-        return no_rows(warehouse.spark, schema(workbook_id=LONG, file_name=TEXT, part=LONG, content=TEXT))
+        return no_rows(warehouse.spark, schema(workbook_id=LONG, file_name=TEXT, part=LONG, path=TEXT, content=TEXT))
     return read_whole_files(warehouse.spark, f"{path}/files").selectExpr(
-        "bigint(workbook_id) AS workbook_id", "file_name", "bigint(part) AS part", "string(content) AS content"
+        "bigint(workbook_id) AS workbook_id",
+        "file_name",
+        "bigint(part) AS part",
+        "regexp_replace(path, '/part=[^/]*/[^/]*$', '') AS path",
+        "string(content) AS content",
+    )
+
+
+def _report(tabs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Every planned tab with its size and, from the bytes that really landed, its checksum."""
+    landed = checksum_parts(parts.selectExpr("*", "replace(file_name, '.csv') AS tab"), [*TAB, "path"])
+    return tabs.join(landed, list(TAB), "left").selectExpr(
+        *TAB,
+        "status",
+        "if(status = 'landed', row_count, 0) AS row_count",
+        "if(status = 'landed', size(columns), 0) AS column_count",
+        "checksum",
+        "path",
     )
 
 

@@ -94,3 +94,14 @@ SELECT specialization AS department, date_trunc('month', appointment_date)::DATE
 FROM visits JOIN doctors USING (doctor_id)
 GROUP BY 1, 2
 """
+
+SORTED_AMOUNTS = f"""
+SELECT department, list(amount ORDER BY amount) AS amounts FROM {BILLS_WITH_DEPARTMENT}
+GROUP BY ROLLUP (department) HAVING count(*) > 0
+"""
+
+DISTINCT_PATIENTS = """
+SELECT specialization AS department, date_trunc('month', appointment_date)::DATE AS month_year,
+       count(*) AS appointment_count, count(DISTINCT patient_id) AS patient_count
+FROM appointments JOIN doctors USING (doctor_id) GROUP BY specialization, ROLLUP (month_year)
+"""

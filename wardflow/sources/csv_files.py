@@ -93,7 +93,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 def combined_checksum(part_checksum: str) -> Column:
     """Aggregate over a table's files: the MD5 of a single file, or the MD5 of several parts' sorted MD5s."""
     parts = f"sort_array(collect_list({part_checksum}))"
-    return F.expr(f"if(count(*) = 1, get({parts}, 0), md5(array_join({parts}, '')))")
+    return F.expr(f"if(size({parts}) = 1, get({parts}, 0), md5(array_join({parts}, '')))")
 
 
 def checksum_parts(files: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -7,8 +7,9 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from wardflow.sources.store import Facts, write_parquet
 
 _SETUP_LOCK = threading.Lock()
 
@@ -53,8 +54,9 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Like :func:`stage`, and count the rows on their way out."""
-    written = Observation()
-    staged = stage(rows.observe(written, F.count("*").alias("rows")), purpose)
-    return staged, written.get["rows"]
+def stage_measured(rows: DataFrame, purpose: str, **metrics: Column) -> tuple[DataFrame, Facts]:
+    """Like :func:`stage`, also giving the number of ``rows`` and the aggregate ``metrics``, from the same pass."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    facts = write_parquet(rows, path, **metrics)
+    return spark.read.schema(rows.schema).parquet(path), facts
