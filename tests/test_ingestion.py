@@ -75,7 +75,8 @@ def cleaned_grids(data_dir):
 def troublesome_texts(count):
     """Made-up values that mix everything a CSV writer or reader might trip over."""
     rng = random.Random(3)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "007", "é", "𠮷", "\ufeff", "NA", "'", "\0"]
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#"]
+    pieces += ["007", "é", "𠮷", "\ufeff", "NA", "'", "\0"]
     return ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(count)] + ["x" * 50_000]
 
 

@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     source = run.add_mutually_exclusive_group()
     source.add_argument("--tables", metavar="DIR", help="extract from the raw_<table>.parquet in this folder")
     source.add_argument("--workbooks", metavar="DIR", help="extract from the sheet_rows.parquet in this folder")
-    run.add_argument("--resume", action="store_true", help="finish the last run instead of starting a new one")
+    run.add_argument("--resume", action="store_true", help="with the same arguments, finish the last run")
     run.add_argument("--cap", type=_row_cap, action="append", default=[], metavar="MART=ROWS", help="cut an extract")
     run.add_argument("--keep-all-doctor-columns", action="store_true", help="store experience, department, status")
     run.add_argument("--fail-on-violation", action="store_true", help="stop if a row breaks a table constraint")

@@ -76,9 +76,10 @@ def _comparable_details(patients: DataFrame) -> DataFrame:
     plain = rf"regexp_replace({plain}, r'\p{{InCombiningDiacriticalMarks}}', '')"
     words = rf"regexp_extract_all({plain}, r'[\p{{L}}\p{{M}}]+', 0)"
     day_and_month = "least(day(dob), month(dob)), greatest(day(dob), month(dob))"
-    return patients.selectExpr(
+    return patients.selectExpr("*", f"nullif({words}, array('{PLACEHOLDER_NAME}')) AS words").selectExpr(
         "patient_id",
-        f"nullif({words}, array('{PLACEHOLDER_NAME}')) AS words",
+        "array_join(words, '') AS name",
+        "array_join(sort_array(words), '') AS sorted_name",
         f"if(dob != DATE '{PLACEHOLDER_BIRTH_DATE}', concat_ws('-', year(dob), {day_and_month}), NULL) AS dob",
         f"nullif(ltrim('0', {PHONE_DIGITS}), '') AS phone",
     )
@@ -90,12 +91,14 @@ def _values(records: DataFrame) -> DataFrame:
     A name is found as written, with its words sorted, and with any one letter left out. Two names that
     differ by a wrong, missing or extra letter, or by two swapped neighbours, share one of the last kind.
     """
-    one_left_out = "transform(sequence(1, length(name)), place -> overlay(name, '', place, 1))"
-    spellings = f"array_union(array(name, array_join(sort_array(words), '')), {one_left_out})"
+    # Leaving out either of a double letter gives the same spelling, which must count only once.
+    spelling = """CASE WHEN place = -1 THEN nullif(sorted_name, name)
+                       WHEN place = 0 THEN name
+                       WHEN substr(name, place, 1) != substr(name, place + 1, 1) THEN overlay(name, '', place, 1) END"""
     names = (
-        records.selectExpr("*", "array_join(words, '') AS name")
-        .where("name != ''")
-        .selectExpr("patient_id", "'name' AS detail", f"explode({spellings}) AS text")
+        records.where("name != ''")
+        .selectExpr("*", "explode(sequence(-1, length(name))) AS place")
+        .selectExpr("patient_id", "'name' AS detail", f"{spelling} AS text")
     )
     others = records.selectExpr("patient_id", "explode(map('dob', dob, 'phone', phone)) AS (detail, text)")
     texts = names.union(others).where("text IS NOT NULL")

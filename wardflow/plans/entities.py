@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -223,9 +224,19 @@ BILLING = Entity(
 
 ENTITIES = {entity.name: entity for entity in (PATIENTS, DOCTORS, APPOINTMENTS, PRESCRIPTIONS, BILLING)}
 
-# Tables of one generation depend only on earlier generations, so they can load side by side.
-GENERATIONS = (("patients", "doctors"), ("appointments",), ("prescriptions", "billing"))
-PARENT_TABLES = ("patients", "doctors", "appointments")
+PARENT_TABLES = tuple(dict.fromkeys(parent for entity in ENTITIES.values() for parent in entity.parents.values()))
+
+
+def in_generations(names: Collection[str]) -> list[tuple[str, ...]]:
+    """The named tables in groups that can load side by side, each group after the parents of its tables."""
+    parents = {name: [parent for parent in ENTITIES[name].parents.values() if parent in names] for name in names}
+    order = TopologicalSorter(parents)
+    order.prepare()
+    generations = []
+    while order.is_active():
+        generations.append(order.get_ready())
+        order.done(*generations[-1])
+    return generations
 
 
 def with_ancestors(name: str) -> list[Entity]:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow import schemas
-from wardflow.functions.numbers import total, total_or_zero
+from wardflow.functions.numbers import total_or_zero
 from wardflow.operators.frames import union_all, union_labelled
-from wardflow.operators.joins import lookup
+from wardflow.plans.increments import Growth, updated_mart
 from wardflow.plans.marts import MARTS, Mart, paid_visits
 from wardflow.plans.warehouse import Run, Warehouse
 from wardflow.session import concurrently
@@ -45,9 +45,8 @@ def refresh_marts(warehouse: Warehouse, run: Run, names: Iterable[str] = MARTS)
 def update_marts(warehouse: Warehouse, run: Run) -> Tables:
     """Bring the stored marts up to date with the result of a full rebuild, at less than its cost.
 
-    Gold records which silver batches it covers, so a load is counted once however often this runs. The
-    marts that join bills to other tables get only the bills that the newer batches affect added to them.
-    Other marts are rebuilt, and so is everything if stored silver rows were replaced rather than added to.
+    Gold records which silver batches it covers, so a load is counted once however often this runs. If
+    stored silver rows were replaced rather than added to, the marts are rebuilt.
     """
     stored = stored_marts(warehouse)
     covered = warehouse.gold.latest().facts["silver"]
@@ -57,44 +56,12 @@ def update_marts(warehouse: Warehouse, run: Run) -> Tables:
         return refresh_marts(warehouse, run, stored)
 
     new = {name: [batch for batch in state[name] if batch not in old[name]] for name in state}
-    silver, before, added = (_read_state(warehouse, batches) for batches in (state, old, new))
+    growth = Growth(*(_read_state(warehouse, batches) for batches in (old, new, state)))
 
-    def updated(mart: Mart) -> DataFrame:
-        if mart.name not in _OLD_BILLS_NOW_COUNTED:
-            return mart.build(silver, run.today)
-        if not any(new.values()):
-            return stored[mart.name]
-        bills = added["billing"].unionByName(_OLD_BILLS_NOW_COUNTED[mart.name](before, added))
-        change = mart.build({**silver, "billing": bills}, run.today)
-        groups = [name for name in mart.schema.names if name != mart.control]
-        return stored[mart.name].unionByName(change).groupBy(groups).agg(total(mart.control).alias(mart.control))
+    def update(mart: Mart) -> DataFrame:
+        return updated_mart(mart, stored[mart.name], growth, run.today)
 
-    return _publish(warehouse, run, list(stored), state, updated)
-
-
-def _children_of(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, parents.select(key), key, spread_by=rows.columns[0], how="left_semi")
-
-
-def _with_new_appointment(before: Tables, added: Tables) -> DataFrame:
-    return _children_of(before["billing"], added["appointments"], "appointment_id")
-
-
-def _with_new_appointment_or_doctor(before: Tables, added: Tables) -> DataFrame:
-    with_new_doctor = _children_of(before["appointments"], added["doctors"], "doctor_id")
-    return _children_of(before["billing"], added["appointments"].unionByName(with_new_doctor), "appointment_id")
-
-
-def _with_new_patient(before: Tables, added: Tables) -> DataFrame:
-    return _children_of(before["billing"], added["patients"], "patient_id")
-
-
-# A mart leaves out bills whose parents are unknown. When such a parent arrives, they start to count.
-_OLD_BILLS_NOW_COUNTED = {
-    "revenue_by_department": _with_new_appointment_or_doctor,
-    "revenue_monthly": _with_new_appointment,
-    "outstanding_revenue": _with_new_patient,
-}
+    return _publish(warehouse, run, list(stored), state, update)
 
 
 def _silver_state(warehouse: Warehouse) -> SilverState:

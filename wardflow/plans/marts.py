@@ -78,7 +78,8 @@ def _completion_counts() -> list[Column]:
     ]
 
 
-def _completion_rate() -> Column:
+def completion_rate() -> Column:
+    """``completed_appointments`` as a percentage of ``total_appointments``."""
     return percent("completed_appointments", "total_appointments").alias("completion_rate")
 
 
@@ -86,7 +87,7 @@ def _utilization(silver: Tables, role: str, people: str) -> DataFrame:
     key = f"{role}_id"
     counts = silver["appointments"].groupBy(key).agg(*_completion_counts())
     names = silver[people].selectExpr(key, f"name AS {role}_name")
-    return names.join(counts, key).select("*", _completion_rate())
+    return names.join(counts, key).select("*", completion_rate())
 
 
 def appointment_utilization_doctor(silver: Tables) -> DataFrame:
@@ -142,7 +143,7 @@ def outstanding_revenue(silver: Tables) -> DataFrame:
 
 def appointments_summary(silver: Tables) -> DataFrame:
     """All appointments and the percent completed; 0, null, null if there are none."""
-    return silver["appointments"].agg(*_completion_counts()).select("*", _completion_rate())
+    return silver["appointments"].agg(*_completion_counts()).select("*", completion_rate())
 
 
 def total_patients(silver: Tables) -> DataFrame:
@@ -165,7 +166,7 @@ def dashboard_summary(silver: Tables) -> DataFrame:
         *(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts),
         total_or_zero("paid").alias("total_revenue"),
         total_or_zero("pending").alias("pending_revenue"),
-    ).select(*counts, _completion_rate(), "total_revenue", "pending_revenue")
+    ).select(*counts, completion_rate(), "total_revenue", "pending_revenue")
 
 
 @dataclass(frozen=True)

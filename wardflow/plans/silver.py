@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+import operator
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from wardflow.operators.frames import union_labelled
 from wardflow.operators.keys import insert_if_absent, upsert_latest
 from wardflow.operators.sizes import spread_if_small
 from wardflow.operators.validation import CONSTRAINT_PREFIX, validate_split
-from wardflow.plans.entities import ENTITIES, GENERATIONS, Entity
+from wardflow.plans.entities import ENTITIES, Entity, in_generations
 from wardflow.plans.warehouse import Run, Warehouse, utc_literal
 from wardflow.session import concurrently
 from wardflow.sources.dataset import LazyTables, Tables
@@ -28,6 +30,16 @@ class ConstraintViolation(ValueError):
     """Rows passed the row rules but break a table constraint, and the load was asked to stop at that."""
 
 
+@dataclass(frozen=True)
+class Verdicts:
+    """The stored ``rows`` of :meth:`Entity.judge`, and how many were checked, rejected, or broke a constraint."""
+
+    rows: DataFrame
+    checked: int
+    rejected: int
+    violations: int
+
+
 @dataclass(frozen=True)
 class TableLoad:
     """What one run did to one silver table.
@@ -66,35 +78,36 @@ def load_silver(
     A row that breaks a table constraint is rejected like any other, unless ``fail_on_violation`` asks
     to end the run before its table is touched.
     """
+    chosen = {entity.name: entity for entity in entities}
+    judged: dict[str, Verdicts] = {}
+    loads: dict[str, TableLoad] = {}
 
-    def load(entity: Entity) -> TableLoad:
-        return _load_table(warehouse, entity, bronze[entity.name], run, fail_on_violation)
-
-    loads = {
-        done.entity.name: done
-        for generation in _in_generations(entities)
-        for done in concurrently(warehouse.spark, load, generation)
-    }
-    quarantine_rejects(warehouse, {name: done.verdicts for name, done in loads.items()}, run)
-    return loads
+    def judge(name: str) -> None:
+        run.before_step(f"silver.{name}")
+        judged[name] = store_verdicts(warehouse, chosen[name], bronze[name], run)
+        if fail_on_violation and judged[name].violations:
+            raise ConstraintViolation(f"{judged[name].violations} rows break a constraint of silver.{name}")
 
+    def insert(name: str) -> None:
+        loads[name] = _insert_unseen(warehouse, chosen[name], judged[name], run)
 
-def _in_generations(entities: Iterable[Entity]) -> Iterator[list[Entity]]:
-    chosen = list(entities)
-    return ([entity for entity in chosen if entity.name in names] for names in GENERATIONS)
+    def log_rejects() -> None:
+        quarantine_rejects(warehouse, {name: judged[name].rows for name in chosen}, run)
 
+    generations = in_generations(chosen)
+    for generation in generations:
+        concurrently(warehouse.spark, judge, generation)
+        writes = [partial(insert, name) for name in generation]
+        if generation is generations[-1]:
+            writes.append(log_rejects)
+        concurrently(warehouse.spark, operator.call, writes)
+    return {name: loads[name] for name in chosen}
 
-def _load_table(
-    warehouse: Warehouse, entity: Entity, bronze: DataFrame, run: Run, fail_on_violation: bool
-) -> TableLoad:
-    run.before_step(f"silver.{entity.name}")
-    verdicts, counts = store_verdicts(warehouse, entity, bronze, run)
-    if fail_on_violation and counts["violations"]:
-        raise ConstraintViolation(f"{counts['violations']} rows break a constraint of silver.{entity.name}")
 
+def _insert_unseen(warehouse: Warehouse, entity: Entity, verdicts: Verdicts, run: Run) -> TableLoad:
     table = warehouse.silver_table(entity.name)
-    unseen = insert_if_absent(table.read(), valid_rows(entity, verdicts), entity.key, "row_no")
-    done = TableLoad(entity, verdicts, table.append(unseen, run.run_id), counts["rows"], counts["rejected"])
+    unseen = insert_if_absent(table.read(), valid_rows(entity, verdicts.rows), entity.key, "row_no")
+    done = TableLoad(entity, verdicts.rows, table.append(unseen, run.run_id), verdicts.checked, verdicts.rejected)
     log.info(
         "silver.%s: checked %d, loaded %d, rejected %d, inserted %d",
         entity.name,
@@ -112,19 +125,19 @@ def upsert_silver(warehouse: Warehouse, entity: Entity, bronze: DataFrame, run:
     Parquet cannot be updated in place, so the table is written anew. Returns it with each row's
     ``change_type``: ``inserted``, ``updated`` or ``unchanged``.
     """
-    verdicts, _ = store_verdicts(warehouse, entity, bronze, run)
+    verdicts = store_verdicts(warehouse, entity, bronze, run)
     table = warehouse.silver_table(entity.name)
-    merged = upsert_latest(table.read(), valid_rows(entity, verdicts), entity.key, "row_no")
+    merged = upsert_latest(table.read(), valid_rows(entity, verdicts.rows), entity.key, "row_no")
     batch = table.replace_all(run.run_id, lambda path: write_parquet(merged, path))
-    quarantine_rejects(warehouse, {entity.name: verdicts}, run)
+    quarantine_rejects(warehouse, {entity.name: verdicts.rows}, run)
     return warehouse.spark.read.schema(merged.schema).parquet(batch.path)
 
 
-def store_verdicts(warehouse: Warehouse, entity: Entity, bronze: DataFrame, run: Run) -> tuple[DataFrame, Facts]:
+def store_verdicts(warehouse: Warehouse, entity: Entity, bronze: DataFrame, run: Run) -> Verdicts:
     """Judge ``bronze`` against stored silver, once per run, and keep the verdicts.
 
     Silver and the reject log are both fed from them, so the text is parsed once and the two agree even
-    across a restart. Also returns the counts ``rows``, ``rejected`` and ``violations``.
+    across a restart.
     """
 
     def write(path: str) -> Facts:
@@ -138,7 +151,8 @@ def store_verdicts(warehouse: Warehouse, entity: Entity, bronze: DataFrame, run:
         return {**counts, "schema": judged.schema.toDDL()}
 
     batch = warehouse.verdicts(entity.name).replace_all(run.run_id, write)
-    return _read_verdicts(warehouse, batch), batch.facts
+    facts = batch.facts
+    return Verdicts(_read_verdicts(warehouse, batch), facts["rows"], facts["rejected"], facts["violations"])
 
 
 def latest_verdicts(warehouse: Warehouse) -> Tables:
@@ -223,6 +237,6 @@ def preview_load(spark: SparkSession, bronze: Tables, silver: Tables, today: dat
         parents = LazyTables(ENTITIES, keys_after_load)
         return stage(ENTITIES[name].judge(spread_if_small(bronze[name], "row_no"), parents, today), f"verdicts-{name}")
 
-    for names in GENERATIONS:
+    for names in in_generations(ENTITIES):
         verdicts.update(zip(names, concurrently(spark, judge, names)))
     return verdicts
