@@ -53,6 +53,19 @@ def test_the_forecast_beats_a_flat_one(warehouse, data_root, scale):
     assert latest_quality(warehouse, "appointment_demand")["flat_forecast_error"] == pytest.approx(flat_error)
 
 
+def test_a_bulk_import_under_one_date_does_not_derail_the_forecast(spark, tmp_path):
+    weekdays = [day for back in range(1, 500) if (day := date(2023, 12, 1) - timedelta(back)).weekday() < 5]
+    dates = weekdays * 10 + [date(2022, 12, 12)] * 2000
+    data_dir = write_dataset(
+        tmp_path,
+        doctors=[(1, "Dr. Bo", "Heart", None, None, None)],
+        appointments=[(key, 1, 1, day, None) for key, day in enumerate(dates)],
+    )
+    forecast = rows_of(learning.appointment_demand_forecast(spark, data_dir))
+    assert len(forecast) == 28
+    assert all(abs(expected - (10 if day.weekday() < 5 else 0)) <= 1 for _, day, _, expected in forecast)
+
+
 SCORED_ROWS = {
     learning.cancellation_risk_model: learning_sql.LATER_CANCELLATIONS,
     learning.pending_payment_model: learning_sql.LATER_PENDING_BILLS,

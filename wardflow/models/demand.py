@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.models.metrics import report_quality
@@ -25,6 +25,9 @@ FLAT_DAYS = 28
 # A ratio is pulled toward its prior as if that had been seen on this many appointments.
 PRIOR_APPOINTMENTS = 200
 
+# A day counts as no more than this many times a busy day (the 90th percentile) of the whole network.
+SPIKE_FACTOR = 2
+
 
 def forecast_demand(warehouse: Warehouse, start: date, run: Run, days: int = 28) -> DataFrame:
     """Store and return the ``forecast`` and ``actual`` count for ``days`` days, learnt from before ``start``.
@@ -77,8 +80,20 @@ def _network(past: DataFrame, days: int) -> Column:
     return past.select(figures).scalar()
 
 
+def _without_spikes(past: DataFrame) -> DataFrame:
+    """Scale down freak days, such as a bulk import under one date, which say nothing about coming weeks."""
+    day_total = F.sum("count")
+    busy_day = past.groupBy("ago").agg(day_total.alias("total")).select(F.percentile("total", 0.9)).scalar()
+    return (
+        past.withColumns({"limit": SPIKE_FACTOR * busy_day, "recorded": F.col("count")})
+        .withColumn("total", day_total.over(Window.partitionBy("ago")))
+        .withColumn("count", F.expr("count * least(1, limit / total)"))
+    )
+
+
 def _forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
     past = daily.withColumn("ago", F.datediff(F.lit(start), "appointment_date")).where("ago > 0")
+    past = stage(_without_spikes(past), "past-demand")
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
 
     year, network_year = F.col("year"), F.greatest("network.year", F.lit(1))
@@ -92,7 +107,7 @@ def _forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
     median = "if(mean < ln(2), 0, double(floor(mean + 1 / 3 - 0.02 / mean)))"
     return (
         past.groupBy("department")
-        .agg(*_volumes(), (_count_within(FLAT_DAYS) / FLAT_DAYS).alias("flat"))
+        .agg(*_volumes(), F.expr(f"sum(if(ago <= {FLAT_DAYS}, recorded, 0)) / {FLAT_DAYS} AS flat"))
         .select("*", _network(past, days).alias("network"), horizon.alias("forecast_date"))
         .withColumn("mean", level * 7 * weekday_share * F.col("network.season"))
         .selectExpr("department", "forecast_date", f"{median} AS forecast", "flat")

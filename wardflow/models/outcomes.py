@@ -38,7 +38,7 @@ PENDING_PAYMENT = Predictor(
 )
 BILL_AMOUNT = Predictor(
     "bill_amount",
-    row_id="bill_id",
+    row_id="appointment_id",
     categories=("specialty", "weekday"),
     numbers=("age",),
     history_keys=("doctor_id",),
@@ -59,31 +59,25 @@ def _visits(silver: Tables) -> DataFrame:
     )
 
 
-def _bills(silver: Tables) -> DataFrame:
-    """Every bill of a known appointment, with that visit's details."""
-    bills = silver["billing"].withColumnRenamed("patient_id", "payer_id")
-    return lookup(bills, _visits(silver), "appointment_id", spread_by="bill_id", how="inner").selectExpr(
-        "*",
-        "coalesce(payment_method, '') AS method",
-        "amount <= 0 AS is_free",
-        "ln(amount) AS log_amount",
-    )
+def _of_visits(bills: DataFrame, visits: DataFrame) -> DataFrame:
+    """The ``bills`` that belong to one of ``visits``, with that visit's columns."""
+    return lookup(bills, visits, "appointment_id", spread_by="bill_id", how="inner")
 
 
-def _learn_and_score(
-    warehouse: Warehouse, predictor: Predictor, rows: DataFrame, cut_off: date, run: Run, *columns: str
+def _learn_and_predict(
+    warehouse: Warehouse, predictor: Predictor, rows: DataFrame, labelled: DataFrame, cut_off: date, run: Run
 ) -> DataFrame:
-    predictor.train(warehouse, rows, cut_off, run)
-    later = rows.where(F.col("appointment_date") >= cut_off).drop("label")
-    scores = predictor.predict(warehouse, later).selectExpr(predictor.row_id, *columns)
-    return warehouse.store(f"scores/{predictor.name}", scores, run)
+    predictor.train(warehouse, labelled, cut_off, run)
+    return predictor.predict(warehouse, rows.where(F.col("appointment_date") >= cut_off))
 
 
 def _risk(
     warehouse: Warehouse, predictor: Predictor, rows: DataFrame, outcome: str, cut_off: date, run: Run
 ) -> DataFrame:
     labelled = rows.withColumn("label", F.expr(f"double({outcome})"))
-    scores = _learn_and_score(warehouse, predictor, labelled, cut_off, run, outcome, "round(prediction, 6) AS risk")
+    later = _learn_and_predict(warehouse, predictor, rows, labelled, cut_off, run)
+    scores = later.selectExpr(predictor.row_id, outcome, "round(prediction, 6) AS risk")
+    scores = warehouse.store(f"scores/{predictor.name}", scores, run)
     report_quality(warehouse, predictor.name, run, area_under_roc=area_under_roc(scores, outcome, "risk"))
     return scores
 
@@ -97,22 +91,35 @@ def cancellation_risk(warehouse: Warehouse, cut_off: date, run: Run) -> DataFram
 
 def pending_payment_risk(warehouse: Warehouse, cut_off: date, run: Run) -> DataFrame:
     """Each later bill's ``risk`` of staying unpaid, beside whether it is pending."""
-    pending = F.expr("CASE payment_status WHEN 'Pending' THEN true WHEN 'Paid' THEN false END")
-    bills = _bills(warehouse.silver()).withColumn("pending", pending)
-    return _risk(warehouse, PENDING_PAYMENT, bills, "pending", cut_off, run)
+    silver = warehouse.silver()
+    bills = silver["billing"].selectExpr(
+        "bill_id",
+        "appointment_id",
+        "patient_id AS payer_id",
+        "coalesce(payment_method, '') AS method",
+        "amount <= 0 AS is_free",
+        "ln(amount) AS log_amount",
+        "CASE payment_status WHEN 'Pending' THEN true WHEN 'Paid' THEN false END AS pending",
+    )
+    return _risk(warehouse, PENDING_PAYMENT, _of_visits(bills, _visits(silver)), "pending", cut_off, run)
 
 
 def expected_bill_amount(warehouse: Warehouse, cut_off: date, run: Run) -> DataFrame:
     """Each later bill's ``expected_amount`` for its visit, beside the amount charged.
 
-    The model learns the logarithm of non-zero amounts, so it aims at the typical charge and is not pulled
-    up by the few very large ones.
+    The model learns the mean logarithm of a visit's non-zero amounts. It therefore aims at the typical
+    charge, and is swayed neither by a few very large bills nor by one visit with very many.
     """
-    bills = _bills(warehouse.silver()).withColumnRenamed("log_amount", "label")
-    expected = f"round(least(exp(prediction), {MAX_AMOUNT}D), 2) AS expected_amount"
-    scores = _learn_and_score(warehouse, BILL_AMOUNT, bills, cut_off, run, "amount", expected)
-    usual = bills.where(F.col("appointment_date") < cut_off).select(F.percentile_approx("amount", 0.5)).scalar()
-    errors = scores.withColumn("usual", usual).selectExpr(
+    silver = warehouse.silver()
+    bills, visits = silver["billing"].select("bill_id", "appointment_id", "amount"), _visits(silver)
+    labelled = visits.join(bills.groupBy("appointment_id").agg(F.expr("avg(ln(amount)) AS label")), "appointment_id")
+    later = _learn_and_predict(warehouse, BILL_AMOUNT, visits, labelled, cut_off, run).selectExpr(
+        "appointment_id", f"round(least(exp(prediction), {MAX_AMOUNT}D), 2) AS expected_amount"
+    )
+    scores = warehouse.store(f"scores/{BILL_AMOUNT.name}", _of_visits(bills, later).drop("appointment_id"), run)
+
+    earlier = _of_visits(bills, silver["appointments"].where(F.col("appointment_date") < cut_off))
+    errors = scores.withColumn("usual", earlier.select(F.percentile_approx("amount", 0.5)).scalar()).selectExpr(
         "avg(abs(amount - expected_amount)) AS mean_absolute_error",
         "double(avg(abs(amount - usual))) AS median_guess_error",
     )

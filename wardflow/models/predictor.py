@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
+from wardflow.operators.sizes import spread_if_small
 from wardflow.plans.warehouse import Run, Warehouse
 from wardflow.session import concurrently
 from wardflow.sources.scratch import stage_measured
@@ -63,9 +64,9 @@ class Predictor:
 
             concurrently(warehouse.spark, write_history, self.history_keys)
             if overall["rows"]:
+                examples = spread_if_small(examples, self.row_id)
                 features = self._features(examples, path, overall["average"], in_history=True)
-                learner = LogisticRegression(family="binomial") if self.binary else LinearRegression(solver="l-bfgs")
-                learner.setParams(**FIT_SETTINGS).fit(features).save(f"{path}/weights")
+                self._learner().fit(features).save(f"{path}/weights")
             return overall
 
         stored = self._folder(warehouse).replace_all(run.run_id, write)
@@ -81,6 +82,11 @@ class Predictor:
         prediction = vector_to_array(F.col("probability"))[1] if self.binary else F.col("prediction")
         return model.transform(features).select(*rows.columns, prediction.alias("prediction"))
 
+    def _learner(self) -> LogisticRegression | LinearRegression:
+        if self.binary:
+            return LogisticRegression(family="binomial", **FIT_SETTINGS)
+        return LinearRegression(solver="l-bfgs", **FIT_SETTINGS)
+
     def _folder(self, warehouse: Warehouse) -> BatchFolder:
         return warehouse.folder(f"models/{self.name}")
 
