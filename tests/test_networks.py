@@ -62,10 +62,16 @@ def test_patient_identity_clusters(spark, data_dir):
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_page_rank_shares_out_the_score_of_idle_nodes(spark, request, large):
+@pytest.mark.parametrize(
+    "links",
+    [
+        pytest.param({(-1, 2): 3, (-1, 3): 1, (2, 3): 1, (2, 4): 2, (5, -1): 1}, id="two idle nodes"),
+        pytest.param({(1, 2): 1, (2, 3): 4, (3, 2): 1}, id="no idle node and one that nothing leads to"),
+    ],
+)
+def test_page_rank(spark, request, links, large):
     if large:
         request.getfixturevalue("as_if_large")
-    links = {(-1, 2): 3, (-1, 3): 1, (2, 3): 1, (2, 4): 2, (5, -1): 1}
     table = spark.createDataFrame([(*link, n) for link, n in links.items()], "source long, target long, weight long")
     assert_rows(page_rank(table, iterations=3), ranks(links, 3))
 

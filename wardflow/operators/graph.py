@@ -73,34 +73,34 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         .withColumn("place", F.monotonically_increasing_id())
     )
     nodes, counts = stage_measured(nodes, "rank-nodes", idle=F.expr("count_if(departures = 0)"))
-    even_share = 1 / max(counts["rows"], 1)
-    moves = stage(_moves(links, nodes, even_share), "rank-moves")
-    even_score = F.when(F.col("to") == _IDLE, counts["idle"] * even_share).otherwise(even_share)
+    even_score = F.when(F.col("place") == _IDLE, counts["idle"]).otherwise(1) / max(counts["rows"], 1)
+    idle_total = links.sparkSession.range(_IDLE, _IDLE + 1, numPartitions=1)
+    scores = nodes.select("place").union(idle_total).withColumn("score", even_score)
+    moves = stage(_moves(links, nodes, scores), "rank-moves")
 
     # There is one score per node, so the stored nodes tell whether the scores can be broadcast.
     few_nodes = fits_broadcast(nodes)
     hot = [] if few_nodes else hot_keys(moves, ["place"])
     next_score = (1 - damping) * even_score + damping * F.expr("sum(score * share)")
-    scores = moves.select("to").distinct().select(F.col("to").alias("place"), even_score.alias("score"))
     for done in range(1, iterations + 1):
         if few_nodes:
             flows = moves.join(F.broadcast(scores), "place")
         else:
             flows = salted_join(moves, scores, ["place"], hot, spread_by="to", how="inner")
-        scores = flows.groupBy("to").agg(next_score).toDF("place", "score")
+        scores = flows.selectExpr("to AS place", "score", "share").groupBy("place").agg(next_score.alias("score"))
         if done % _ITERATIONS_PER_STAGE == 0:
             scores = stage(scores, "rank-scores")
     return nodes.join(scores, "place").select("node", "arrivals", "score")
 
 
-def _moves(links: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
-    """The ``share`` of its score that the node at ``place`` passes ``to`` another in each iteration."""
+def _moves(links: DataFrame, nodes: DataFrame, even_scores: DataFrame) -> DataFrame:
+    """The ``share`` of its score that the node at ``place`` passes ``to`` another in each iteration.
+
+    The idle total passes something to every node and to itself, if only 0, so none can drop out.
+    """
     sources = nodes.selectExpr("node AS source", "place", "departures")
-    targets = nodes.selectExpr("node AS target", "place AS to", "departures = 0 AS to_idle")
+    targets = nodes.selectExpr("node AS target", f"if(departures = 0, array(place, {_IDLE}), array(place)) AS places")
     placed = lookup(links, sources, "source", spread_by="target")
     placed = lookup(placed, targets, "target", spread_by="source", skew_of=links)
-    along_links = placed.selectExpr("place", "to", "to_idle", "weight / departures AS share")
-    from_idle = targets.select(F.lit(_IDLE), "to", "to_idle", F.lit(even_share))
-    return along_links.union(from_idle).selectExpr(
-        "place", f"explode(if(to_idle, array(to, {_IDLE}), array(to))) AS to", "share"
-    )
+    along_links = placed.selectExpr("place", "explode(places) AS to", "weight / departures AS share")
+    return along_links.union(even_scores.select(F.lit(_IDLE), "place", "score"))
