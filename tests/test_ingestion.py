@@ -1,4 +1,7 @@
-"""Workbooks and CSV files into landing and bronze, against Python's csv module."""
+"""Workbooks and CSV files into landing and bronze, against Python's csv module.
+
+The files and names that these tests write are made up, and their faults deliberate.
+"""
 
 import csv
 import hashlib

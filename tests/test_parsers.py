@@ -1,4 +1,4 @@
-"""The column parsers, on chosen edge cases and against plain Python on generated text."""
+"""The column parsers, on made-up edge cases and against plain Python on generated text."""
 
 import math
 import re

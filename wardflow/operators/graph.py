@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import hot_keys, lookup, salted_join
-from wardflow.operators.sizes import fits_broadcast
+from wardflow.operators.sizes import estimated_bytes, fits_broadcast
 from wardflow.sources.scratch import stage, stage_measured
 
 _ITERATIONS_PER_STAGE = 5
+_MOVES_PER_PARTITION_BYTES = 4 * 2**20
 _IDLE = -1
 
 
@@ -78,21 +82,34 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     scores = nodes.select("place").union(idle_total).withColumn("score", even_score)
     moves = stage(_moves(links, nodes, scores), "rank-moves")
 
-    # There is one score per node, so the stored nodes tell whether the scores can be broadcast.
-    few_nodes = fits_broadcast(nodes)
-    hot = [] if few_nodes else hot_keys(moves, ["place"])
     next_score = (1 - damping) * even_score + damping * F.expr("sum(score * share)")
-    for done in range(1, iterations + 1):
-        if few_nodes:
-            flows = moves.join(F.broadcast(scores), "place")
-        else:
-            flows = salted_join(moves, scores, ["place"], hot, spread_by="to", how="inner")
-        scores = flows.selectExpr("to AS place", "score", "share").groupBy("place").agg(next_score.alias("score"))
-        if done % _ITERATIONS_PER_STAGE == 0:
-            scores = stage(scores, "rank-scores")
+    with _score_joiner(moves, nodes) as beside_moves:
+        for done in range(1, iterations + 1):
+            flows = beside_moves(scores).selectExpr("to AS place", "score", "share")
+            scores = flows.groupBy("place").agg(next_score.alias("score"))
+            if done % _ITERATIONS_PER_STAGE == 0 or done == iterations:
+                scores = stage(scores, "rank-scores")
     return nodes.join(scores, "place").select("node", "arrivals", "score")
 
 
+@contextmanager
+def _score_joiner(moves: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins scores to ``moves``, with all that it can share between iterations done once.
+
+    There is one score per node, so the stored nodes tell whether the scores can be broadcast. If so, the
+    moves are kept grouped by their target, and an iteration shuffles nothing.
+    """
+    if not fits_broadcast(nodes):
+        hot = hot_keys(moves, ["place"])
+        yield lambda scores: salted_join(moves, scores, ["place"], hot, spread_by="to", how="inner")
+        return
+    by_target = moves.repartition(estimated_bytes(moves) // _MOVES_PER_PARTITION_BYTES + 1, "to").persist()
+    try:
+        yield lambda scores: by_target.join(F.broadcast(scores), "place")
+    finally:
+        by_target.unpersist()
+
+
 def _moves(links: DataFrame, nodes: DataFrame, even_scores: DataFrame) -> DataFrame:
     """The ``share`` of its score that the node at ``place`` passes ``to`` another in each iteration.
 
