@@ -14,6 +14,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, read_records, rows_of, write_dataset
 from wardflow import cli, schemas
@@ -22,6 +23,7 @@ from wardflow.operators import cleaning
 from wardflow.plans import bronze, extract
 from wardflow.plans.warehouse import Run
 from wardflow.queries import etl, ingestion, loading_sql, streams
+from wardflow.sources import deliveries
 from wardflow.sources.dataset import read_table
 
 LAYOUTS = {f"{name}.csv": columns.names for name, columns in schemas.SILVER.items()}
@@ -102,6 +104,15 @@ def test_any_text_survives_delivery(spark, tmp_path, quoting):
     assert_rows(loaded.selectExpr("record_no", "fields[3]", "fields[2]"), expected)
 
 
+def test_one_large_file_is_shared_among_tasks(spark):
+    content = "bill_id\n" + "".join(f"{key}\n" for key in range(1, 1001))
+    files = spark.createDataFrame([(1, "billing.csv", content)], "file_id long, file_name string, content string")
+    rows = deliveries.split_files(files, LAYOUTS, records_per_chunk=10)
+    expected = [(0, None, 1000), *((key, str(key), None) for key in range(1, 1001))]
+    assert_rows(rows.select("record_no", "bill_id", "row_count"), expected)
+    assert max(size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())) < 300
+
+
 def test_file_checksum(spark, data_dir):
     firsts = {}
     expected = [

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 # Spark gives each task at least 4 MB of a file, which is seconds of work if the rows have to be parsed.
 _SMALLEST_SPLIT = 4 * 2**20
-_SHARE_OF_SMALL_INPUT = 128 * 2**10
+_LEAST_BYTES_PER_TASK = 128 * 2**10
+_MOST_BYTES_PER_TASK = 64 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,8 +26,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parsing_tasks(rows: DataFrame) -> int:
+    """How many tasks should share costly work on stored ``rows``: all cores unless it is tiny, more if huge."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    by_size = max(min(size // _LEAST_BYTES_PER_TASK, cores), size // _MOST_BYTES_PER_TASK, 1)
+    return min(by_size, max(cores, shuffle_partitions(rows)))
+
+
 def spread_if_small(rows: DataFrame, row_id: str) -> DataFrame:
     """Deal out an input that one or two tasks would parse alone. Larger inputs are not shuffled."""
-    size = estimated_bytes(rows)
-    tasks = min(size // _SHARE_OF_SMALL_INPUT, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, row_id) if tasks > 1 and size < 2 * _SMALLEST_SPLIT else rows
+    tasks = parsing_tasks(rows)
+    return rows.repartition(tasks, row_id) if tasks > 1 and estimated_bytes(rows) < 2 * _SMALLEST_SPLIT else rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.csv_text import csv_fields, csv_records, has_surplus_fields_sql
 from wardflow.functions.text import null_if_token_sql, sql_list, sql_text
 from wardflow.operators.joins import lookup
-from wardflow.operators.sizes import spread_if_small
+from wardflow.operators.sizes import parsing_tasks
 from wardflow.sources.csv_files import read_whole_files
 from wardflow.sources.scratch import stage
 
@@ -19,6 +19,9 @@ LOADED, FAILED, IGNORED, MISSING = "loaded", "failed", "ignored", "missing_file"
 # The columns that a file of each expected name may have.
 Layouts = Mapping[str, Sequence[str]]
 
+# Finding a file's record ends is quick. Reading their fields is not, so tasks share that in chunks of this size.
+RECORDS_PER_CHUNK = 5_000
+
 
 def as_deliveries(whole_files: DataFrame) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source, batch or streaming, as delivered files. A folder is a delivery.
@@ -45,7 +48,7 @@ def watch_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
     return as_deliveries(spark.readStream.format("binaryFile").schema(columns).load(f"{root}/*"))
 
 
-def split_files(files: DataFrame, layouts: Layouts) -> DataFrame:
+def split_files(files: DataFrame, layouts: Layouts, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:
     """Take each file's ``content`` apart, in one pass.
 
     Every file gives a row with ``record_no`` 0, which has its ``checksum``, ``row_count`` and ``file_status``:
@@ -55,38 +58,52 @@ def split_files(files: DataFrame, layouts: Layouts) -> DataFrame:
     Other columns of ``files`` are kept.
     """
     kept = [name for name in files.columns if name != "content"]
+    about_file = ["file_status", "row_count", "checksum"]
     columns = list(dict.fromkeys(name for names in layouts.values() for name in names))
-    known = " ".join(f"WHEN {sql_text(name)} THEN array{sql_list(names)}" for name, names in layouts.items())
-    file_status = f"""CASE
-        WHEN known_columns IS NULL THEN '{IGNORED}'
-        WHEN header IS NULL OR size(array_intersect(header, known_columns)) < size(header) THEN '{FAILED}'
-        WHEN exists(records, record -> {has_surplus_fields_sql("record", "size(header)")}) THEN '{FAILED}'
-        ELSE '{LOADED}' END"""
-    per_file = (
-        spread_if_small(files, "file_id")
-        .selectExpr("*", f"CASE file_name {known} END AS known_columns")
-        .withColumn("records", csv_records("if(known_columns IS NULL, '', content)"))
-        .withColumn("header", csv_fields("get(records, 0)"))
-        .selectExpr("*", f"{file_status} AS file_status", "md5(content) AS checksum")
+    chunks = (
+        _judge_files(files, layouts)
+        .selectExpr("*", f"explode(sequence(0, int(row_count), {records_per_chunk})) AS chunk_start")
         .selectExpr(
-            "*",
-            f"bigint(if(file_status = '{LOADED}', size(records) - 1, 0)) AS row_count",
-            *(f"int(array_position(header, '{name}')) - 1 AS place_of_{name}" for name in columns),
+            *kept,
+            *about_file,
+            "header",
+            "chunk_start",
+            f"if(row_count = 0, array(''), slice(records, chunk_start + 1, {records_per_chunk})) AS records",
         )
+        .repartition(parsing_tasks(files), *kept, "chunk_start")
     )
     return (
-        per_file.selectExpr("*", f"posexplode(if(file_status = '{LOADED}', records, array(''))) AS (place, record)")
-        .withColumn("fields", csv_fields("if(place > 0, record, NULL)"))
+        chunks.selectExpr("*", *(f"int(array_position(header, '{name}')) - 1 AS place_of_{name}" for name in columns))
+        .selectExpr("*", "posexplode_outer(records) AS (place, record)")
+        .selectExpr("*", "bigint(chunk_start + place) AS record_no")
+        .withColumn("fields", csv_fields("if(record_no > 0, record, NULL)"))
         .withColumn("fields", F.expr(f"transform(fields, field -> {null_if_token_sql('field')})"))
         .selectExpr(
             *kept,
-            "bigint(place) AS record_no",
-            *(f"if(place = 0, {name}, NULL) AS {name}" for name in ("file_status", "row_count", "checksum")),
+            "record_no",
+            *(f"if(record_no = 0, {name}, NULL) AS {name}" for name in about_file),
             *(f"get(fields, place_of_{name}) AS {name}" for name in columns),
         )
     )
 
 
+def _judge_files(files: DataFrame, layouts: Layouts) -> DataFrame:
+    """Add each file's ``records`` as texts, and its ``header``, ``file_status``, ``checksum`` and ``row_count``."""
+    known = " ".join(f"WHEN {sql_text(name)} THEN array{sql_list(names)}" for name, names in layouts.items())
+    file_status = f"""CASE
+        WHEN known_columns IS NULL THEN '{IGNORED}'
+        WHEN header IS NULL OR size(array_intersect(header, known_columns)) < size(header) THEN '{FAILED}'
+        WHEN exists(records, record -> {has_surplus_fields_sql("record", "size(header)")}) THEN '{FAILED}'
+        ELSE '{LOADED}' END"""
+    return (
+        files.selectExpr("*", f"CASE file_name {known} END AS known_columns")
+        .withColumn("records", csv_records("if(known_columns IS NULL, '', content)"))
+        .withColumn("header", csv_fields("get(records, 0)"))
+        .selectExpr("*", f"{file_status} AS file_status", "md5(content) AS checksum")
+        .selectExpr("*", f"bigint(if(file_status = '{LOADED}', size(records) - 1, 0)) AS row_count")
+    )
+
+
 def csv_to_bronze(files: DataFrame, layouts: Layouts) -> DataFrame:
     """The records of all accepted files, with their ``fields`` in the order of the file's layout."""
     expected = files.select("file_id", "file_name", "content").where(F.col("file_name").isin(*layouts))
