@@ -8,7 +8,7 @@ from tests.support import AS_IF_LARGE, write_dataset
 from wardflow.plans.warehouse import Warehouse
 from wardflow.session import build_session
 
-# The tests run many short jobs, which the optimising compiler only slows down.
+# The jobs of the tests are too short to repay the optimising compiler.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 

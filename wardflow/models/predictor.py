@@ -32,6 +32,11 @@ FIT_SETTINGS = {"regParam": 1e-3, "maxIter": 50, "tol": 1e-5}
 # A history is pulled toward the overall average as if it held this many average rows more.
 HISTORY_PRIOR_ROWS = 10
 
+# A doctor or patient with this share and number of the rows also gets a weight of their own, so that a
+# duty doctor does not bend what is learnt about their whole specialty.
+OWN_WEIGHT_SHARE = 0.02
+OWN_WEIGHT_ROWS = 100
+
 
 @dataclass(frozen=True)
 class Predictor:
@@ -65,7 +70,7 @@ class Predictor:
             concurrently(warehouse.spark, write_history, self.history_keys)
             if overall["rows"]:
                 examples = spread_if_small(examples, self.row_id)
-                features = self._features(examples, path, overall["average"], in_history=True)
+                features = self._features(examples, path, overall, in_history=True)
                 self._learner().fit(features).save(f"{path}/weights")
             return overall
 
@@ -77,7 +82,7 @@ class Predictor:
         stored = self._folder(warehouse).latest()
         if not stored.facts["rows"]:
             return rows.withColumn("prediction", F.lit(0.0))
-        features = self._features(rows, stored.path, stored.facts["average"], in_history=False)
+        features = self._features(rows, stored.path, stored.facts, in_history=False)
         model = (LogisticRegressionModel if self.binary else LinearRegressionModel).load(f"{stored.path}/weights")
         prediction = vector_to_array(F.col("probability"))[1] if self.binary else F.col("prediction")
         return model.transform(features).select(*rows.columns, prediction.alias("prediction"))
@@ -90,18 +95,23 @@ class Predictor:
     def _folder(self, warehouse: Warehouse) -> BatchFolder:
         return warehouse.folder(f"models/{self.name}")
 
-    def _features(self, rows: DataFrame, path: str, average: float, in_history: bool) -> DataFrame:
+    def _features(self, rows: DataFrame, path: str, overall: Facts, in_history: bool) -> DataFrame:
         """Add the ``features`` vector. Rows that are ``in_history`` must not see their own label there."""
         seen, total = ("(seen - 1)", "(total - label)") if in_history else ("seen", "total")
-        above_average = F.expr(f"coalesce(({total} - {seen} * {average}D) / ({seen} + {HISTORY_PRIOR_ROWS}), 0)")
+        above_average = f"coalesce(({total} - {seen} * {overall['average']}D) / ({seen} + {HISTORY_PRIOR_ROWS}), 0)"
+        is_major = f"seen >= {max(OWN_WEIGHT_SHARE * overall['rows'], OWN_WEIGHT_ROWS)}"
         described = rows
         for key in self.history_keys:
             history = rows.sparkSession.read.schema(f"{key} bigint, seen bigint, total double").parquet(f"{path}/{key}")
-            described = lookup(described, history, key, spread_by=self.row_id, skew_of=rows)
-            described = described.withColumn(f"{key}_history", above_average).drop("seen", "total")
+            described = (
+                lookup(described, history, key, spread_by=self.row_id, skew_of=rows)
+                .selectExpr("*", f"{above_average} AS {key}_history", f"if({is_major}, {key}, NULL) AS major_{key}")
+                .drop("seen", "total")
+            )
+        categories = [*self.categories, *(f"major_{key}" for key in self.history_keys)]
         hasher = FeatureHasher(
-            inputCols=[*self.categories, *self.numbers, *(f"{key}_history" for key in self.history_keys)],
-            categoricalCols=list(self.categories),
+            inputCols=[*categories, *self.numbers, *(f"{key}_history" for key in self.history_keys)],
+            categoricalCols=categories,
             numFeatures=HASHED_FEATURES,
             outputCol="features",
         )
