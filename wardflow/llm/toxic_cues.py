@@ -3,7 +3,8 @@
 A toxic text is mostly harmless words, so tagging all of them would teach nothing. A feature is a *suspect* if
 it is far more common in toxic texts than in clean ones. Many rare suspects are that by chance, but then a
 stronger one explains the same texts. So a suspect becomes a *cue* only if it is among the strongest in a
-good part of the toxic texts that have it, and the tokens of toxic texts that have a cue are tagged.
+good part of the toxic texts that have it. A token of a toxic text is tagged if it has a cue, unless a more
+specific feature of it is known to be harmless.
 """
 
 from __future__ import annotations
@@ -15,40 +16,56 @@ from wardflow.llm.words import Words
 
 _LEAST_ODDS_RATIO = 12
 _LEAST_TEXTS = 1.5
+_MOST_USES_PER_TEXT = 4
 _AMONG_STRONGEST = 0.5
 _GOOD_PART = 0.3
+_FAMILY_HASHES = 4
 
 
 def blamed_tokens(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Whether each token is to blame for its text being ``toxic``. ``features`` has a column per spelling."""
+    """Whether each token is to blame for its text being ``toxic``.
+
+    ``features`` has a column per spelling, with its most general feature first.
+    """
     text_of, count = owners(words.bounds), int(features.max(initial=0)) + 1
     voice = _one_voice_per_family(words, text_of)
-    in_toxic, in_clean, uses, held = np.zeros(count), np.zeros(count), np.zeros(count), []
+    toxic_texts, toxic_uses, clean_uses, held = np.zeros(count), np.zeros(count), np.zeros(count), []
     for kind, of_spelling in enumerate(features):
         is_new = (features[:kind] != of_spelling).all(axis=0)[words.codes]
         pairs = np.sort(text_of[is_new] * count + of_spelling[words.codes[is_new]])
         firsts = np.flatnonzero(changes(pairs))
         text, feature = np.divmod(pairs[firsts], count)
-        in_toxic += np.bincount(feature, (voice * toxic)[text], count)
-        in_clean += np.bincount(feature, (voice * ~toxic)[text], count)
-        uses += np.bincount(feature, (voice * toxic)[text] * np.sqrt(np.diff(firsts, append=len(pairs))), count)
+        uses = voice[text] * np.minimum(np.diff(firsts, append=len(pairs)), _MOST_USES_PER_TEXT)
+        toxic_texts += np.bincount(feature, (voice * toxic)[text], count)
+        toxic_uses += np.bincount(feature, uses * toxic[text], count)
+        clean_uses += np.bincount(feature, uses * ~toxic[text], count)
         held.append(np.stack([text, feature])[:, toxic[text]].astype(np.int32))
 
-    lopsided = in_toxic * in_clean.sum() >= _LEAST_ODDS_RATIO * in_clean * in_toxic.sum()
-    strength = uses * lopsided * (in_toxic >= _LEAST_TEXTS) * in_toxic / np.maximum(in_toxic + in_clean, 1)
+    as_if_toxic = clean_uses * toxic_uses.sum() / max(clean_uses.sum(), 1)
+    excess = toxic_uses - _LEAST_ODDS_RATIO * as_if_toxic
+    strength = np.maximum(excess, 0) * (toxic_texts >= _LEAST_TEXTS)
     text, feature = np.concatenate([pairs[:, strength[pairs[1]] > 0] for pairs in held], axis=1)
     strongest = np.zeros(len(toxic))
     np.maximum.at(strongest, text, strength[feature])
     leads_in = np.bincount(feature, voice[text] * (strength[feature] >= _AMONG_STRONGEST * strongest[text]), count)
-    is_cue = leads_in >= np.maximum(_GOOD_PART * in_toxic, _LEAST_TEXTS)
-    return is_cue[features].any(axis=0)[words.codes] & toxic[text_of]
+    is_cue = leads_in >= np.maximum(_GOOD_PART * toxic_texts, _LEAST_TEXTS)
+
+    is_harmless = (excess < 0) & (toxic_uses <= _MOST_USES_PER_TEXT * clean_uses)
+    blamed = np.zeros(features.shape[1], bool)
+    for of_spelling in features:
+        blamed = is_cue[of_spelling] | blamed & ~is_harmless[of_spelling]
+    return blamed[words.codes] & toxic[text_of]
 
 
 def _one_voice_per_family(words: Words, text_of: np.ndarray) -> np.ndarray:
-    """A weight for each text such that copies, which mostly share their lowest hash of four words, count once."""
+    """A weight for each text such that near copies count about once. They share a lowest hash of six words."""
     hashes = np.zeros(len(words.codes), np.uint64)
-    for place in range(4):
+    for place in range(6):
         same_text = np.roll(text_of, -place) == text_of
         hashes = scrambled(hashes + (np.roll(words.codes, -place) + 1).astype(np.uint64) * same_text)
-    family = numbered(per_list(np.minimum, hashes, words.bounds))
-    return 1 / np.bincount(family)[family]
+    sizes = []
+    for _ in range(_FAMILY_HASHES):
+        hashes = scrambled(hashes)
+        family = numbered(per_list(np.minimum, hashes, words.bounds))
+        sizes.append(np.bincount(family)[family])
+    return 1 / np.max(sizes, axis=0)
