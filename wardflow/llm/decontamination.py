@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.frames import IDENTITY, beside, once_per_row, settle, settle_counted, texts_of, unused_name
+from wardflow.operators.frames import union_all
 from wardflow.operators.joins import lookup
 
 WIDTH = 10
 
-# Hashes of up to this many windows are broadcast. Those of a larger benchmark meet the documents' in a shuffle.
+# The hashes of about this many windows are broadcast at once. A larger benchmark takes a pass per such share.
 MAX_BROADCAST_WINDOWS = 8_000_000
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -89,23 +90,34 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _scan(documents: DataFrame, benchmark: DataFrame, width: int, max_broadcast: int) -> tuple[DataFrame, DataFrame]:
-    """Read the documents once. Gives their first and their suspect windows, and the verified hits per document.
-
-    Windows are hashed and probed where the text is read, so only those in the hash set leave the task.
-    """
+    """The documents' first and suspect windows, and the verified hits of each document that has any."""
     if width < 1:
         raise ValueError("A window needs at least one word.")
     items, count = settle_counted(_item_windows(benchmark, width), "benchmark-windows")
     lengths = sorted(row.length for row in items.select("length").distinct().collect()) or [width]
-    known = items.selectExpr("hash AS known_hash").distinct()
+    known, shares = items.selectExpr("hash AS known_hash").distinct(), count // max_broadcast + 1
+    scanned = union_all(
+        settle(_probe(documents, known.where(F.pmod("known_hash", shares) == n), lengths, n == 0), "benchmark-scan")
+        for n in range(shares)
+    )
+    suspects = scanned.where("window IS NOT NULL").select(*IDENTITY, "start", "window")
+    places = suspects.groupBy(*IDENTITY, "window").agg(F.collect_set("start").alias("starts"))
+    return scanned, _hits(lookup(places, items, "window", spread_by="doc_id", how="inner", skew_of=suspects))
+
+
+def _probe(documents: DataFrame, known: DataFrame, lengths: list[int], list_rows: bool) -> DataFrame:
+    """The windows whose hash is ``known`` and, with ``list_rows``, one that ``opens_row`` for every document.
+
+    Windows are hashed and probed in the compiled stage that reads the text, so only these leave the task.
+    """
     window = "slice(words, start + 1, length)"
-    scanned = settle(
+    return (
         texts_of(documents)
         .select(*IDENTITY, F.coalesce(_words(), F.array()).alias("words"))
         .selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS start")
         .withColumn("length", F.explode(F.lit(lengths)))
-        .selectExpr("*", f"start = 0 AND length = {lengths[0]} AS opens_row", f"xxhash64({window}) AS hash")
-        .join(F.broadcast(known) if count <= max_broadcast else known, F.expr("hash = known_hash"), "left")
+        .selectExpr("*", f"{list_rows} AND start = 0 AND length = {lengths[0]} AS opens_row")
+        .join(F.broadcast(known), F.expr(f"xxhash64({window}) = known_hash"), "left")
         .where("opens_row OR known_hash IS NOT NULL")
         .selectExpr(
             *IDENTITY,
@@ -113,12 +125,8 @@ def _scan(documents: DataFrame, benchmark: DataFrame, width: int, max_broadcast:
             "bigint(size(words)) AS n_words",
             "start",
             f"if(known_hash IS NULL, NULL, array_join({window}, ' ')) AS window",
-        ),
-        "benchmark-scan",
+        )
     )
-    suspects = scanned.where("window IS NOT NULL").select(*IDENTITY, "start", "window")
-    places = suspects.groupBy(*IDENTITY, "window").agg(F.collect_set("start").alias("starts"))
-    return scanned, _hits(lookup(places, items, "window", spread_by="doc_id", how="inner", skew_of=suspects))
 
 
 def _hits(verified: DataFrame) -> DataFrame:
