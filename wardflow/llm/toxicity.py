@@ -33,6 +33,8 @@ MAX_BYTES = 12 * 2**20
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _PREFIX_LENGTHS = (4, 5, 6, 7)
+# Every unknown word has some small chance. Only what exceeds this counts, or length alone would make a text toxic.
+_BACKGROUND = 0.05
 _BATCH_TOKENS, _LEAST_STEPS, _LEAST_EPOCHS, _LEARNING_RATE = 50_000, 100, 4, 0.5
 
 
@@ -153,7 +155,7 @@ def _tag(tagger: Tagger, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
 
 def _evidence(chances: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each text: 1, and the logarithms of the smoothed expected number and share of toxic tokens."""
-    expected = per_list(np.add, chances, bounds) + 0.05
+    expected = per_list(np.add, np.maximum(chances - _BACKGROUND, 0), bounds) + 0.05
     return np.stack([np.ones(len(expected)), np.log(expected), np.log(expected / (np.diff(bounds) + 50))], axis=1)
 
 
@@ -217,10 +219,13 @@ def _tags_by_span(sample: pa.Table, tokens: _Tokens, _: np.ndarray) -> np.ndarra
 
 
 def _maximise_likelihood(words: Words, features: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """Feature weights, bias and coupling that make ``tags`` likely, by AdaGrad on batches of whole texts."""
+    """Feature weights, bias and coupling that make ``tags`` likely, by AdaGrad on batches of whole texts.
+
+    The bias alone scores an unknown word, of which training has none. So it is kept from rising above their prior.
+    """
     bias, coupling = features.max() + 1, features.max() + 2
     weights, squares = np.zeros(coupling + 1), np.full(coupling + 1, 0.01)
-    weights[bias] = np.log(tags.mean())
+    weights[bias] = prior = np.log(min(tags.mean(), _BACKGROUND / 5))
     cuts = np.append(np.flatnonzero(is_first(numbered(words.bounds[:-1] // _BATCH_TOKENS))), len(words.bounds) - 1)
     batches = [words.bounds[first : last + 1] for first, last in pairwise(cuts)]
     for bounds in batches * max(_LEAST_EPOCHS, _LEAST_STEPS // len(batches)):
@@ -233,6 +238,7 @@ def _maximise_likelihood(words: Words, features: np.ndarray, tags: np.ndarray) -
         moved = np.flatnonzero(gradient)
         squares[moved] += gradient[moved] ** 2
         weights[moved] += _LEARNING_RATE * gradient[moved] / np.sqrt(squares[moved])
+        weights[bias] = min(weights[bias], prior)
     return weights[:bias], float(weights[bias]), float(weights[coupling])
 
 
