@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,10 @@ HOT_SHARE = 0.002
 _SALTS_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot values of ``keys``, null included."""
-    hot = frequent_values(rows, F.xxhash64(*keys), HOT_SHARE).where("estimate > 1")
+def hot_keys(rows: DataFrame, *key_lists: Sequence[str]) -> list[int]:
+    """Hashes of the hot values, null included, of one or more lists of key columns, from a single pass."""
+    hashes = F.explode(F.array(*(F.xxhash64(*keys) for keys in key_lists)))
+    hot = frequent_values(rows, hashes, HOT_SHARE / len(key_lists)).where("estimate > 1")
     return [key.value for key in hot.collect()]
 
 
@@ -40,6 +41,7 @@ def lookup(
     spread_by: str,
     how: str = "left",
     skew_of: DataFrame | None = None,
+    hot: Callable[[], list[int]] | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may repeat any number of times, to a ``table`` with one row per key.
 
@@ -47,7 +49,8 @@ def lookup(
     of each hot key are dealt out over all partitions by their ``spread_by`` column, which should differ
     among them, and the table's row for that key is copied to meet them there.
 
-    Hot keys are looked for in ``skew_of`` if given: a cheaper table with the same keys as ``rows``.
+    Hot keys are looked for in ``skew_of`` if given: a cheaper table with the same keys as ``rows``. Several joins
+    can share that search through ``hot``, which is called only if they are needed.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -56,7 +59,7 @@ def lookup(
     source = rows if skew_of is None else skew_of
     if fits_broadcast(source):
         return rows.join(table if how == "inner" else narrow_to(table, source, keys), keys, how)
-    return salted_join(rows, table, keys, hot_keys(source, keys), spread_by=spread_by, how=how)
+    return salted_join(rows, table, keys, hot() if hot else hot_keys(source, keys), spread_by=spread_by, how=how)
 
 
 def salted_join(

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import sql_list, sql_text
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import hot_keys, lookup
 
 
 @dataclass(frozen=True)
@@ -85,12 +86,14 @@ def validate_split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where("rule_name IS NULL"), judged.where("rule_name IS NOT NULL")
 
 
-def mark_known_keys(
-    rows: DataFrame, parent: DataFrame, key: str, *, spread_by: str, skew_of: DataFrame | None = None
-) -> DataFrame:
-    """Add ``<key>_known``: true where ``parent``, whose primary key is ``key``, has the row's, else null."""
-    known = parent.selectExpr(key, f"true AS {key}_known")
-    return lookup(rows, known, key, spread_by=spread_by, skew_of=skew_of)
+def mark_known_keys(rows: DataFrame, parents: Mapping[str, DataFrame], *, spread_by: str) -> DataFrame:
+    """For each key and the parent whose primary key it is, add ``<key>_known``: true if it has the row's, else null."""
+    hot = cache(lambda: hot_keys(rows, *([key] for key in parents)))
+    marked = rows
+    for key, parent in parents.items():
+        known = parent.selectExpr(key, f"true AS {key}_known")
+        marked = lookup(marked, known, key, spread_by=spread_by, skew_of=rows, hot=hot)
+    return marked
 
 
 def count_violations(rows: DataFrame, constraints: Sequence[Constraint], row_id: str) -> DataFrame:

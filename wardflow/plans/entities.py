@@ -36,6 +36,10 @@ APPOINTMENT_STATUSES = ("Scheduled", "Completed", "Cancelled")
 PAYMENT_STATUSES = ("Paid", "Pending")
 PAYMENT_METHODS = ("Cash", "Card", "UPI", "Insurance")
 
+# What clinics enter when they do not know a patient's name or birth date.
+PLACEHOLDER_NAME = "unknown"
+PLACEHOLDER_BIRTH_DATE = "1900-01-01"
+
 MAX_AMOUNT = Decimal("99999999.99")
 MAX_INT = 2**31 - 1
 
@@ -83,9 +87,8 @@ class Entity:
         A rejected row has the ``rule_name`` and ``error_reason`` of its first failure, and its text as
         JSON in ``row_data``. Every row has the typed values that could be read.
         """
-        parsed = rows = self.parse(bronze)
-        for key, parent in self.parents.items():
-            rows = mark_known_keys(rows, silver[parent], key, spread_by="row_no", skew_of=parsed)
+        parents = {key: silver[parent] for key, parent in self.parents.items()}
+        rows = mark_known_keys(self.parse(bronze), parents, spread_by="row_no")
         rules = self.rules(today) + [constraint.as_rule() for constraint in self.constraints]
         return apply_rules(rows, rules).selectExpr(
             "row_no",
