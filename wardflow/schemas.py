@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DATE = DateType()
@@ -77,3 +79,11 @@ DELIVERED_FILES = schema(file_id=LONG, delivery_id=LONG, file_name=TEXT, receive
 
 # One row per line of a workbook's tab.
 SHEET_ROWS = schema(sheet_row_id=LONG, workbook_id=LONG, tab=TEXT, line_no=INT, cells=ArrayType(TEXT))
+
+# Clerks' verdicts on whether two patient records are one person; null if undecided.
+PATIENT_REVIEWS = schema(review_id=LONG, patient_id=LONG, other_patient_id=LONG, same_person=FLAG, reviewed_on=DATE)
+
+# Rows that another system wrote for the silver table ``table_name`` without validating them.
+IMPORTED_ROWS = schema(
+    row_no=LONG, table_name=TEXT, **{column.name: column.dataType for table in SILVER.values() for column in table}
+)

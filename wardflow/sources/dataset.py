@@ -16,6 +16,9 @@ INPUT_SCHEMAS = {
     **{f"raw_{name}": columns for name, columns in schemas.RAW.items()},
     "landing_files": schemas.DELIVERED_FILES,
     "sheet_rows": schemas.SHEET_ROWS,
+    "imported_rows": schemas.IMPORTED_ROWS,
+    "branch_patients": schemas.SILVER["patients"],
+    "patient_reviews": schemas.PATIENT_REVIEWS,
 }
 
 
