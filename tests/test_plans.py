@@ -6,8 +6,14 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from wardflow.operators import joins
+from wardflow.plans import extract
+from wardflow.plans.entities import BILLING
 from wardflow.plans.marts import MARTS
+from wardflow.plans.warehouse import Run
 from wardflow.queries import cleaning, ingestion, marts, profiles, reports
+from wardflow.queries.common import AS_OF
+from wardflow.sources.dataset import read_table, silver_tables
 
 QUERIES = [
     *(getattr(marts, name) for name in MARTS),
@@ -48,5 +54,27 @@ def test_the_bills_of_a_visit_are_counted_before_they_are_shuffled(spark, awkwar
     assert re.search(r"HashAggregate\(keys=\[appointment_id#\d+L\], functions=\[partial_count", plan)
 
 
-def test_delivered_files_are_scanned_once(spark, awkward_dir):
-    assert plan_of(ingestion.csv_to_bronze(spark, awkward_dir)).count("FileScan") == 1
+def test_small_delivered_files_cross_no_exchange(spark, awkward_dir):
+    small, large, _ = plan_of(ingestion.csv_to_bronze(spark, awkward_dir)).split("FileScan")
+    assert "Exchange" not in small and "<= 500000" in small
+    assert large.count("Exchange") == 1 and "> 500000" in large
+
+
+def test_landing_workbooks_reads_them_twice(spark, awkward_dir, warehouse):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = read_table(spark, awkward_dir, "sheet_rows")
+    extract.land_workbooks(warehouse, lines.mapInArrow(counting, lines.schema), Run())
+    assert seen.value == 2 * lines.count()
+
+
+def test_a_table_with_two_parents_is_searched_for_hot_keys_once(spark, awkward_dir, as_if_large, monkeypatch):
+    passes, sketch = [], joins.frequent_values
+    monkeypatch.setattr(joins, "frequent_values", lambda *given: passes.append(given) or sketch(*given))
+    judged = BILLING.judge(read_table(spark, awkward_dir, "raw_billing"), silver_tables(spark, awkward_dir), AS_OF)
+    assert len(passes) == 1 and len(re.findall(r"Join \[\w+#\d+L, _salt", plan_of(judged))) == 2

@@ -1,20 +1,22 @@
 """Each stream gives its batch result however its input is cut, reordered, or interrupted."""
 
+import os
 import random
-from datetime import datetime
-from itertools import count
+from datetime import date, datetime
+from itertools import count, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, read_records, rows_of, write_file
+from tests.support import assert_matches_sql, assert_rows, read_records, rows_of, write_dataset, write_file
 from wardflow import schemas
 from wardflow.plans import bronze
 from wardflow.plans.entities import APPOINTMENTS, DOCTORS, PATIENTS
 from wardflow.plans.silver import load_silver
 from wardflow.plans.warehouse import Run
-from wardflow.queries import loading_sql, streams_sql
+from wardflow.queries import loading_sql, streams, streams_sql
 from wardflow.queries.common import AS_OF, empty_warehouse
+from wardflow.session import session_with
 from wardflow.sources.dataset import raw_tables, read_table, stream_table
 from wardflow.sources.files import Folder
 from wardflow.streaming import ingest, matching, totals
@@ -93,6 +95,52 @@ def test_first_valid_rows_and_rejects_are_stored_once(spark, warehouse, awkward_
     assert_matches_sql(logged, rejected, awkward_dir)
 
 
+def write_in_turn(folder, batches):
+    """Write each batch of raw appointments to a file that is newer than the one before."""
+    for number, rows in enumerate(batches, start=1):
+        file = folder / "raw_appointments.parquet" / f"{number}.parquet"
+        write_file(file, "raw_appointments", rows)
+        os.utime(file, (1000 * number, 1000 * number))
+
+
+def visit(row_no, key, day="2024-01-01"):
+    return row_no, str(key), "1", "1", day, "Completed", datetime(2024, 1, 1)
+
+
+def test_late_keys_cost_a_row_each_however_long_the_history(spark, warehouse, tmp_path):
+    parents = {"patients": [(1, "Ann", "F", date(1990, 1, 1), None, None)], "doctors": [(1, "Bo", "Eye", *[None] * 3)]}
+    warehouse.adopt_silver(write_dataset(tmp_path / "typed", **parents))
+    fresh = [[visit(1000 + key, key) for key in range(20 * batch, 20 * batch + 20)] for batch in range(10)]
+    write_in_turn(tmp_path, [[*rows, visit(100 - batch, 0)] for batch, rows in enumerate(fresh)])
+    rows = stream_table(spark, str(tmp_path), "raw_appointments", maxFilesPerTrigger=1)
+    ingest.validate_into_silver(warehouse, APPOINTMENTS, rows, AS_OF).awaitTermination()
+
+    table = warehouse.silver_table("appointments")
+    assert [batch.facts["rows"] for batch in table.batches()[1:]] == [20] + [20, 1] * 9 and not table.superseded()
+    assert_rows(table.read().select("appointment_id", "row_no"), [(0, 91), *((key, 1000 + key) for key in range(1, 200))])
+
+
+def test_a_paced_stream_opens_only_the_marks_of_its_own_months(spark, tmp_path, monkeypatch):
+    days = [f"2024-{month:02}-05" for month in range(1, 12)]
+    write_in_turn(tmp_path, [[visit(1, 7, late), visit(2, 7, day)] for late, day in pairwise(days)])
+    opened, unseen = [], totals.without_keys_of
+
+    def noting_files(earned, marks, keys):
+        opened.append([file.split("/")[-2] for file in marks.inputFiles()])
+        return unseen(earned, marks, keys)
+
+    monkeypatch.setattr(totals, "without_keys_of", noting_files)
+    counts = streams.stream_daily_appointments(spark, str(tmp_path), pace=1)
+    assert opened == [[], *([f"month=2024{month:02}"] for month in range(2, 11))]
+    assert_rows(counts.selectExpr("string(appointment_date)", "appointments"), [(day, 1) for day in days])
+
+
+def test_a_session_for_a_stream_keeps_the_callers_settings(spark, as_if_large):
+    own = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert own.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert (own.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.shuffle.partitions")) == ("3", "8")
+
+
 def test_monthly_revenue(warehouse, awkward_dir, arriving, run_with_crashes):
     warehouse.adopt_silver(awkward_dir)
     bills = arriving("billing")

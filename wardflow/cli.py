@@ -14,9 +14,9 @@ from wardflow.plans.silver import latest_verdicts
 from wardflow.plans.warehouse import Run, Warehouse, utc_now
 from wardflow.session import build_session
 from wardflow.sources.dataset import raw_tables, read_table
-from wardflow.sources.deliveries import read_delivery_folders, watch_delivery_folders
+from wardflow.sources.inbox import read_inbox
 from wardflow.sources.jdbc import Database
-from wardflow.streaming.ingest import ingest_files
+from wardflow.streaming.ingest import ingest_inbox
 
 log = logging.getLogger(__name__)
 
@@ -49,14 +49,15 @@ def _adopt(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
 def _load_files(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
     """Append CSV files to bronze."""
     if args.folder:
-        bronze.load_folder(warehouse, args.folder, run, args.truncate, not args.single_line_records)
+        bronze.load_folder(warehouse, args.folder, run, args.truncate)
     else:
-        bronze.load_deliveries(warehouse, read_delivery_folders(warehouse.spark, args.deliveries), run, args.truncate)
+        files = read_inbox(warehouse.spark, args.deliveries, bronze.FILE_LAYOUTS)
+        bronze.load_deliveries(warehouse, files, run, args.truncate)
 
 
 def _watch(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
     """Append delivered CSV files to bronze as they arrive, each exactly once."""
-    ingest_files(warehouse, watch_delivery_folders(warehouse.spark, args.deliveries), args.every).awaitTermination()
+    ingest_inbox(warehouse, args.deliveries, args.every).awaitTermination()
 
 
 def _update_gold(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> None:
@@ -137,7 +138,6 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--folder", metavar="DIR", help="holds patients.csv and the other four files")
     files.add_argument("--deliveries", metavar="DIR", help="holds one such folder per delivery")
     load.add_argument("--truncate", action="store_true", help="empty bronze first")
-    load.add_argument("--single-line-records", action="store_true", help="let Spark split large files")
 
     watch = command("watch", _watch)
     watch.add_argument("deliveries", help="holds one folder of CSV files per delivery")

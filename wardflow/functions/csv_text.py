@@ -21,6 +21,10 @@ _FIELD_AFTER_COMMA = sql_text(f",({_FIELD})")
 _ENCLOSING_QUOTES = sql_text(r'^"((?:[^"]++|"")*+)"')
 _BYTE_ORDER_MARK = sql_text("\ufeff")
 
+# Matches a line that starts a record and leaves no quoted field open.
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+ENDS_OUTSIDE_QUOTES = f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+"
+
 
 def csv_records(content: str) -> Column:
     """The records of a whole file as an array of texts, without byte-order mark or empty lines."""

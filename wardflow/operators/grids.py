@@ -1,7 +1,7 @@
 """Cleaning many spreadsheet grids at once.
 
-A grid is all the lines with the same key columns. Each line has a ``line_no`` and an array of ``cells``,
-and the lowest line is the header. A cell is empty if it is null, zero-length or beyond the line's end.
+A grid is all the lines with the same key columns. Each line has a ``line_no``, a ``sheet_row_id`` and
+``cells``, and the lowest line is the header. A cell is empty if it is null, zero-length or beyond the line's end.
 A grid is only ever summarised by aggregates, so its lines are never gathered in one task.
 """
 
@@ -17,22 +17,34 @@ from wardflow.operators.cleaning import BLANK_HEADERS
 from wardflow.operators.joins import lookup
 
 
-def describe_grids(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per grid, with its ``header_line``, its ``row_count`` of non-empty data lines and ``columns``.
+def outline_grids(lines: DataFrame, keys: Sequence[str], block_size: int = 2**31) -> DataFrame:
+    """All that is needed to describe the grids and to cut them into parts, from one pass over their cells.
+
+    Lines are counted together if they lie in the same ``block`` of line numbers and fill the same ``places``.
+    """
+    places = "array_compact(transform(cells, (cell, place) -> if(cell != '', place, NULL)))"
+    return lines.groupBy(*keys, F.expr(f"line_no div {block_size} AS block"), F.expr(f"{places} AS places")).agg(
+        F.expr("count(*) AS lines"),
+        F.expr("sum(octet_length(array_join(cells, ','))) AS bytes"),
+        F.expr("min(struct(line_no, sheet_row_id, cells)) AS first"),
+    )
+
+
+def describe_grids(outline: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per grid of an ``outline``: its ``header_line``, ``row_count`` of non-empty data lines, and ``columns``.
 
     ``columns`` lists those that hold data, each with its ``column_index`` among them, its ``source_index``
     in the grid, a clean ``column_name`` and its number of ``filled_cells``.
     """
-    outlines = lines.groupBy(*keys).agg(
-        F.expr("min(line_no) AS header_line"),
-        F.expr("min_by(cells, line_no) AS header"),
-        F.expr("count_if(array_max(cells) != '') AS filled_lines"),
+    outlines = outline.groupBy(*keys).agg(
+        F.expr("min(first).line_no AS header_line"),
+        F.expr("min(first).cells AS header"),
+        F.expr("sum(if(size(places) > 0, lines, 0)) AS filled_lines"),
     )
     tallies = (
-        lines.selectExpr(*keys, "posexplode(cells) AS (source_index, cell)")
-        .where("cell != ''")
+        outline.selectExpr(*keys, "lines", "explode(places) AS source_index")
         .groupBy(*keys, "source_index")
-        .agg(F.expr("count(*) AS filled"))
+        .agg(F.expr("sum(lines) AS filled"))
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(source_index, filled))) AS tallies"))
     )
@@ -57,11 +69,15 @@ def grid_columns(grids: DataFrame, keys: Sequence[str]) -> DataFrame:
     return grids.selectExpr(*keys, "inline_outer(columns)").where("column_index IS NOT NULL")
 
 
-def clean_lines(lines: DataFrame, grids: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The non-empty data lines of the described ``grids``, cut to their used columns, empty cells null."""
-    layouts = grids.selectExpr(*keys, "header_line", "columns.source_index AS kept")
+def clean_lines(lines: DataFrame, grids: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    """The non-empty data lines of the described ``grids``, cut to their used columns, empty cells null.
+
+    Each line ``also`` gets these columns of its grid.
+    """
+    layouts = grids.selectExpr(*keys, *also, "header_line", "columns.source_index AS kept")
     return (
         lookup(lines, layouts, keys, spread_by="line_no", how="inner")
         .where("line_no > header_line AND array_max(cells) != ''")
-        .selectExpr(*keys, "line_no", "transform(kept, place -> nullif(get(cells, place), '')) AS cells")
+        .withColumn("cells", F.expr("transform(kept, place -> nullif(get(cells, place), ''))"))
+        .select(*keys, *also, "line_no", "sheet_row_id", "cells")
     )

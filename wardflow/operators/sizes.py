@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 _SMALLEST_SPLIT = 4 * 2**20
 _LEAST_BYTES_PER_TASK = 128 * 2**10
 _MOST_BYTES_PER_TASK = 64 * 2**20
+# An estimate beyond a petabyte is Spark's way of saying that it does not know.
+_UNKNOWN_SIZE = 2**50
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,8 +31,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def parsing_tasks(rows: DataFrame) -> int:
     """How many tasks should share costly work on stored ``rows``: all cores unless it is tiny, more if huge."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    by_size = max(min(size // _LEAST_BYTES_PER_TASK, cores), size // _MOST_BYTES_PER_TASK, 1)
-    return min(by_size, max(cores, shuffle_partitions(rows)))
+    if size >= _UNKNOWN_SIZE:
+        return max(cores, shuffle_partitions(rows))
+    return max(min(size // _LEAST_BYTES_PER_TASK, cores), size // _MOST_BYTES_PER_TASK, 1)
 
 
 def spread_if_small(rows: DataFrame, row_id: str) -> DataFrame:

@@ -20,18 +20,13 @@ from wardflow.operators.ordering import number_rows, total_before
 from wardflow.plans.warehouse import Run, Warehouse, utc_literal
 from wardflow.schemas import INT, LONG, TEXT, UTC_TIME, schema, text_columns
 from wardflow.session import concurrently
-from wardflow.sources.csv_files import (
-    HeaderError,
-    checksum_parts,
-    combined_checksum,
-    read_csv_by_name,
-    read_whole_files,
-)
+from wardflow.sources.csv_files import combined_checksum, read_header
 from wardflow.sources.dataset import LazyTables, Tables
 from wardflow.sources.deliveries import FAILED, IGNORED, LOADED, MISSING, split_files
 from wardflow.sources.files import Folder
 from wardflow.sources.scratch import stage
 from wardflow.sources.store import Batch, Facts, no_rows
+from wardflow.sources.whole_files import read_pieces
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +56,7 @@ def load_deliveries(warehouse: Warehouse, files: DataFrame, run: Run, truncate:
 
 
 def store_deliveries(warehouse: Warehouse, files: DataFrame, run: Run, truncate: bool = False) -> Batch:
-    """:func:`load_deliveries` without the manifest. The files are scanned once, for all five tables together."""
+    """:func:`load_deliveries` without the manifest. One job writes all five tables."""
 
     def write(path: str, load_no: int) -> Facts:
         rows = split_files(files, FILE_LAYOUTS).selectExpr(
@@ -78,13 +73,11 @@ def store_deliveries(warehouse: Warehouse, files: DataFrame, run: Run, truncate:
     return _publish(warehouse, run, truncate, write)
 
 
-def load_folder(
-    warehouse: Warehouse, folder: str, run: Run, truncate: bool = False, line_breaks_in_values: bool = True
-) -> Batch:
+def load_folder(warehouse: Warehouse, folder: str, run: Run, truncate: bool = False) -> Batch:
     """Load ``<table>.csv``, a file or a folder of parts of any size, for each of the five tables.
 
-    Missing and unreadable files are skipped and reported, so with ``truncate`` their tables end up empty.
-    Records are numbered by their ``row_no`` column if they have one, else in file order.
+    Files are read by the same rules as delivered ones. Missing and unreadable ones are skipped and reported, so
+    with ``truncate`` their tables end up empty. Records are numbered by their ``row_no``, if any, else in file order.
     """
     spark = warehouse.spark
     source = Folder(spark, folder)
@@ -98,17 +91,15 @@ def load_folder(
         }
 
         def load_table(name: str) -> tuple[str, DataFrame]:
-            file = f"{source.path}/{name}.csv"
+            facts = {"file_status": MISSING, "row_count": 0}
             if source.has(f"{name}.csv"):
-                facts = _write_records(spark, file, name, origin, f"{path}/section={name}", line_breaks_in_values)
-                entry = checksum_parts(read_whole_files(spark, file), by=[])
-            else:
-                facts, entry = {"file_status": MISSING, "row_count": 0}, spark.range(1)
+                facts = _write_records(spark, f"{source.path}/{name}.csv", name, origin, f"{path}/section={name}")
             values = {column: F.lit(value) for column, value in {**facts, "file_name": f"{name}.csv"}.items()}
-            return facts["file_status"], entry.withColumns({**origin, **values}).to(_SECTIONS[FILES])
+            entry = spark.range(1, numPartitions=1).withColumns({**origin, **values})
+            return facts["file_status"], entry.to(_SECTIONS[FILES])
 
         statuses, entries = zip(*concurrently(spark, load_table, schemas.TABLE_NAMES))
-        union_all(entries).write.parquet(f"{path}/section={FILES}")
+        union_all(entries).coalesce(1).write.parquet(f"{path}/section={FILES}")
         loaded = [name for name, status in zip(schemas.TABLE_NAMES, statuses) if status == LOADED]
         return {"sections": [FILES, *loaded], "one_file_per_table": True}
 
@@ -117,34 +108,29 @@ def load_folder(
     return load
 
 
-def _write_records(
-    spark: SparkSession, file: str, name: str, origin: dict[str, Column], path: str, line_breaks_in_values: bool
-) -> Facts:
-    """Write one CSV table's records to ``path``, and say whether they are fit to be used."""
-    refused = {"file_status": FAILED, "row_count": 0}
-    known_columns = ["row_no", *schemas.SILVER[name].names]
-    try:
-        records = read_csv_by_name(spark, file, known_columns, line_breaks_in_values=line_breaks_in_values)
-    except HeaderError as error:
-        log.warning("Refused %s", error)
-        return refused
-
-    if "row_no" in records.columns:
-        records = records.withColumn("record_no", F.expr("try_cast(row_no AS bigint)"))
+def _write_records(spark: SparkSession, file: str, name: str, origin: dict[str, Column], path: str) -> Facts:
+    """Write one CSV table's records to ``path``. Gives its checksum, and says whether they are fit to be used."""
+    pieces = read_pieces(spark, file).withColumn("file_name", F.lit(name))
+    rows = split_files(pieces, {name: ["row_no", *schemas.SILVER[name].names]})
+    rows = rows.selectExpr("*", "record_no > 0 AS is_record")
+    if "row_no" in (column.strip('"\r') for column in read_header(spark, file)):
+        rows = rows.selectExpr("*", "try_cast(row_no AS bigint) AS number")
     else:
-        records = number_rows(records, ["position"], "record_no")
+        rows = number_rows(rows, ["path", "piece_no", "record_no"], "number", within=["is_record"])
     seen = Observation()
-    records = records.drop("position").observe(
+    rows = rows.observe(
         seen,
-        F.expr("count(*) AS row_count"),
-        F.expr("max(record_no) AS last_record_no"),
-        F.expr("count_if(has_surplus OR record_no IS NULL) AS unfit"),
+        F.expr("count_if(is_record) AS row_count"),
+        F.expr("max(if(is_record, number, NULL)) AS last_record_no"),
+        F.expr(f"count_if(if(is_record, number IS NULL, file_status = '{FAILED}')) AS faults"),
+        F.expr("count(checksum) AS parts"),
+        combined_checksum("checksum").alias("checksum"),
     )
-    records.withColumns(origin).to(_SECTIONS[name]).write.parquet(path)
-    if seen.get["unfit"]:
-        log.warning("Refused %s: %d records have surplus fields or no row_no", file, seen.get["unfit"])
-        return refused
-    return {"file_status": LOADED, "row_count": seen.get["row_count"], "last_record_no": seen.get["last_record_no"]}
+    rows.where("is_record").withColumns({**origin, "record_no": F.col("number")}).to(_SECTIONS[name]).write.parquet(path)
+    if seen.get["faults"] or not seen.get["parts"]:
+        log.warning("Refused %s: no usable header, or a record with surplus fields or without its row_no", file)
+        return {"file_status": FAILED, "row_count": 0, "checksum": seen.get["checksum"]}
+    return {"file_status": LOADED, **seen.get}
 
 
 def _publish(warehouse: Warehouse, run: Run, truncate: bool, write: Callable[[str, int], Facts]) -> Batch:
@@ -193,13 +179,16 @@ def load_manifest(files: DataFrame) -> DataFrame:
 
 
 def file_counts(files: DataFrame, *also_by: Column) -> DataFrame:
-    """Per bronze table, how many of the :func:`loaded_files` were loaded and failed, and their ``row_count``."""
+    """Per bronze table, how many of the :func:`loaded_files` were loaded and failed, and their ``row_count``.
+
+    A file that was read in pieces counts once, by the piece that has its checksum.
+    """
     return (
         files.where(F.col("file_status") != IGNORED)
         .groupBy(F.expr(TABLE_NAME), *also_by)
         .agg(
-            F.expr(f"count_if(file_status = '{LOADED}') AS files_loaded"),
-            F.expr(f"count_if(file_status = '{FAILED}') AS files_failed"),
+            F.expr(f"count_if(file_status = '{LOADED}' AND checksum IS NOT NULL) AS files_loaded"),
+            F.expr(f"count_if(file_status = '{FAILED}' AND checksum IS NOT NULL) AS files_failed"),
             F.expr("sum(row_count) AS row_count"),
         )
     )

@@ -19,14 +19,14 @@ from wardflow.plans.marts import MARTS, Mart
 from wardflow.plans.warehouse import Run, Warehouse, utc_now
 from wardflow.schemas import INT, LONG, TEXT, schema
 from wardflow.session import concurrently
-from wardflow.sources.csv_files import ROWS_PER_FILE, read_csv, read_header, write_csv
+from wardflow.sources.csv_files import read_csv, read_header, write_csv
 from wardflow.sources.dataset import LazyTables, Tables
 from wardflow.sources.store import Batch, Facts
 
 log = logging.getLogger(__name__)
 
 REFRESH_MARKER = "meta_refresh"
-_EXTRACT_SCHEMAS = {
+EXTRACT_SCHEMAS = {
     **{name: mart.schema for name, mart in MARTS.items()},
     REFRESH_MARKER: schema(last_export_utc=TEXT, table_count=INT),
 }
@@ -42,7 +42,7 @@ def export_row_cap(rows: DataFrame, mart: Mart, row_count: int, cap: int | None)
     if not cap or row_count <= cap:
         return rows
     log.warning("%s is cut to the first %d of its %d rows", mart.name, cap, row_count)
-    return rows.orderBy(mart.order()).limit(cap)
+    return number_rows(rows, mart.order(), "line_no").where(F.col("line_no") <= cap).drop("line_no")
 
 
 def _size_and_fingerprint(rows: DataFrame) -> list[Column]:
@@ -91,7 +91,7 @@ def publish_extracts(warehouse: Warehouse, run: Run, caps: Mapping[str, int] | N
         def publish(name: str) -> Facts:
             row_count = refresh.facts["row_counts"][name]
             rows = export_row_cap(marts[name], MARTS[name], row_count, caps.get(name))
-            return _write_extract(rows, MARTS[name], row_count, f"{path}/{name}")
+            return _write_extract(rows, MARTS[name], f"{path}/{name}")
 
         extracts = dict(zip(marts, concurrently(warehouse.spark, publish, marts)))
         return {"extracts": extracts, "has_marker": _write_marker(warehouse.spark, path, len(extracts))}
@@ -99,12 +99,9 @@ def publish_extracts(warehouse: Warehouse, run: Run, caps: Mapping[str, int] | N
     return warehouse.extracts.replace_all(run.run_id, write_all)
 
 
-def _write_extract(rows: DataFrame, mart: Mart, row_count: int, path: str) -> Facts:
-    # A mart that is known to fit one file needs no shuffle to be sorted.
-    fits_one_file = row_count <= ROWS_PER_FILE
-    ordered = rows.coalesce(1).sortWithinPartitions(mart.order()) if fits_one_file else rows.orderBy(mart.order())
+def _write_extract(rows: DataFrame, mart: Mart, path: str) -> Facts:
     written = Observation()
-    write_csv(export_format(ordered.observe(written, *_size_and_fingerprint(rows))), path)
+    write_csv(export_format(rows.orderBy(mart.order()).observe(written, *_size_and_fingerprint(rows))), path)
     facts = {name: int(value) for name, value in written.get.items()}
     log.info("Published %s: %d rows, fingerprint %d", mart.name, facts["row_count"], facts["fingerprint"])
     return facts
@@ -131,16 +128,21 @@ def published_marts(warehouse: Warehouse) -> Tables:
     )
 
 
+def extract_names(export: Batch) -> list[str]:
+    """The extracts of one export, with the refresh marker last if it was written."""
+    return [*export.facts["extracts"], *([REFRESH_MARKER] if export.facts["has_marker"] else [])]
+
+
 def describe_extracts(warehouse: Warehouse) -> DataFrame:
     """The ``header`` and ``row_count`` found in the files of each published extract, the marker included."""
     spark = warehouse.spark
     export = warehouse.extracts.latest()
-    names = [*export.facts["extracts"], *([REFRESH_MARKER] if export.facts["has_marker"] else [])]
+    names = extract_names(export)
 
     def describe(name: str) -> DataFrame:
         path = f"{export.path}/{name}"
         header = ",".join(read_header(spark, path))
-        records = read_csv(spark, path, _EXTRACT_SCHEMAS[name])
+        records = read_csv(spark, path, EXTRACT_SCHEMAS[name])
         return records.selectExpr(f"{sql_text(header)} AS header", "count(*) AS row_count")
 
     return union_labelled(dict(zip(names, concurrently(spark, describe, names))), "extract_name")

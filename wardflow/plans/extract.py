@@ -8,27 +8,32 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wardflow import schemas
+from wardflow.functions.cells import cell_text, fingerprint
 from wardflow.functions.csv_text import csv_line
 from wardflow.functions.text import sql_list, sql_text
 from wardflow.operators.cleaning import drop_empty_columns, drop_empty_rows, normalize_headers
 from wardflow.operators.frames import union_labelled
-from wardflow.operators.grids import clean_lines, describe_grids
+from wardflow.operators.grids import clean_lines, describe_grids, outline_grids
 from wardflow.operators.joins import lookup
 from wardflow.operators.sizes import shuffle_partitions
 from wardflow.plans.warehouse import Run, Warehouse, utc_literal
 from wardflow.schemas import INT, LONG, TEXT, schema
 from wardflow.session import concurrently
-from wardflow.sources.csv_files import checksum_parts, read_whole_files, write_csv
+from wardflow.sources.csv_files import combined_checksum, write_csv
 from wardflow.sources.dataset import Tables
-from wardflow.sources.scratch import stage_measured
+from wardflow.sources.scratch import stage, stage_measured
 from wardflow.sources.store import Batch, Facts, no_rows
+from wardflow.sources.whole_files import read_pieces
 
 log = logging.getLogger(__name__)
 
 TAB = ("workbook_id", "tab")
+_PART = ("workbook_id", "file_name", "part")
 
-# A landed part is later read as one value, so a long tab is cut into parts of this many lines.
+# A landed part is later read as one value, so a long tab is cut into parts of about this many lines or bytes.
 LINES_PER_PART = 100_000
+BYTES_PER_PART = 16 * 2**20
+_BLOCKS_PER_PART = 400
 
 EXTRACT_REPORT = schema(
     workbook_id=LONG, tab=TEXT, status=TEXT, row_count=LONG, column_count=INT, checksum=TEXT, path=TEXT
@@ -43,30 +48,44 @@ def land_raw_tables(warehouse: Warehouse, sources: Tables, run: Run) -> Batch:
     """
 
     def write_all(path: str) -> Facts:
-        def land(name: str) -> int:
+        def land(name: str) -> Facts:
             rows = sources[name].drop("received_at")
             undeclared = [column for column in rows.columns if column not in schemas.RAW[name].names]
             rows = normalize_headers(drop_empty_columns(rows, among=undeclared))
             rows = drop_empty_rows(rows, among=[column for column in rows.columns if column != "row_no"])
+            content = F.concat_ws(",", F.lit(rows.columns), fingerprint([cell_text(column) for column in rows.schema]))
             landed = Observation()
-            write_csv(rows.observe(landed, F.count("*").alias("rows")), f"{path}/{name}.csv")
-            log.info("Landed %s/%s.csv: %d rows", path, name, landed.get["rows"])
-            return landed.get["rows"]
+            rows = rows.observe(landed, F.count("*").alias("row_count"), F.md5(content).alias("checksum"))
+            write_csv(rows, f"{path}/{name}.csv")
+            log.info("Landed %s/%s.csv: %s", path, name, landed.get)
+            return landed.get
 
-        return {"source": "tables", "row_counts": dict(zip(sources, concurrently(warehouse.spark, land, sources)))}
+        return {"source": "tables", "tables": dict(zip(sources, concurrently(warehouse.spark, land, sources)))}
 
     return warehouse.landing.replace_all(run.run_id, write_all)
 
 
 def describe_landed_tables(warehouse: Warehouse) -> DataFrame:
-    """The ``row_count``, ``checksum`` and ``path`` of each table that :func:`land_raw_tables` landed."""
+    """The ``row_count``, ``checksum``, ``path`` and ``part_checksums`` of each table that was landed.
+
+    ``part_checksums`` are the MD5s of its files, in order. ``checksum`` covers its header and rows however they
+    are cut into files, so it stays the same for as long as the source does.
+    """
     landing = warehouse.landing.latest()
-    files = {}
-    for name, row_count in landing.facts["row_counts"].items():
+    tables = {}
+    for name, facts in landing.facts["tables"].items():
         path = f"{landing.path}/{name}.csv"
-        parts = read_whole_files(warehouse.spark, path)
-        files[name] = parts.selectExpr(f"{row_count}L AS row_count", f"{sql_text(path)} AS path", "content")
-    return checksum_parts(union_labelled(files, "table_name"), ["table_name", "row_count", "path"])
+        tables[name] = (
+            read_pieces(warehouse.spark, path)
+            .where("checksum IS NOT NULL")
+            .selectExpr(
+                f"{facts['row_count']}L AS row_count",
+                f"'{facts['checksum']}' AS checksum",
+                f"{sql_text(path)} AS path",
+                "sort_array(collect_list(struct(path, checksum))).checksum AS part_checksums",
+            )
+        )
+    return union_labelled(tables, "table_name")
 
 
 def land_workbooks(
@@ -76,32 +95,57 @@ def land_workbooks(
 
     Tabs are taken in load order. The first one that a workbook lacks is ``missing_tab`` and stops that
     workbook alone; the tabs after it are ``not_run``. A ``landed`` tab is a folder of headed CSV parts,
-    ``files/workbook_id=<id>/file_name=<tab>.csv``.
+    ``files/workbook_id=<id>/file_name=<tab>.csv``. The cells are read twice: to outline the tabs, and to write them.
     """
 
     def write_all(path: str) -> Facts:
-        lines = sheet_rows.where(F.col("tab").isin(*schemas.TABLE_NAMES))
+        block_size = max(lines_per_part // _BLOCKS_PER_PART, 1)
+        outline = stage(outline_grids(sheet_rows, TAB, block_size), "outline")
         tabs, counts = stage_measured(
-            _plan_tabs(sheet_rows, describe_grids(lines, TAB)),
+            _plan_tabs(outline, describe_grids(outline, TAB).join(_cuts(outline, lines_per_part), list(TAB))),
             "tabs",
             landed=F.expr("count_if(status = 'landed')"),
             stopped=F.expr("count_if(status = 'missing_tab')"),
         )
-        _write_tabs(lines, tabs.where("status = 'landed'"), f"{path}/files", lines_per_part)
-        _report(tabs, _read_parts(warehouse, path, counts["landed"])).write.parquet(f"{path}/report")
+        parts = stage(_parts(sheet_rows, tabs.where("status = 'landed'"), block_size), "parts")
+        parts.write.partitionBy(*_PART).text(f"{path}/files")
+        _report(tabs, parts, f"{path}/files").write.parquet(f"{path}/report")
         log.info("Landed %d tabs under %s/files", counts["landed"], path)
         if counts["stopped"]:
             log.error("%d workbooks lack a tab and were stopped there; see %s/report", counts["stopped"], path)
         return {"source": "workbooks", "landed_tabs": counts["landed"]}
 
-    batch = warehouse.landing.replace_all(run.run_id, write_all)
-    return warehouse.spark.read.schema(EXTRACT_REPORT).parquet(f"{batch.path}/report")
+    return _stored_report(warehouse, warehouse.landing.replace_all(run.run_id, write_all))
+
+
+def _stored_report(warehouse: Warehouse, landing: Batch) -> DataFrame:
+    return warehouse.spark.read.schema(EXTRACT_REPORT).parquet(f"{landing.path}/report")
 
 
-def _plan_tabs(sheet_rows: DataFrame, grids: DataFrame) -> DataFrame:
+def landed_tabs(warehouse: Warehouse) -> DataFrame:
+    """The report of the latest :func:`land_workbooks`."""
+    return _stored_report(warehouse, warehouse.landing.latest())
+
+
+def _cuts(outline: DataFrame, lines_per_part: int) -> DataFrame:
+    """The ``cuts`` of each tab: the blocks at which its parts begin. They follow its size, not its line numbers."""
+    share = F.expr(f"greatest(sum(lines) / {lines_per_part}, sum(bytes) / {BYTES_PER_PART}) AS share")
+    earlier = Window.partitionBy(*TAB).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        outline.groupBy(*TAB, "block")
+        .agg(share)
+        .withColumn("part", F.coalesce(F.floor(F.sum("share").over(earlier)), F.lit(0)))
+        .groupBy(*TAB, "part")
+        .agg(F.expr("min(block) AS block"))
+        .groupBy(*TAB)
+        .agg(F.expr("sort_array(collect_list(block)) AS cuts"))
+    )
+
+
+def _plan_tabs(outline: DataFrame, grids: DataFrame) -> DataFrame:
     """Every expected tab of every workbook, with its grid's description and its ``status``."""
     expected = (
-        sheet_rows.select("workbook_id")
+        outline.select("workbook_id")
         .distinct()
         .selectExpr("workbook_id", f"posexplode(array{sql_list(schemas.TABLE_NAMES)}) AS (turn, tab)")
     )
@@ -116,63 +160,51 @@ def _plan_tabs(sheet_rows: DataFrame, grids: DataFrame) -> DataFrame:
     )
 
 
-def _write_tabs(lines: DataFrame, tabs: DataFrame, path: str, lines_per_part: int) -> None:
-    """Write all tabs in one job. They differ in columns, so the CSV lines are formatted here."""
-    records = clean_lines(lines, tabs, TAB).selectExpr("*", f"line_no div {lines_per_part} AS part")
-    parts = lines.selectExpr(*TAB, f"line_no div {lines_per_part} AS part").distinct()
-    headers = lookup(parts, tabs.selectExpr(*TAB, "columns.column_name AS cells"), TAB, spread_by="part", how="inner")
-    file = ["workbook_id", "file_name", "part"]
-    # An explicit number of partitions keeps many small files from all being written by one task.
-    writers = shuffle_partitions(lines)
-    (
+def _parts(sheet_rows: DataFrame, tabs: DataFrame, block_size: int) -> DataFrame:
+    """The ``content`` of each part, but for its last line end. Tabs differ in columns, so CSV is formatted here."""
+    records = clean_lines(sheet_rows, tabs, TAB, also=["cuts"]).selectExpr(
+        "* EXCEPT (cuts)", f"size(filter(cuts, cut -> cut <= line_no div {block_size})) - 1 AS part"
+    )
+    headers = tabs.selectExpr(*TAB, "columns.column_name AS cells", "explode(sequence(0, size(cuts) - 1)) AS part")
+    line = F.when(F.expr("size(cells) > 0"), csv_line("cells")).otherwise("")
+    # An explicit number of partitions keeps many small parts from all being formatted by one task.
+    return (
         records.unionByName(headers, allowMissingColumns=True)
-        .withColumns(
-            {
-                "file_name": F.expr("tab || '.csv'"),
-                "line": F.when(F.expr("size(cells) > 0"), csv_line("cells")).otherwise(""),
-            }
-        )
-        .repartition(writers, *file)
-        .sortWithinPartitions(*file, F.asc_nulls_first("line_no"))
-        .select(*file, "line")
-        .write.partitionBy(*file)
-        .text(path)
+        .withColumns({"file_name": F.expr("tab || '.csv'"), "line": line})
+        .repartition(shuffle_partitions(sheet_rows), *_PART)
+        .groupBy(*_PART)
+        .agg(F.expr(r"array_join(sort_array(collect_list((line_no, sheet_row_id, line))).line, '\n') AS content"))
     )
 
 
-def _read_parts(warehouse: Warehouse, path: str, landed_tabs: int) -> DataFrame:
-    """Each landed part's ``content``, with the ``path`` of its tab's folder."""
-    if not landed_tabs:
-        return no_rows(warehouse.spark, schema(workbook_id=LONG, file_name=TEXT, part=LONG, path=TEXT, content=TEXT))
-    return read_whole_files(warehouse.spark, f"{path}/files").selectExpr(
-        "bigint(workbook_id) AS workbook_id",
-        "file_name",
-        "bigint(part) AS part",
-        "regexp_replace(path, '/part=[^/]*/[^/]*$', '') AS path",
-        "string(content) AS content",
+def _report(tabs: DataFrame, parts: DataFrame, folder: str) -> DataFrame:
+    """Every planned tab with its size, and the checksum and path of its parts."""
+    sums = parts.groupBy("workbook_id", F.expr("replace(file_name, '.csv') AS tab")).agg(
+        combined_checksum(r"md5(content || '\n')").alias("checksum")
     )
-
-
-def _report(tabs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Every planned tab with its size and, from the bytes that really landed, its checksum."""
-    landed = checksum_parts(parts.selectExpr("*", "replace(file_name, '.csv') AS tab"), [*TAB, "path"])
-    return tabs.join(landed, list(TAB), "left").selectExpr(
+    path = f"concat({sql_text(folder)}, '/workbook_id=', workbook_id, '/file_name=', tab, '.csv')"
+    return tabs.join(sums, list(TAB), "left").selectExpr(
         *TAB,
         "status",
         "if(status = 'landed', row_count, 0) AS row_count",
         "if(status = 'landed', size(columns), 0) AS column_count",
         "checksum",
-        "path",
+        f"if(status = 'landed', {path}, NULL) AS path",
     )
 
 
 def landed_workbook_files(warehouse: Warehouse, run: Run) -> DataFrame:
-    """What :func:`land_workbooks` landed, as delivered files for bronze: a workbook is one delivery."""
+    """The landed files of the workbooks that lack no tab, as delivered files for bronze: a workbook is a delivery."""
     landing = warehouse.landing.latest()
-    return _read_parts(warehouse, landing.path, landing.facts["landed_tabs"]).select(
-        F.col("part").alias("file_id"),
-        F.col("workbook_id").alias("delivery_id"),
+    if not landing.facts["landed_tabs"]:
+        return no_rows(warehouse.spark, schemas.DELIVERED_FILES)
+    stopped = _stored_report(warehouse, landing).where("status = 'missing_tab'").select("workbook_id")
+    parts = warehouse.spark.read.format("binaryFile").load(f"{landing.path}/files")
+    return lookup(parts, stopped, "workbook_id", spread_by="path", how="left_anti").select(
+        F.expr("bigint(part) AS file_id"),
+        F.expr("bigint(workbook_id) AS delivery_id"),
         "file_name",
         utc_literal(run.started_at).alias("received_at"),
-        "content",
+        "length",
+        F.expr("string(content) AS content"),
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardflow import schemas
+from wardflow.operators.keys import dedupe_first
 from wardflow.schemas import LONG, TEXT, UTC_TIME, schema
 from wardflow.sources.dataset import LazyTables, Tables, table_path
 from wardflow.sources.files import Folder
-from wardflow.sources.store import MARKERS, BatchFolder, Table
+from wardflow.sources.store import MARKERS, Batch, BatchFolder, Table
 
 REJECT_LOG = schema(
     reject_id=TEXT,
@@ -32,6 +33,8 @@ LOAD_MANIFEST = schema(
     delivery_id=LONG, file_name=TEXT, table_name=TEXT, row_count=LONG, checksum=TEXT, status=TEXT
 )
 
+_CORRECTION = "-correction"
+
 
 def utc_now() -> datetime:
     """The present moment, to the second."""
@@ -61,6 +64,28 @@ class Run:
     before_step: Callable[[str], None] = lambda step: None
 
 
+def is_correction(batch: Batch) -> bool:
+    """Whether a silver batch holds rows that stand in for stored rows with the same key."""
+    return batch.label.endswith(_CORRECTION)
+
+
+class SilverTable(Table):
+    """A table with one row per key, where a few stored rows can be corrected without rewriting the others."""
+
+    def correct(self, rows: DataFrame, label: str) -> Batch:
+        """Let ``rows`` stand in for the stored rows with their keys. Among corrections, the lowest ``row_no`` wins."""
+        return self.append(rows, label + _CORRECTION)
+
+    def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
+        """The table, or the given batches, with the corrections among them applied."""
+        chosen, key = self.batches() if batches is None else batches, self.schema.names[0]
+        rows = super().read([batch for batch in chosen if not is_correction(batch)])
+        if not any(map(is_correction, chosen)):
+            return rows
+        corrections = super().read(list(filter(is_correction, chosen)))
+        return rows.join(corrections, key, "left_anti").unionByName(dedupe_first(corrections, key, "row_no"))
+
+
 class Warehouse:
     """All layers of one warehouse, under one root folder."""
 
@@ -120,9 +145,10 @@ class Warehouse:
         """The latest silver load's verdict on each bronze row of one table."""
         return self.folder(f"audit/verdicts/{name}")
 
-    def silver_table(self, name: str) -> Table:
+    def silver_table(self, name: str) -> SilverTable:
         """One silver table. ``row_no`` traces a row back to bronze, and is null for adopted rows."""
-        return self.table(f"silver/{name}", StructType([*schemas.SILVER[name], StructField("row_no", LONG)]))
+        columns = StructType([*schemas.SILVER[name], StructField("row_no", LONG)])
+        return SilverTable(self.spark, f"{self.root}/silver/{name}", columns)
 
     def silver(self) -> Tables:
         """The five silver tables, each as it is when first used."""

@@ -18,17 +18,20 @@ from wardflow.sources.dataset import raw_tables, read_table
 from wardflow.sources.scratch import stage
 
 
+def _tabs(lines: DataFrame) -> DataFrame:
+    return grids.describe_grids(stage(grids.outline_grids(lines, extract.TAB), "outline"), extract.TAB)
+
+
 def clean_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of every workbook tab, without its wholly empty rows and columns."""
     lines = read_table(spark, data_dir, "sheet_rows")
-    tabs = stage(grids.describe_grids(lines, extract.TAB), "tabs")
-    return grids.clean_lines(lines, tabs, extract.TAB)
+    return grids.clean_lines(lines, stage(_tabs(lines), "tabs"), extract.TAB).drop("sheet_row_id")
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean name, a place and a count of filled cells for every used column of every workbook tab."""
     lines = read_table(spark, data_dir, "sheet_rows")
-    return grids.grid_columns(grids.describe_grids(lines, extract.TAB), extract.TAB)
+    return grids.grid_columns(_tabs(lines), extract.TAB)
 
 
 def extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the five raw tables as cleaned CSV; returns each one's row count and checksum."""
+    """Land the five raw tables as cleaned CSV; returns each one's row count, checksum and parts' MD5s."""
     warehouse = empty_warehouse(spark)
     extract.land_raw_tables(warehouse, raw_tables(spark, data_dir), Run())
     return extract.describe_landed_tables(warehouse).drop("path")

@@ -1,4 +1,7 @@
-"""Each streaming job, run over the files of a table until it has caught up."""
+"""Each streaming job, run over the files of a table until it has caught up.
+
+``pace`` is the number of bytes of input files in one micro-batch.
+"""
 
 from __future__ import annotations
 
@@ -12,55 +15,67 @@ from wardflow.plans.entities import APPOINTMENTS, DOCTORS, PATIENTS
 from wardflow.plans.silver import load_silver
 from wardflow.plans.warehouse import Run
 from wardflow.queries.common import AS_OF, empty_warehouse, warehouse_over
+from wardflow.session import session_with
 from wardflow.sources.dataset import raw_tables, stream_table
 from wardflow.streaming import ingest, matching, totals
+from wardflow.streaming.runner import BYTES_PER_TRIGGER
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, data_dir: str, pace: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Load delivered files into bronze as they arrive; returns files and rows per table and day."""
     warehouse = empty_warehouse(spark)
-    ingest.ingest_files(warehouse, stream_table(spark, data_dir, "landing_files")).awaitTermination()
+    arriving = stream_table(spark, data_dir, "landing_files", maxBytesPerTrigger=pace)
+    ingest.ingest_files(warehouse, arriving).awaitTermination()
     return bronze.file_counts(bronze.loaded_files(warehouse), F.to_date("received_at").alias("received_date"))
 
 
-def stream_silver_appointments(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+def stream_silver_appointments(
+    spark: SparkSession, data_dir: str, today: date = AS_OF, pace: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """Load patients and doctors, then validate appointments as they stream in; returns the rows added."""
     warehouse = warehouse_over(spark, data_dir)
     load_silver(warehouse, raw_tables(spark, data_dir), Run(today), [PATIENTS, DOCTORS])
-    arriving = stream_table(spark, data_dir, "raw_appointments")
+    arriving = stream_table(spark, data_dir, "raw_appointments", maxBytesPerTrigger=pace)
     ingest.validate_into_silver(warehouse, APPOINTMENTS, arriving, today).awaitTermination()
     key, *values = APPOINTMENTS.columns
     return warehouse.silver_table("appointments").read().where("row_no IS NOT NULL").select(key, "row_no", *values)
 
 
-def stream_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revenue_monthly(spark: SparkSession, data_dir: str, pace: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Paid and pending revenue per month and department, kept current as bills stream in."""
     warehouse = warehouse_over(spark, data_dir)
-    totals.track_monthly_revenue(warehouse, stream_table(spark, data_dir, "billing")).awaitTermination()
+    arriving = stream_table(spark, data_dir, "billing", maxBytesPerTrigger=pace)
+    totals.track_monthly_revenue(warehouse, arriving).awaitTermination()
     return totals.monthly_revenue(warehouse).read()
 
 
-def stream_daily_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_appointments(spark: SparkSession, data_dir: str, pace: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Distinct appointments per day from the raw stream, and how many were reported over a week late."""
     warehouse = empty_warehouse(spark)
-    totals.track_daily_appointments(warehouse, stream_table(spark, data_dir, "raw_appointments")).awaitTermination()
+    arriving = stream_table(spark, data_dir, "raw_appointments", maxBytesPerTrigger=pace)
+    totals.track_daily_appointments(warehouse, arriving).awaitTermination()
     return totals.daily_appointments(warehouse).read()
 
 
-def stream_quality_counts(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Streaming patient registrations per day of arrival, counted by their first fault."""
+def stream_quality_counts(
+    spark: SparkSession, data_dir: str, today: date = AS_OF, pace: int = BYTES_PER_TRIGGER, state_stores: int = 4
+) -> DataFrame:
+    """Streaming patient registrations per day of arrival, counted by their first fault.
+
+    Spark keeps one state store per shuffle partition, and a row per day needs only a few ``state_stores``.
+    """
     warehouse = empty_warehouse(spark)
-    # Spark keeps one state store per shuffle partition, and a row per day needs only a few.
-    own_session = spark.newSession()
-    own_session.conf.set("spark.sql.shuffle.partitions", "4")
-    arriving = stream_table(own_session, data_dir, "raw_patients")
+    own_session = session_with(spark, {"spark.sql.shuffle.partitions": str(state_stores)})
+    arriving = stream_table(own_session, data_dir, "raw_patients", maxBytesPerTrigger=pace)
     totals.track_registration_quality(warehouse, arriving, today).awaitTermination()
     return totals.registration_quality(warehouse).read()
 
 
-def stream_bill_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bill_matching(spark: SparkSession, data_dir: str, pace: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Pairs of streaming bill and appointment rows with one appointment id, received within 30 days."""
     warehouse = empty_warehouse(spark)
-    bills, appointments = (stream_table(spark, data_dir, name) for name in ("raw_billing", "raw_appointments"))
+    bills, appointments = (
+        stream_table(spark, data_dir, name, maxBytesPerTrigger=pace) for name in ("raw_billing", "raw_appointments")
+    )
     matching.match_bills(warehouse, bills, appointments).awaitTermination()
     return matching.bill_matches(warehouse).read()

@@ -33,6 +33,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the caller's present settings, but for the given ones."""
+    own = spark.newSession()
+    at_start = own.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if at_start.get(name) != value and (own.conf.isModifiable(name) or not name.startswith("spark.")):
+            own.conf.set(name, value)
+    return own
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for all items at once, so that small Spark jobs fill the gaps that large ones leave.
 

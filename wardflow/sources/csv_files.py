@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.csv_text import has_surplus_fields_sql
-from wardflow.functions.text import NULL_TOKENS, null_if_token
-from wardflow.schemas import schema, text_columns
-
 # A file whose values may hold line breaks is read by one task, so files are kept to a moderate size.
 ROWS_PER_FILE = 500_000
 
@@ -23,10 +17,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-
-
-class HeaderError(ValueError):
-    """A CSV file has no header, or one that its table cannot take."""
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "lineSep": "\n", "enforceSchema": False, "mode": "FAILFAST"}
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -43,59 +34,10 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 def read_csv(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote. A header or value that does not fit ``columns`` is an error."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
-    return reader.schema(columns).csv(path)
-
-
-def read_csv_by_name(
-    spark: SparkSession,
-    path: str,
-    known_columns: Collection[str],
-    *,
-    line_breaks_in_values: bool = True,
-    null_tokens: Iterable[str] = NULL_TOKENS,
-) -> DataFrame:
-    """Read a file, or a folder of parts with one header, as text under the names in that header.
-
-    The header may hold any of ``known_columns`` in any order. ``has_surplus`` marks records with more
-    fields than the header, and ``position`` sorts records into file order. Turning off
-    ``line_breaks_in_values`` lets Spark split a single large file among tasks.
-
-    Spark takes a file's first line end to be that of all its records. If it is CRLF, a CRLF inside a
-    value comes back as LF.
-    """
-    header = read_header(spark, path)
-    unknown = [name for name in header if name not in known_columns]
-    if unknown or not header:
-        raise HeaderError(f"{path}: unknown or repeated columns {unknown}" if header else f"{path}: no header")
-
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks_in_values, enforceSchema=False)
-    records = (
-        reader.option("columnNameOfCorruptRecord", "_misfit")
-        .schema(schema(**text_columns([*header, "_misfit"])))
-        .csv(path)
-    )
-    return records.select(
-        *(null_if_token(name, null_tokens).alias(name) for name in header),
-        F.expr(f"{has_surplus_fields_sql('_misfit', str(len(header)))} IS TRUE AS has_surplus"),
-        F.expr(
-            """struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS record)
-               AS position"""
-        ),
-    )
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file under ``path``, with its bytes in ``content``. A file may be up to 2 GB."""
-    return spark.read.format("binaryFile").load(path)
+    return spark.read.options(**READ_OPTIONS).schema(columns).csv(path)
 
 
 def combined_checksum(part_checksum: str) -> Column:
     """Aggregate over a table's files: the MD5 of a single file, or the MD5 of several parts' sorted MD5s."""
     parts = f"sort_array(collect_list({part_checksum}))"
     return F.expr(f"if(size({parts}) = 1, get({parts}, 0), md5(array_join({parts}, '')))")
-
-
-def checksum_parts(files: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One ``checksum`` for each group of :func:`read_whole_files` rows. Each file is hashed where it is read."""
-    return files.groupBy(*by).agg(combined_checksum("md5(content)").alias("checksum"))

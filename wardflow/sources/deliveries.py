@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.csv_text import csv_fields, csv_records, has_surplus_fields_sql
 from wardflow.functions.text import null_if_token_sql, sql_list, sql_text
 from wardflow.operators.joins import lookup
 from wardflow.operators.sizes import parsing_tasks
-from wardflow.sources.csv_files import read_whole_files
 from wardflow.sources.scratch import stage
 
 LOADED, FAILED, IGNORED, MISSING = "loaded", "failed", "ignored", "missing_file"
@@ -21,57 +20,39 @@ Layouts = Mapping[str, Sequence[str]]
 
 # Finding a file's record ends is quick. Reading their fields is not, so tasks share that in chunks of this size.
 RECORDS_PER_CHUNK = 5_000
-
-
-def as_deliveries(whole_files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source, batch or streaming, as delivered files. A folder is a delivery.
-
-    That source passes over empty files, so they will count as missing.
-    """
-    return whole_files.selectExpr(
-        "xxhash64(path) AS file_id",
-        "xxhash64(regexp_replace(path, '/[^/]*$', '')) AS delivery_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_seconds(modificationTime) * INTERVAL 1 SECOND AS received_at",
-        "string(content) AS content",
-    )
-
-
-def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files in each subfolder of ``root``, as delivered files."""
-    return as_deliveries(read_whole_files(spark, f"{root}/*"))
-
-
-def watch_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Like :func:`read_delivery_folders`, as a stream. Files must be moved into place once complete."""
-    columns = "path string, modificationTime timestamp, length bigint, content binary"
-    return as_deliveries(spark.readStream.format("binaryFile").schema(columns).load(f"{root}/*"))
+_USUAL_RECORD_BYTES = 100
 
 
 def split_files(files: DataFrame, layouts: Layouts, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:
-    """Take each file's ``content`` apart, in one pass.
+    """Take each file's ``content`` apart. Small files are parsed where they are read; only large ones are dealt out.
 
     Every file gives a row with ``record_no`` 0, which has its ``checksum``, ``row_count`` and ``file_status``:
     ``ignored`` for a name not in ``layouts``, and ``failed`` if it has no header, an unknown or repeated
     header name, or a record with surplus fields. A ``loaded`` file is followed by its records, numbered
     from 1. They have a column for each name in any layout, null where absent, empty or a null token.
-    Other columns of ``files`` are kept.
+    If ``files`` has a ``length`` or ``checksum``, it is taken as given. Its other columns are kept.
     """
-    kept = [name for name in files.columns if name != "content"]
+    kept = [name for name in files.columns if name not in ("content", "length", "checksum")]
     about_file = ["file_status", "row_count", "checksum"]
     columns = list(dict.fromkeys(name for names in layouts.values() for name in names))
-    chunks = (
-        _judge_files(files, layouts)
-        .selectExpr("*", f"explode(sequence(0, int(row_count), {records_per_chunk})) AS chunk_start")
-        .selectExpr(
-            *kept,
-            *about_file,
-            "header",
-            "chunk_start",
-            f"if(row_count = 0, array(''), slice(records, chunk_start + 1, {records_per_chunk})) AS records",
+    length = F.col("length") if "length" in files.columns else F.expr("coalesce(octet_length(content), 0)")
+    is_small = length <= records_per_chunk * _USUAL_RECORD_BYTES
+
+    def in_chunks(some: DataFrame) -> DataFrame:
+        return (
+            judge_files(some, layouts)
+            .selectExpr("*", f"explode(sequence(0, int(row_count), {records_per_chunk})) AS chunk_start")
+            .selectExpr(
+                *kept,
+                *about_file,
+                "header",
+                "chunk_start",
+                f"if(row_count = 0, array(''), slice(records, chunk_start + 1, {records_per_chunk})) AS records",
+            )
         )
-        .repartition(parsing_tasks(files), *kept, "chunk_start")
-    )
+
+    dealt_out = in_chunks(files.where(~is_small)).repartition(parsing_tasks(files), *kept, "chunk_start")
+    chunks = in_chunks(files.where(is_small)).union(dealt_out)
     return (
         chunks.selectExpr("*", *(f"int(array_position(header, '{name}')) - 1 AS place_of_{name}" for name in columns))
         .selectExpr("*", "posexplode_outer(records) AS (place, record)")
@@ -87,7 +68,7 @@ def split_files(files: DataFrame, layouts: Layouts, records_per_chunk: int = REC
     )
 
 
-def _judge_files(files: DataFrame, layouts: Layouts) -> DataFrame:
+def judge_files(files: DataFrame, layouts: Layouts) -> DataFrame:
     """Add each file's ``records`` as texts, and its ``header``, ``file_status``, ``checksum`` and ``row_count``."""
     known = " ".join(f"WHEN {sql_text(name)} THEN array{sql_list(names)}" for name, names in layouts.items())
     file_status = f"""CASE
@@ -99,7 +80,8 @@ def _judge_files(files: DataFrame, layouts: Layouts) -> DataFrame:
         files.selectExpr("*", f"CASE file_name {known} END AS known_columns")
         .withColumn("records", csv_records("if(known_columns IS NULL, '', content)"))
         .withColumn("header", csv_fields("get(records, 0)"))
-        .selectExpr("*", f"{file_status} AS file_status", "md5(content) AS checksum")
+        .selectExpr("*", f"{file_status} AS file_status")
+        .withColumn("checksum", F.col("checksum") if "checksum" in files.columns else F.md5("content"))
         .selectExpr("*", f"bigint(if(file_status = '{LOADED}', size(records) - 1, 0)) AS row_count")
     )
 

@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's full path, its size in bytes, and when it last changed, in milliseconds since 1970."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder addressed through the session's Hadoop configuration. It need not exist yet."""
 
@@ -28,6 +38,16 @@ class Folder:
         """The paths under the folder that match a glob pattern."""
         return [match.getPath().toString() for match in self._file_system.globStatus(self._child(pattern)) or []]
 
+    def files(self, has_size: Callable[[int], bool], pattern: str | None = None) -> list[File]:
+        """The files of a wanted size at this path, or matching a pattern under it, but for hidden ones."""
+        system = self._file_system
+        entries = system.globStatus(self._child(pattern)) if pattern else system.listStatus(self._new_path(self.path))
+        return [
+            File(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+            for entry in entries or []
+            if has_size(entry.getLen()) and entry.isFile() and not entry.getPath().getName().startswith(("_", "."))
+        ]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._child(name))

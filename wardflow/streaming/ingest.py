@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardflow.operators.joins import narrow_to
 from wardflow.operators.keys import dedupe_first, without_keys_of
-from wardflow.plans.bronze import load_manifest, loaded_files, store_deliveries
+from wardflow.plans.bronze import FILE_LAYOUTS, load_manifest, loaded_files, store_deliveries
 from wardflow.plans.entities import Entity
 from wardflow.plans.silver import TableLoad, load_silver, valid_rows
 from wardflow.plans.warehouse import Run, Warehouse, utc_now
 from wardflow.sources.deliveries import MISSING
-from wardflow.streaming.runner import start_stream
+from wardflow.sources.inbox import read_arrivals, watch_inbox
+from wardflow.sources.scratch import stage_measured
+from wardflow.streaming.runner import BYTES_PER_TRIGGER, start_stream
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -24,15 +28,36 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = Non
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        unseen = without_keys_of(batch, loaded_files(warehouse), ["file_id", "delivery_id"])
-        load = store_deliveries(warehouse, unseen, Run(run_id=label))
-        # The rest of a delivery may still be on its way, so nothing is reported missing.
-        arrived = load_manifest(loaded_files(warehouse, [load])).where(F.col("status") != MISSING)
-        warehouse.load_manifest.append(arrived, label)
+        _store_files(warehouse, _unseen_files(warehouse, batch), label)
 
     return start_stream(warehouse, "bronze", files, store, every=every)
 
 
+def ingest_inbox(
+    warehouse: Warehouse, root: str, every: str | None = None, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> StreamingQuery:
+    """Like :func:`ingest_files`, for the files of any size that arrive in the subfolders of ``root``.
+
+    Spark hands over each path once, so the list of loaded files is read only to look up empty or very large ones.
+    """
+
+    def store(batch: DataFrame, label: str) -> None:
+        _store_files(warehouse, read_arrivals(batch, root, FILE_LAYOUTS, partial(_unseen_files, warehouse)), label)
+
+    return start_stream(warehouse, "inbox", watch_inbox(warehouse.spark, root, bytes_per_trigger), store, every=every)
+
+
+def _unseen_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    return without_keys_of(files, loaded_files(warehouse), ["file_id", "delivery_id"])
+
+
+def _store_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
+    load = store_deliveries(warehouse, files, Run(run_id=label))
+    # The rest of a delivery may still be on its way, so nothing is reported missing.
+    arrived = load_manifest(loaded_files(warehouse, [load])).where(F.col("status") != MISSING)
+    warehouse.load_manifest.append(arrived, label)
+
+
 def validate_into_silver(
     warehouse: Warehouse, entity: Entity, bronze: DataFrame, today: date | None = None, every: str | None = None
 ) -> StreamingQuery:
@@ -55,20 +80,15 @@ def _restore_overtaken_rows(warehouse: Warehouse, load: TableLoad, stream_name:
     """Let the lowest ``row_no`` of a key win even if its file was read after that of a later row.
 
     This keeps the outcome independent of how the stream is cut. Only rows that the stream itself added
-    are rewritten, and only if files did come out of order.
+    are corrected, and nothing is written but the corrections.
     """
     key = load.entity.key
     table = warehouse.silver_table(load.entity.name)
     earlier = [batch for batch in table.batches() if batch.label.startswith(stream_name) and batch != load.added]
     if not earlier:
         return
-    streamed = table.read(earlier)
-    overtaken = (
-        dedupe_first(valid_rows(load.entity, load.verdicts), key, "row_no")
-        .join(streamed.selectExpr(key, "row_no AS stored_row_no"), key)
-        .where("row_no < stored_row_no")
-        .to(table.schema)
-    )
-    if not overtaken.isEmpty():
-        corrected = dedupe_first(streamed.unionByName(overtaken), key, "row_no")
-        table.replace(corrected, f"{load.added.label}-reordered", earlier)
+    arrived = dedupe_first(valid_rows(load.entity, load.verdicts), key, "row_no")
+    streamed = narrow_to(table.read(earlier).selectExpr(key, "row_no AS stored_row_no"), arrived, [key])
+    overtaken, counts = stage_measured(arrived.join(streamed, key).where("row_no < stored_row_no"), "overtaken")
+    if counts["rows"]:
+        table.correct(overtaken, load.added.label)

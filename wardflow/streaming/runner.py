@@ -18,6 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wardflow.plans.warehouse import Warehouse
 from wardflow.sources.store import Table
 
+# A backlog is worked off in micro-batches of about this size, so that a failure does not redo all of it.
+BYTES_PER_TRIGGER = 8 * 2**30
+
 
 def start_stream(
     warehouse: Warehouse,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +15,13 @@ from wardflow.plans.entities import APPOINTMENTS, PATIENTS
 from wardflow.plans.views import billed_by_month_and_department
 from wardflow.plans.warehouse import Warehouse
 from wardflow.schemas import DATE, LONG, TEXT, TOTAL, schema
-from wardflow.sources.store import Table
+from wardflow.sources.scratch import stage_measured
+from wardflow.sources.store import Batch, Facts, Table, no_rows
 from wardflow.streaming.runner import add_to_totals, start_stream
 
+_MARKS = schema(appointment_id=LONG, appointment_date=DATE, mark=TEXT)
+_MONTH = "year(appointment_date) * 100 + month(appointment_date)"
+
 
 def monthly_revenue(warehouse: Warehouse) -> Table:
     """The table that :func:`track_monthly_revenue` keeps."""
@@ -48,11 +53,10 @@ def track_daily_appointments(
     """Count distinct appointments per day from a raw stream, and those that were first reported late.
 
     An appointment can earn two marks, each once: ``seen``, and ``on_time`` if any of its rows was.
-    Late ones are those seen less those on time, which holds in whatever order the rows come.
+    Late ones are those seen less those on time, which holds in whatever order the rows come. Marks are stored
+    by the month of the appointment, and a micro-batch opens only the months that it has rows of.
     """
-    marks = warehouse.table(
-        "streams/daily-appointments/marks", schema(appointment_id=LONG, appointment_date=DATE, mark=TEXT)
-    )
+    marks = warehouse.folder("streams/daily-appointments/marks")
     earned = f"""CASE WHEN appointment_id IS NULL THEN array()
                       WHEN delay <= {late_after_days} THEN array('seen', 'on_time')
                       WHEN delay IS NOT NULL THEN array('seen') END"""
@@ -63,9 +67,9 @@ def track_daily_appointments(
     )
 
     def store(batch: DataFrame, label: str) -> None:
-        new_marks = marks.append(without_keys_of(batch.distinct(), marks.read(), batch.columns), label)
+        new_marks = marks.add(label, lambda path: _write_unseen_marks(batch, marks.batches(), path))
         change = (
-            marks.read([new_marks])
+            _read_marks(batch.sparkSession, [new_marks], new_marks.facts["months"])
             .groupBy("appointment_date")
             .agg(
                 F.expr("count_if(mark = 'seen') AS appointments"),
@@ -77,6 +81,20 @@ def track_daily_appointments(
     return start_stream(warehouse, "daily-appointments", marked, store, every=every)
 
 
+def _write_unseen_marks(batch: DataFrame, stored: Sequence[Batch], path: str) -> Facts:
+    earned, facts = stage_measured(batch.distinct(), "marks", months=F.collect_set(F.expr(_MONTH)))
+    unseen = without_keys_of(earned, _read_marks(batch.sparkSession, stored, set(facts["months"])), _MARKS.names)
+    written = Observation()
+    by_month = unseen.withColumn("month", F.expr(_MONTH)).hint("rebalance", "month")
+    by_month.observe(written, F.collect_set("month").alias("months")).write.partitionBy("month").parquet(path)
+    return {"months": sorted(written.get["months"])}
+
+
+def _read_marks(spark: SparkSession, stored: Sequence[Batch], months: Collection[int]) -> DataFrame:
+    paths = [f"{batch.path}/month={month}" for batch in stored for month in batch.facts["months"] if month in months]
+    return spark.read.schema(_MARKS).parquet(*paths) if paths else no_rows(spark, _MARKS)
+
+
 def registration_quality(warehouse: Warehouse) -> Table:
     """The table that :func:`track_registration_quality` keeps."""
     counts = dict.fromkeys(["checked", "loaded", "invalid_id", "invalid_dob", "constraint_failures"], LONG)
