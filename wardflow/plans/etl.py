@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from wardflow.plans import bronze, export, extract, gold, silver
+from wardflow.plans import bronze, export, extract, feeds, gold, silver
 from wardflow.plans.entities import DOCTORS_IN_FULL, ENTITIES
 from wardflow.plans.warehouse import Run, Warehouse
 from wardflow.sources.dataset import Tables
@@ -76,6 +76,7 @@ class Load:
 
     def _export(self, run: Run) -> None:
         export.publish_extracts(self.warehouse, run, self.row_caps)
+        feeds.repoint_feeds(self.warehouse)
 
 
 def last_run(warehouse: Warehouse) -> Run:

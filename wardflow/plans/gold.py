@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.functions.numbers import total_or_zero
 from wardflow.operators.frames import union_all, union_labelled
-from wardflow.plans.increments import Growth, updated_mart
+from wardflow.plans.increments import as_owed, child_tables, still_waiting, updated_mart, with_parents
 from wardflow.plans.marts import MARTS, Mart, paid_visits
-from wardflow.plans.warehouse import Run, Warehouse
+from wardflow.plans.warehouse import Run, Warehouse, is_correction
 from wardflow.session import concurrently
 from wardflow.sources.dataset import LazyTables, Tables
+from wardflow.sources.scratch import stage
 from wardflow.sources.store import Batch, Facts, write_parquet
 
 log = logging.getLogger(__name__)
@@ -25,43 +26,59 @@ SilverState = Mapping[str, Sequence[Batch]]
 _BUILT_ON_PAID_VISITS = {"revenue_by_department", "revenue_monthly"}
 
 
-def refresh_marts(warehouse: Warehouse, run: Run, names: Iterable[str] = MARTS) -> Tables:
+def refresh_marts(warehouse: Warehouse, run: Run, names: Iterable[str] = MARTS, for_updates: bool = False) -> Tables:
     """Rebuild the marts from one state of silver and publish them together.
 
-    Until the last of them is written, readers see the whole of the previous refresh.
+    Until the last of them is written, readers see the whole of the previous refresh. ``for_updates`` also notes
+    the rows that wait for a parent, which the first :func:`update_marts` would otherwise have to search for.
     """
     names = list(names)
     state = _silver_state(warehouse)
     silver = _read_state(warehouse, state)
+    children = child_tables(names) if for_updates else []
+    placed = {name: with_parents(name, as_owed(name, silver[name], names), silver) for name in children}
     # Spark recognises the cached plan inside both marts, so their large join runs once.
     shared = [paid_visits(silver).persist()] if _BUILT_ON_PAID_VISITS.issubset(names) else []
     try:
-        return _publish(warehouse, run, names, state, lambda mart: mart.build(silver, run.today))
+        return _publish(warehouse, run, names, state, placed, lambda mart: mart.build(silver, run.today))
     finally:
         for rows in shared:
             rows.unpersist()
 
 
 def update_marts(warehouse: Warehouse, run: Run) -> Tables:
-    """Bring the stored marts up to date with the result of a full rebuild, at less than its cost.
+    """Bring the stored marts up to date with the result of a full rebuild, from the rows that silver has gained.
 
-    Gold records which silver batches it covers, so a load is counted once however often this runs. If
-    stored silver rows were replaced rather than added to, the marts are rebuilt.
+    Old bills and prescriptions are not read, and other old rows only as parents or for the two marts that cannot
+    be added to. Gold records which silver batches it covers, so a load is counted once however often this runs.
+    If stored silver rows were replaced or corrected rather than added to, the marts are rebuilt.
     """
-    stored = stored_marts(warehouse)
-    covered = warehouse.gold.latest().facts["silver"]
+    refresh = warehouse.gold.latest()
+    stored, covered = stored_marts(warehouse, refresh), refresh.facts["silver"]
     state = _silver_state(warehouse)
-    old = {name: [batch for batch in state[name] if batch.label in covered[name]] for name in state}
-    if any(len(old[name]) < len(covered[name]) for name in state):
-        return refresh_marts(warehouse, run, stored)
-
-    new = {name: [batch for batch in state[name] if batch not in old[name]] for name in state}
-    growth = Growth(*(_read_state(warehouse, batches) for batches in (old, new, state)))
+    new = {name: [batch for batch in state[name] if batch.label not in covered[name]] for name in state}
+    is_whole = all(len(state[name]) - len(new[name]) == len(covered[name]) for name in state)
+    if not is_whole or any(is_correction(batch) for batches in new.values() for batch in batches):
+        return refresh_marts(warehouse, run, stored, for_updates=True)
+    added, silver = _read_state(warehouse, new), _read_state(warehouse, state)
+
+    def place(name: str) -> DataFrame:
+        owed = as_owed(name, added[name], stored)
+        if name in refresh.facts["waiting"]:
+            waiting = warehouse.spark.read.schema(owed.schema).parquet(f"{refresh.path}/waiting/{name}")
+        else:
+            before = _read_state(warehouse, {table: state[table][: len(covered[table])] for table in state})
+            waiting = still_waiting(name, with_parents(name, as_owed(name, before[name], stored), before))
+            waiting = stage(waiting, f"waiting-{name}")
+        return stage(with_parents(name, owed.unionByName(waiting), silver), f"placed-{name}")
+
+    children = child_tables(stored)
+    placed = dict(zip(children, concurrently(warehouse.spark, place, children)))
 
     def update(mart: Mart) -> DataFrame:
-        return updated_mart(mart, stored[mart.name], growth, run.today)
+        return updated_mart(mart, stored[mart.name], added, placed, silver, run.today)
 
-    return _publish(warehouse, run, list(stored), state, update)
+    return _publish(warehouse, run, list(stored), state, placed, update)
 
 
 def _silver_state(warehouse: Warehouse) -> SilverState:
@@ -69,11 +86,16 @@ def _silver_state(warehouse: Warehouse) -> SilverState:
 
 
 def _read_state(warehouse: Warehouse, state: SilverState) -> Tables:
-    return LazyTables(state, lambda name: warehouse.silver_table(name).read(state[name]))
+    return LazyTables(state, lambda name: warehouse.silver_table(name).read(state[name]).drop("row_no"))
 
 
 def _publish(
-    warehouse: Warehouse, run: Run, names: Sequence[str], state: SilverState, build: Callable[[Mart], DataFrame]
+    warehouse: Warehouse,
+    run: Run,
+    names: Sequence[str],
+    state: SilverState,
+    placed: Tables,
+    build: Callable[[Mart], DataFrame],
 ) -> Tables:
     def write_all(path: str) -> Facts:
         def write(name: str) -> int:
@@ -82,7 +104,10 @@ def _publish(
             log.info("gold.%s: %d rows", name, written["rows"])
             return written["rows"]
 
+        for name, rows in placed.items():
+            still_waiting(name, rows).write.parquet(f"{path}/waiting/{name}")
         return {
+            "waiting": list(placed),
             "row_counts": dict(zip(names, concurrently(warehouse.spark, write, names))),
             "silver": {name: [batch.label for batch in batches] for name, batches in state.items()},
         }

@@ -2,77 +2,114 @@
 
 Such a mart of the new rows alone, added to the stored mart, is the mart of all rows. One thing needs care:
 a mart leaves out rows whose parents are unknown, and when such a parent arrives, old rows start to count.
+Gold therefore keeps those few *waiting* rows, each with the marts that it is still ``owed_to``, and an update
+looks at them again instead of searching all old rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow import schemas
+from wardflow.functions.numbers import total
 from wardflow.operators.joins import lookup
-from wardflow.plans.marts import Mart, completion_rate
+from wardflow.plans.marts import PAID, PENDING, Mart, completion_counts, completion_rate, month_year
 from wardflow.schemas import LONG, TOTAL
 from wardflow.sources.dataset import Tables
 
+# The marts that read each table on its own. Distinct counts, rankings and ages cannot be added to, so
+# doctor_performance and patient_insights are neither here nor below.
+_WITHOUT_PARENTS = {
+    "revenue_by_payment_method",
+    "total_revenue",
+    "medicine_utilization",
+    "appointments_summary",
+    "total_patients",
+    "dashboard_summary",
+}
 
-@dataclass(frozen=True)
-class Growth:
-    """Silver ``before`` some loads, the rows that they ``added``, and silver ``after`` them."""
-
-    before: Tables
-    added: Tables
-    after: Tables
-
-    def old_children(self, name: str, parents: DataFrame, key: str) -> DataFrame:
-        """The earlier rows of a table that belong to one of ``parents``."""
-        rows = self.before[name]
-        return lookup(rows, parents.select(key), key, spread_by=rows.columns[0], how="left_semi")
-
-    def newly_counted(self, name: str, new_parents: DataFrame, key: str) -> Tables:
-        """Silver with one table cut down to its added rows and its earlier rows of ``new_parents``."""
-        return {**self.after, name: self.added[name].unionByName(self.old_children(name, new_parents, key))}
 
+@dataclass(frozen=True)
+class _Path:
+    """A mart counts the ``rows`` of a ``table`` that reach a ``parent``, and makes its ``change`` of them."""
 
-def _added_rows(growth: Growth) -> Tables:
-    return growth.added
+    table: str
+    rows: str
+    parent: str
+    change: Callable[[DataFrame], DataFrame]
 
 
-def _through(name: str, parent: str, key: str) -> Callable[[Growth], Tables]:
-    return lambda growth: growth.newly_counted(name, growth.added[parent], key)
+def _amounts(name: str, *groups: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda bills: bills.groupBy(*groups).agg(total("amount").alias(name))
 
 
-def _bills_through_appointment_and_doctor(growth: Growth) -> Tables:
-    visits = growth.newly_counted("appointments", growth.added["doctors"], "doctor_id")["appointments"]
-    return growth.newly_counted("billing", visits, "appointment_id")
+def _completions(role: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda visits: visits.groupBy(f"{role}_id", f"{role}_name").agg(*completion_counts())
 
 
-# For each mart that can be added to, the tables from which its change is built. Distinct counts, rankings
-# and ages cannot be added to, so doctor_performance and patient_insights are not here.
-_CHANGED_ROWS = {
-    "revenue_by_department": _bills_through_appointment_and_doctor,
-    "revenue_by_payment_method": _added_rows,
-    "total_revenue": _added_rows,
-    "revenue_monthly": _through("billing", "appointments", "appointment_id"),
-    "appointment_utilization_doctor": _through("appointments", "doctors", "doctor_id"),
-    "appointment_utilization_patient": _through("appointments", "patients", "patient_id"),
-    "medicine_utilization": _added_rows,
-    "outstanding_revenue": _through("billing", "patients", "patient_id"),
-    "appointments_summary": _added_rows,
-    "total_patients": _added_rows,
-    "dashboard_summary": _added_rows,
+_THROUGH_PARENTS = {
+    "revenue_by_department": _Path("billing", PAID, "doctor", _amounts("total_revenue", "department")),
+    "revenue_monthly": _Path("billing", PAID, "appointment", _amounts("total_revenue", "month_year")),
+    "outstanding_revenue": _Path("billing", PENDING, "patient", _amounts("pending_amount", "patient_id", "patient_name")),
+    "appointment_utilization_doctor": _Path("appointments", "true", "doctor", _completions("doctor")),
+    "appointment_utilization_patient": _Path("appointments", "true", "patient", _completions("patient")),
 }
 
 
-def updated_mart(mart: Mart, stored: DataFrame, growth: Growth, today: date) -> DataFrame:
-    """The mart after ``growth``: the ``stored`` rows plus their change if it can be added to, else rebuilt."""
-    if mart.name not in _CHANGED_ROWS:
-        return mart.build(growth.after, today)
-    change = mart.build(_CHANGED_ROWS[mart.name](growth), today)
+def child_tables(marts: Collection[str]) -> list[str]:
+    """The tables whose rows any of these marts counts through a parent."""
+    return sorted({path.table for name, path in _THROUGH_PARENTS.items() if name in marts})
+
+
+def as_owed(table: str, rows: DataFrame, marts: Collection[str]) -> DataFrame:
+    """New ``rows`` of a child table, ``owed_to`` each of the ``marts`` that counts their kind."""
+    paths = {name: path for name, path in _THROUGH_PARENTS.items() if name in marts and path.table == table}
+    owed = ", ".join(f"if({path.rows}, '{name}', NULL)" for name, path in paths.items())
+    return rows.selectExpr("*", f"array_compact(array({owed})) AS owed_to")
+
+
+def with_parents(table: str, owed: DataFrame, silver: Tables) -> DataFrame:
+    """Owed rows with what the marts need of their parents, and ``has_<parent>`` for each that is known."""
+    parents = {
+        "appointment": silver["appointments"].select("appointment_id", "doctor_id", month_year()),
+        "doctor": silver["doctors"].selectExpr("doctor_id", "name AS doctor_name", "specialization AS department"),
+        "patient": silver["patients"].selectExpr("patient_id", "name AS patient_name"),
+    }
+    rows = owed
+    for parent, details in parents.items():
+        if f"{parent}s" != table:
+            key, known = f"{parent}_id", details.selectExpr("*", f"true AS has_{parent}")
+            rows = lookup(rows, known, key, spread_by=owed.columns[0], skew_of=owed if key in owed.columns else None)
+    return rows
+
+
+def still_waiting(table: str, placed: DataFrame) -> DataFrame:
+    """The rows of :func:`with_parents` that some mart cannot count yet."""
+    unknown = " ".join(
+        f"WHEN '{name}' THEN has_{path.parent} IS NULL" for name, path in _THROUGH_PARENTS.items() if path.table == table
+    )
+    owed = placed.selectExpr(*schemas.SILVER[table].names, f"filter(owed_to, to -> CASE to {unknown} END) AS owed_to")
+    return owed.where("size(owed_to) > 0")
+
+
+def updated_mart(mart: Mart, stored: DataFrame, added: Tables, placed: Tables, silver: Tables, today: date) -> DataFrame:
+    """The ``stored`` mart plus its change if it can be added to, or else rebuilt from ``silver``.
+
+    ``added`` are the new rows of each table, and ``placed`` the new and the waiting ones :func:`with_parents`.
+    """
+    if mart.name in _WITHOUT_PARENTS:
+        change = mart.build(added, today)
+    elif path := _THROUGH_PARENTS.get(mart.name):
+        change = path.change(placed[path.table].where(f"has_{path.parent} AND array_contains(owed_to, '{mart.name}')"))
+    else:
+        return mart.build(silver, today)
     sums = [one.name for one in mart.schema if one.dataType in (LONG, TOTAL) and not one.name.endswith("_id")]
     groups = [name for name in mart.schema.names if name not in (*sums, "completion_rate")]
-    merged = stored.unionByName(change).groupBy(groups).agg(*(F.sum(name).alias(name) for name in sums))
+    both = stored.unionByName(change, allowMissingColumns=True)
+    merged = both.groupBy(groups).agg(*(F.sum(name).alias(name) for name in sums))
     return merged.select("*", completion_rate()) if "completion_rate" in mart.schema.names else merged

@@ -71,7 +71,7 @@ def revenue_monthly(silver: Tables) -> DataFrame:
     return paid_visits(silver).groupBy(month_year()).agg(total("paid").alias("total_revenue"))
 
 
-def _completion_counts() -> list[Column]:
+def completion_counts() -> list[Column]:
     return [
         F.expr("count(*) AS total_appointments"),
         F.expr(f"sum(if({COMPLETED}, 1, 0)) AS completed_appointments"),
@@ -85,7 +85,7 @@ def completion_rate() -> Column:
 
 def _utilization(silver: Tables, role: str, people: str) -> DataFrame:
     key = f"{role}_id"
-    counts = silver["appointments"].groupBy(key).agg(*_completion_counts())
+    counts = silver["appointments"].groupBy(key).agg(*completion_counts())
     names = silver[people].selectExpr(key, f"name AS {role}_name")
     return names.join(counts, key).select("*", completion_rate())
 
@@ -143,7 +143,7 @@ def outstanding_revenue(silver: Tables) -> DataFrame:
 
 def appointments_summary(silver: Tables) -> DataFrame:
     """All appointments and the percent completed; 0, null, null if there are none."""
-    return silver["appointments"].agg(*_completion_counts()).select("*", completion_rate())
+    return silver["appointments"].agg(*completion_counts()).select("*", completion_rate())
 
 
 def total_patients(silver: Tables) -> DataFrame:
@@ -157,7 +157,7 @@ def dashboard_summary(silver: Tables) -> DataFrame:
         [
             total_patients(silver),
             silver["doctors"].selectExpr("count(*) AS total_doctors"),
-            silver["appointments"].agg(*_completion_counts()),
+            silver["appointments"].agg(*completion_counts()),
             silver["billing"].agg(total("amount", PAID).alias("paid"), total("amount", PENDING).alias("pending")),
         ]
     )

@@ -7,10 +7,11 @@ from datetime import date
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardflow.operators.frames import union_labelled
+from wardflow.operators.frames import union_all, union_labelled
 from wardflow.operators.ordering import number_rows
-from wardflow.plans import export, reconcile
+from wardflow.plans import export, feeds, reconcile
 from wardflow.plans.entities import with_ancestors
 from wardflow.plans.gold import control_totals, refresh_marts, update_marts
 from wardflow.plans.marts import MARTS
@@ -18,6 +19,7 @@ from wardflow.plans.silver import load_silver
 from wardflow.plans.warehouse import Run
 from wardflow.queries.common import AS_OF, warehouse_over
 from wardflow.sources.dataset import raw_tables
+from wardflow.sources.scratch import stage
 
 ROW_CAPS = MappingProxyType(
     {"appointment_utilization_doctor": 300, "appointment_utilization_patient": 300, "outstanding_revenue": 200}
@@ -35,7 +37,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, today: date = A
     Returns every group of the marts with its amount before and after.
     """
     warehouse = warehouse_over(spark, data_dir)
-    before = refresh_marts(warehouse, Run(today), ["revenue_by_department", "revenue_monthly", "outstanding_revenue"])
+    names = ["revenue_by_department", "revenue_monthly", "outstanding_revenue"]
+    before = refresh_marts(warehouse, Run(today), names, for_updates=True)
     run = Run(today)
     load_silver(warehouse, raw_tables(spark, data_dir), run, with_ancestors("billing"))
     after = update_marts(warehouse, run)
@@ -58,6 +61,27 @@ def publish_extracts(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
     return export.describe_extracts(warehouse)
 
 
+def dashboard_feed_refresh(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """Export the marts, load the raw tables and export again, as seen by a dashboard that was connected once.
+
+    Returns the address, size and control total of each extract after each export.
+    """
+    warehouse, connected, seen = warehouse_over(spark, data_dir), None, []
+    for export_no in (1, 2):
+        run = Run(today)
+        if export_no == 2:
+            load_silver(warehouse, raw_tables(spark, data_dir), run)
+        refresh_marts(warehouse, run)
+        export.publish_extracts(warehouse, run)
+        addresses = feeds.repoint_feeds(warehouse)
+        connected = connected or addresses
+        address = F.map_from_arrays(F.lit(list(addresses)), F.lit(list(addresses.values())))[F.col("mart")]
+        totals = control_totals({name: spark.table(connected[name]) for name in MARTS})
+        totals = totals.withColumns({"export_no": F.lit(export_no), "address": address})
+        seen.append(stage(totals.select("export_no", "mart", "address", "row_count", "control_total"), "feed-totals"))
+    return union_all(seen)
+
+
 def export_format(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """All 13 marts as numbered lines of text cells, as a reporting tool receives them."""
     return export.numbered_lines(refresh_marts(warehouse_over(spark, data_dir), Run(today)))
