@@ -5,6 +5,7 @@ import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, database_over, rows_of
 from wardflow import cli
-from wardflow.plans import export, gold, profiles, reconcile
-from wardflow.plans.entities import BILLING
+from wardflow.plans import export, feeds, gold, profiles, reconcile
+from wardflow.plans.entities import BILLING, PATIENTS
 from wardflow.plans.etl import Load, last_run
 from wardflow.plans.marts import MARTS
 from wardflow.plans.silver import load_silver, upsert_silver
-from wardflow.plans.warehouse import Run
-from wardflow.queries import etl_sql, publishing, publishing_sql
+from wardflow.plans.warehouse import Run, SilverTable
+from wardflow.queries import etl, etl_sql, loading_sql, publishing, publishing_sql
 from wardflow.sources.dataset import raw_tables
 
 TODAY = date(2025, 1, 1)
@@ -67,6 +68,61 @@ def test_readers_see_the_previous_refresh_until_a_restart_finishes(spark, stocke
     assert_equals_a_rebuild(stocked)
 
 
+def test_the_drill_stops_where_it_says(spark, stocked, awkward_dir):
+    load = Load(stocked, bronze_tables=raw_tables(spark, awkward_dir))
+    etl.run_until(load, Run(TODAY), etl.STOP_IN_SILVER)
+    loaded = [name for name in stocked.silver() if stocked.silver_table(name).find(last_run(stocked).run_id)]
+    assert loaded == ["patients", "doctors", "appointments"]
+    assert rows_of(stocked.reject_log.read().select("table_name").distinct()) == [("doctors",), ("patients",)]
+
+    etl.run_until(load, last_run(stocked), etl.STOP_IN_GOLD)
+    assert stocked.reject_log.read().select("table_name").distinct().count() == 5
+    [half_built] = stocked.gold.superseded()
+    assert 0 < len(list(Path(urlparse(half_built).path).iterdir())) < len(MARTS) and not stocked.gold.batches()
+
+    with pytest.raises(RuntimeError, match="without reaching"):
+        etl.run_until(load, last_run(stocked), ["no such step"])
+    assert list(gold.stored_marts(stocked)) == list(MARTS)
+
+
+def test_updating_gold_reads_no_old_bills_yet_counts_those_of_late_parents(spark, stocked, awkward_dir, monkeypatch):
+    def waiting_bills():
+        return spark.read.parquet(f"{stocked.gold.latest().path}/waiting/billing").select(F.explode("owed_to")).count()
+
+    gold.refresh_marts(stocked, Run(TODAY), for_updates=True)
+    waited, raw, opened, read = waiting_bills(), raw_tables(spark, awkward_dir), [], SilverTable.read
+    for arrived in ("row_no % 2 = 0", "true"):
+        loads = load_silver(stocked, {name: rows.where(arrived) for name, rows in raw.items()}, Run(TODAY))
+        opened.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(SilverTable, "read", lambda table, batches: opened.extend(batches) or read(table, batches))
+            gold.update_marts(stocked, Run(TODAY))
+        assert [batch for batch in opened if "billing" in batch.path] == [loads["billing"].added]
+    assert waiting_bills() < waited
+    assert_equals_a_rebuild(stocked)
+
+
+def test_a_dashboard_connected_once_sees_each_export(spark, data_dir):
+    later = f"WITH {loading_sql.SILVER_LOAD} FROM {loading_sql.after_load(publishing_sql.CONTROL_TOTALS)}"
+    both = f"SELECT 1 AS export_no, * FROM ({publishing_sql.CONTROL_TOTALS}) UNION ALL SELECT 2, * FROM ({later})"
+    seen = publishing.dashboard_feed_refresh(spark, data_dir)
+    assert_matches_sql(seen.drop("address"), both, data_dir)
+    addresses = set(rows_of(seen.select("address", "mart")))
+    assert len(addresses) == len(dict(addresses)) == len(MARTS)
+
+
+def test_another_session_follows_a_feed(spark, stocked, awkward_dir):
+    dashboard, counts = spark.newSession(), []
+    for source in (None, raw_tables(spark, awkward_dir)):
+        if source:
+            load_silver(stocked, source, Run(TODAY), [PATIENTS])
+        gold.refresh_marts(stocked, Run(TODAY), ["total_patients"])
+        Load(stocked).run(Run(TODAY), ["export"])
+        counts += rows_of(dashboard.table(feeds.feed_name(stocked, "total_patients")))
+    assert counts == [(40,), (stocked.silver()["patients"].count(),)]
+    assert dashboard.table(feeds.feed_name(stocked, "meta_refresh")).first().table_count == 1
+
+
 def test_updating_gold_counts_a_load_once_and_notices_replaced_rows(spark, stocked, awkward_dir):
     raw = raw_tables(spark, awkward_dir)
     gold.refresh_marts(stocked, Run(TODAY))
@@ -109,7 +165,7 @@ def test_published_extracts_have_their_marts_headers_and_sizes(spark, data_dir):
 
 @pytest.mark.parametrize("rows_per_file", [1000, 2])
 def test_extract_files_hold_the_ordered_cells(stocked, awkward_dir, as_if_large, monkeypatch, caplog, rows_per_file):
-    monkeypatch.setattr(export, "ROWS_PER_FILE", rows_per_file)
+    monkeypatch.setattr(export, "write_csv", partial(export.write_csv, rows_per_file=rows_per_file))
     marts = gold.refresh_marts(stocked, Run(TODAY))
     batch = export.publish_extracts(stocked, Run(TODAY), {"outstanding_revenue": 3, "doctor_performance": 0})
     assert f"first 3 of its {marts['outstanding_revenue'].count()} rows" in caplog.text

@@ -10,25 +10,35 @@ import os
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import takewhile
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, read_records, rows_of, write_dataset
+from tests.support import assert_matches_sql, assert_rows, database_over, read_records, rows_of, write_dataset
 from wardflow import cli, schemas
 from wardflow.functions.text import NULL_TOKENS
 from wardflow.operators import cleaning
 from wardflow.plans import bronze, extract
 from wardflow.plans.warehouse import Run
-from wardflow.queries import etl, ingestion, loading_sql, streams
+from wardflow.queries import etl, ingestion, loading_sql, publishing_sql, streams
 from wardflow.sources import deliveries
 from wardflow.sources.dataset import read_table
 
 LAYOUTS = {f"{name}.csv": columns.names for name, columns in schemas.SILVER.items()}
 
 
+@pytest.fixture(params=["whole", "in pieces"])
+def file_sizes(request, spark):
+    """Runs a test as it is, and again with nearly every file too large to be read as one value."""
+    if request.param == "in pieces":
+        spark.conf.set("spark.sql.sources.binaryFile.maxLength", "10")
+    yield
+    spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def md5(text):
     return hashlib.md5(text.encode()).hexdigest()
 
@@ -225,9 +235,43 @@ def test_landed_tabs_hold_the_cleaned_grids(spark, warehouse, awkward_dir, lines
 
 
 def test_landed_workbooks_load_into_bronze(spark, awkward_dir):
+    """Workbook 2 lands its patients, but lacks a later tab, and so loads nothing."""
     manifest = etl.workbooks_to_bronze(spark, awkward_dir).where("status = 'loaded'")
-    expected = [(1, "prescriptions.csv", 40), (2, "patients.csv", 1)]
-    assert_rows(manifest.select("delivery_id", "file_name", "row_count"), expected)
+    assert_rows(manifest.select("delivery_id", "file_name", "row_count"), [(1, "prescriptions.csv", 40)])
+
+
+def test_workbooks_reach_the_extracts(spark, data_dir, tmp_path):
+    grids, landed = cleaned_grids(data_dir), Counter()
+    tables = {name: [tuple(row.values()) for row in read_records(data_dir, name)] for name in schemas.TABLE_NAMES}
+    raw = {name: [] for name in schemas.TABLE_NAMES}
+    for workbook in sorted({workbook for workbook, _ in grids}):
+        tabs = list(takewhile(lambda tab: (workbook, tab) in grids, schemas.TABLE_NAMES))
+        for tab in tabs:
+            (columns, lines), content = grids[workbook, tab], io.StringIO()
+            landed[tab] += len(lines)
+            csv.writer(content).writerows([[name for _, _, name, _ in columns], *(cells for _, cells in lines)])
+            if len(tabs) == len(raw):
+                records = records_in({"file_name": f"{tab}.csv", "content": content.getvalue()}) or []
+                raw[tab] += [(no, *fields, datetime(2024, 1, 1)) for no, fields in enumerate(records, len(raw[tab]))]
+
+    marts = f"FROM ({publishing_sql.CONTROL_TOTALS}) NATURAL JOIN ({publishing_sql.FINGERPRINTS})"
+    with database_over(write_dataset(tmp_path, **tables, **{f"raw_{tab}": raw[tab] for tab in raw})) as connection:
+        counts = connection.sql(f"SELECT table_name, rejected, stored_rows FROM ({loading_sql.QUALITY_COUNTS})")
+        exported = f"WITH {loading_sql.SILVER_LOAD} SELECT 'export', * FROM {loading_sql.after_load(marts)}"
+        expected = [
+            (stage, tab, count, None, None)
+            for tab, *judged in counts.fetchall()
+            for stage, count in zip(["landing", "bronze", "rejects", "silver"], [landed[tab], len(raw[tab]), *judged])
+        ] + connection.sql(exported).fetchall()
+    assert_rows(etl.workbooks_to_extracts(spark, data_dir), expected)
+
+
+def test_parts_follow_the_size_of_a_tab_and_not_its_line_numbers(spark, warehouse):
+    sparse = [(no, 1, "patients", 100_000 * no, [str(no)]) for no in range(6)]
+    clustered = [(no, 2, "patients", no, [str(no)]) for no in [*range(29), 2**31 - 1]]
+    report = extract.land_workbooks(warehouse, spark.createDataFrame(sparse + clustered, schemas.SHEET_ROWS), Run(), 12)
+    paths = dict(report.where("status = 'landed'").select("workbook_id", "path").collect())
+    assert [len(list(Path(urlparse(paths[workbook]).path).glob("part=*"))) for workbook in (1, 2)] == [1, 3]
 
 
 def landed_rows(data_dir, name):
@@ -239,7 +283,7 @@ def test_landing_round_trip(spark, data_dir):
     assert_rows(ingestion.landing_round_trip(spark, data_dir), landed_rows(data_dir, "patients"))
 
 
-def test_any_text_survives_landing(spark, tmp_path):
+def test_any_text_survives_landing(spark, tmp_path, file_sizes):
     texts = troublesome_texts(3000)
     rows = [(no, *texts[no : no + 6], datetime(2024, 1, 1)) for no in range(len(texts) - 5)]
     data_dir = write_dataset(tmp_path, raw_patients=rows)
@@ -251,8 +295,61 @@ def test_landed_tables_are_counted_and_checksummed(spark, data_dir):
     assert_rows(landed, [(name, len(landed_rows(data_dir, name)), 32) for name in schemas.TABLE_NAMES])
 
 
-@pytest.mark.parametrize("line_breaks_in_values", [True, False])
-def test_folder_of_plain_files(warehouse, tmp_path, line_breaks_in_values):
+def test_a_landed_table_keeps_its_checksum_however_it_is_cut(spark, warehouse, awkward_dir, file_sizes):
+    patients, checksums = read_table(spark, awkward_dir, "raw_patients"), []
+    for source in (patients.coalesce(1), patients.repartition(3), patients.limit(5)):
+        extract.land_raw_tables(warehouse, {"patients": source}, Run())
+        landed = extract.describe_landed_tables(warehouse).first()
+        parts = sorted(Path(urlparse(landed.path).path).glob("part-*"))
+        assert landed.part_checksums == [hashlib.md5(part.read_bytes()).hexdigest() for part in parts]
+        checksums.append(landed.checksum)
+    assert checksums[0] == checksums[1] != checksums[2]
+
+
+# Line ends that differ within a file, quotes in odd places, and each way that a file can start and end.
+MIXED_FILES = {
+    "patients.csv": 'patient_id,name\r\n1,"a\r\nb"\r\n2,5" nail\r\n3,"""\n\n"',
+    "doctors.csv": "\ufeffdoctor_id,name\r\n1,Bo\n2,Al\n",
+    "appointments.csv": "appointment_id,status\n1,Completed\r\n2,Cancelled\r\n",
+    "prescriptions.csv": '\ufeff\r\n\n"medicine",dosage\n"a\n","\nb"\n"c\rd",e',
+    "billing.csv": "bill_id\n1\n\n2\n3\n4\n5\n6\n7\n\n\n",
+}
+
+
+def assert_loaded_as_delivered(warehouse, files):
+    """Bronze and the manifest hold what Python's csv module finds in ``files``."""
+    manifest = warehouse.load_manifest.read().where("status != 'missing_file'")
+    entries = [(file["file_name"], md5(file["content"]), records_in(file)) for file in files]
+    assert_rows(
+        manifest.select("file_name", "checksum", "row_count", "status"),
+        [(name, md5_sum, len(rows or []), "failed" if rows is None else "loaded") for name, md5_sum, rows in entries],
+    )
+    for name, table in bronze.numbered_bronze(warehouse).items():
+        expected = [row for file_name, _, rows in entries if file_name == f"{name}.csv" for row in rows or []]
+        assert_rows(table.drop("row_no", "received_at"), expected)
+
+
+def test_a_folder_is_read_by_the_rules_for_deliveries(warehouse, tmp_path, file_sizes):
+    for name, content in MIXED_FILES.items():
+        (tmp_path / name).write_bytes(content.encode())
+    bronze.load_folder(warehouse, str(tmp_path), Run())
+    assert_loaded_as_delivered(warehouse, [{"file_name": name, "content": text} for name, text in MIXED_FILES.items()])
+
+
+@pytest.mark.parametrize("command", [["load-files", "--deliveries"], ["watch"]], ids=lambda command: command[0])
+def test_files_on_disk_load_like_delivered_rows(warehouse, awkward_dir, tmp_path, file_sizes, command):
+    files = [{"delivery_id": "a b+[c]%", "file_name": name, "content": text} for name, text in MIXED_FILES.items()]
+    files += [{"delivery_id": "empty", "file_name": "billing.csv", "content": ""}]
+    files += [{"delivery_id": "late fault", "file_name": "billing.csv", "content": MIXED_FILES["billing.csv"] + "8,9"}]
+    for file in files + read_records(awkward_dir, "landing_files"):
+        path = tmp_path / "inbox" / str(file["delivery_id"]) / file["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"].encode())
+    assert cli.main([*command, str(tmp_path / "inbox"), "--warehouse", warehouse.root]) == 0
+    assert_loaded_as_delivered(warehouse, files + expected_files(awkward_dir))
+
+
+def test_folder_of_plain_files(warehouse, tmp_path, file_sizes):
     contents = {
         "patients.csv": '\ufeffcontact_no,patient_id,name\r\n0123,2,"Lee, ""A"""\r\n\r\nN/A,1\r\n',
         "doctors.csv": "doctor_id,room\n1,2\n",
@@ -261,7 +358,7 @@ def test_folder_of_plain_files(warehouse, tmp_path, line_breaks_in_values):
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
-    bronze.load_folder(warehouse, str(tmp_path), Run(), line_breaks_in_values=line_breaks_in_values)
+    bronze.load_folder(warehouse, str(tmp_path), Run())
 
     assert_rows(
         warehouse.load_manifest.read().select("file_name", "status", "row_count", "checksum"),
@@ -300,11 +397,11 @@ def test_delivery_folders_can_be_loaded_or_watched(warehouse, tmp_path):
     assert warehouse.load_manifest.read().count() == 10
 
 
-def test_a_split_file_keeps_its_order(spark, warehouse, tmp_path, as_if_large):
+def test_a_split_file_keeps_its_order(spark, warehouse, tmp_path, as_if_large, file_sizes):
     (tmp_path / "billing.csv").write_text("bill_id\n" + "".join(f"{key}\n" for key in range(1, 3001)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        bronze.load_folder(warehouse, str(tmp_path), Run(), line_breaks_in_values=False)
+        bronze.load_folder(warehouse, str(tmp_path), Run())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     bills = bronze.numbered_bronze(warehouse)["billing"].select("row_no", "bill_id")

@@ -76,7 +76,7 @@ def load_silver(
 
     Stored rows never change: of the valid rows with an unseen key, the first to arrive is added.
     A row that breaks a table constraint is rejected like any other, unless ``fail_on_violation`` asks
-    to end the run before its table is touched.
+    to end the run before its table is touched. A table's rejects are logged as soon as its rows are stored.
     """
     chosen = {entity.name: entity for entity in entities}
     judged: dict[str, Verdicts] = {}
@@ -91,16 +91,16 @@ def load_silver(
     def insert(name: str) -> None:
         loads[name] = _insert_unseen(warehouse, chosen[name], judged[name], run)
 
-    def log_rejects() -> None:
-        quarantine_rejects(warehouse, {name: judged[name].rows for name in chosen}, run)
+    def log_rejects(generation: Iterable[str]) -> None:
+        quarantine_rejects(warehouse, {name: judged[name].rows for name in generation}, run)
 
-    generations = in_generations(chosen)
-    for generation in generations:
-        concurrently(warehouse.spark, judge, generation)
-        writes = [partial(insert, name) for name in generation]
-        if generation is generations[-1]:
-            writes.append(log_rejects)
-        concurrently(warehouse.spark, operator.call, writes)
+    # One generation's rejects are logged while the next is judged, and even if that fails.
+    unlogged = []
+    for generation in in_generations(chosen):
+        concurrently(warehouse.spark, operator.call, [*unlogged, *(partial(judge, name) for name in generation)])
+        concurrently(warehouse.spark, insert, generation)
+        unlogged = [partial(log_rejects, generation)]
+    concurrently(warehouse.spark, operator.call, unlogged)
     return {name: loads[name] for name in chosen}
 
 
@@ -172,7 +172,8 @@ def valid_rows(entity: Entity, verdicts: DataFrame) -> DataFrame:
 
 def quarantine_rejects(warehouse: Warehouse, verdicts: Mapping[str, DataFrame], run: Run) -> None:
     """Add the rejected rows of each table's ``verdicts`` to the reject log, once per run."""
-    run.before_step("silver.rejects")
+    for name in verdicts:
+        run.before_step(f"rejects.{name}")
     rejected = {
         name: validate_split(rows)[1].selectExpr("row_no", "row_data", "rule_name", "error_reason")
         for name, rows in verdicts.items()

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.frames import union_labelled
+from wardflow.operators.frames import union_all, union_labelled
 from wardflow.plans import bronze
 from wardflow.plans.entities import ENTITIES
 from wardflow.plans.etl import Load, last_run
-from wardflow.plans.export import published_marts
-from wardflow.plans.gold import control_totals
+from wardflow.plans.export import published_marts, table_fingerprint
+from wardflow.plans.extract import landed_tabs
+from wardflow.plans.gold import control_totals, stored_marts
 from wardflow.plans.marts import MARTS, revenue_by_department
 from wardflow.plans.silver import dq_counts, load_silver
 from wardflow.plans.warehouse import Run
 from wardflow.queries.common import AS_OF, warehouse_over
-from wardflow.sources.dataset import raw_tables, read_table
+from wardflow.sources.dataset import Tables, raw_tables, read_table
 
 
 def etl_full_run(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
@@ -34,12 +34,25 @@ class PlannedStop(Exception):
     """A run was stopped on purpose, to rehearse its restart."""
 
 
-def _stop_before(*steps: str) -> Callable[[str], None]:
+DRILL_STAGES = ("silver", "gold")
+
+# The steps before which the drill stops: once appointments are stored, and with half of the marts written.
+STOP_IN_SILVER = ("rejects.appointments",)
+STOP_IN_GOLD = tuple(f"gold.{name}" for name in MARTS)[len(MARTS) // 2 :]
+
+
+def run_until(load: Load, run: Run, stop_before: Collection[str]) -> None:
+    """Run silver and gold, but stop before one of the given steps. A run that never gets there is an error."""
+
     def before_step(step: str) -> None:
-        if step in steps:
+        if step in stop_before:
             raise PlannedStop(f"planned stop before {step}")
 
-    return before_step
+    try:
+        load.run(replace(run, before_step=before_step), DRILL_STAGES)
+    except PlannedStop:
+        return
+    raise RuntimeError(f"The run ended without reaching any of {sorted(stop_before)}.")
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
@@ -49,14 +62,11 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, today: date = AS_
     logged rejects, which are those of an undisturbed run.
     """
     warehouse = warehouse_over(spark, data_dir)
-    load, stages = Load(warehouse, bronze_tables=raw_tables(spark, data_dir)), ("silver", "gold")
-    with suppress(PlannedStop):
-        load.run(Run(today, before_step=_stop_before("silver.prescriptions", "silver.billing")), stages)
-    with suppress(PlannedStop):
-        later_marts = [f"gold.{name}" for name in MARTS][len(MARTS) // 2 :]
-        load.run(replace(last_run(warehouse), before_step=_stop_before(*later_marts)), stages)
+    load = Load(warehouse, bronze_tables=raw_tables(spark, data_dir))
+    run_until(load, Run(today), STOP_IN_SILVER)
+    run_until(load, last_run(warehouse), STOP_IN_GOLD)
     run = last_run(warehouse)
-    load.run(run, stages)
+    load.run(run, DRILL_STAGES)
 
     sizes = {
         name: rows.selectExpr("count(*) AS stored_rows", f"count(DISTINCT {ENTITIES[name].key}) AS distinct_keys")
@@ -78,12 +88,41 @@ def deliveries_to_silver(spark: SparkSession, data_dir: str, today: date = AS_OF
 
 
 def workbooks_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every workbook and load the landed files into bronze; returns the load manifest."""
+    """Land every workbook and load the files of the complete ones into bronze; returns the load manifest."""
     warehouse = warehouse_over(spark, data_dir)
     Load(warehouse, source=read_table(spark, data_dir, "sheet_rows")).run(Run(), ("extract", "bronze"))
     return warehouse.load_manifest.read()
 
 
+def workbooks_to_extracts(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """Take the workbooks through all five stages; returns the rows that each stage stored for each table.
+
+    The extracts also have their control total, and the fingerprint of the mart that they were made from.
+    """
+    warehouse = warehouse_over(spark, data_dir)
+    Load(warehouse, source=read_table(spark, data_dir, "sheet_rows")).run(Run(today))
+
+    def sizes(tables: Tables) -> DataFrame:
+        counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}
+        return union_labelled(counts, "table_name")
+
+    counted = {
+        "landing": landed_tabs(warehouse).selectExpr("tab AS table_name", "row_count"),
+        "bronze": sizes({name: bronze.bronze_table(warehouse, name) for name in ENTITIES}),
+        "rejects": warehouse.reject_log.read().selectExpr("table_name", "1L AS row_count"),
+        "silver": sizes(warehouse.silver()),
+    }
+    every_table = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(ENTITIES))).alias("table_name"))
+    loaded = (
+        union_labelled({stage: union_all([rows, every_table]) for stage, rows in counted.items()}, "stage")
+        .groupBy("stage", "table_name")
+        .agg(F.expr("coalesce(sum(row_count), 0) AS row_count"))
+    )
+    fingerprints = {name: table_fingerprint(rows).drop("row_count") for name, rows in stored_marts(warehouse).items()}
+    exported = control_totals(published_marts(warehouse)).join(union_labelled(fingerprints, "mart"), "mart")
+    return union_all([loaded, exported.withColumnRenamed("mart", "table_name").withColumn("stage", F.lit("export"))])
+
+
 def revenue_after_load(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Paid revenue per department once the raw tables have been validated into silver."""
     warehouse = warehouse_over(spark, data_dir)
