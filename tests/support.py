@@ -53,7 +53,7 @@ def assert_matches_sql(frame, sql, data_dir):
     """The table has the column names, types and rows that ``sql`` gives."""
     with database_over(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert frame.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_rows(frame, zip(*expected.to_pydict().values()))
 
 

@@ -43,6 +43,7 @@ STATED_IN_SQL = {
     loading.silver_build: loading_sql.QUALITY_COUNTS,
     loading.insert_if_absent: loading_sql.PATIENTS_WITH_ORIGIN,
     loading.billing_upsert_latest: loading_sql.UPSERTED_BILLS,
+    loading.patient_history: loading_sql.PATIENT_VERSIONS,
     loading.reject_reason_summary: loading_sql.REJECTS_BY_RULE,
     loading.reject_root_causes: loading_sql.ROOT_CAUSES,
     loading.ignored_update_report: loading_sql.IGNORED_UPDATES,

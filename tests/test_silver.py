@@ -12,12 +12,13 @@ from pyspark import TaskContext
 
 from tests.support import assert_matches_sql, assert_rows, database_over, rows_of, write_dataset
 from wardflow import schemas
+from wardflow.plans import history
 from wardflow.plans.entities import BILLING, DOCTORS, DOCTORS_IN_FULL, PATIENTS
 from wardflow.plans.integrity import silver_integrity_check
 from wardflow.plans.silver import ConstraintViolation, dq_counts, load_silver, upsert_silver
 from wardflow.plans.warehouse import Run
-from wardflow.queries import loading, loading_sql, reports
-from wardflow.sources.dataset import raw_tables
+from wardflow.queries import loading, loading_sql, reports, reports_sql
+from wardflow.sources.dataset import raw_tables, silver_tables
 
 TODAY = date(2025, 1, 1)
 
@@ -118,6 +119,27 @@ def test_a_load_can_be_told_to_stop_at_a_broken_constraint(warehouse, bronze):
     assert warehouse.silver()["patients"].isEmpty()
 
 
+def test_a_stopped_load_has_logged_the_rejects_of_the_tables_that_it_stored(warehouse, bronze):
+    tables = bronze(
+        patients=[patient("1"), patient("one")],
+        doctors=[("1", "Dr. Bo", "Heart", "5", None, None)],
+        appointments=[("1", "1", "1", "2024-01-01", "Completed"), ("2", "1", "1", "never", "Completed")],
+        billing=[("1", "1", "1", "5", "Paid", "Barter")],
+    )
+    with pytest.raises(ConstraintViolation, match="silver.billing"):
+        load_silver(warehouse, tables, Run(TODAY), fail_on_violation=True)
+    assert_rows(warehouse.reject_log.read().select("table_name", "row_no"), [("patients", 2), ("appointments", 2)])
+
+
+def test_history_is_the_same_however_late_or_often_its_records_come(spark, warehouse, awkward_dir):
+    raw = raw_tables(spark, awkward_dir)["patients"]
+    for arrived in ("row_no % 2 = 0", "true", "row_no % 3 = 0"):
+        history.start_history(warehouse, silver_tables(spark, awkward_dir)["patients"])
+        history.update_history(warehouse, raw.where(arrived), Run(TODAY))
+    assert_matches_sql(history.patient_history(warehouse).read(), loading_sql.PATIENT_VERSIONS, awkward_dir)
+    assert not warehouse.reject_log.read().isEmpty()
+
+
 @pytest.mark.parametrize(
     ("entity", "stored"),
     [(DOCTORS, [(1, None, None, None), (2, None, None, None)]), (DOCTORS_IN_FULL, [(1, 5, "Ward", "Available")])],
@@ -169,6 +191,15 @@ def test_the_integrity_check_finds_what_parquet_lets_through(spark, tmp_path):
     )
 
 
+def test_imported_rows_are_checked_together_with_the_stored_ones(spark, sample_dir):
+    found = reports.imported_integrity_check(spark, sample_dir).where("table_name = 'billing'")
+    assert_matches_sql(
+        found.where("rule_name IN ('unique', 'foreign_key')").select("column_name", "violations"),
+        reports_sql.BROKEN_KEYS_OF_IMPORTED_BILLS,
+        sample_dir,
+    )
+
+
 def test_the_reject_log_gives_back_the_raw_values(spark, data_dir):
     expected = {}
     with database_over(data_dir) as connection:

@@ -56,6 +56,14 @@ def silver_integrity_check(silver: Tables, today: date) -> DataFrame:
     return union_labelled({name: check(entity) for name, entity in tables.items()}, "table_name")
 
 
+def with_imported_rows(silver: Tables, imported: DataFrame) -> Tables:
+    """Silver as it would be with the rows that another system wrote for it, unvalidated."""
+    return {
+        name: rows.union(imported.where(F.col("table_name") == name).select(rows.columns))
+        for name, rows in silver.items()
+    }
+
+
 def _rows_per_value(rows: DataFrame, column: str) -> DataFrame:
     filled = rows.where(f"{column} IS NOT NULL")
     return filled.groupBy(column).agg(F.expr("count(*) AS rows"), F.expr("min(key) AS first_key"))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.frames import union_all
-from wardflow.plans import audit
+from wardflow.plans import audit, history
 from wardflow.plans.entities import BILLING, PATIENTS, with_ancestors
 from wardflow.plans.silver import dq_counts, load_silver, preview_load, row_outcomes, upsert_silver
 from wardflow.plans.warehouse import Run
-from wardflow.queries.common import AS_OF, warehouse_over
+from wardflow.queries.common import AS_OF, empty_warehouse, warehouse_over
 from wardflow.sources.dataset import Tables, raw_tables, silver_tables
 
 
@@ -95,6 +95,18 @@ def billing_upsert_latest(spark: SparkSession, data_dir: str, today: date = AS_O
     return upsert_silver(warehouse, BILLING, raw["billing"], run).drop("row_no")
 
 
+def patient_history(
+    spark: SparkSession, data_dir: str, today: date = AS_OF, second_load_from: date = date(2024, 7, 1)
+) -> DataFrame:
+    """Start a history from the stored patients and update it in two loads; returns every version of every patient."""
+    warehouse, raw = empty_warehouse(spark), raw_tables(spark, data_dir)["patients"]
+    history.start_history(warehouse, silver_tables(spark, data_dir)["patients"])
+    early = F.to_date("received_at") < second_load_from
+    for in_load in (early, ~early):
+        history.update_history(warehouse, raw.where(in_load), Run(today))
+    return history.patient_history(warehouse).read()
+
+
 def _verdicts(spark: SparkSession, data_dir: str, today: date) -> Tables:
     return preview_load(spark, raw_tables(spark, data_dir), silver_tables(spark, data_dir), today)
 

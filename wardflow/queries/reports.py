@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.plans import estimates, integrity, networks, reports
 from wardflow.plans.warehouse import Run
 from wardflow.queries.common import AS_OF, warehouse_over
-from wardflow.sources.dataset import silver_tables
+from wardflow.sources.dataset import read_table, silver_tables
 
 
 def visit_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,12 @@ def silver_integrity_check(spark: SparkSession, data_dir: str, today: date = AS_
     return integrity.silver_integrity_check(silver_tables(spark, data_dir), today)
 
 
+def imported_integrity_check(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """The same check on silver with the imported rows in it, to size the damage before they are accepted."""
+    silver = integrity.with_imported_rows(silver_tables(spark, data_dir), read_table(spark, data_dir, "imported_rows"))
+    return integrity.silver_integrity_check(silver, today)
+
+
 def receivables_ageing(spark: SparkSession, data_dir: str, closing_date: date = date(2023, 12, 31)) -> DataFrame:
     """Unpaid bills by department and by their age on ``closing_date``."""
     return reports.receivables_ageing(silver_tables(spark, data_dir), closing_date)

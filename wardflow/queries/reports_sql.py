@@ -105,3 +105,17 @@ SELECT specialization AS department, date_trunc('month', appointment_date)::DATE
        count(*) AS appointment_count, count(DISTINCT patient_id) AS patient_count
 FROM appointments JOIN doctors USING (doctor_id) GROUP BY specialization, ROLLUP (month_year)
 """
+
+
+def _with_imported(table: str) -> str:
+    return f"(FROM {table} UNION ALL BY NAME FROM imported_rows WHERE table_name = '{table}')"
+
+
+BROKEN_KEYS_OF_IMPORTED_BILLS = f"""
+WITH bills AS {_with_imported("billing")}
+SELECT 'bill_id' AS column_name, count(bill_id) AS violations
+FROM (FROM bills QUALIFY count(*) OVER (PARTITION BY bill_id) > 1)
+UNION ALL SELECT 'patient_id', count(patient_id) FROM bills ANTI JOIN {_with_imported("patients")} USING (patient_id)
+UNION ALL SELECT 'appointment_id', count(appointment_id)
+FROM bills ANTI JOIN {_with_imported("appointments")} USING (appointment_id)
+"""
