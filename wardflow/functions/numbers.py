@@ -40,6 +40,12 @@ def lenient_int(column: str) -> Column:
     return F.expr(f"try_cast(nullif({number}, double({2**63})) AS bigint)")
 
 
+def finite_number(column: str) -> Column:
+    """Any decimal number as a double, unrounded. Null if it is unreadable or beyond the range of doubles."""
+    number = _if_matches_sql(column, _DECIMAL_NUMBER, "double({})".format)
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+
+
 def money(column: str) -> Column:
     """A decimal number of any size to exactly two places, halves away from zero, or null if unreadable.
 

@@ -1,11 +1,11 @@
-"""Exact quartiles, box statistics and histograms of integer and two-place decimal columns.
+"""Exact quartiles, box statistics and histograms of integer, two-place decimal and floating-point columns.
 
 Spark's exact ``percentile`` gathers all the distinct values of a group in one task. Here values are
 counted, the counts are summed into coarse buckets, and only the few buckets that hold a quartile are
 opened again.
 
-The work is done in whole hundredths. Quartiles and fences are then multiples of 1/8, which doubles hold
-exactly for values of up to 12 digits, so a value that lies on a fence or an edge is judged correctly.
+Integers and decimals are taken in whole hundredths. Quartiles and fences are then multiples of 1/8, which doubles
+hold exactly for values of up to 12 digits, so a value that lies on a fence or an edge is judged correctly.
 """
 
 from __future__ import annotations
@@ -21,12 +21,24 @@ FENCE_FACTOR = 1.5
 # For decimal(10,2) this bounds both steps: 100,000 distinct values in a bucket, 200,000 buckets in a group.
 BUCKET_WIDTH = 100_000
 
+# Floating-point values have no fixed scale, so each of their buckets spans a thousandth of its values' size.
+_FLOAT_BUCKET = "bigint(sign(value) * log1p(abs(value)) * 1000)"
+
 
 def hundredths(column: str) -> Column:
     """An integer or two-place decimal column in whole hundredths."""
     return F.expr(f"bigint({column} * 100L)")
 
 
+def _is_float(rows: DataFrame, column: str) -> bool:
+    return dict(rows.dtypes)[column] in ("float", "double")
+
+
+def _in_units(rows: DataFrame, column: str) -> tuple[Column, int]:
+    """The column in the units that the work is done in, and how many of them make 1."""
+    return (F.col(column).cast("double"), 1) if _is_float(rows, column) else (hundredths(column), 100)
+
+
 def value_counts(rows: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:
     """How often (``n``) each non-null ``value`` occurs in each ``by`` group."""
     values = rows.select(*by, value).toDF(*by, "value").where("value IS NOT NULL")
@@ -34,12 +46,14 @@ def value_counts(rows: DataFrame, value: Column | str, by: Sequence[str] = ()) -
 
 
 def quartiles(counts: DataFrame, by: Sequence[str] = (), bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """``q1``, ``median``, ``q3`` and both fences of integer :func:`value_counts`, per non-null group.
+    """``q1``, ``median``, ``q3`` and both fences of integer or floating-point :func:`value_counts`.
 
-    The quartile at fraction p lies at position p * (n - 1) of the n sorted values, interpolated linearly.
+    They are given per non-null group. The quartile at fraction p lies at position p * (n - 1) of the n sorted
+    values, interpolated linearly.
     """
     # A bucket that cannot be null gets no extra filter from the join below, so the counts are computed once.
-    bucketed = counts.selectExpr("*", f"coalesce(value div {bucket_width}, 0) AS bucket")
+    bucket = _FLOAT_BUCKET if _is_float(counts, "value") else f"value div {bucket_width}"
+    bucketed = counts.selectExpr("*", f"coalesce({bucket}, 0) AS bucket")
     fractions = F.explode(F.lit(list(QUARTILES.values()))).alias("fraction")
     per_quartile = Window.partitionBy(*by, "fraction")
 
@@ -72,30 +86,32 @@ def quartiles(counts: DataFrame, by: Sequence[str] = (), bucket_width: int = BUC
     )
 
 
-def _with_quartiles(rows: DataFrame, column: str) -> DataFrame:
-    """The column's value counts, each beside the column's quartiles and fences, all in hundredths."""
-    counts = value_counts(rows, hundredths(column))
+def _with_quartiles(rows: DataFrame, value: Column) -> DataFrame:
+    """The counts of a value, each beside its quartiles and fences."""
+    counts = value_counts(rows, value)
     summary = quartiles(counts).selectExpr("struct(*)").scalar()
     return counts.withColumn("summary", summary).select("value", "n", "summary.*")
 
 
 def box_statistics(rows: DataFrame, column: str) -> DataFrame:
     """One row: quartiles, whiskers at the furthest values within the fences, and the count beyond them."""
-    return _with_quartiles(rows, column).selectExpr(
-        *(f"min({name}) / 100 AS {name}" for name in QUARTILES),
-        "least(min(q1), min(if(value >= lower_fence, value, NULL))) / 100 AS whisker_lo",
-        "greatest(min(q3), max(if(value <= upper_fence, value, NULL))) / 100 AS whisker_hi",
+    value, unit = _in_units(rows, column)
+    return _with_quartiles(rows, value).selectExpr(
+        *(f"min({name}) / {unit} AS {name}" for name in QUARTILES),
+        f"least(min(q1), min(if(value >= lower_fence, value, NULL))) / {unit} AS whisker_lo",
+        f"greatest(min(q3), max(if(value <= upper_fence, value, NULL))) / {unit} AS whisker_hi",
         "coalesce(sum(if(value < lower_fence OR value > upper_fence, n, 0)), 0) AS outlier_count",
     )
 
 
 def high_outlier_summary(rows: DataFrame, column: str) -> DataFrame:
     """One row: the outer quartiles, the upper fence, and how many of the values lie above it."""
-    return _with_quartiles(rows, column).selectExpr(
-        "min(q1) / 100 AS q1",
-        "min(q3) / 100 AS q3",
-        "min(q3 - q1) / 100 AS iqr",
-        "min(upper_fence) / 100 AS upper_threshold",
+    value, unit = _in_units(rows, column)
+    return _with_quartiles(rows, value).selectExpr(
+        f"min(q1) / {unit} AS q1",
+        f"min(q3) / {unit} AS q3",
+        f"min(q3 - q1) / {unit} AS iqr",
+        f"min(upper_fence) / {unit} AS upper_threshold",
         "coalesce(sum(n), 0) AS total_obs",
         "coalesce(sum(if(value > upper_fence, n, 0)), 0) AS outlier_count",
     )
@@ -107,12 +123,19 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     A bin takes its lower edge ``lo``, and only the last one also its upper edge ``hi``. If all values are
     equal, the range is widened by 0.5 each way. Without values there are no bins.
     """
-    values = rows.select(hundredths(column).alias("value")).where("value IS NOT NULL")
-    margin = "if(min(value) = max(value), 50, 0)"
+    value, unit = _in_units(rows, column)
+    half, place = "50", f"(value - span.low) * {bins} div (span.high - span.low)"
+    if _is_float(rows, column):
+        # Scaling by a power of two loses nothing, and keeps the widest range from overflowing.
+        unit = 0.5 ** (bins.bit_length() + 1)
+        value, half = value * unit, f"{unit / 2}D"
+        place = f"floor(try_divide((value - span.low) * {bins}, span.high - span.low))"
+    values = rows.select(value.alias("value")).where("value IS NOT NULL")
+    margin = f"if(min(value) = max(value), {half}, 0)"
     span = values.selectExpr(f"struct(min(value) - {margin} AS low, max(value) + {margin} AS high)").scalar()
     filled = (
         values.withColumn("span", span)
-        .groupBy(F.expr(f"least((value - span.low) * {bins} div (span.high - span.low), {bins - 1}) AS id"))
+        .groupBy(F.expr(f"least({place}, {bins - 1}) AS id"))
         .agg(F.expr("count(*) AS n"))
     )
     return (
@@ -122,8 +145,8 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
         .where("span.low IS NOT NULL")
         .selectExpr(
             "int(id) AS bin",
-            f"(span.low * ({bins} - id) + span.high * id) / {100 * bins} AS lo",
-            f"(span.low * ({bins} - id - 1) + span.high * (id + 1)) / {100 * bins} AS hi",
+            f"(span.low * ({bins} - id) + span.high * id) / {unit * bins}D AS lo",
+            f"(span.low * ({bins} - id - 1) + span.high * (id + 1)) / {unit * bins}D AS hi",
             "coalesce(n, 0) AS n",
         )
     )

@@ -1,14 +1,20 @@
-"""The exploratory profile of silver: the table behind each of ten charts."""
+"""The exploratory profile of the clinic tables: the table behind each of ten charts.
+
+The tables need not be typed or complete. Amounts and dates held as text are read, and those that are unreadable
+are left out of the charts that use them. A report skips each chart whose column is absent.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.numbers import total
+from wardflow.functions.dates import parse_date
+from wardflow.functions.numbers import finite_number, total
 from wardflow.functions.text import sql_list
 from wardflow.operators.distribution import box_statistics, high_outlier_summary, histogram, value_counts
 from wardflow.operators.frames import union_labelled
@@ -17,6 +23,8 @@ from wardflow.session import concurrently
 from wardflow.sources.dataset import Tables
 from wardflow.sources.store import Facts
 
+log = logging.getLogger(__name__)
+
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # The names that the amount and the date may go by, in order of preference.
@@ -24,25 +32,40 @@ AMOUNT_COLUMNS = ("amount", "billing_amount", "total_amount")
 DATE_COLUMNS = ("appointment_date", "date", "scheduled_date")
 
 
-def _first_present(rows: DataFrame, candidates: Sequence[str]) -> str:
+class MissingColumn(ValueError):
+    """A table lacks a column that a chart needs."""
+
+
+def _first_present(rows: DataFrame, *candidates: str) -> str:
     for name in candidates:
         if name in rows.columns:
             return name
-    raise ValueError(f"None of the columns {candidates} is among {rows.columns}")
+    raise MissingColumn(f"there is no column {' or '.join(candidates)}")
+
+
+def _typed(rows: DataFrame, candidates: Sequence[str], read: Callable[[str], Column]) -> Column:
+    """The first of the columns that is present, through ``read`` if it is text."""
+    name = _first_present(rows, *candidates)
+    return read(name) if dict(rows.dtypes)[name] == "string" else F.col(name)
 
 
-def _amounts(silver: Tables) -> DataFrame:
-    return silver["billing"].selectExpr(f"{_first_present(silver['billing'], AMOUNT_COLUMNS)} AS amount")
+def _amounts(silver: Tables, candidates: Sequence[str] = AMOUNT_COLUMNS) -> DataFrame:
+    return silver["billing"].withColumn("amount", _typed(silver["billing"], candidates, finite_number))
 
 
-def _daily_counts(silver: Tables) -> DataFrame:
+def _daily_counts(silver: Tables, candidates: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     appointments = silver["appointments"]
-    return value_counts(appointments, _first_present(appointments, DATE_COLUMNS)).toDF("day", "n")
+    return value_counts(appointments, _typed(appointments, candidates, parse_date)).toDF("day", "n")
+
+
+def _counts(rows: DataFrame, column: str) -> DataFrame:
+    return value_counts(rows, _first_present(rows, column)).toDF(column, "n")
 
 
 def appointments_per_doctor_box(silver: Tables) -> DataFrame:
     """Box statistics of the number of appointments per doctor. Idle doctors are not counted."""
-    return box_statistics(silver["appointments"].groupBy("doctor_id").count(), "count")
+    appointments = silver["appointments"]
+    return box_statistics(appointments.groupBy(_first_present(appointments, "doctor_id")).count(), "count")
 
 
 def amount_outlier_summary(silver: Tables) -> DataFrame:
@@ -57,7 +80,7 @@ def amount_histogram(silver: Tables, bins: int = 40) -> DataFrame:
 
 def amount_box(silver: Tables) -> DataFrame:
     """Box statistics of all bill amounts, with outliers on both sides."""
-    return box_statistics(_amounts(silver), "amount")
+    return box_statistics(_amounts(silver, ["amount"]), "amount")
 
 
 def daily_appointments_recent(silver: Tables, months: int = 6) -> DataFrame:
@@ -69,28 +92,30 @@ def daily_appointments_recent(silver: Tables, months: int = 6) -> DataFrame:
 
 def status_distribution(silver: Tables) -> DataFrame:
     """Appointments per status; those without one are left out."""
-    return value_counts(silver["appointments"], "status").toDF("status", "n")
+    return _counts(silver["appointments"], "status")
 
 
 def gender_distribution(silver: Tables) -> DataFrame:
     """Patients per gender."""
-    return value_counts(silver["patients"], "gender").toDF("gender", "n")
+    return _counts(silver["patients"], "gender")
 
 
 def medicines_per_prescription(
     silver: Tables, keys: Sequence[str] = ("prescription_id", "appointment_id"), bins: int = 10
 ) -> DataFrame:
-    """For each of ``keys``, a histogram of the number of medicines per value of that key."""
+    """For the first of ``keys``, and the others that are present, a histogram of the medicines per non-null value."""
+    rows = silver["prescriptions"]
+    medicines = F.count(_first_present(rows, "medicine")).alias("n")
     histograms = {
-        key: histogram(silver["prescriptions"].groupBy(key).agg(F.expr("count(medicine) AS n")), "n", bins)
-        for key in keys
+        key: histogram(rows.where(F.col(key).isNotNull()).groupBy(key).agg(medicines), "n", bins)
+        for key in (_first_present(rows, keys[0]), *(key for key in keys[1:] if key in rows.columns))
     }
     return union_labelled(histograms, "grouped_by")
 
 
 def appointments_by_weekday(silver: Tables) -> DataFrame:
     """Appointments on each day of the week, Monday first; null for a day that has none."""
-    days = _daily_counts(silver)
+    days = _daily_counts(silver, ["appointment_date"])
     counts = days.groupBy(F.expr("weekday(day) + 1 AS weekday_no")).agg(F.expr("sum(n) AS n"))
     week = days.sparkSession.range(len(WEEKDAYS), numPartitions=1).selectExpr(
         "int(id + 1) AS weekday_no", f"array{sql_list(WEEKDAYS)}[id] AS weekday"
@@ -100,8 +125,10 @@ def appointments_by_weekday(silver: Tables) -> DataFrame:
 
 def billing_by_payment_method(silver: Tables) -> DataFrame:
     """Billed amounts, paid or not, per payment method; bills without one are left out."""
-    bills = silver["billing"].where("payment_method IS NOT NULL")
-    return bills.groupBy("payment_method").agg(total("amount").alias("total_amount"))
+    bills = _amounts(silver, ["amount"])
+    bills = bills.where(F.col(_first_present(bills, "payment_method")).isNotNull())
+    billed = F.expr("coalesce(sum(amount), 0)") if dict(bills.dtypes)["amount"] == "double" else total("amount")
+    return bills.groupBy("payment_method").agg(billed.alias("total_amount"))
 
 
 @dataclass(frozen=True)
@@ -141,13 +168,20 @@ CHARTS = {
 }
 
 
-def write_report(warehouse: Warehouse, run: Run) -> dict[str, DataFrame]:
-    """Store all profiles in a new folder under ``reports``, named by the run's time; earlier ones stay."""
-    silver = warehouse.silver()
+def write_report(warehouse: Warehouse, run: Run, tables: Tables | None = None) -> dict[str, DataFrame]:
+    """Store the profiles of silver, or of other ``tables``, in a new folder under ``reports``; earlier ones stay.
+
+    The folder is named by the run's time. A chart whose column is absent is skipped with a warning.
+    """
+    tables = warehouse.silver() if tables is None else tables
 
     def write_all(path: str) -> Facts:
-        def write(name: str) -> str:
-            table = CHARTS[name].profile(silver)
+        def write(name: str) -> str | None:
+            try:
+                table = CHARTS[name].profile(tables)
+            except MissingColumn as reason:
+                log.warning("Skipped the chart %s: %s", name, reason)
+                return None
             table.write.parquet(f"{path}/{name}")
             return table.schema.toDDL()
 
@@ -157,9 +191,12 @@ def write_report(warehouse: Warehouse, run: Run) -> dict[str, DataFrame]:
     return {
         name: warehouse.spark.read.schema(columns).parquet(f"{report.path}/{name}")
         for name, columns in report.facts["schemas"].items()
+        if columns
     }
 
 
-def report_figures(report: Tables) -> DataFrame:
-    """Every number of a report as a ``chart``, ``label`` and ``figure``."""
-    return union_labelled({name: CHARTS[name].figures(table) for name, table in report.items()}, "chart")
+def report_figures(spark: SparkSession, report: Tables) -> DataFrame:
+    """Every number of a report as a ``chart``, ``label`` and ``figure``. A chart that it lacks is ``skipped``."""
+    skipped = spark.range(1, numPartitions=1).selectExpr("'skipped' AS label", "double(NULL) AS figure")
+    figures = {name: chart.figures(report[name]) if name in report else skipped for name, chart in CHARTS.items()}
+    return union_labelled(figures, "chart")

@@ -4,15 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.operators.frames import union_all
 from wardflow.plans import profiles
 from wardflow.plans.warehouse import Run
-from wardflow.queries.common import warehouse_over
-from wardflow.sources.dataset import silver_tables
+from wardflow.queries.common import empty_warehouse, warehouse_over
+from wardflow.sources.dataset import raw_tables, silver_tables
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table behind each of the ten charts; returns all their figures."""
-    return profiles.report_figures(profiles.write_report(warehouse_over(spark, data_dir), Run()))
+    return profiles.report_figures(spark, profiles.write_report(warehouse_over(spark, data_dir), Run()))
+
+
+def tolerant_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the unvalidated raw tables; returns the figures of two reports.
+
+    The first sees every column. The second sees a feed that has no doctors or payment methods and calls the
+    appointment's date ``scheduled_date``, and so skips three charts.
+    """
+    warehouse, raw = empty_warehouse(spark), raw_tables(spark, data_dir)
+    reduced = {
+        **raw,
+        "appointments": raw["appointments"].drop("doctor_id").withColumnRenamed("appointment_date", "scheduled_date"),
+        "billing": raw["billing"].drop("payment_method"),
+    }
+    reports = [profiles.write_report(warehouse, Run(), tables) for tables in (raw, reduced)]
+    return union_all(
+        profiles.report_figures(spark, report).selectExpr(f"{report_no} AS report_no", "*")
+        for report_no, report in enumerate(reports, start=1)
+    )
 
 
 def appointments_per_doctor_box(spark: SparkSession, data_dir: str) -> DataFrame:
