@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
@@ -16,6 +17,7 @@ from wardflow.models.metrics import latest_quality
 from wardflow.plans.warehouse import Run
 from wardflow.queries import learning, learning_sql
 from wardflow.queries.learning import CUT_OFF
+from wardflow.sources.dataset import read_table
 
 
 def area_under_roc(scores):
@@ -31,7 +33,7 @@ def area_under_roc(scores):
 def test_risks_rank_held_out_rows(warehouse, sample_dir, job, model, least):
     area = area_under_roc(job(warehouse.adopt_silver(sample_dir), CUT_OFF, Run()))
     assert area >= least
-    assert latest_quality(warehouse, model)["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    assert latest_quality(warehouse, model)["area_under_roc"] == pytest.approx(area, abs=1e-12)
 
 
 def test_expected_amounts_beat_the_median(warehouse, sample_dir):
@@ -66,6 +68,18 @@ def test_a_bulk_import_under_one_date_does_not_derail_the_forecast(spark, tmp_pa
     assert all(abs(expected - (10 if day.weekday() < 5 else 0)) <= 1 for _, day, _, expected in forecast)
 
 
+def test_the_forecast_follows_lasting_growth(spark, tmp_path):
+    days = [(ahead, date(2023, 12, 1) + timedelta(ahead)) for ahead in range(-700, 28)]
+    dates = [day for ahead, day in days if day.weekday() < 5 for _ in range(60 if ahead >= -60 else 10)]
+    data_dir = write_dataset(
+        tmp_path,
+        doctors=[(1, "Dr. Bo", "Heart", None, None, None)],
+        appointments=[(key, 1, 1, day, None) for key, day in enumerate(dates)],
+    )
+    forecast = rows_of(learning.appointment_demand_forecast(spark, data_dir))
+    assert all(abs(actual - expected) <= 1 for *_, actual, expected in forecast)
+
+
 SCORED_ROWS = {
     learning.cancellation_risk_model: learning_sql.LATER_CANCELLATIONS,
     learning.pending_payment_model: learning_sql.LATER_PENDING_BILLS,
@@ -111,7 +125,10 @@ def test_a_model_learns_even_if_nothing_was_ever_cancelled(spark, tmp_path):
 
 
 def people_registered_twice(rng, people):
-    """Made-up patients. Record ``n + people``, where there is one, is a faulty copy of record ``n``."""
+    """Made-up patients. Record ``n + people``, where there is one, is a faulty copy of record ``n``.
+
+    Every third is a relative on the family's phone. Some of those are twins, and some have nearly the same name.
+    """
 
     def word():
         return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(4, 8))).capitalize()
@@ -129,7 +146,7 @@ def people_registered_twice(rng, people):
         lambda name, dob, number: (", ".join(reversed(name.split())), dob + timedelta(400), f"(0) {number}"),
         lambda name, dob, number: (f"{name.split()[0]} {word()}", dob, number),
     ]
-    records = {}
+    records, genders = {}, {}
     for key in range(people):
         dob = date(rng.randint(1940, 2020), rng.randint(1, 12), rng.randint(1, 12))
         if key % 3 == 0:
@@ -139,12 +156,15 @@ def people_registered_twice(rng, people):
             if rng.random() < 0.4:
                 records[key + people] = rng.choice(faults)(*records[key])
         else:
-            relative, _, family_phone = records[key - 1]
-            records[key] = (f"{word()} {relative.split()[1]}", dob, family_phone)
-    return [(key, name, "F", dob, None, number) for key, (name, dob, number) in records.items()]
+            relative, born, family_phone = records[key - 1]
+            given, family = relative.split()
+            twin, namesake = (word(), born), (f"{given}o", born - timedelta(rng.randint(7000, 14000)))
+            given, dob = rng.choice([(word(), dob), (word(), dob), (word(), dob), twin, namesake])
+            records[key], genders[key] = (f"{given} {family}", dob, family_phone), rng.choice("FM")
+    return [(key, name, genders.get(key, "F"), dob, None, number) for key, (name, dob, number) in records.items()]
 
 
-def test_linkage_finds_faulty_copies_but_not_relatives_or_walk_ins(spark, warehouse):
+def test_linkage_finds_faulty_copies_but_not_twins_namesakes_or_walk_ins(spark, warehouse):
     people = 3000
     records = people_registered_twice(random.Random(5), people)
     linked = linkage.link_patients(warehouse, spark.createDataFrame(records, schemas.SILVER["patients"]), Run())
@@ -162,3 +182,20 @@ def test_linkage_gives_every_patient_one_person(spark, data_dir):
     people = linked.groupby("person_id").patient_id
     assert (linked.person_id == people.transform("min")).all()
     assert (linked.record_count == people.transform("size")).all()
+
+
+def test_linkage_agrees_with_reviews_that_it_has_not_seen(spark, warehouse, sample_dir):
+    reviews = read_table(spark, sample_dir, "patient_reviews")
+    records = read_table(spark, sample_dir, "patients").union(read_table(spark, sample_dir, "branch_patients"))
+    is_held_out = "xxhash64(least(patient_id, other_patient_id), greatest(patient_id, other_patient_id)) < 0"
+    linked = linkage.link_patients(warehouse, records, Run(), reviews.where(f"NOT {is_held_out}"))
+    person = dict(rows_of(linked.select("patient_id", "person_id")))
+    held_out = rows_of(reviews.where(is_held_out).select("patient_id", "other_patient_id", "same_person"))
+    outcomes = Counter((person[one] == person[other], same) for one, other, same in held_out if {one, other} <= person.keys())
+    assert outcomes[True, True] >= 0.9 * (outcomes[True, True] + outcomes[True, False])
+    assert outcomes[True, True] >= 0.8 * (outcomes[True, True] + outcomes[False, True])
+
+
+def test_branch_linkage_covers_both_registers(spark, data_dir):
+    expected = [(row["patient_id"],) for name in ("patients", "branch_patients") for row in read_records(data_dir, name)]
+    assert_rows(learning.branch_patient_linkage(spark, data_dir).select("patient_id"), expected)

@@ -1,14 +1,17 @@
 """Forecasting each department's daily appointments.
 
-The expected count is the department's recent level, times its weekday factor, times the rise or fall
-that the whole network saw at the same point a year earlier. A small department's own figures are mostly
-noise, so they are pulled toward the network's. All departments are fitted at once, by aggregation.
+The expected count is the network's weekly level, times the rise or fall that it saw at this point in earlier
+years, times the department's share of a week, times that of the weekday. All history counts, uncut, and fades
+with age. Levels are medians across weeks, and shares give every week the same say whatever its size. So lasting
+growth is followed, while one freak week, such as a bulk import, is not. A small department's own shares are
+mostly noise, so they are pulled toward steadier ones. All departments are fitted at once, by aggregation.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,17 +20,16 @@ from wardflow.plans.views import with_department
 from wardflow.plans.warehouse import Run, Warehouse
 from wardflow.sources.scratch import stage
 
-# All periods are whole weeks, so that each holds every weekday equally often.
-YEAR_DAYS = 364
-RECENT_DAYS = 56
+WEEKS_PER_YEAR = 365.25 / 7
 FLAT_DAYS = 28
 
+# The ages, in weeks, at which a week counts half: for what is recent, and for what is usual.
+RECENT_HALF_LIFE = 3
+USUAL_HALF_LIFE = 52
+
 # A ratio is pulled toward its prior as if that had been seen on this many appointments.
 PRIOR_APPOINTMENTS = 200
 
-# A day counts as no more than this many times a busy day (the 90th percentile) of the whole network.
-SPIKE_FACTOR = 2
-
 
 def forecast_demand(warehouse: Warehouse, start: date, run: Run, days: int = 28) -> DataFrame:
     """Store and return the ``forecast`` and ``actual`` count for ``days`` days, learnt from before ``start``.
@@ -47,68 +49,59 @@ def forecast_demand(warehouse: Warehouse, start: date, run: Run, days: int = 28)
     return stored.select("department", "forecast_date", "actual", "forecast")
 
 
-def _count_within(oldest: int, newest: int = 1, also: str = "true") -> Column:
-    """Aggregate: the appointments from ``oldest`` to ``newest`` days before the start."""
-    return F.expr(f"double(sum(if(ago BETWEEN {newest} AND {oldest} AND {also}, count, 0)))")
+def _level(weekly: np.ndarray) -> float:
+    """The median of weekly totals, given latest first, with fading weights."""
+    weights = 0.5 ** (np.arange(len(weekly)) / RECENT_HALF_LIFE)
+    return float(np.quantile(weekly, 0.5, weights=weights, method="inverted_cdf"))
 
 
-def _volumes() -> list[Column]:
-    """Aggregates: the appointments of the last ``year``, of its ``recent`` weeks, and ``by_weekday``."""
-    by_weekday = (_count_within(YEAR_DAYS, also=f"weekday(appointment_date) = {day}") for day in range(7))
-    return [
-        _count_within(YEAR_DAYS).alias("year"),
-        _count_within(RECENT_DAYS).alias("recent"),
-        F.array(*by_weekday).alias("by_weekday"),
-    ]
+def _coming_level(past: DataFrame, days: int) -> float:
+    """The network's expected appointments per week. Only one total per calendar week is fetched."""
+    totals = dict(past.groupBy("week").agg(F.sum("count")).collect())
+    weekly = np.zeros(max(totals, default=0) + 1)
+    weekly[list(totals)] = list(totals.values())
+
+    weeks, seen, expected = -(-days // 7), 0.0, 0.0
+    for then in np.arange(WEEKS_PER_YEAR, len(weekly) - 1, WEEKS_PER_YEAR).round().astype(int):
+        if level := _level(weekly[then:]):
+            seen += weeks * np.median(weekly[max(then - weeks, 0) : then])
+            expected += weeks * level
+    return float(_level(weekly) * _damped_ratio(seen, expected))
 
 
-def _damped_ratio(seen: Column, expected: Column) -> Column:
+def _damped_ratio(seen: Column | float, expected: Column | float) -> Column | float:
     return (seen + PRIOR_APPOINTMENTS) / (expected + PRIOR_APPOINTMENTS)
 
 
-def _network(past: DataFrame, days: int) -> Column:
-    """One value for all departments: their volumes, the ``recent_days`` on record, and the ``season``."""
-    ahead_last_year = _count_within(YEAR_DAYS, YEAR_DAYS - days + 1)
-    recent_last_year = _count_within(YEAR_DAYS + RECENT_DAYS, YEAR_DAYS + 1)
-    season = _damped_ratio(ahead_last_year, recent_last_year * days / RECENT_DAYS)
-    days_on_record = F.max("ago")
-    figures = F.struct(
-        *_volumes(),
-        F.least(days_on_record, F.lit(RECENT_DAYS)).alias("recent_days"),
-        F.when(days_on_record >= YEAR_DAYS + RECENT_DAYS, season).otherwise(1).alias("season"),
-    )
-    return past.select(figures).scalar()
+def _volumes() -> list[Column]:
+    """Aggregates: the faded sums of ``evened`` counts that stand for what is ``usual``, ``recent`` and ``by_weekday``."""
 
+    def faded(half_life: int, where: str = "true") -> Column:
+        return F.expr(f"sum(if({where}, evened * pow(0.5, week / {half_life}), 0))")
 
-def _without_spikes(past: DataFrame) -> DataFrame:
-    """Scale down freak days, such as a bulk import under one date, which say nothing about coming weeks."""
-    day_total = F.sum("count")
-    busy_day = past.groupBy("ago").agg(day_total.alias("total")).select(F.percentile("total", 0.9)).scalar()
-    return (
-        past.withColumns({"limit": SPIKE_FACTOR * busy_day, "recorded": F.col("count")})
-        .withColumn("total", day_total.over(Window.partitionBy("ago")))
-        .withColumn("count", F.expr("count * least(1, limit / total)"))
-    )
+    by_weekday = F.array(*(faded(USUAL_HALF_LIFE, f"weekday(appointment_date) = {day}") for day in range(7)))
+    return [faded(USUAL_HALF_LIFE).alias("usual"), faded(RECENT_HALF_LIFE).alias("recent"), by_weekday.alias("by_weekday")]
 
 
 def _forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
     past = daily.withColumn("ago", F.datediff(F.lit(start), "appointment_date")).where("ago > 0")
-    past = stage(_without_spikes(past), "past-demand")
+    past = past.selectExpr("*", "(ago - 1) div 7 AS week")
+    level = _coming_level(past, days)
+    past = past.withColumn("evened", level * F.col("count") / F.sum("count").over(Window.partitionBy("week")))
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
 
-    year, network_year = F.col("year"), F.greatest("network.year", F.lit(1))
-    usual_recent = year * F.col("network.recent") / network_year
-    level = usual_recent * _damped_ratio(F.col("recent"), usual_recent) / F.col("network.recent_days")
-    weekday = F.weekday("forecast_date")
-    usual_share = F.get("network.by_weekday", weekday) / network_year
-    weekday_share = (F.get("by_weekday", weekday) + PRIOR_APPOINTMENTS * usual_share) / (year + PRIOR_APPOINTMENTS)
+    usual, weekday = F.col("usual"), F.weekday("forecast_date")
+    usual_share = F.try_divide(usual, "network.usual")
+    share = usual_share * _damped_ratio(F.col("recent"), usual_share * F.col("network.recent"))
+    network_weekday = F.try_divide(F.get("network.by_weekday", weekday), "network.usual")
+    weekday_share = (F.get("by_weekday", weekday) + PRIOR_APPOINTMENTS * network_weekday) / (usual + PRIOR_APPOINTMENTS)
 
     # The count with the least absolute error is the median, which this gives for a Poisson mean.
-    median = "if(mean < ln(2), 0, double(floor(mean + 1 / 3 - 0.02 / mean)))"
+    median = "if(mean >= ln(2), double(floor(mean + 1 / 3 - 0.02 / mean)), 0)"
     return (
         past.groupBy("department")
-        .agg(*_volumes(), F.expr(f"sum(if(ago <= {FLAT_DAYS}, recorded, 0)) / {FLAT_DAYS} AS flat"))
-        .select("*", _network(past, days).alias("network"), horizon.alias("forecast_date"))
-        .withColumn("mean", level * 7 * weekday_share * F.col("network.season"))
+        .agg(*_volumes(), F.expr(f"sum(if(ago <= {FLAT_DAYS}, count, 0)) / {FLAT_DAYS} AS flat"))
+        .select("*", past.select(F.struct(*_volumes())).scalar().alias("network"), horizon.alias("forecast_date"))
+        .withColumn("mean", level * share * weekday_share)
         .selectExpr("department", "forecast_date", f"{median} AS forecast", "flat")
     )

@@ -1,10 +1,10 @@
 """Linking the records of one person despite a misspelt name, a swapped date or a changed detail.
 
-Records are never compared in pairs. Each detail is reduced to values that its common faults leave
-unchanged, and records *match* when they share values of two different details. Following Fellegi and
-Sunter (1969), a match is then weighed: how often do true repeats match in this way, against how many
-strangers would be expected to share just these values? The first is learnt from the data without labels;
-the second follows from how common the values are, so common names and placeholders prove little.
+Each detail is reduced to values that its common faults leave unchanged, and records *match* when they share
+values of two different details. A record is paired only with the first record of each such match, so candidate
+pairs grow with the records. Following Fellegi and Sunter (1969), a pair is then weighed against two other
+explanations: strangers who share just these values by chance, which follows from how common the values are,
+and relatives or other lookalikes, which all details together decide (:mod:`wardflow.models.resemblance`).
 """
 
 from __future__ import annotations
@@ -17,46 +17,63 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.text import sql_text
+from wardflow.functions.text import sql_text, stripped_sql
+from wardflow.models import resemblance
 from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import lookup
 from wardflow.operators.sizes import spread_if_small
+from wardflow.plans.entities import OTHER_GENDER, PLACEHOLDER_BIRTH_DATE, PLACEHOLDER_NAME
 from wardflow.plans.networks import PHONE_DIGITS
 from wardflow.plans.warehouse import Run, Warehouse
 from wardflow.sources.scratch import stage, stage_measured
+from wardflow.sources.store import Facts
 
 log = logging.getLogger(__name__)
 
-# What clinics enter when they do not know a patient's name or birth date.
-PLACEHOLDER_NAME = "unknown"
-PLACEHOLDER_BIRTH_DATE = "1900-01-01"
-
 _ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x250)) if unicodedata.decomposition(letter))
 _UNACCENTED = "".join(unicodedata.normalize("NFKD", letter)[0] for letter in _ACCENTED)
 
 _LEARNING_STEPS = 50
 
 
-def link_patients(warehouse: Warehouse, patients: DataFrame, run: Run, min_probability: float = 0.8) -> DataFrame:
+def link_patients(
+    warehouse: Warehouse, patients: DataFrame, run: Run, reviews: DataFrame | None = None, min_probability: float = 0.7
+) -> DataFrame:
     """Store and return each patient record's ``person_id``: the lowest id among the records linked to it.
 
     ``record_count`` is the number of those records, and ``match_probability`` that of the record's best
-    match, accepted or not; it is null if nothing matched. The learnt rates are stored as the model.
+    match, accepted or not; it is null if nothing matched. ``reviews`` are clerks' verdicts, ``same_person``, on
+    pairs of a ``patient_id`` and an ``other_patient_id``. They teach the weights, but as a few are wrong, they
+    do not decide a pair. The learnt rates and weights are stored as the model.
     """
     records, counts = stage_measured(_comparable_details(spread_if_small(patients, "patient_id")), "linkage-records")
     record_count = counts["rows"]
     matches = stage(_matches(records, record_count), "linkage-matches")
-    model = warehouse.folder("models/patient_linkage").replace_all(
-        run.run_id, lambda path: learn_repeat_rates(matches, record_count)
+    pairs = matches.where("patient_id != first_id").selectExpr("first_id AS a", "patient_id AS b", "rule", "strangers")
+    graded = stage(_graded(records, pairs, reviews), "linkage-grades")
+
+    def learn(_: str) -> Facts:
+        return {"rates": learn_repeat_rates(matches, record_count), "weights": resemblance.learn_weights(graded)}
+
+    model = warehouse.folder("models/patient_linkage").replace_all(run.run_id, learn).facts
+    log.info("Linkage model: %s", model)
+
+    rates = "".join(f"WHEN rule = '{rule}' THEN {rate}D " for rule, rate in model["rates"].items() if rate > 0)
+    odds_of_strangers = F.col("strangers") / F.expr(f"CASE {rates} END" if rates else "double(NULL)")
+    weighed = (
+        pairs.groupBy("a", "b")
+        .agg(F.min(odds_of_strangers).alias("by_chance"))
+        .join(graded, ["a", "b"])
+        .withColumn("probability", 1 / (1 + F.col("by_chance") + F.exp(-resemblance.log_odds(model["weights"]))))
     )
-    log.info("Share of records with a true repeat, by the details that agree: %s", model.facts)
-
-    rates = "".join(f"WHEN rule = '{rule}' THEN {rate}D " for rule, rate in model.facts.items())
-    rate = F.expr(f"CASE {rates} END") if rates else F.lit(0.0)
-    weighed = matches.withColumn("probability", rate / (rate + F.col("strangers")))
-    links = weighed.where(F.col("probability") >= min_probability).selectExpr("patient_id AS a", "first_id AS b")
+    weighed = stage(weighed.select("a", "b", "probability"), "linkage-pairs")
+    links = weighed.where(F.col("probability") >= min_probability)
     people = connected_components(links).withColumnRenamed("node", "patient_id")
-    best = weighed.groupBy("patient_id").agg(F.expr("round(max(probability), 6) AS match_probability"))
+    best = (
+        weighed.selectExpr("explode(array(a, b)) AS patient_id", "probability")
+        .groupBy("patient_id")
+        .agg(F.expr("round(max(probability), 6) AS match_probability"))
+    )
     linked = (
         records.join(people, "patient_id", "left")
         .join(best, "patient_id", "left")
@@ -70,14 +87,32 @@ def link_patients(warehouse: Warehouse, patients: DataFrame, run: Run, min_proba
     return warehouse.store("scores/patient_linkage", linked, run)
 
 
+def _graded(records: DataFrame, pairs: DataFrame, reviews: DataFrame | None) -> DataFrame:
+    """Each candidate or reviewed pair once, with its grades and the ``verdict`` on which its reviews agree, if any."""
+    pairs = pairs.selectExpr("a", "b", "boolean(NULL) AS same_person")
+    if reviews is not None:
+        ids = "patient_id, other_patient_id"
+        pairs = pairs.union(reviews.selectExpr(f"least({ids})", f"greatest({ids})", "same_person"))
+    verdict = F.expr("if(min(same_person) = max(same_person), min(same_person), NULL) AS verdict")
+    both = distinct = stage(pairs.groupBy("a", "b").agg(verdict), "linkage-candidates")
+    for end, other_end, role in (("a", "b", "one"), ("b", "a", "other")):
+        details = records.selectExpr(f"patient_id AS {end}", f"struct(*) AS {role}")
+        both = lookup(both, details, end, spread_by=other_end, how="inner", skew_of=distinct)
+    return both.select("a", "b", "verdict", *resemblance.grades())
+
+
 def _comparable_details(patients: DataFrame) -> DataFrame:
-    """Each record's name, birth date and phone, without case, accents, punctuation or day-month order."""
+    """Each record's details without placeholders, case, accents or punctuation; ``dob`` has no day-month order."""
     plain = f"translate(lower(name), {sql_text(_ACCENTED)}, {sql_text(_UNACCENTED)})"
     plain = rf"regexp_replace({plain}, r'\p{{InCombiningDiacriticalMarks}}', '')"
     words = rf"regexp_extract_all({plain}, r'[\p{{L}}\p{{M}}]+', 0)"
     day_and_month = "least(day(dob), month(dob)), greatest(day(dob), month(dob))"
     return patients.selectExpr("*", f"nullif({words}, array('{PLACEHOLDER_NAME}')) AS words").selectExpr(
         "patient_id",
+        "words",
+        f"nullif(dob, DATE '{PLACEHOLDER_BIRTH_DATE}') AS born",
+        f"nullif(gender, '{OTHER_GENDER}') AS gender",
+        f"nullif(lower({stripped_sql('city')}), '') AS city",
         "array_join(words, '') AS name",
         "array_join(sort_array(words), '') AS sorted_name",
         f"if(dob != DATE '{PLACEHOLDER_BIRTH_DATE}', concat_ws('-', year(dob), {day_and_month}), NULL) AS dob",

@@ -7,28 +7,24 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.ordering import total_before
 from wardflow.plans.warehouse import Run, Warehouse
 from wardflow.sources.store import Facts
 
 log = logging.getLogger(__name__)
 
-_RISK_STEPS = 10_000
-
 
 def area_under_roc(scored: DataFrame, outcome: str, risk: str) -> float | None:
     """The chance that a true ``outcome`` has a higher ``risk`` than a false one, ties counting half.
 
-    Risks are compared to four places, which bounds the curve at 10,001 points. None without both outcomes.
+    It is exact for any number of distinct risks, and None without both outcomes.
     """
-    curve = scored.groupBy(F.expr(f"floor({risk} * {_RISK_STEPS})")).agg(
-        F.expr(f"count_if({outcome})"), F.expr(f"count_if(NOT {outcome})")
+    curve = scored.groupBy(risk, F.lit(0).alias("curve")).agg(
+        F.expr(f"count_if({outcome}) AS hits"), F.expr(f"count_if(NOT {outcome}) AS misses")
     )
-    area = all_hits = lower_misses = 0
-    for _, hits, misses in sorted(curve.collect()):
-        area += hits * (lower_misses + misses / 2)
-        all_hits += hits
-        lower_misses += misses
-    return area / (all_hits * lower_misses) if all_hits and lower_misses else None
+    ranked = total_before(curve, [risk], "misses", "lower_misses", within=["curve"])
+    area = "try_divide(sum(hits * (lower_misses + misses / 2)), double(sum(hits)) * sum(misses))"
+    return ranked.selectExpr(area).first()[0]
 
 
 def report_quality(warehouse: Warehouse, model: str, run: Run, **measures: float | None) -> None:

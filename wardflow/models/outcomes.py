@@ -7,6 +7,7 @@ scores, and reports how well they matched what really happened.
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +15,17 @@ from pyspark.sql import functions as F
 from wardflow.functions.text import stripped_sql
 from wardflow.models.metrics import area_under_roc, report_quality
 from wardflow.models.predictor import Predictor
-from wardflow.operators.joins import lookup
-from wardflow.plans.entities import MAX_AMOUNT
-from wardflow.plans.views import with_department
+from wardflow.operators.joins import hot_keys, lookup
+from wardflow.plans.entities import MAX_AMOUNT, PLACEHOLDER_BIRTH_DATE
+from wardflow.plans.marts import departments
 from wardflow.plans.warehouse import Run, Warehouse
 from wardflow.sources.dataset import Tables
+from wardflow.sources.scratch import stage
 
 CANCELLATION = Predictor(
     "cancellation_risk",
     row_id="appointment_id",
-    categories=("specialty", "weekday"),
+    categories=("specialty", "weekday", "has_age"),
     numbers=("age",),
     history_keys=("patient_id", "doctor_id"),
     binary=True,
@@ -31,7 +33,7 @@ CANCELLATION = Predictor(
 PENDING_PAYMENT = Predictor(
     "pending_payment",
     row_id="bill_id",
-    categories=("specialty", "method", "status", "is_free"),
+    categories=("specialty", "method", "status", "is_free", "has_age"),
     numbers=("age", "log_amount"),
     history_keys=("payer_id",),
     binary=True,
@@ -39,7 +41,7 @@ PENDING_PAYMENT = Predictor(
 BILL_AMOUNT = Predictor(
     "bill_amount",
     row_id="appointment_id",
-    categories=("specialty", "weekday"),
+    categories=("specialty", "weekday", "has_age"),
     numbers=("age",),
     history_keys=("doctor_id",),
     binary=False,
@@ -47,16 +49,23 @@ BILL_AMOUNT = Predictor(
 
 
 def _visits(silver: Tables) -> DataFrame:
-    """Every appointment with what is known of its doctor and patient. ``age`` is in decades from 50, up to 5."""
-    appointments = silver["appointments"]
-    births = silver["patients"].select("patient_id", "dob")
-    visits = with_department(appointments, silver, "left")
-    return lookup(visits, births, "patient_id", spread_by="appointment_id", skew_of=appointments).selectExpr(
+    """Every appointment with what is known of its doctor and patient, stored once for learning and scoring.
+
+    ``age`` is in decades from 50. Without ``has_age``, as for the placeholder birth date, it is 0.
+    """
+    visits = appointments = silver["appointments"]
+    births = silver["patients"].selectExpr("patient_id", f"nullif(dob, DATE '{PLACEHOLDER_BIRTH_DATE}') AS dob")
+    hot = cache(lambda: hot_keys(appointments, ["doctor_id"], ["patient_id"]))
+    for key, parent in {"doctor_id": departments(silver), "patient_id": births}.items():
+        visits = lookup(visits, parent, key, spread_by="appointment_id", skew_of=appointments, hot=hot)
+    described = visits.selectExpr(
         *appointments.columns,
         f"lower({stripped_sql('department')}) AS specialty",
         "weekday(appointment_date) AS weekday",
-        "greatest(-5, least(5, coalesce(datediff(appointment_date, dob) / 3652.5D - 5, 0))) AS age",
+        "dob IS NOT NULL AS has_age",
+        "coalesce(datediff(appointment_date, dob) / 3652.5D - 5, 0) AS age",
     )
+    return stage(described, "visits")
 
 
 def _of_visits(bills: DataFrame, visits: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Linear models that learn from the rows before a cut-off date and score those from it on.
 
-Categories are hashed into a vector of fixed size, so no list of values is ever collected. Patients and
-doctors are too many for that: each is described by the average outcome of their earlier rows.
+Categories are hashed into a vector of fixed size, so no list of values is ever collected. A patient or doctor is
+described by the average outcome of their earlier rows, and is also a category. The penalty on weights holds that
+one near 0 unless they have a real share of the rows, as a duty doctor has, who would else bend a whole specialty.
 """
 
 from __future__ import annotations
@@ -27,15 +28,12 @@ from wardflow.sources.store import BatchFolder, Facts
 log = logging.getLogger(__name__)
 
 HASHED_FEATURES = 2**13
-FIT_SETTINGS = {"regParam": 1e-3, "maxIter": 50, "tol": 1e-5}
+FIT_SETTINGS = {"regParam": 1e-3, "standardization": False, "maxIter": 50, "tol": 1e-5}
 
 # A history is pulled toward the overall average as if it held this many average rows more.
 HISTORY_PRIOR_ROWS = 10
-
-# A doctor or patient with this share and number of the rows also gets a weight of their own, so that a
-# duty doctor does not bend what is learnt about their whole specialty.
-OWN_WEIGHT_SHARE = 0.02
-OWN_WEIGHT_ROWS = 100
+# Histories are small numbers. This brings them to the scale of the other features, which the penalty goes by.
+HISTORY_SCALE = 10
 
 
 @dataclass(frozen=True)
@@ -99,16 +97,15 @@ class Predictor:
         """Add the ``features`` vector. Rows that are ``in_history`` must not see their own label there."""
         seen, total = ("(seen - 1)", "(total - label)") if in_history else ("seen", "total")
         above_average = f"coalesce(({total} - {seen} * {overall['average']}D) / ({seen} + {HISTORY_PRIOR_ROWS}), 0)"
-        is_major = f"seen >= {max(OWN_WEIGHT_SHARE * overall['rows'], OWN_WEIGHT_ROWS)}"
         described = rows
         for key in self.history_keys:
             history = rows.sparkSession.read.schema(f"{key} bigint, seen bigint, total double").parquet(f"{path}/{key}")
             described = (
                 lookup(described, history, key, spread_by=self.row_id, skew_of=rows)
-                .selectExpr("*", f"{above_average} AS {key}_history", f"if({is_major}, {key}, NULL) AS major_{key}")
+                .selectExpr("*", f"{HISTORY_SCALE} * {above_average} AS {key}_history")
                 .drop("seen", "total")
             )
-        categories = [*self.categories, *(f"major_{key}" for key in self.history_keys)]
+        categories = [*self.categories, *self.history_keys]
         hasher = FeatureHasher(
             inputCols=[*categories, *self.numbers, *(f"{key}_history" for key in self.history_keys)],
             categoricalCols=categories,

@@ -10,8 +10,8 @@ from wardflow.models import demand, linkage, outcomes
 from wardflow.plans.entities import PATIENTS
 from wardflow.plans.silver import load_silver
 from wardflow.plans.warehouse import Run
-from wardflow.queries.common import AS_OF, warehouse_over
-from wardflow.sources.dataset import raw_tables
+from wardflow.queries.common import AS_OF, empty_warehouse, warehouse_over
+from wardflow.sources.dataset import raw_tables, read_table
 
 CUT_OFF = date(2023, 7, 1)
 
@@ -41,3 +41,9 @@ def fuzzy_patient_linkage(spark: SparkSession, data_dir: str, today: date = AS_O
     warehouse, run = warehouse_over(spark, data_dir), Run(today)
     load_silver(warehouse, raw_tables(spark, data_dir), run, [PATIENTS])
     return linkage.link_patients(warehouse, warehouse.silver()["patients"], run)
+
+
+def branch_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the person behind each record of the main and the branch register, with weights taught by clerks' reviews."""
+    records = read_table(spark, data_dir, "patients").union(read_table(spark, data_dir, "branch_patients"))
+    return linkage.link_patients(empty_warehouse(spark), records, Run(), read_table(spark, data_dir, "patient_reviews"))
