@@ -7,7 +7,8 @@
 4. A *crowd*, more followers than one task should hold, is cut into tiles. After these have been linked inside,
    nearly all of a crowd of copies is one group, and only those left outside it are compared with everyone.
 
-So a crowd of near copies costs in proportion to its size, and no pair in any band is passed over.
+So a crowd of near copies costs in proportion to its size, and no pair in any band is passed over. Only
+followers that match no one cost more: each is estimated against its whole crowd, on as many tasks as that takes.
 """
 
 from __future__ import annotations
@@ -49,9 +50,9 @@ from wardflow.operators.joins import lookup
 WIDTH = 5
 THRESHOLD = 0.8
 
-# A tile holds about this many documents, or fewer if they have more than _TYPICAL_SHINGLES each.
+# A tile holds about this many documents, or fewer if they are longer than _TYPICAL_BYTES.
 TILE_SIZE = 512
-_TYPICAL_SHINGLES = 1024
+_TYPICAL_BYTES = 8192
 
 
 def near_duplicate_groups(
@@ -118,8 +119,8 @@ def _followers(texts: DataFrame, sets: DataFrame, band_width: int) -> DataFrame:
     leaders = led.groupBy("doc_id", "set_no").agg(F.collect_set("leader").alias("leaders"))
     wanted = numbered_sets.join(leaders, ["doc_id", "set_no"]).select(*IDENTITY, "n_shingles", "registers", "leaders")
     found, facts = beside(texts, settle(wanted, "candidates"), "inner")
-    fetched = settle(found.select(f"{facts}.*", "text").dropDuplicates(IDENTITY), "candidate-texts")
-    return fetched.selectExpr("doc_id", "n_shingles", "registers", "text", "explode(leaders) AS leader")
+    fetched = found.selectExpr(f"{facts}.*", "text", "octet_length(text) AS n_bytes").dropDuplicates(IDENTITY)
+    return settle(fetched, "candidate-texts").selectExpr("* EXCEPT (text_key, leaders)", "explode(leaders) AS leader")
 
 
 class _Tiles:
@@ -127,8 +128,8 @@ class _Tiles:
 
     def __init__(self, followers: DataFrame, width: int, threshold: float, tile_size: int):
         self._width, self._threshold = width, threshold
-        self._capacity = tile_size * _TYPICAL_SHINGLES
-        load = f"least(greatest(n_shingles, {_TYPICAL_SHINGLES}), {self._capacity})"
+        self._capacity = tile_size * _TYPICAL_BYTES
+        load = f"least(greatest(n_bytes, {_TYPICAL_BYTES}), {self._capacity})"
         self._followers = followers.selectExpr("*", f"{load} AS load")
         tiles = self._followers.groupBy("leader").agg(F.expr(f"ceil(sum(load) / {self._capacity}) AS tiles"))
         self._crowds, count = settle_counted(tiles.where("tiles > 1"), "crowds")
