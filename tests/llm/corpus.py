@@ -79,7 +79,9 @@ def plain_rows(frame):
     """Rows as tuples, with structs as tuples too, in a fixed order."""
 
     def plain(value):
-        return (tuple if isinstance(value, tuple) else list)(map(plain, value)) if isinstance(value, tuple | list) else value
+        if isinstance(value, tuple):
+            return tuple(map(plain, value))
+        return list(map(plain, value)) if isinstance(value, list) else value
 
     return sorted(map(plain, frame.collect()), key=repr)
 

@@ -62,7 +62,8 @@ def test_a_hash_that_matches_other_words_is_no_hit(spark, benchmark, monkeypatch
 
 def test_dropping_leaves_clean_rows_as_they_were(spark, benchmark):
     clean = [row for row, (_, _, n_hit, *_) in zip(ROWS, brute_force.contamination(ROWS, ITEMS)) if not n_hit]
-    assert_same(drop_contaminated(with_clashing_columns(documents(spark, ROWS)), benchmark), with_clashing_values(clean))
+    kept = drop_contaminated(with_clashing_columns(documents(spark, ROWS)), benchmark)
+    assert_same(kept, with_clashing_values(clean))
 
 
 def test_cutting_keeps_everything_around_the_spans(spark, benchmark):
@@ -84,9 +85,13 @@ def test_empty_tables(spark, benchmark):
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    rows, items = read_rows(sample_dir, "documents", "doc_id", "text"), read_rows(sample_dir, "benchmark", "item_id", "text")
+    def digest(ids):
+        return hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+
+    rows = read_rows(sample_dir, "documents", "doc_id", "text")
+    items = read_rows(sample_dir, "benchmark", "item_id", "text")
     expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), n_hit > 0)
+        (doc_id, n_words, n_hit, len(ids), digest(ids), n_hit > 0)
         for doc_id, n_words, n_hit, _, ids in brute_force.contamination(rows, items)
     ]
     assert any(row[-1] for row in expected)

@@ -36,7 +36,8 @@ def response(body, *headers, **fields):
         "Block_Digest": sha1(block),
         "Payload_Digest": sha1(body),
     }
-    return format_record([(f"WARC-{name.replace('_', '-')}", value) for name, value in (standard | fields).items()], block)
+    named = [(f"WARC-{name.replace('_', '-')}", value) for name, value in (standard | fields).items()]
+    return format_record(named, block)
 
 
 def records(spark, contents):
@@ -62,7 +63,8 @@ def test_derivatives_are_linked_and_keep_the_sources_headers_and_digests(spark):
         assert (row.warc_type, row.record_id, row.problem) == (fields["WARC-Type"], fields["WARC-Record-ID"], None)
         assert row.refers_to == fields["WARC-Refers-To"] == source_fields["WARC-Record-ID"]
         assert all(fields[f"WARC-{name}"] == source_fields[f"WARC-{name}"] for name in ("Date", "Target-URI"))
-        assert all(fields[f"WARC-Source-{of}-Digest"] == source_fields[f"WARC-{of}-Digest"] for of in ("Block", "Payload"))
+        for part in ("Block", "Payload"):
+            assert fields[f"WARC-Source-{part}-Digest"] == source_fields[f"WARC-{part}-Digest"]
     assert about["WARC-Concurrent-To"] == converted["WARC-Record-ID"]
     assert converted["WARC-Metadata-Record-ID"] == about["WARC-Record-ID"]
 
@@ -77,15 +79,17 @@ def test_derivatives_are_linked_and_keep_the_sources_headers_and_digests(spark):
 def test_codings_damage_and_odd_records(spark):
     page, packed = PAGE.encode(), gzip.compress(PAGE.encode())
     chunked = b"5;x=y\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
+    codings = ["Transfer-Encoding: chunked", "Content-Encoding: gzip"]
+    no_fields = dict.fromkeys(["Record_ID", "Date", "Target_URI", "Block_Digest", "Payload_Digest"])
     cases = [
-        (response(chunked, "Transfer-Encoding: chunked", "Content-Encoding: gzip", Payload_Digest=sha1(packed)), None, TEXT),
+        (response(chunked, *codings, Payload_Digest=sha1(packed)), None, TEXT),
         (response(zlib.compress(page, wbits=-15), "Content-Encoding: deflate"), None, TEXT),
         (response(PAGE.encode("latin-1"), "Content-Type: text/html; charset=ISO-8859-1"), None, TEXT),
         (response(("<meta charset='cp1252'>" + PAGE).encode("cp1252")), None, TEXT),
         (response(PAGE.encode("utf-16"), "Content-Type: text/html; charset=ascii"), None, TEXT),
         (response(page, "Content-Type: text/html; charset=rot13"), None, TEXT),
         (response(page, Block_Digest=None, Payload_Digest=f"SHA-256:{hashlib.sha256(page).hexdigest()}"), None, TEXT),
-        (response(page, Record_ID=None, Date=None, Target_URI=None, Block_Digest=None, Payload_Digest=None), None, TEXT),
+        (response(page, **no_fields), None, TEXT),
         (response(b" <b>\xff\n", "Content-Type: text/plain"), None, " <b>�\n"),
         (response(b""), None, ""),
         (response(f"<p>{LONG_TEXT}".encode()), None, LONG_TEXT),
@@ -97,7 +101,8 @@ def test_codings_damage_and_odd_records(spark):
     ]
     others = [response(page, Type="request"), None, b"", b"\xff junk"]
     rows = build_derivatives(records(spark, [case[0] for case in cases] + others)).collect()
-    found = [(row.warc_type, row.problem, row.warc_type == "conversion" and opened(row.record)[1].decode()) for row in rows]
+    texts = [row.warc_type == "conversion" and opened(row.record)[1].decode() for row in rows]
+    found = [(row.warc_type, row.problem, text) for row, text in zip(rows, texts)]
     expected = []
     for _, problem, text in cases:
         expected += [("metadata", problem, False)] + [("conversion", problem, text)] * (text is not None)
@@ -128,7 +133,8 @@ def test_archives_give_back_the_bytes_written(spark, tmp_path, compression):
 
 
 def test_a_wrong_length_loses_no_neighbour_in_a_file_gzipped_record_by_record(spark, tmp_path):
-    contents = [response(b"one").replace(b"Content-Length: ", b"Content-Length: 1"), response(b"two"), response(b"three")]
+    overlong = response(b"one").replace(b"Content-Length: ", b"Content-Length: 1")
+    contents = [overlong, response(b"two"), response(b"three")]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, contents)))
     assert_same(read_archives(spark, str(tmp_path)).select("record"), [(content,) for content in contents])
 
@@ -141,5 +147,6 @@ def test_sample_pages_from_archive_to_archives(spark, sample_dir, tmp_path):
     assert index.where("problem IS NULL").count() == 2 * len(pages)
     for kind in ("metadata", "conversion"):
         written = [opened(row.record) for row in read_archives(spark, str(tmp_path / "out" / kind)).collect()]
-        assert sorted(fields["WARC-Refers-To"] for fields, _ in written) == sorted(f"<urn:test:{key}>" for key, _ in pages)
+        sources = sorted(fields["WARC-Refers-To"] for fields, _ in written)
+        assert sources == sorted(f"<urn:test:{key}>" for key, _ in pages)
     assert all(text and b"track(" not in text and b"</" not in text for _, text in written)

@@ -25,7 +25,8 @@ def mistyped(rng, line, edits):
 
 @given(st.text(LETTERS, max_size=7), st.text(LETTERS, max_size=7), st.integers(0, 3))
 def test_the_bounded_edit_distance(one, other, limit):
-    assert min(line_dedup.edit_distance(one, other, limit), limit + 1) == min(brute_force.edit_distance(one, other), limit + 1)
+    found, true = line_dedup.edit_distance(one, other, limit), brute_force.edit_distance(one, other)
+    assert found == true or min(found, true) > limit
 
 
 @settings(deadline=None)
@@ -88,7 +89,8 @@ def test_the_sample_corpus(spark, sample_dir):
             shorter = [line[:at] + line[at + 1 :] for at in range(len(line))] if len(line) >= 20 else []
             replaced = {hash(pair) for pair in enumerate(shorter)}
             long_enough = [one for one in shorter if len(one) >= 20]
-            if not line.strip() or seen.isdisjoint({hash(line), hash(("cut", line)), *map(hash, long_enough), *replaced}):
+            wanted = {hash(line), hash(("cut", line)), *map(hash, long_enough), *replaced}
+            if not line.strip() or seen.isdisjoint(wanted):
                 kept.append(line)
             seen |= {hash(line), *(hash(("cut", one)) for one in long_enough), *replaced}
         expected.append((doc_id, "\n".join(kept), len(lines) - len(kept)))

@@ -6,7 +6,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, assert_same, documents, plain_rows, prose, with_clashing_columns, with_clashing_values
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_same,
+    documents,
+    plain_rows,
+    prose,
+    with_clashing_columns,
+    with_clashing_values,
+)
 from wardflow.llm import queries
 from wardflow.llm.domains import domain_posteriors, fit_domain_classifier
 from wardflow.llm.mixing import fit_mixture

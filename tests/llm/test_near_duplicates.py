@@ -47,8 +47,8 @@ def test_the_estimate_is_unbiased_and_as_sharp_as_the_share_of_equal_registers(o
 
 
 def test_odd_rows(spark, as_if_large):
-    rows = [*ODD_ROWS, (9, reworded(LONG_TEXT, 300, 1)), (10, "WORD"), (11, "two words"), (12, "Two\nwords"), (13, "ha ha ha")]
-    rows += [(14, "É É"), (15, "é é"), (0, prose("two texts", 70))]
+    rows = [*ODD_ROWS, (9, reworded(LONG_TEXT, 300, 1)), (10, "WORD"), (11, "two words"), (12, "Two\nwords")]
+    rows += [(13, "ha ha ha"), (14, "É É"), (15, "é é"), (0, prose("two texts", 70))]
     groups = near_duplicate_groups(with_clashing_columns(documents(spark, rows)), width=3, threshold=0.85)
     assert_same(groups, brute_force.near_duplicate_groups(rows, 3, 0.85))
 

@@ -61,7 +61,8 @@ def test_the_languages_reach_their_weights(kept):
     words = Counter()
     for row in kept["mixing"]:
         words[row.lang] += len(row.text.split())
-    assert {lang: count / words.total() for lang, count in words.items()} == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=0.05)
+    shares = {lang: count / words.total() for lang, count in words.items()}
+    assert shares == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=0.05)
 
 
 def test_a_run_gives_what_the_stages_give(spark, kept, sample_dir):

@@ -6,7 +6,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, assert_same, documents, prose, read_rows, with_clashing_columns, with_clashing_values
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_same,
+    documents,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    with_clashing_values,
+)
 from wardflow.llm import quality, queries
 from wardflow.llm.quality import BASE_POLICY, RULES, STANDARD_POLICY, STRICT_POLICY, Policy
 
@@ -55,7 +63,8 @@ def test_an_empty_table(spark, tmp_path):
 
 
 def test_each_rule_has_its_own_bit(ledger):
-    assert_same(ledger.where(f"doc_id < {len(RULES)}").select("doc_id", "failure_bits"), [(n, 1 << n) for n in range(len(RULES))])
+    one_fault_each = ledger.where(f"doc_id < {len(RULES)}").select("doc_id", "failure_bits")
+    assert_same(one_fault_each, [(n, 1 << n) for n in range(len(RULES))])
 
 
 @pytest.mark.parametrize("policy", [Policy(0, ()), BASE_POLICY, STANDARD_POLICY, STRICT_POLICY], ids=str)
@@ -96,7 +105,8 @@ def test_other_thresholds_need_no_texts(ledger):
 
 def test_the_sample_corpus(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir)
-    measured = [(key, *brute_force.base_measurements(text)) for key, text in read_rows(sample_dir, "documents", "doc_id", "text")]
+    rows = read_rows(sample_dir, "documents", "doc_id", "text")
+    measured = [(key, *brute_force.base_measurements(text)) for key, text in rows]
     expected = [(*row, row[1] < 50 or 2 * row[-1] > row[1]) for row in measured]
     assert_same(verdicts.select("doc_id", *BASE, "base_failed"), expected)
     labels = queries.read_corpus_table(spark, sample_dir, "labels")

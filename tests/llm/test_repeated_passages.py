@@ -27,7 +27,8 @@ from wardflow.llm.arrays import as_bytes
 from wardflow.llm.repeated_passages import cut_repeated_passages, repeated_passages
 from wardflow.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 
-REPETITIVE_BYTES = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"\n", b"ab" * 9, b"\0" * 7]), min_size=1).map(b"".join)
+PIECES = [b"\0", b"a", b"\xff", b"\n", b"ab" * 9, b"\0" * 7]
+REPETITIVE_BYTES = st.lists(st.sampled_from(PIECES), min_size=1).map(b"".join)
 
 
 @settings(deadline=None, max_examples=300)
@@ -56,7 +57,8 @@ def test_every_window_has_one_anchor_and_twins_use_theirs_twice(texts):
     for text, start, size, anchor, own_uses in zip(*found):
         uses[anchor] += own_uses
         windows += [(text, place, anchor) for place in range(start, start + size)]
-    assert [window[:2] for window in windows] == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - 15)]
+    every_window = [(number, place) for number, text in enumerate(texts) for place in range(len(text) - 15)]
+    assert [window[:2] for window in windows] == every_window
     twins = Counter((texts[text][place : place + 16], anchor) for text, place, anchor in windows)
     assert len(twins) == len({content for content, _ in twins})
     assert all(uses[anchor] > 1 for (_, anchor), count in twins.items() if count > 1)
@@ -103,5 +105,7 @@ def test_an_empty_table(spark):
 
 def test_the_sample_corpus(spark, sample_dir):
     found = brute_force.repeated_passages(read_rows(sample_dir, "documents", "doc_id", "text"))
-    expected = [(key, size, removed, len(spans), hashlib.sha256(kept).hexdigest()) for key, size, spans, removed, kept in found]
+    expected = [
+        (key, size, removed, len(spans), hashlib.sha256(kept).hexdigest()) for key, size, spans, removed, kept in found
+    ]
     assert_same(queries.repeated_bytes(spark, sample_dir), expected)

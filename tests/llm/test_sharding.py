@@ -6,7 +6,15 @@ from dataclasses import replace
 
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, assert_same, documents, plain_rows, read_rows, with_clashing_columns, with_clashing_values
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_same,
+    documents,
+    plain_rows,
+    read_rows,
+    with_clashing_columns,
+    with_clashing_values,
+)
 from wardflow.llm import queries
 from wardflow.llm.sharding import Shard, assign_shards, even_tree, moves_between, placement, write_shards
 
@@ -40,7 +48,8 @@ def test_a_new_region_takes_its_share_and_moves_nothing_else(many):
 def test_a_heavier_shard_draws_rows_only_into_the_subtrees_above_it(many):
     tree = even_tree(24)
     heavier = tree[5]
-    for move in moves_between(many, tree, [replace(one, weight=3) if one == heavier else one for one in tree]).collect():
+    changed = [replace(one, weight=3) if one == heavier else one for one in tree]
+    for move in moves_between(many, tree, changed).collect():
         origin, target = tree[move.from_shard], tree[move.to_shard]
         assert target.region == heavier.region
         assert origin.region != heavier.region or target.rack == heavier.rack
@@ -66,7 +75,8 @@ def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark, as_if_large):
 def test_slots_do_not_depend_on_partitioning(spark):
     finer = spark.newSession()
     finer.conf.set("spark.sql.shuffle.partitions", "37")
-    tables = (session.range(0, 2000, 1, parts).selectExpr("id AS doc_id", "'' AS text") for session, parts in [(spark, 1), (finer, 5)])
+    ids = [spark.range(0, 2000, 1, 1), finer.range(0, 2000, 1, 5)]
+    tables = [table.selectExpr("id AS doc_id", "'' AS text") for table in ids]
     first, second = (plain_rows(assign_shards(table, even_tree(5))) for table in tables)
     assert first == second
 
@@ -86,7 +96,8 @@ def test_unusable_trees_are_refused(tree):
 def test_the_sample_corpus(spark, sample_dir):
     placed = queries.shard_placement(spark, sample_dir)
     texts = [(doc_id, text.encode()) for doc_id, text in read_rows(sample_dir, "documents", "doc_id", "text")]
-    assert_same(placed.select("doc_id", "size", "text_crc32"), [(key, len(data) + 8, zlib.crc32(data)) for key, data in texts])
+    digests = [(key, len(data) + 8, zlib.crc32(data)) for key, data in texts]
+    assert_same(placed.select("doc_id", "size", "text_crc32"), digests)
     assert_gapless(placed)
     moves = set(plain_rows(placed.select("shard", "grown_shard")))
     assert {shard for shard, _ in moves} == set(range(24))

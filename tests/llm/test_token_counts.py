@@ -67,7 +67,8 @@ def test_a_batch_counts_once_even_if_it_first_crashed(rollup, commit, vocabulari
         patch.setattr(Folder, "create_text", lambda *_: 1 / 0)
         commit("first", insert=CORPUS[:2])
     assert_same(rollup.totals(), [])
-    sent = [commit(name, insert=rows) for name, rows in 2 * [("first", CORPUS[:2]), ("empty", []), ("last", CORPUS[2:3])]]
+    batches = [("first", CORPUS[:2]), ("empty", []), ("last", CORPUS[2:3])]
+    sent = [commit(name, insert=rows) for name, rows in 2 * batches]
     assert sent == [True] * 3 + [False] * 3 and rollup.batch_ids() == ["first", "empty", "last"]
     assert_same(rollup.totals(), counted_afresh(CORPUS[:3], vocabularies[2:]))
 

@@ -93,7 +93,8 @@ def test_the_sample_keeps_to_its_bounds(spark):
     rows = documents(spark, [*training_rows(), (500, LONG_TEXT)])
     labels = rows.selectExpr("doc_id", "doc_id % 5 = 0 AS label")
     assert toxicity._sample(rows, labels, 20, 10**9).count() == 20
-    assert 8000 < sum(len(row.text.encode()) for row in toxicity._sample(rows, labels, 1000, 10_000).collect()) <= 10_000
+    sample = toxicity._sample(rows, labels, 1000, 10_000).collect()
+    assert 8000 < sum(len(row.text.encode()) for row in sample) <= 10_000
 
 
 def test_held_out_documents_are_ranked_well_and_their_labels_unused(spark, sample_dir, tmp_path):

@@ -77,7 +77,7 @@ def _words() -> Column:
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each distinct ``window`` as text, with its ``length`` in words, its ``hash`` and the ``item_ids`` that have it."""
+    """Each distinct ``window`` as text, with its ``length`` in words, its ``hash`` and its ``item_ids``."""
     return (
         benchmark.select("item_id", _words().alias("words"))
         .where("size(words) > 0")

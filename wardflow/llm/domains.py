@@ -85,7 +85,8 @@ def domain_posteriors(documents: DataFrame, classifier: DomainClassifier) -> Dat
         .selectExpr("*", "uses div n_rows AS n_tokens")
         .select(*facts, F.array(*scores).cast("array<double>").alias("scores"))
         .selectExpr(*facts, "transform(scores, score -> exp(score - array_max(scores))) AS odds")
-        .selectExpr(*facts, "transform(odds, one -> one / aggregate(odds, 0D, (sum, next) -> sum + next)) AS posteriors")
+        .selectExpr("*", "aggregate(odds, 0D, (sum, one) -> sum + one) AS total")
+        .selectExpr(*facts, "transform(odds, one -> one / total) AS posteriors")
     )
 
 

@@ -47,7 +47,11 @@ def duplicate_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     A line of ``n`` characters has about ``n ** max_edits`` variants, so more than one edit suits short lines only.
     """
     return _duplicates(texts_of(documents), max_edits, min_chars).selectExpr(
-        "place.doc_id", "place.line_no", "earlier.doc_id AS earlier_doc_id", "earlier.line_no AS earlier_line_no", "edits"
+        "place.doc_id",
+        "place.line_no",
+        "earlier.doc_id AS earlier_doc_id",
+        "earlier.line_no AS earlier_line_no",
+        "edits",
     )
 
 
@@ -117,7 +121,7 @@ def _part_keys(max_edits: int) -> Iterator[str]:
 
 
 def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The text of each distinct ``line`` that shares a part with another, and a ``rank`` in the order of its ``place``."""
+    """Each distinct ``line`` that shares a part with another, and a ``rank`` in the order of its ``place``."""
     parts = distinct.selectExpr("first", "explode(array_distinct(parts)) AS part")
     shared = settle(parts.groupBy("part").count().where("count > 1").select("part"), "shared-parts")
     wanted = (
@@ -137,7 +141,7 @@ def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def _earliest_neighbours(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """For the ``line_key`` of suspects: verified ``earlier`` neighbours, the earliest among them, and their ``edits``."""
+    """Verified ``earlier`` neighbours of each ``line_key``, always with the earliest, and their ``edits``."""
     emit = partial(_emit_variants, max_edits=max_edits, schema=arrow_schema(_VARIANTS))
     variants = settle(suspects.select("rank", "line").mapInArrow(emit, _VARIANTS), "variants")
     met = variants.groupBy("variant").agg(F.expr("min(rank) < max(rank) AS met")).where("met").select("variant")

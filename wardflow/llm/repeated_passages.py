@@ -122,7 +122,8 @@ def _spans(documents: DataFrame, length: int, shard_bytes: int, windows_per_merg
         .sortWithinPartitions("anchor", "part")
         .mapInArrow(partial(_merge_across_shards, length=length, schema=arrow_schema(_SPANS)), _SPANS)
     )
-    return settle(_united(findings.where("excerpt IS NULL").select(*across_shards.columns).union(across_shards)), "spans")
+    within_shards = findings.where("excerpt IS NULL").select(across_shards.columns)
+    return settle(_united(within_shards.union(across_shards)), "spans")
 
 
 def _pieces(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
