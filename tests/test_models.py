@@ -191,11 +191,13 @@ def test_linkage_agrees_with_reviews_that_it_has_not_seen(spark, warehouse, samp
     linked = linkage.link_patients(warehouse, records, Run(), reviews.where(f"NOT {is_held_out}"))
     person = dict(rows_of(linked.select("patient_id", "person_id")))
     held_out = rows_of(reviews.where(is_held_out).select("patient_id", "other_patient_id", "same_person"))
-    outcomes = Counter((person[one] == person[other], same) for one, other, same in held_out if {one, other} <= person.keys())
-    assert outcomes[True, True] >= 0.9 * (outcomes[True, True] + outcomes[True, False])
-    assert outcomes[True, True] >= 0.8 * (outcomes[True, True] + outcomes[False, True])
+    known = [(one, other, same) for one, other, same in held_out if {one, other} <= person.keys()]
+    verdicts = Counter((person[one] == person[other], same) for one, other, same in known)
+    assert verdicts[True, True] >= 0.9 * (verdicts[True, True] + verdicts[True, False])
+    assert verdicts[True, True] >= 0.8 * (verdicts[True, True] + verdicts[False, True])
 
 
 def test_branch_linkage_covers_both_registers(spark, data_dir):
-    expected = [(row["patient_id"],) for name in ("patients", "branch_patients") for row in read_records(data_dir, name)]
+    records = read_records(data_dir, "patients") + read_records(data_dir, "branch_patients")
+    expected = [(row["patient_id"],) for row in records]
     assert_rows(learning.branch_patient_linkage(spark, data_dir).select("patient_id"), expected)

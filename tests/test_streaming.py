@@ -117,7 +117,8 @@ def test_late_keys_cost_a_row_each_however_long_the_history(spark, warehouse, tm
 
     table = warehouse.silver_table("appointments")
     assert [batch.facts["rows"] for batch in table.batches()[1:]] == [20] + [20, 1] * 9 and not table.superseded()
-    assert_rows(table.read().select("appointment_id", "row_no"), [(0, 91), *((key, 1000 + key) for key in range(1, 200))])
+    expected = [(0, 91), *((key, 1000 + key) for key in range(1, 200))]
+    assert_rows(table.read().select("appointment_id", "row_no"), expected)
 
 
 def test_a_paced_stream_opens_only_the_marks_of_its_own_months(spark, tmp_path, monkeypatch):

@@ -1,7 +1,6 @@
 """Profiles of untyped and incomplete tables, against numpy."""
 
 import math
-from collections import Counter
 
 import numpy as np
 
@@ -37,21 +36,24 @@ def test_both_reports(spark, data_dir, caplog):
 
         def rows(query):
             visits = "SELECT row_no AS appointment_id, appointment_date, r.status FROM typed_appointments"
-            return connection.sql(f"WITH {cleaning_sql.TYPED_ROWS}, appointments AS ({visits}) FROM ({query})").fetchall()
+            tables = f"{cleaning_sql.TYPED_ROWS}, appointments AS ({visits})"
+            return connection.sql(f"WITH {tables} FROM ({query})").fetchall()
 
         bills = rows("SELECT payment_method, if(isfinite(number), number, NULL) FROM typed_billing")
         amounts = [amount for _, amount in bills if amount is not None]
-        medicines = rows("SELECT count(medicine) FROM raw_prescriptions GROUP BY prescription_id HAVING count(prescription_id) > 0")
+        by_prescription = rows("SELECT prescription_id, count(medicine) FROM raw_prescriptions GROUP BY ALL")
+        workloads = [count for _, count in rows("SELECT doctor_id, count(*) FROM raw_appointments GROUP BY ALL")]
+        genders = rows("SELECT gender, count(*) FROM raw_patients WHERE gender IS NOT NULL GROUP BY ALL")
         methods = {method for method, _ in bills} - {None}
         charts = {
-            "appointments_per_doctor_box": spread(list(Counter(rows("SELECT doctor_id FROM raw_appointments")).values()))[0],
+            "appointments_per_doctor_box": spread(workloads)[0],
             "amount_box": spread(amounts)[0],
             "amount_outlier_summary": spread(amounts)[1],
             "amount_histogram": binned(amounts, 40),
-            "medicines_per_prescription": binned([10 * count for count, in medicines], 10),
+            "medicines_per_prescription": binned([10 * n for key, n in by_prescription if key is not None], 10),
             "daily_appointments_recent": dict(rows(profiles_sql.RECENT_DAILY_APPOINTMENTS)),
             "status_distribution": dict(rows(profiles_sql.STATUS_COUNTS)),
-            "gender_distribution": dict(rows("SELECT gender, count(gender) AS n FROM raw_patients GROUP BY ALL HAVING n > 0")),
+            "gender_distribution": dict(genders),
             "appointments_by_weekday": {day: count for _, day, count in rows(profiles_sql.WEEKDAY_COUNTS)},
             "billing_by_payment_method": {one: sum(x or 0 for method, x in bills if method == one) for one in methods},
         }

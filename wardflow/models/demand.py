@@ -74,13 +74,14 @@ def _damped_ratio(seen: Column | float, expected: Column | float) -> Column | fl
 
 
 def _volumes() -> list[Column]:
-    """Aggregates: the faded sums of ``evened`` counts that stand for what is ``usual``, ``recent`` and ``by_weekday``."""
+    """Aggregates: faded sums of the ``evened`` counts, for what is ``usual``, ``recent`` and ``by_weekday``."""
 
     def faded(half_life: int, where: str = "true") -> Column:
         return F.expr(f"sum(if({where}, evened * pow(0.5, week / {half_life}), 0))")
 
     by_weekday = F.array(*(faded(USUAL_HALF_LIFE, f"weekday(appointment_date) = {day}") for day in range(7)))
-    return [faded(USUAL_HALF_LIFE).alias("usual"), faded(RECENT_HALF_LIFE).alias("recent"), by_weekday.alias("by_weekday")]
+    usual, recent = faded(USUAL_HALF_LIFE), faded(RECENT_HALF_LIFE)
+    return [usual.alias("usual"), recent.alias("recent"), by_weekday.alias("by_weekday")]
 
 
 def _forecast(daily: DataFrame, start: date, days: int) -> DataFrame:

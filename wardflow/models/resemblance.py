@@ -15,7 +15,14 @@ from wardflow.sources.store import Facts
 
 # Where learning starts: how often each grade is found in two records of one person, and in those of two lookalikes.
 _FIRST_GUESS = {
-    "name": {"same": (50, 4), "near": (25, 8), "initial": (5, 2), "given": (15, 3), "family": (2, 70), "other": (3, 13)},
+    "name": {
+        "same": (50, 4),
+        "near": (25, 8),
+        "initial": (5, 2),
+        "given": (15, 3),
+        "family": (2, 70),
+        "other": (3, 13),
+    },
     "dob": {"same": (70, 15), "swapped": (10, 0.2), "near": (10, 3), "decade": (8, 22), "other": (2, 60)},
     "phone": {"same": (60, 85), "near": (8, 1), "other": (32, 14)},
     "gender": {"same": (93, 50), "other": (7, 50)},

@@ -126,7 +126,8 @@ def _write_records(spark: SparkSession, file: str, name: str, origin: dict[str,
         F.expr("count(checksum) AS parts"),
         combined_checksum("checksum").alias("checksum"),
     )
-    rows.where("is_record").withColumns({**origin, "record_no": F.col("number")}).to(_SECTIONS[name]).write.parquet(path)
+    records = rows.where("is_record").withColumns({**origin, "record_no": F.col("number")})
+    records.to(_SECTIONS[name]).write.parquet(path)
     if seen.get["faults"] or not seen.get["parts"]:
         log.warning("Refused %s: no usable header, or a record with surplus fields or without its row_no", file)
         return {"file_status": FAILED, "row_count": 0, "checksum": seen.get["checksum"]}

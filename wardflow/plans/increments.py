@@ -55,7 +55,9 @@ def _completions(role: str) -> Callable[[DataFrame], DataFrame]:
 _THROUGH_PARENTS = {
     "revenue_by_department": _Path("billing", PAID, "doctor", _amounts("total_revenue", "department")),
     "revenue_monthly": _Path("billing", PAID, "appointment", _amounts("total_revenue", "month_year")),
-    "outstanding_revenue": _Path("billing", PENDING, "patient", _amounts("pending_amount", "patient_id", "patient_name")),
+    "outstanding_revenue": _Path(
+        "billing", PENDING, "patient", _amounts("pending_amount", "patient_id", "patient_name")
+    ),
     "appointment_utilization_doctor": _Path("appointments", "true", "doctor", _completions("doctor")),
     "appointment_utilization_patient": _Path("appointments", "true", "patient", _completions("patient")),
 }
@@ -91,13 +93,17 @@ def with_parents(table: str, owed: DataFrame, silver: Tables) -> DataFrame:
 def still_waiting(table: str, placed: DataFrame) -> DataFrame:
     """The rows of :func:`with_parents` that some mart cannot count yet."""
     unknown = " ".join(
-        f"WHEN '{name}' THEN has_{path.parent} IS NULL" for name, path in _THROUGH_PARENTS.items() if path.table == table
+        f"WHEN '{name}' THEN has_{path.parent} IS NULL"
+        for name, path in _THROUGH_PARENTS.items()
+        if path.table == table
     )
     owed = placed.selectExpr(*schemas.SILVER[table].names, f"filter(owed_to, to -> CASE to {unknown} END) AS owed_to")
     return owed.where("size(owed_to) > 0")
 
 
-def updated_mart(mart: Mart, stored: DataFrame, added: Tables, placed: Tables, silver: Tables, today: date) -> DataFrame:
+def updated_mart(
+    mart: Mart, stored: DataFrame, added: Tables, placed: Tables, silver: Tables, today: date
+) -> DataFrame:
     """The ``stored`` mart plus its change if it can be added to, or else rebuilt from ``silver``.
 
     ``added`` are the new rows of each table, and ``placed`` the new and the waiting ones :func:`with_parents`.

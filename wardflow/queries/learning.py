@@ -44,6 +44,6 @@ def fuzzy_patient_linkage(spark: SparkSession, data_dir: str, today: date = AS_O
 
 
 def branch_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the person behind each record of the main and the branch register, with weights taught by clerks' reviews."""
+    """Find the person behind each record of the main and the branch register, learning from clerks' reviews."""
     records = read_table(spark, data_dir, "patients").union(read_table(spark, data_dir, "branch_patients"))
     return linkage.link_patients(empty_warehouse(spark), records, Run(), read_table(spark, data_dir, "patient_reviews"))

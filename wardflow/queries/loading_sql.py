@@ -114,7 +114,8 @@ records AS (
     SELECT *, row(name, gender, dob, city, contact_no) AS details FROM (
         FROM patients UNION ALL BY NAME
         SELECT {", ".join(_COLUMNS["patients"])}, received_at, row_no FROM outcome_patients WHERE error_reason IS NULL)
-    QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY patient_id ORDER BY received_at NULLS FIRST, row_no))
+    QUALIFY details IS DISTINCT FROM
+            lag(details) OVER (PARTITION BY patient_id ORDER BY received_at NULLS FIRST, row_no))
 SELECT patient_id, (row_number() OVER arrival)::INT AS version_no, name, gender, dob, city, contact_no,
        received_at AS valid_from, lead(received_at) OVER arrival AS valid_to, valid_to IS NULL AS is_current
 FROM records WINDOW arrival AS (PARTITION BY patient_id ORDER BY received_at NULLS FIRST, row_no)

@@ -41,7 +41,7 @@ def literal_path(path: str) -> str:
 
 
 def read_moderate_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The files at ``paths`` as single pieces, with their ``modificationTime``. Empty and large ones are passed over."""
+    """The files at ``paths`` that are neither empty nor large, as single pieces with their ``modificationTime``."""
     files = spark.read.format("binaryFile").schema(WHOLE_FILES).load(paths)
     return files.where(F.col("length") <= largest_whole_file(spark)).withColumns(
         {"piece_no": F.expr("0L"), "content": F.expr("string(content)"), "checksum": F.md5("content")}
