@@ -10,8 +10,9 @@ import zlib
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, assert_same, plain_rows, read_rows, with_clashing_columns
-from wardflow.llm.derivatives import build_derivatives, write_derivatives
-from wardflow.llm.web_archives import format_record, parse_message, read_archives, write_archives
+from wardflow.llm.derivatives import build_derivatives, derivatives_of, write_derivatives
+from wardflow.llm.responses import read_responses
+from wardflow.llm.web_archives import parse_message, read_archives, write_archives
 from wardflow.llm.web_pages import read_html
 
 PAGE = """<!DOCTYPE html><html><head><title> Caf&eacute;
@@ -26,6 +27,11 @@ def sha1(content):
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def format_record(fields, block):
+    head = "".join(f"{name}: {value}\r\n" for name, value in fields if value)
+    return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
 def response(body, *headers, **fields):
     block = "\r\n".join(["HTTP/1.1 200 OK", *headers, "", ""]).encode() + body
     standard = {
@@ -69,8 +75,8 @@ def test_derivatives_are_linked_and_keep_the_sources_headers_and_digests(spark):
     assert converted["WARC-Metadata-Record-ID"] == about["WARC-Record-ID"]
 
     described = json.loads(description)
-    assert dict(described["warc"]["fields"]) == source_fields
-    assert [": ".join(field) for field in described["http"]["fields"]] == [*headers[:3], "X-Folded: one two"]
+    assert {field["name"]: field["value"] for field in described["warc"]["fields"]} == source_fields
+    assert [": ".join(field.values()) for field in described["http"]["fields"]] == [*headers[:3], "X-Folded: one two"]
     assert described["block"]["intact"] and described["payload"]["intact"]
     assert described["page"] == {"title": "Café menu", "links": [{"url": "/next?a=1&copy=2", "text": "Next page"}]}
     assert text.decode() == TEXT
@@ -91,6 +97,7 @@ def test_codings_damage_and_odd_records(spark):
         (response(page, Block_Digest=None, Payload_Digest=f"SHA-256:{hashlib.sha256(page).hexdigest()}"), None, TEXT),
         (response(page, **no_fields), None, TEXT),
         (response(b" <b>\xff\n", "Content-Type: text/plain"), None, " <b>�\n"),
+        (response(b"+2AA-", "Content-Type: text/plain; charset=utf-7"), None, "?"),
         (response(b""), None, ""),
         (response(f"<p>{LONG_TEXT}".encode()), None, LONG_TEXT),
         (response(b"\x89PNG", "Content-Type: image/png"), None, None),
@@ -116,6 +123,12 @@ def test_a_repeated_response_gives_the_same_bytes_and_an_empty_table_none(spark)
     assert_same(build_derivatives(records(spark, [])), [])
 
 
+def test_responses_can_be_filtered_before_they_are_converted(spark):
+    missing = response(b"gone").replace(b"200 OK", b"404 No")
+    found = read_responses(records(spark, [missing, response(b"here")])).where("http.status = 200")
+    assert [opened(row.record)[1] for row in derivatives_of(found).collect()][1:] == [b"here"]
+
+
 @pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<a b='c' ", "<!--", "<script>", "<!", "<a href=x>", "&#1111"])
 def test_broken_markup_takes_no_quadratic_time(piece):
     began = time.process_time()

@@ -7,58 +7,75 @@ writes the same bytes. Every response is converted where it is read, without a s
 
 from __future__ import annotations
 
-import json
-import re
-import uuid
-from collections.abc import Iterator
+from string import ascii_uppercase, digits
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardflow.llm.arrays import blocks
-from wardflow.llm.frames import arrow_schema, settle
-from wardflow.llm.web_archives import (
-    RECORD_END,
-    Message,
-    declared_length,
-    digest,
-    digest_matches,
-    format_record,
-    parse_message,
-    write_archives,
-)
-from wardflow.llm.web_pages import Page, decoded, read_html, unpacked, without_chunking
-
-COLUMNS = """warc_type string, record_id string, refers_to string, target_uri string, source_date string,
-    source_block_digest string, source_payload_digest string, block_digest string, problem string, record binary"""
-
-# Every record must have a date. This one stands in when the response has none.
-_NO_DATE = "1970-01-01T00:00:00Z"
-_HTML_TYPES = ("text/html", "application/xhtml+xml", "")
-_STATUS_LINE = re.compile(r"HTTP/\S+ +([0-9]{3})\b")
+from wardflow.llm.frames import settle
+from wardflow.llm.responses import read_responses
+from wardflow.llm.web_archives import write_archives
+
+# The header of a derivative, as SQL for each field. A null leaves the field out, but every record needs a date.
+_HEADER = {
+    "WARC-Type": "warc_type",
+    "WARC-Record-ID": "record_id",
+    "WARC-Date": "coalesce(source_date, '1970-01-01T00:00:00Z')",
+    "WARC-Target-URI": "target_uri",
+    "WARC-Refers-To": "refers_to",
+    "WARC-Concurrent-To": "nullif(conversion_id, record_id)",
+    "WARC-Metadata-Record-ID": "nullif(metadata_id, record_id)",
+    "WARC-Source-Block-Digest": "source_block_digest",
+    "WARC-Source-Payload-Digest": "source_payload_digest",
+    "WARC-Block-Digest": "block_digest",
+    "Content-Type": "if(warc_type = 'metadata', 'application/json', 'text/plain; charset=utf-8')",
+    "Content-Length": "octet_length(content)",
+}
 
 
 def build_derivatives(records: DataFrame) -> DataFrame:
     """A ``metadata`` and a ``conversion`` row, with the new ``record``, for each response in the column ``record``.
 
-    The metadata is JSON: all WARC and HTTP header fields in their order, the digests and whether they hold, and
-    the page's title and links. The conversion is the whole text in UTF-8, and is left out for payloads that are
-    neither HTML nor plain text. Digests and ids that a response lacks are computed from its bytes.
+    The metadata is JSON: all WARC and HTTP header fields, the digests and whether they hold, and the page's title
+    and links. The conversion is the whole text in UTF-8, and is left out if the payload has none.
 
-    ``problem`` is null, or says that the response is ``truncated``, is ``not_http``, has a ``wrong_digest`` or is
-    ``undecodable``; what can be read of it is still converted. A null value, or one that is no record, gives one
-    row with only the problem ``not_warc``. Other types of record give nothing. An empty page gives an empty text,
-    a repeated response the same rows again, and an empty table none. Other columns are not read.
+    A damaged response is converted as far as it can be read, and has a ``problem`` as in ``read_responses``.
+    A null value, or one that is no record, gives one row with nothing but its problem. Other types of record give
+    nothing. An empty page gives an empty text, a repeated response the same rows again, and an empty table none.
+    Other columns are not read.
     """
-    schema = arrow_schema(COLUMNS)
-
-    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["record"]):
-                contents = batch["record"][block].to_pylist()
-                yield pa.RecordBatch.from_pylist([row for content in contents for row in _derive(content)], schema)
-
-    return records.selectExpr("binary(record) AS record").mapInArrow(derive, COLUMNS)
+    return derivatives_of(read_responses(records))
+
+
+def derivatives_of(responses: DataFrame) -> DataFrame:
+    """Like :func:`build_derivatives`, for rows of ``read_responses``, such as only those with status 200."""
+    page = "if(page IS NULL, NULL, struct(page.title, page.links)) AS page"
+    description = f"to_json(struct(warc, http, block, payload, {page}, problem), map('ignoreNullFields', 'false'))"
+    both = f"""array(
+        struct('metadata' AS warc_type, metadata_id AS record_id, {description} AS content),
+        struct('conversion' AS warc_type, conversion_id AS record_id, page.text AS content))"""
+    header = ", ".join(f"'{name}: ' || {value}" for name, value in _HEADER.items())
+    about = ["refers_to", "target_uri", "source_date", "source_block_digest", "source_payload_digest"]
+    return (
+        responses.withColumnsRenamed({"record_id": "declared_id", "date": "source_date"})
+        .selectExpr(
+            "*",
+            f"coalesce(declared_id, {_derived_id('response', 'to_json(warc)')}) AS refers_to",
+            "block.digest AS source_block_digest",
+            "payload.digest AS source_payload_digest",
+        )
+        .selectExpr(
+            "*",
+            f"{_derived_id('metadata', 'refers_to')} AS metadata_id",
+            f"if(page IS NULL, NULL, {_derived_id('conversion', 'refers_to')}) AS conversion_id",
+        )
+        .selectExpr("*", f"inline_outer(slice({both}, 1, int(warc IS NOT NULL) + int(page IS NOT NULL)))")
+        .selectExpr("*", "sha1(content) AS sha1")
+        .selectExpr("*", f"'sha1:' || {_in_base_32('sha1')} AS block_digest")
+        .selectExpr(
+            *("warc_type", "record_id", *about, "block_digest", "problem"),
+            rf"binary(concat_ws('\r\n', 'WARC/1.1', {header}) || '\r\n\r\n' || content || '\r\n\r\n') AS record",
+        )
+    )
 
 
 def write_derivatives(records: DataFrame, path: str) -> DataFrame:
@@ -69,104 +86,13 @@ def write_derivatives(records: DataFrame, path: str) -> DataFrame:
     return derivatives.drop("record")
 
 
-def _derive(content: bytes | None) -> list[dict]:
-    record = parse_message(content or b"")
-    if not record.first_line.startswith("WARC/"):
-        return [{"problem": "not_warc"}]
-    fields = record.by_name()
-    return _Response(record, fields).derivatives() if fields.get("warc-type", "").lower() == "response" else []
-
-
-class _Response:
-    """One response record, read down to its page."""
-
-    def __init__(self, record: Message, fields: dict[str, str]):
-        self.record, self.fields = record, fields
-        length = declared_length(fields)
-        complete = length is not None and length <= len(record.body)
-        self.block = record.body[:length] if complete else record.body.removesuffix(RECORD_END)
-
-        self.http = parse_message(self.block)
-        self.status = _STATUS_LINE.match(self.http.first_line)
-        if not self.status:
-            self.http = Message("", [], self.block)
-        headers = self.http.by_name()
-        chunked = "chunked" in headers.get("transfer-encoding", "").lower()
-        self.payload = without_chunking(self.http.body) if chunked else self.http.body
-        content = unpacked(self.payload, headers.get("content-encoding", "").lower())
-        self.page = _page(content, headers.get("content-type", "")) if self.status and content is not None else None
-
-        block_digest, payload_digest = fields.get("warc-block-digest"), fields.get("warc-payload-digest")
-        self.block_digest, self.payload_digest = block_digest or digest(self.block), payload_digest or digest(self.payload)
-        self.block_intact = digest_matches(block_digest, self.block)
-        # Some crawlers take the payload's digest before they remove the chunking.
-        self.payload_intact = digest_matches(payload_digest, self.payload) or digest_matches(payload_digest, self.http.body)
-        problems = {
-            "truncated": (length or 0) > len(self.block) or "warc-truncated" in fields,
-            "not_http": not self.status,
-            "wrong_digest": False in (self.block_intact, self.payload_intact),
-            "undecodable": content is None,
-        }
-        self.problem = next((name for name, found in problems.items() if found), None)
-        self.id = fields.get("warc-record-id") or _derived_id(f"{record.fields} {digest(self.block)}")
-
-    def derivatives(self) -> list[dict]:
-        """The metadata row and, if there is a page, the conversion row."""
-        metadata_id = _derived_id(f"metadata {self.id} {self.block_digest}")
-        text_id = _derived_id(f"conversion {self.id} {self.block_digest}") if self.page else None
-        description = json.dumps(self._description(), ensure_ascii=False, separators=(",", ":"))
-        rows = [self._row("metadata", metadata_id, ("WARC-Concurrent-To", text_id), "application/json", description)]
-        if self.page:
-            link = ("WARC-Metadata-Record-ID", metadata_id)
-            rows.append(self._row("conversion", text_id, link, "text/plain; charset=utf-8", self.page.text))
-        return rows
-
-    def _description(self) -> dict:
-        return {
-            "warc": {"version": self.record.first_line, "fields": self.record.fields},
-            "http": self.status
-            and {"status_line": self.http.first_line, "status": int(self.status[1]), "fields": self.http.fields},
-            "block": {"length": len(self.block), "digest": self.block_digest, "intact": self.block_intact},
-            "payload": {"length": len(self.payload), "digest": self.payload_digest, "intact": self.payload_intact},
-            "page": self.page and {"title": self.page.title, "links": self.page.links},
-            "problem": self.problem,
-        }
-
-    def _row(self, kind: str, record_id: str, sibling: tuple[str, str | None], content_type: str, text: str) -> dict:
-        block = text.encode(errors="replace")
-        address, date, block_digest = self.fields.get("warc-target-uri"), self.fields.get("warc-date"), digest(block)
-        header = [
-            ("WARC-Type", kind),
-            ("WARC-Record-ID", record_id),
-            ("WARC-Date", date or _NO_DATE),
-            ("WARC-Target-URI", address),
-            ("WARC-Refers-To", self.id),
-            sibling,
-            ("WARC-Source-Block-Digest", self.block_digest),
-            ("WARC-Source-Payload-Digest", self.payload_digest),
-            ("WARC-Block-Digest", block_digest),
-            ("Content-Type", content_type),
-        ]
-        return {
-            "warc_type": kind,
-            "record_id": record_id,
-            "refers_to": self.id,
-            "target_uri": address,
-            "source_date": date,
-            "source_block_digest": self.block_digest,
-            "source_payload_digest": self.payload_digest,
-            "block_digest": block_digest,
-            "problem": self.problem,
-            "record": format_record(header, block),
-        }
-
-
-def _page(content: bytes, content_type: str) -> Page | None:
-    media_type = content_type.partition(";")[0].strip().lower()
-    if media_type in _HTML_TYPES:
-        return read_html(decoded(content, content_type))
-    return Page(None, decoded(content, content_type), []) if media_type == "text/plain" else None
-
-
-def _derived_id(name: str) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
+def _derived_id(kind: str, name: str) -> str:
+    """SQL for a record id: a UUID of the custom version 8, from a hash of ``name`` and the response's digest."""
+    hashed = f"md5(concat('{kind}', {name}, block.digest))"
+    return f"regexp_replace({hashed}, '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.*)', '<urn:uuid:$1-$2-8$3-8$4-$5>')"
+
+
+def _in_base_32(sha1: str) -> str:
+    """SQL that rewrites 40 hexadecimal digits in the base 32 of RFC 4648, ten digits at a time."""
+    groups = ", ".join(f"lpad(conv(substr({sha1}, {start}, 10), 16, 32), 8, '0')" for start in range(1, 41, 10))
+    return f"translate(concat({groups}), '{digits}{ascii_uppercase[:22]}', '{ascii_uppercase}234567')"

@@ -66,12 +66,21 @@ def unpacked(payload: bytes, coding: str) -> bytes | None:
     return None
 
 
-def decoded(content: bytes, content_type: str) -> str:
+def read_page(content: bytes, content_type: str) -> Page | None:
+    """The page in an HTML or plain-text payload; None for other types. Without a type it is taken for HTML."""
+    media_type = content_type.partition(";")[0].strip().lower()
+    if media_type in ("text/html", "application/xhtml+xml", ""):
+        return read_html(_decoded(content, content_type))
+    return Page(None, _decoded(content, content_type), []) if media_type == "text/plain" else None
+
+
+def _decoded(content: bytes, content_type: str) -> str:
     """Text by its byte-order mark, else the charset of its HTTP header, else that of its first bytes, else UTF-8."""
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
     for name in marked or _CHARSET.findall(f"{content_type} {content[:1024].decode('latin-1')}"):
         try:
-            return content.decode(name, "replace")
+            # A few charsets can yield lone surrogates, which UTF-8 cannot hold.
+            return content.decode(name, "replace").encode(errors="replace").decode()
         except (LookupError, UnicodeError):
             continue
     return content.decode(errors="replace")
