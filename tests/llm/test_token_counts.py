@@ -52,6 +52,13 @@ def test_each_kind_of_file_counts_plain_text(vocabularies):
     assert len({vocabulary.version for vocabulary in vocabularies}) == 3
 
 
+def test_very_long_white_space_is_counted_exactly(vocabularies):
+    ranks, tokenizer, _ = (vocabulary.counter() for vocabulary in vocabularies)
+    text = "one" + "\n" * 100_003 + " two\x1c" + " \n\n" * 40_000 + "three" + "\n" * 100_001
+    assert ranks(text) == tokenizer(text)
+    assert ranks(" " * 2_000_000 + "x") == 2_000_000
+
+
 def test_inserts_deletes_and_revisions(rollup, commit, vocabularies):
     revised, added = ("web", "fr", prose(4, 7)), ("news", "en", prose(5, 9))
     commit("first", vocabularies, insert=CORPUS)

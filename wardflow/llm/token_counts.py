@@ -10,6 +10,8 @@ import base64
 import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
+from itertools import cycle
 from pathlib import Path
 from typing import NamedTuple
 
@@ -35,6 +37,10 @@ MAX_VOCABULARY_BYTES = 64 * 2**20
 # How byte-level vocabularies of the .tiktoken kind split a text before merging its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A run of white space that the pattern takes as one piece, but that is too long for the tokenizer's matcher.
+_LONG_RUN = 100_000
+_LONG_SPACE = re.compile(rf"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{{{_LONG_RUN},}})(?![\S\x1c-\x1f])")
+
 
 class Vocabulary(NamedTuple):
     """A tokenizer's file. Its ``version`` is its name and a hash of its ``content``, so no two are ever mixed up."""
@@ -46,9 +52,7 @@ class Vocabulary(NamedTuple):
     def counter(self) -> Callable[[str], int]:
         """A function that counts a text's tokens. None is added, and special tokens' names are ordinary text."""
         if self.kind == ".tiktoken":
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.content.splitlines())}
-            encoding = tiktoken.Encoding(self.version, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-            return lambda text: len(encoding.encode_ordinary(text))
+            return _rank_file_counter(self.content)
         if self.kind == ".model":
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             return lambda text: len(processor.encode(text))
@@ -59,6 +63,21 @@ class Vocabulary(NamedTuple):
         return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
 
 
+def _rank_file_counter(content: bytes) -> Callable[[str], int]:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+    @cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def count(text: str) -> int:
+        parts = _LONG_SPACE.split(text) if len(text) >= _LONG_RUN else [text]
+        patterns = cycle([SPLIT_PATTERN, r"\s+"])
+        return sum(len(encoding(pattern).encode_ordinary(part)) for part, pattern in zip(parts, patterns))
+
+    return count
+
+
 def read_vocabulary(path: str | Path) -> Vocabulary:
     """Load a ``.tiktoken`` rank file, a ``.json`` tokenizer or a SentencePiece ``.model``. Executors need no copy."""
     path = Path(path)
