@@ -39,7 +39,7 @@ from wardflow.llm.arrays import (
     rows_as_binaries,
     runs,
 )
-from wardflow.llm.frames import IDENTITY, arrow_schema, beside, settle, texts_of, unused_name
+from wardflow.llm.frames import IDENTITY, arrow_schema, beside, settle, texts_of
 from wardflow.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from wardflow.operators.joins import lookup
 
@@ -70,14 +70,13 @@ def repeated_passages(
     texts have no bytes. The last two parameters size the tasks and do not affect the result.
     """
     joined, cut = beside(texts_of(documents), _spans(documents, length, shard_bytes, windows_per_merge))
-    return joined.selectExpr(
-        "doc_id", "binary(coalesce(text, '')) AS bytes", f"coalesce({cut}.spans, array()) AS spans"
-    ).selectExpr(
+    found = joined.selectExpr("doc_id", "coalesce(text, '') AS text", f"coalesce({cut}.spans, array()) AS spans")
+    return found.selectExpr(
         "doc_id",
-        "bigint(length(bytes)) AS n_bytes",
+        "bigint(octet_length(text)) AS n_bytes",
         "spans",
         "aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed",
-        f"binary(array_join({_between('spans', 'bytes')}, '')) AS kept",
+        f"binary(array_join({_between('spans')}, '')) AS kept",
     )
 
 
@@ -87,16 +86,21 @@ def cut_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFra
     A character that a span cuts in two goes too, so the text stays valid. Null texts stay null.
     """
     joined, cut = beside(documents, _spans(documents, length, SHARD_BYTES, WINDOWS_PER_MERGE))
-    data = unused_name(joined, "bytes")
-    whole = f"transform({_between(f'{cut}.spans', data)}, kept -> btrim(make_valid_utf8(kept), '�'))"
-    text = F.expr(f"if({cut} IS NULL, text, array_join({whole}, ''))")
-    return joined.withColumn(data, F.expr("binary(text)")).withColumn("text", text).drop(cut, data)
+    whole = f"transform({_between(f'{cut}.spans')}, kept -> btrim(make_valid_utf8(kept), '\N{REPLACEMENT CHARACTER}'))"
+    return joined.withColumn("text", F.expr(f"if({cut} IS NULL, text, array_join({whole}, ''))")).drop(cut)
 
 
-def _between(spans: str, data: str) -> str:
-    """SQL for the stretches of the bytes ``data`` that ``spans`` leave."""
-    return f"""zip_with(array_prepend({spans}.end, 0), array_append({spans}.start, length({data})),
-                        (start, end) -> string(substring({data}, start + 1, end - start)))"""
+def _between(spans: str) -> str:
+    """SQL for the stretches of ``text`` that ``spans`` leave."""
+    return _with_bytes(
+        f"""zip_with(array_prepend({spans}.end, 0), array_append({spans}.start, octet_length(text)),
+                     (start, end) -> string(substring(bytes, start + 1, end - start)))"""
+    )
+
+
+def _with_bytes(sql: str) -> str:
+    """SQL in which ``bytes`` are those of ``text``. A binary column would be copied whole each time it is used."""
+    return f"transform(array(binary(text)), bytes -> {sql})[0]"
 
 
 def _spans(documents: DataFrame, length: int, shard_bytes: int, windows_per_merge: int) -> DataFrame:
@@ -144,16 +148,16 @@ def _pieces(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         OR s[i].start div {LONGEST_SEGMENT} != s[i - 1].start div {LONGEST_SEGMENT}"""
     in_pieces = "transform(cuts, (cut, i) -> slice(s, cut + 1, coalesce(get(cuts, i + 1), size(s)) - cut))"
     size = f"aggregate(segments.windows, {length - 1}, (sum, windows) -> sum + windows)"
+    content = f"substring(bytes, segments[0].start + 1, {size}) AS content"
+    pieces = _with_bytes(f"transform({in_pieces}, segments -> struct(segments, {content}))")
     shards = f"ceil(lowest.all_uses * length(content) / {shard_bytes})"
     return (
-        found.selectExpr(*IDENTITY, "binary(text) AS bytes", f"{facts}.s")
+        found.selectExpr(*IDENTITY, "text", f"{facts}.s")
         .selectExpr("*", f"filter(sequence(0, size(s) - 1), i -> {opens_piece}) AS cuts")
-        .selectExpr(*IDENTITY, "bytes", f"explode({in_pieces}) AS segments")
+        .selectExpr(*IDENTITY, f"inline({pieces})")
         .selectExpr(
-            *IDENTITY,
-            "segments",
+            "*",
             "segments[0].start AS start",
-            f"substring(bytes, segments[0].start + 1, {size}) AS content",
             "array_min(transform(segments, one -> struct(one.anchor, one.all_uses))) AS lowest",
         )
         .selectExpr("* EXCEPT (lowest)", f"xxhash64(lowest.anchor, pmod(xxhash64(doc_id, start), {shards})) AS home")
