@@ -70,9 +70,9 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates so that the domains' expected tokens are in proportion to ``weights`` and add up to ``tokens``.
 
-    By default that is the size of the corpus, or less if the scarcest domain could not supply its share at
-    ``max_rate``. A domain without a weight has a target of 0. Weights of domains that the classifier does not
-    know are left out; if none remains, or there are no tokens, the mixture is the corpus as it is. Texts without
+    By default that is the size of the corpus, or less if the scarcest domain's own documents could not supply its
+    share at ``max_rate``. A domain without a weight has a target of 0. Weights of domains that the classifier does
+    not know are left out; if none remains, or there are no tokens, the mixture is the corpus as it is. Texts without
     tokens keep their first rate, and repeated rows each count. Targets that cannot be met, or not within
     ``max_steps``, are approached as far as possible and a warning is logged.
     """
@@ -81,7 +81,7 @@ def fit_mixture(
     domains = classifier.domains
     rates = settle(domain_posteriors(documents, classifier), "posteriors").selectExpr("*", "1D AS rate", "0D AS pace")
     natural = _expected_tokens(rates, len(domains))
-    targets = _targets(natural, [weights.get(domain, 0) for domain in domains], tokens, max_rate)
+    targets = _targets(rates, natural, [weights.get(domain, 0) for domain in domains], tokens, max_rate)
     allowed = tolerance * sum(targets)
 
     expected = ahead = natural
@@ -99,17 +99,22 @@ def fit_mixture(
     return Mixture(rates.drop("pace"), *(dict(zip(domains, totals)) for totals in (natural, targets, expected)))
 
 
-def _expected_tokens(rates: DataFrame, domains: int) -> list[float]:
-    totals = (F.expr(f"coalesce(sum(n_rows * n_tokens * rate * posteriors[{n}]), 0)") for n in range(domains))
-    return list(rates.agg(*totals).first()) if domains else []
+def _expected_tokens(rates: DataFrame, domains: int, power: int = 1) -> list[float]:
+    """Each domain's tokens at the present rates. A ``power`` of 2 discounts its traces in other domains' documents."""
+    memberships = (f"pow(posteriors[{place}], {power})" for place in range(domains))
+    totals = [F.expr(f"coalesce(sum(n_rows * n_tokens * rate * {membership}), 0)") for membership in memberships]
+    return list(rates.agg(*totals).first()) if totals else []
 
 
-def _targets(natural: list[float], weights: list[float], tokens: float | None, max_rate: float) -> list[float]:
+def _targets(
+    rates: DataFrame, natural: list[float], weights: list[float], tokens: float | None, max_rate: float
+) -> list[float]:
     if not sum(weights) or not sum(natural):
         return natural
     shares = [weight / sum(weights) for weight in weights]
     if tokens is None:
-        tokens = min(sum(natural), *(max_rate * size / share for size, share in zip(natural, shares) if share))
+        own = _expected_tokens(rates, len(natural), power=2)
+        tokens = min(sum(natural), *(max_rate * size / share for size, share in zip(own, shares) if share))
     return [tokens * share for share in shares]
 
 
