@@ -30,7 +30,7 @@ def training_rows():
     rng, vocabulary = random.Random(1), prose("vocabulary", 400).split()
     for key in range(300):
         words = rng.choices(vocabulary, k=rng.randint(20, 120)) + rng.choices(INSULTS, k=4 * (key % 5 == 0))
-        yield key, "é ".join(rng.sample(words, len(words))).replace("é ", " é ", 2).replace("é ", " ")
+        yield key, " ".join(rng.sample(words, len(words)))
 
 
 @pytest.fixture(scope="module", params=["document labels", "spans"])
@@ -89,6 +89,14 @@ def test_with_nothing_to_learn_nothing_is_toxic(spark, labels):
     assert_same(toxicity.drop_toxic(rows, tagger), ODD_ROWS)
 
 
+def test_fields_fitted_to_several_shares_average_to_a_good_one(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARE_BYTES", 30_000)
+    rows = documents(spark, list(training_rows()))
+    labels = rows.where("doc_id < 200").selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")
+    kept = toxicity.drop_toxic(rows, toxicity.fit_from_document_labels(rows, labels))
+    assert_same(kept, [row for row in training_rows() if row[0] % 5])
+
+
 def test_the_sample_keeps_to_its_bounds(spark):
     rows = documents(spark, [*training_rows(), (500, LONG_TEXT)])
     labels = rows.selectExpr("doc_id", "doc_id % 5 = 0 AS label")

@@ -46,6 +46,11 @@ def rows_as_binaries(matrix: np.ndarray) -> pa.Array:
     return as_binaries(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize)
 
 
+def as_lists(fields: dict[str, np.ndarray | pa.Array], bounds: np.ndarray) -> pa.Array:
+    """Lists of structs with these ``fields``."""
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.record_batch(fields).to_struct_array())
+
+
 def record_batch(schema: pa.Schema, **columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
     """A batch of the given ``schema``. Columns that are left out are null."""
     size = len(next(iter(columns.values())))

@@ -1,16 +1,21 @@
-"""Forward-backward for a linear-chain conditional random field with two tags (Lafferty, McCallum and Pereira, 2001).
+"""A linear-chain conditional random field with two tags (Lafferty, McCallum and Pereira, 2001).
 
 A tagging scores the sum of the ``scores`` of its tokens tagged 1, plus ``coupling`` for every two neighbours
-tagged 1. With two tags a message is a single number, the odds of tag 1, and passing it along is a fractional
-linear map. Such maps compose, so the chains of all texts are solved at once by repeated pairing, exactly, and
-a very long text costs no more per token than a short one.
+tagged 1. With two tags a forward or backward message is a single number, the odds of tag 1, and passing it along
+is a fractional linear map. Such maps compose, so the chains of all texts are solved at once by repeated pairing,
+exactly, and a very long text costs no more per token than a short one.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
+from wardflow.llm.arrays import changes
+
 _LARGEST_SCORE = 30.0
+_BATCH_TOKENS, _LEAST_STEPS, _LEAST_EPOCHS, _LEARNING_RATE = 50_000, 100, 4, 0.5
 
 
 def marginals(scores: np.ndarray, coupling: float, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -27,6 +32,31 @@ def marginals(scores: np.ndarray, coupling: float, bounds: np.ndarray) -> tuple[
     return (backward + both) / total, both / total
 
 
+def maximise_likelihood(features: np.ndarray, tags: np.ndarray, bounds: np.ndarray, highest_bias: float) -> np.ndarray:
+    """The weights of all features, then the bias and the coupling, that make ``tags`` likely.
+
+    ``features`` has a column of feature numbers per token. It is fitted by AdaGrad on batches of whole texts.
+    The bias alone scores a token of unknown features, of which training has none, so it is given an upper limit.
+    """
+    bias, coupling = features.max() + 1, features.max() + 2
+    weights, squares = np.zeros(coupling + 1), np.full(coupling + 1, 0.01)
+    weights[bias] = highest_bias
+    cuts = np.append(np.flatnonzero(changes(bounds[:-1] // _BATCH_TOKENS)), len(bounds) - 1)
+    batches = [bounds[first : last + 1] for first, last in pairwise(cuts)]
+    for batch in batches * max(_LEAST_EPOCHS, _LEAST_STEPS // len(batches)):
+        present, wanted = features[:, batch[0] : batch[-1]], tags[batch[0] : batch[-1]]
+        chances, pairs = marginals(weights[present].sum(axis=0) + weights[bias], weights[coupling], batch - batch[0])
+        errors = wanted - chances
+        gradient = np.bincount(present.ravel(), np.tile(errors, len(present)), len(weights)).astype(float)
+        gradient[bias] = errors.sum()
+        gradient[coupling] = np.count_nonzero(wanted & np.roll(wanted, 1) & (pairs > 0)) - pairs.sum()
+        moved = np.flatnonzero(gradient)
+        squares[moved] += gradient[moved] ** 2
+        weights[moved] += _LEARNING_RATE * gradient[moved] / np.sqrt(squares[moved])
+        weights[bias] = min(weights[bias], highest_bias)
+    return weights
+
+
 def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Solve ``x[t] = (a[t] * x[t - 1] + b[t]) / (c[t] * x[t - 1] + 1)``, starting from 0."""
     x = b.copy()

@@ -19,7 +19,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +42,7 @@ from wardflow.llm.set_sketch import (
     registers_per_band,
     sketch,
 )
-from wardflow.llm.words import Words, split_words, windows
+from wardflow.llm.words import Words, split_words, window_hashes, windows
 from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import lookup
 
@@ -187,12 +186,7 @@ def _summaries(texts: pa.Array, width: int) -> dict[str, np.ndarray | pa.Array]:
     columns, bounds = windows(words, width)
     distinct = is_first(numbered(owners(bounds), *columns))
     bounds = bounds_of(distinct)[bounds]
-
-    spellings = [*words.vocabulary.to_numpy(zero_copy_only=False), b""]
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    hashes = np.zeros(bounds[-1], np.uint64)
-    for codes in columns:
-        hashes = scrambled(hashes + word_hashes[codes[distinct]])
+    hashes = window_hashes(words, [codes[distinct] for codes in columns])
     set_keys = np.stack([per_list(np.add, terms, bounds) for terms in (hashes, scrambled(hashes))], axis=1)
     return {
         "n_shingles": np.diff(bounds),

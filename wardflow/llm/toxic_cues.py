@@ -9,63 +9,104 @@ specific feature of it is known to be harmless.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from wardflow.llm.arrays import changes, numbered, owners, per_list, scrambled
-from wardflow.llm.words import Words
+from wardflow.llm.arrays import as_lists, bounds_of, is_first, numbered, owners, per_list, scrambled
+from wardflow.llm.frames import settle, text_function
+from wardflow.llm.token_features import PREFIX_LENGTHS, tokenise
+from wardflow.llm.words import window_hashes, windows
 
 _LEAST_ODDS_RATIO = 12
 _LEAST_TEXTS = 1.5
 _MOST_USES_PER_TEXT = 4
 _AMONG_STRONGEST = 0.5
 _GOOD_PART = 0.3
-_FAMILY_HASHES = 4
-
-
-def blamed_tokens(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Whether each token is to blame for its text being ``toxic``.
-
-    ``features`` has a column per spelling, with its most general feature first.
-    """
-    text_of, count = owners(words.bounds), int(features.max(initial=0)) + 1
-    voice = _one_voice_per_family(words, text_of)
-    toxic_texts, toxic_uses, clean_uses, held = np.zeros(count), np.zeros(count), np.zeros(count), []
-    for kind, of_spelling in enumerate(features):
-        is_new = (features[:kind] != of_spelling).all(axis=0)[words.codes]
-        pairs = np.sort(text_of[is_new] * count + of_spelling[words.codes[is_new]])
-        firsts = np.flatnonzero(changes(pairs))
-        text, feature = np.divmod(pairs[firsts], count)
-        uses = voice[text] * np.minimum(np.diff(firsts, append=len(pairs)), _MOST_USES_PER_TEXT)
-        toxic_texts += np.bincount(feature, (voice * toxic)[text], count)
-        toxic_uses += np.bincount(feature, uses * toxic[text], count)
-        clean_uses += np.bincount(feature, uses * ~toxic[text], count)
-        held.append(np.stack([text, feature])[:, toxic[text]].astype(np.int32))
-
-    as_if_toxic = clean_uses * toxic_uses.sum() / max(clean_uses.sum(), 1)
-    excess = toxic_uses - _LEAST_ODDS_RATIO * as_if_toxic
-    strength = np.maximum(excess, 0) * (toxic_texts >= _LEAST_TEXTS)
-    text, feature = np.concatenate([pairs[:, strength[pairs[1]] > 0] for pairs in held], axis=1)
-    strongest = np.zeros(len(toxic))
-    np.maximum.at(strongest, text, strength[feature])
-    leads_in = np.bincount(feature, voice[text] * (strength[feature] >= _AMONG_STRONGEST * strongest[text]), count)
-    is_cue = leads_in >= np.maximum(_GOOD_PART * toxic_texts, _LEAST_TEXTS)
-
-    is_harmless = (excess < 0) & (toxic_uses <= _MOST_USES_PER_TEXT * clean_uses)
-    blamed = np.zeros(features.shape[1], bool)
-    for of_spelling in features:
-        blamed = is_cue[of_spelling] | blamed & ~is_harmless[of_spelling]
-    return blamed[words.codes] & toxic[text_of]
-
-
-def _one_voice_per_family(words: Words, text_of: np.ndarray) -> np.ndarray:
-    """A weight for each text such that near copies count about once. They share a lowest hash of six words."""
-    hashes = np.zeros(len(words.codes), np.uint64)
-    for place in range(6):
-        same_text = np.roll(text_of, -place) == text_of
-        hashes = scrambled(hashes + (np.roll(words.codes, -place) + 1).astype(np.uint64) * same_text)
-    sizes = []
-    for _ in range(_FAMILY_HASHES):
-        hashes = scrambled(hashes)
-        family = numbered(per_list(np.minimum, hashes, words.bounds))
-        sizes.append(np.bincount(family)[family])
-    return 1 / np.max(sizes, axis=0)
+_FAMILY_HASHES, _FAMILY_WORDS = 4, 6
+
+
+def with_blamed_spans(sample: DataFrame) -> DataFrame:
+    """Add the ``spans`` of the tokens to blame to a bounded ``sample`` of ``doc_id``, ``text`` and ``label``."""
+    held = _features_held(sample)
+    counts = held.groupBy("feature").agg(
+        F.expr("sum(if(label, voice, 0)) AS toxic_texts"),
+        F.expr("sum(if(label, voice * uses, 0)) AS toxic_uses"),
+        F.expr("sum(if(label, 0, voice * uses)) AS clean_uses"),
+    )
+    counts = settle(counts, "feature-counts")
+    [scale] = counts.selectExpr("double(coalesce(sum(toxic_uses), 0) / greatest(sum(clean_uses), 1))").first()
+    counts = counts.withColumn("excess", F.col("toxic_uses") - _LEAST_ODDS_RATIO * scale * F.col("clean_uses"))
+
+    cues = _cues(held.where("label"), counts.where(f"excess > 0 AND toxic_texts >= {_LEAST_TEXTS}"))
+    stems = F.array(*(F.left("feature", F.lit(length)) for length in PREFIX_LENGTHS))
+    harmless = counts.where(f"excess < 0 AND toxic_uses <= {_MOST_USES_PER_TEXT} * clean_uses")
+    exceptions = [row.feature for row in harmless.where(F.exists(stems, lambda stem: stem.isin(cues))).collect()]
+
+    spans = "spans array<struct<start: bigint, end: bigint>>"
+    blamed = text_function(partial(_blamed, cues=cues, exceptions=exceptions), spans)
+    return sample.withColumn("spans", blamed(F.when(F.col("label"), F.col("text")))["spans"])
+
+
+def _features_held(sample: DataFrame) -> DataFrame:
+    """The ``uses`` of each ``feature`` in each text. Near copies, which share a lowest hash, share one ``voice``."""
+    describe = text_function(_describe, "held array<struct<feature: string, uses: int>>, family array<bigint>")
+    described = settle(sample.select("doc_id", "label", describe("text").alias("text")), "sample-features")
+    voices = (
+        described.select("doc_id", F.explode("text.family").alias("family"))
+        .withColumn("relatives", F.count("*").over(Window.partitionBy("family")))
+        .groupBy("doc_id")
+        .agg(F.expr("cast(1 / max(relatives) AS decimal(7, 6)) AS voice"))
+    )
+    return described.join(F.broadcast(voices), "doc_id").selectExpr("doc_id", "label", "voice", "inline(text.held)")
+
+
+def _cues(held_by_toxic: DataFrame, suspects: DataFrame) -> list[str]:
+    leads = F.col("excess") >= _AMONG_STRONGEST * F.max("excess").over(Window.partitionBy("doc_id"))
+    cues = (
+        held_by_toxic.join(F.broadcast(suspects), "feature")
+        .withColumn("leads", leads)
+        .groupBy("feature", "toxic_texts")
+        .agg(F.expr("sum(if(leads, voice, 0)) AS leads_in"))
+        .where(f"leads_in >= greatest({_GOOD_PART} * toxic_texts, {_LEAST_TEXTS})")
+    )
+    return [row.feature for row in cues.collect()]
+
+
+def _describe(texts: pa.Array) -> dict[str, pa.Array]:
+    tokens = tokenise(texts)
+    words, coded = tokens.words, tokens.features.dictionary_encode()
+    features = tokens.by_spelling(coded.indices)
+    is_new = (np.diff(features, axis=0, prepend=-1) != 0).T[words.codes]
+    text, feature = np.repeat(owners(words.bounds), is_new.sum(axis=1)), features.T[words.codes][is_new]
+    pairs = numbered(text, feature)
+    first = is_first(pairs)
+    held = {"feature": coded.dictionary.take(feature[first]), "uses": np.bincount(pairs).clip(max=_MOST_USES_PER_TEXT)}
+
+    columns, bounds = windows(words, _FAMILY_WORDS)
+    hashes = window_hashes(words, columns)
+    lowest = [per_list(np.minimum, hashes := scrambled(hashes), bounds) for _ in range(_FAMILY_HASHES)]
+    return {
+        "held": as_lists(held, bounds_of(np.bincount(text[first], minlength=len(texts)))),
+        "family": pa.array(np.stack(lowest, axis=1).view(np.int64).tolist()),
+    }
+
+
+def _blamed(texts: pa.Array, cues: list[str], exceptions: list[str]) -> dict[str, pa.Array]:
+    tokens = tokenise(texts)
+    words = tokens.words
+    is_cue, is_harmless = (
+        tokens.by_spelling(pc.is_in(tokens.features, pa.array(listed, pa.large_string())))
+        for listed in (cues, exceptions)
+    )
+    blamed = np.zeros(len(words.vocabulary), bool)
+    for cue, harmless in zip(is_cue, is_harmless):
+        blamed = cue | blamed & ~harmless
+    chosen = blamed[words.codes]
+    text = owners(words.bounds)[chosen]
+    spans = {"start": tokens.offsets(words.starts[chosen], text), "end": tokens.offsets(words.ends[chosen], text)}
+    return {"spans": as_lists(spans, bounds_of(chosen)[words.bounds])}

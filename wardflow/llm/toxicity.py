@@ -1,10 +1,10 @@
 """Tagging toxic spans with a linear-chain conditional random field, and scoring documents by its marginals.
 
-A token is a run of letters and digits. Its features are its lower-case spelling and the first few letters of
-that, so a stem learnt from some words carries over to others. The field learns from labelled tokens: annotated
-spans if there are any, or else the tokens that best explain which whole documents were labelled toxic.
+The field learns from labelled tokens: annotated spans if there are any, or else the tokens that best explain
+which whole documents were labelled toxic. Fitting uses a sample of bounded size. Tasks each fit a field to a
+share of it, and their weights are averaged (Mann, McDonald, Mohri, Silberman and Walker, 2009).
 
-Fitting uses a sample of bounded size. Scoring reads every text whole, where it lies, without a shuffle.
+Scoring reads every text whole, where it lies, without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,23 +19,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.arrays import as_bytes, bounds_of, is_first, numbered, owners, per_list
-from wardflow.llm.chain import marginals
-from wardflow.llm.frames import labelled_sample, text_function, with_texts
-from wardflow.llm.toxic_cues import blamed_tokens
-from wardflow.llm.words import Words, split_words
+from wardflow.llm.arrays import as_lists, bounds_of, owners, per_list
+from wardflow.llm.chain import marginals, maximise_likelihood
+from wardflow.llm.frames import labelled_sample, settle, text_function, with_texts
+from wardflow.llm.token_features import Tokens, tokenise
+from wardflow.llm.toxic_cues import with_blamed_spans
 
 THRESHOLD = 0.3
 
 # The bounds of the training sample, half for each label. The second also bounds the model that is broadcast.
 MAX_DOCUMENTS = 8_000
 MAX_BYTES = 12 * 2**20
+SHARE_BYTES = 2 * 2**20
 
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_PREFIX_LENGTHS = (4, 5, 6, 7)
 # Every unknown word has some small chance. Only what exceeds this counts, or length alone would make a text toxic.
 _BACKGROUND = 0.05
-_BATCH_TOKENS, _LEAST_STEPS, _LEAST_EPOCHS, _LEARNING_RATE = 50_000, 100, 4, 0.5
+_LEAST_WEIGHT = 0.01
+# The names under which these two weights travel among the features. No token has a line feed.
+_BIAS, _COUPLING = "\nbias", "\ncoupling"
 
 
 class Tagger(NamedTuple):
@@ -48,21 +49,6 @@ class Tagger(NamedTuple):
     calibration: np.ndarray
 
 
-class _Tokens(NamedTuple):
-    """The tokens of some texts. ``features`` lists the first feature of every spelling, then the second, and so on."""
-
-    data: np.ndarray
-    text_bounds: np.ndarray
-    words: Words
-    features: pa.Array
-
-    def offsets(self, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """Byte ``places`` as numbers of characters from the start of their ``texts``."""
-        continuing = np.flatnonzero(self.data & 0xC0 == 0x80)
-        origins = self.text_bounds[texts]
-        return places - origins - np.searchsorted(continuing, places) + np.searchsorted(continuing, origins)
-
-
 def fit_from_document_labels(
     documents: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS, max_bytes: int = MAX_BYTES
 ) -> Tagger:
@@ -72,7 +58,7 @@ def fit_from_document_labels(
     Without both kinds of document there is nothing to learn, and the tagger scores every text near 0.
     """
     verdicts = labels.selectExpr("doc_id", "boolean(toxic) AS label")
-    return _fit(documents, verdicts, lambda sample: sample, _tags_by_blame, max_documents, max_bytes)
+    return _fit(_sample(documents, verdicts, max_documents, max_bytes), verdicts, with_blamed_spans)
 
 
 def fit_from_spans(
@@ -84,21 +70,22 @@ def fit_from_spans(
     """
 
     def with_spans(sample: DataFrame) -> DataFrame:
-        joined = sample.join(annotations.select("doc_id", "spans"), "doc_id")
-        return joined.groupBy(*sample.columns).agg(F.expr("flatten(collect_set(spans)) AS spans"))
+        spans = annotations.groupBy("doc_id").agg(F.expr("flatten(collect_set(spans)) AS spans"))
+        return sample.join(spans, "doc_id")
 
     verdicts = annotations.selectExpr("doc_id", "array_size(spans) > 0 AS label")
-    return _fit(documents, verdicts, with_spans, _tags_by_span, max_documents, max_bytes)
+    return _fit(_sample(documents, verdicts, max_documents, max_bytes), verdicts, with_spans)
 
 
 def toxicity(spark: SparkSession, tagger: Tagger, text: Column | str = "text") -> Column:
-    """A struct of a text's ``score`` from 0 to 1, its expected number of ``toxic_tokens``, and its ``spans``.
+    """A struct of a text's ``score`` from 0 to 1, its ``tokens``, the expected ``toxic_tokens``, and its ``spans``.
 
     A span is a run of tokens that are each more likely toxic than not. It has a ``start`` and an ``end``, in
-    characters from 0, and the highest ``probability`` within it. A null or empty text has no spans and a low score.
+    characters from 0, and the highest ``probability`` within it. A null or wordless text has none, and scores 0.
     """
     shared = spark.sparkContext.broadcast(tuple(tagger))
-    columns = "score double, toxic_tokens double, spans array<struct<start: bigint, end: bigint, probability: double>>"
+    columns = """score double, tokens bigint, toxic_tokens double,
+        spans array<struct<start: bigint, end: bigint, probability: double>>"""
     return text_function(lambda texts: _tag(Tagger(*shared.value), texts), columns)(F.make_valid_utf8(text))
 
 
@@ -113,140 +100,123 @@ def drop_toxic(documents: DataFrame, tagger: Tagger, threshold: float = THRESHOL
     return documents.where(toxicity(documents.sparkSession, tagger)["score"] < threshold)
 
 
-def _tokens(texts: pa.Array) -> _Tokens:
-    data, bounds = as_bytes(texts)
-    words = split_words(data, bounds, _SEPARATORS)
-    text = pa.large_string()
-    spellings = pc.utf8_trim(pc.utf8_lower(words.vocabulary.view(text)), "«»‹›“”„‘’‚¡¿…–— ")
-    whole = pc.binary_join_element_wise(spellings, pa.scalar(" ", text), pa.scalar("", text))
-    prefixes = [pc.utf8_slice_codeunits(whole, 0, length) for length in _PREFIX_LENGTHS]
-    return _Tokens(data, bounds, words, pa.concat_arrays([*prefixes, whole]))
-
-
-def _by_spelling(values: np.ndarray) -> np.ndarray:
-    """Values for ``_Tokens.features`` as a matrix with a column per spelling."""
-    kinds = len(_PREFIX_LENGTHS) + 1
-    return values.reshape(kinds, len(values) // kinds)
-
-
 def _tag(tagger: Tagger, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-    tokens = _tokens(texts)
+    tokens = tokenise(texts)
     words = tokens.words
-    known = pc.index_in(tokens.features, tagger.features).fill_null(-1).to_numpy()
-    scores = _by_spelling(np.append(tagger.weights, 0)[known]).sum(axis=0) + tagger.bias
+    known = tokens.by_spelling(pc.index_in(tokens.features, tagger.features).fill_null(-1))
+    scores = np.append(tagger.weights, 0)[known].sum(axis=0) + tagger.bias
     chances, _ = marginals(scores[words.codes], tagger.coupling, words.bounds)
+    sizes, expected = np.diff(words.bounds), per_list(np.add, np.maximum(chances - _BACKGROUND, 0), words.bounds)
+    return {
+        "score": _logistic(_evidence(sizes, expected) @ tagger.calibration) * (sizes > 0),
+        "tokens": sizes,
+        "toxic_tokens": expected,
+        "spans": _spans(tokens, chances),
+    }
 
-    tagged = np.flatnonzero(chances > 0.5)
-    text_of = np.searchsorted(words.bounds, tagged, "right") - 1
-    span_bounds = np.flatnonzero(np.diff(tagged + text_of, prepend=-3, append=-5) != 1)
-    first, last = span_bounds[:-1], span_bounds[1:] - 1
+
+def _spans(tokens: Tokens, chances: np.ndarray) -> pa.Array:
+    words, tagged = tokens.words, np.flatnonzero(chances > 0.5)
+    text = np.searchsorted(words.bounds, tagged, "right") - 1
+    # Adding the text's number leaves a step of 1 only between neighbours within one text.
+    bounds = np.flatnonzero(np.diff(tagged + text, prepend=-2, append=-2) != 1)
+    first, last = bounds[:-1], bounds[1:] - 1
     spans = {
-        "start": tokens.offsets(words.starts[tagged[first]], text_of[first]),
-        "end": tokens.offsets(words.ends[tagged[last]], text_of[first]),
-        "probability": per_list(np.maximum, chances[tagged], span_bounds),
-    }
-    spans_by_text = bounds_of(np.bincount(text_of[first], minlength=len(texts))).astype(np.int32)
-    return {
-        "score": _logistic(_evidence(chances, words.bounds) @ tagger.calibration) * (np.diff(words.bounds) > 0),
-        "toxic_tokens": per_list(np.add, chances, words.bounds),
-        "spans": pa.ListArray.from_arrays(spans_by_text, pa.record_batch(spans).to_struct_array()),
+        "start": tokens.offsets(words.starts[tagged[first]], text[first]),
+        "end": tokens.offsets(words.ends[tagged[last]], text[first]),
+        "probability": per_list(np.maximum, chances[tagged], bounds),
     }
+    return as_lists(spans, bounds_of(np.bincount(text[first], minlength=len(words.bounds) - 1)))
 
 
-def _evidence(chances: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each text: 1, and the logarithms of the smoothed expected number and share of toxic tokens."""
-    expected = per_list(np.add, np.maximum(chances - _BACKGROUND, 0), bounds) + 0.05
-    return np.stack([np.ones(len(expected)), np.log(expected), np.log(expected / (np.diff(bounds) + 50))], axis=1)
+def _evidence(tokens: np.ndarray, toxic_tokens: np.ndarray) -> np.ndarray:
+    """For each text: 1, and the logarithms of the smoothed number and share of toxic tokens."""
+    number = toxic_tokens + _BACKGROUND
+    return np.stack([np.ones(len(tokens)), np.log(number), np.log(number / (tokens + 50))], axis=1)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -50, 50)))
 
 
-def _fit(
-    documents: DataFrame,
-    verdicts: DataFrame,
-    annotate: Callable[[DataFrame], DataFrame],
-    tag: Callable[[pa.Table, _Tokens, np.ndarray], np.ndarray],
-    max_documents: int,
-    max_bytes: int,
-) -> Tagger:
-    sample = annotate(_sample(documents, verdicts, max_documents, max_bytes)).toArrow().sort_by("draw")
-    toxic = sample["label"].to_numpy().astype(bool)
-    tokens = _tokens(sample["text"].combine_chunks())
-    coded = tokens.features.dictionary_encode()
-    features = _by_spelling(coded.indices.to_numpy())
-    tags = tag(sample, tokens, features) if 0 < toxic.sum() < len(toxic) else np.zeros(0, bool)
-    if not tags.any():
-        return Tagger(pa.array([], pa.large_string()), np.zeros(0), -50.0, 0.0, np.array([-50.0, 0, 0]))
-
-    weights, bias, coupling = _maximise_likelihood(tokens.words, features, tags)
-    chances, _ = marginals((weights[features].sum(axis=0) + bias)[tokens.words.codes], coupling, tokens.words.bounds)
-    calibration = _calibrate(_evidence(chances, tokens.words.bounds), toxic)
-    # The sample favours the rarer label; move the scores back to the odds among all labels.
-    share = verdicts.agg(F.expr("avg(int(label))")).first()[0]
-    calibration[0] += np.log(share / (1 - share)) - np.log(toxic.sum() / (~toxic).sum())
-    telling = np.abs(weights) > 0.01
-    return Tagger(coded.dictionary.filter(telling), weights[telling], bias, coupling, calibration)
-
-
 def _sample(documents: DataFrame, verdicts: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
-    """Whole labelled texts, within half of each bound for each label."""
+    """Whole labelled texts, within half of each bound for each label. Each ``share`` has its part of both labels."""
     settled = verdicts.groupBy("doc_id").agg(F.max("label").alias("label"))
     toxic, clean = (labelled_sample(documents, settled.where(kind), max_documents // 2) for kind in ("label", "!label"))
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    return (
+    in_turn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", "label"), "doc_id")
+    sample = settle(
         with_texts(toxic.union(clean), documents)
-        .selectExpr("*", "xxhash64(doc_id, label) AS draw", "coalesce(octet_length(text), 0) AS size")
-        .where(F.col("size") <= max_bytes // 2)
-        .withColumn("so_far", so_far)
-        .where(F.col("so_far") <= max_bytes // 2)
-        .select("doc_id", "draw", "label", F.make_valid_utf8("text").alias("text"))
+        .selectExpr("*", "coalesce(octet_length(text), 0) AS size")
+        .where(F.col("size") <= max_bytes // 2),
+        "labelled-texts",
+    )
+    turns = sample.drop("text").withColumns({"so_far": F.sum("size").over(in_turn), "turn": F.rank().over(in_turn)})
+    chosen = settle(turns.where(F.col("so_far") <= max_bytes // 2).drop("label"), "chosen-texts")
+    shares = chosen.selectExpr(f"greatest(ceil(sum(size) / {SHARE_BYTES}), 1)").first()[0]
+    return sample.join(F.broadcast(chosen), "doc_id").selectExpr(
+        "doc_id", "label", "make_valid_utf8(text) AS text", f"turn % {shares} AS share"
     )
 
 
-def _tags_by_blame(sample: pa.Table, tokens: _Tokens, features: np.ndarray) -> np.ndarray:
-    return blamed_tokens(tokens.words, features, sample["label"].to_numpy())
+def _fit(sample: DataFrame, verdicts: DataFrame, with_spans: Callable[[DataFrame], DataFrame]) -> Tagger:
+    tagger = Tagger(pa.array([], pa.large_string()), np.zeros(0), -50.0, 0.0, np.array([-50.0, 0, 0]))
+    if sample.select("label").distinct().count() < 2:
+        return tagger
+    summed = settle(
+        with_spans(sample)
+        .select("share", F.xxhash64("share", "doc_id").alias("draw"), "text", "spans")
+        .groupBy("share")
+        .applyInArrow(_fit_share, "feature string, weight double")
+        .groupBy("feature")
+        .agg(F.expr("double(sum(cast(weight AS decimal(12, 8)))) AS weight"), F.expr("count(*) AS shares")),
+        "field-weights",
+    )
+    is_general = F.col("feature").isin(_BIAS, _COUPLING)
+    general = {row.feature: row for row in summed.where(is_general).collect()}
+    if not general:
+        return tagger
+    shares = general[_BIAS].shares
+    means = summed.where(~is_general).withColumn("weight", F.col("weight") / shares)
+    model = means.where(F.abs("weight") > _LEAST_WEIGHT).select("feature", "weight").toArrow()
+    tagger = tagger._replace(
+        features=model["feature"].combine_chunks().cast(pa.large_string()),
+        weights=model["weight"].to_numpy(),
+        bias=general[_BIAS].weight / shares,
+        coupling=general[_COUPLING].weight / shares,
+    )
+    return tagger._replace(calibration=_calibration(sample, verdicts, tagger))
 
 
-def _tags_by_span(sample: pa.Table, tokens: _Tokens, _: np.ndarray) -> np.ndarray:
+def _fit_share(share: pa.Table) -> pa.Table:
+    """The weights of a field fitted to one share of the sample; none if it has no toxic token."""
+    share = share.sort_by("draw")
+    tokens = tokenise(share["text"].combine_chunks())
     words = tokens.words
     starts, tags = tokens.offsets(words.starts, owners(words.bounds)), np.zeros(len(words.codes), bool)
-    for (first, end), spans in zip(pairwise(words.bounds), sample["spans"].to_pylist()):
+    for (first, end), spans in zip(pairwise(words.bounds), share["spans"].to_pylist()):
         for span in spans:
             tags[slice(*(first + np.searchsorted(starts[first:end], [span["start"], span["end"]])))] = True
-    return tags
+    if not tags.any():
+        return pa.table({"feature": pa.array([], pa.string()), "weight": np.zeros(0)})
 
+    coded = tokens.features.dictionary_encode()
+    features = tokens.by_spelling(coded.indices)[:, words.codes]
+    highest_bias = np.log(min(tags.mean(), _BACKGROUND / 5))
+    names = pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.array([_BIAS, _COUPLING])])
+    return pa.table({"feature": names, "weight": maximise_likelihood(features, tags, words.bounds, highest_bias)})
 
-def _maximise_likelihood(words: Words, features: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """Feature weights, bias and coupling that make ``tags`` likely, by AdaGrad on batches of whole texts.
 
-    The bias alone scores an unknown word, of which training has none. So it is kept from rising above their prior.
-    """
-    bias, coupling = features.max() + 1, features.max() + 2
-    weights, squares = np.zeros(coupling + 1), np.full(coupling + 1, 0.01)
-    weights[bias] = prior = np.log(min(tags.mean(), _BACKGROUND / 5))
-    cuts = np.append(np.flatnonzero(is_first(numbered(words.bounds[:-1] // _BATCH_TOKENS))), len(words.bounds) - 1)
-    batches = [words.bounds[first : last + 1] for first, last in pairwise(cuts)]
-    for bounds in batches * max(_LEAST_EPOCHS, _LEAST_STEPS // len(batches)):
-        present, wanted = features[:, words.codes[bounds[0] : bounds[-1]]], tags[bounds[0] : bounds[-1]]
-        chances, pairs = marginals(weights[present].sum(axis=0) + weights[bias], weights[coupling], bounds - bounds[0])
-        errors = wanted - chances
-        gradient = np.bincount(present.ravel(), np.tile(errors, len(present)), len(weights)).astype(float)
-        gradient[bias] = errors.sum()
-        gradient[coupling] = np.count_nonzero(wanted & np.roll(wanted, 1) & (pairs > 0)) - pairs.sum()
-        moved = np.flatnonzero(gradient)
-        squares[moved] += gradient[moved] ** 2
-        weights[moved] += _LEARNING_RATE * gradient[moved] / np.sqrt(squares[moved])
-        weights[bias] = min(weights[bias], prior)
-    return weights[:bias], float(weights[bias]), float(weights[coupling])
-
-
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _calibration(sample: DataFrame, verdicts: DataFrame, tagger: Tagger) -> np.ndarray:
     """Logistic regression by Newton's method. A ridge keeps it finite when the labels can be told apart exactly."""
-    ridge, coefficients = np.diag([1e-3, 5.0, 5.0]), np.zeros(3)
+    scored = sample.select("label", toxicity(sample.sparkSession, tagger).alias("found"))
+    rows = sorted(scored.select("label", "found.tokens", "found.toxic_tokens").collect())
+    toxic, tokens, toxic_tokens = np.array(rows, float).T
+    evidence, ridge, coefficients = _evidence(tokens, toxic_tokens), np.diag([1e-3, 5.0, 5.0]), np.zeros(3)
     for _ in range(30):
         chances = _logistic(evidence @ coefficients)
         curvature = (evidence.T * chances * (1 - chances)) @ evidence + ridge
         coefficients += np.linalg.solve(curvature, evidence.T @ (toxic - chances) - ridge @ coefficients)
+    # The sample favours the rarer label; move the scores back to the odds among all labels.
+    overall, sampled = verdicts.selectExpr("avg(int(label))").first()[0], toxic.mean()
+    coefficients[0] += np.log(overall / (1 - overall)) - np.log(sampled / (1 - sampled))
     return coefficients

@@ -6,8 +6,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
-from wardflow.llm.arrays import as_binaries, bounds_of, ranges
+from wardflow.llm.arrays import as_binaries, bounds_of, ranges, scrambled
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -42,3 +43,13 @@ def windows(words: Words, width: int) -> tuple[list[np.ndarray], np.ndarray]:
     first, end = ranges(words.bounds[:-1], counts), np.repeat(words.bounds[1:], counts)
     codes = np.append(words.codes, len(words.vocabulary))
     return [codes[np.where(first + place < end, first + place, -1)] for place in range(width)], bounds_of(counts)
+
+
+def window_hashes(words: Words, columns: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each of some :func:`windows`. Unlike their codes, it is the same in every block."""
+    spellings = [*words.vocabulary.to_numpy(zero_copy_only=False), b""]
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for codes in columns:
+        hashes = scrambled(hashes + word_hashes[codes])
+    return hashes
