@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import operator
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -108,8 +110,9 @@ def land_workbooks(
             stopped=F.expr("count_if(status = 'missing_tab')"),
         )
         parts = stage(_parts(sheet_rows, tabs.where("status = 'landed'"), block_size), "parts")
-        parts.write.partitionBy(*_PART).text(f"{path}/files")
-        _report(tabs, parts, f"{path}/files").write.parquet(f"{path}/report")
+        write_files = partial(parts.write.partitionBy(*_PART).text, f"{path}/files")
+        write_report = partial(_report(tabs, parts, f"{path}/files").write.parquet, f"{path}/report")
+        concurrently(warehouse.spark, operator.call, [write_files, write_report])
         log.info("Landed %d tabs under %s/files", counts["landed"], path)
         if counts["stopped"]:
             log.error("%d workbooks lack a tab and were stopped there; see %s/report", counts["stopped"], path)

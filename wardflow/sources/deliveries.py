@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.csv_text import csv_fields, csv_records, has_surplus_fields_sql
-from wardflow.functions.text import null_if_token_sql, sql_list, sql_text
+from wardflow.functions.text import null_if_token, sql_list, sql_text
 from wardflow.operators.joins import lookup
 from wardflow.operators.sizes import parsing_tasks
 from wardflow.sources.scratch import stage
@@ -58,13 +58,13 @@ def split_files(files: DataFrame, layouts: Layouts, records_per_chunk: int = REC
         .selectExpr("*", "posexplode_outer(records) AS (place, record)")
         .selectExpr("*", "bigint(chunk_start + place) AS record_no")
         .withColumn("fields", csv_fields("if(record_no > 0, record, NULL)"))
-        .withColumn("fields", F.expr(f"transform(fields, field -> {null_if_token_sql('field')})"))
         .selectExpr(
             *kept,
             "record_no",
             *(f"if(record_no = 0, {name}, NULL) AS {name}" for name in about_file),
             *(f"get(fields, place_of_{name}) AS {name}" for name in columns),
         )
+        .withColumns({name: null_if_token(name) for name in columns})
     )
 
 
