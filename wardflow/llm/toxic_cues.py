@@ -56,9 +56,9 @@ def _features_held(sample: DataFrame) -> DataFrame:
     """The ``uses`` of each ``feature`` in each text. Near copies, which share a lowest hash, share one ``voice``."""
     describe = text_function(_describe, "held array<struct<feature: string, uses: int>>, family array<bigint>")
     described = settle(sample.select("doc_id", "label", describe("text").alias("text")), "sample-features")
+    families = described.select("doc_id", F.explode("text.family").alias("family"))
     voices = (
-        described.select("doc_id", F.explode("text.family").alias("family"))
-        .withColumn("relatives", F.count("*").over(Window.partitionBy("family")))
+        families.join(F.broadcast(families.groupBy("family").agg(F.expr("count(*) AS relatives"))), "family")
         .groupBy("doc_id")
         .agg(F.expr("cast(1 / max(relatives) AS decimal(7, 6)) AS voice"))
     )
