@@ -16,8 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     with_clashing_values,
 )
-from wardflow.llm import queries
-from wardflow.llm.frames import settle
+from wardflow.llm import frames, queries
 
 PLACE = ["region", "rack", "shard", "slot"]
 
@@ -28,7 +27,7 @@ def kept(spark, sample_dir):
     docs = queries.read_corpus_table(spark, sample_dir, "documents")
     rows = {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
-        docs = settle(stage(spark, docs, sample_dir), name)
+        docs = frames.settle(stage(spark, docs, sample_dir), name)
         rows[name] = docs.collect()
     return rows
 
@@ -71,14 +70,16 @@ def test_a_run_gives_what_the_stages_give(spark, kept, sample_dir):
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_odd_and_empty_tables_with_tasks_that_fail_once(spark, sample_dir, name, stage):
-    def fail_halfway_at_first(batches):
+def test_odd_and_empty_tables_with_tasks_that_fail_once(spark, sample_dir, name, stage, as_if_large, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_VERDICTS", -1)
+
+    def fail_at_first(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == TaskContext.get().partitionId() == 0:
             raise OSError("lost for the sake of the test")
 
     rows = documents(spark, ODD_ROWS)
-    given = with_clashing_columns(rows.mapInArrow(fail_halfway_at_first, rows.schema))
+    given = with_clashing_columns(rows.mapInArrow(fail_at_first, rows.schema))
     result = stage(spark, given, sample_dir)
     assert result.columns == given.columns + PLACE * (name == "sharding")
     left = Counter(plain_rows(result.drop(*PLACE)))

@@ -12,7 +12,16 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import IDENTITY, beside, once_per_row, settle, settle_counted, texts_of, unused_name
+from wardflow.llm.frames import (
+    IDENTITY,
+    beside,
+    once_per_row,
+    settle,
+    settle_counted,
+    settle_verdicts,
+    texts_of,
+    unused_name,
+)
 from wardflow.operators.frames import union_all
 from wardflow.operators.joins import lookup
 
@@ -53,7 +62,7 @@ def contamination(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     """The documents without a hit word, unchanged. Odd rows are treated as in :func:`contamination`."""
     _, hits = _scan(documents, benchmark, width, MAX_BROADCAST_WINDOWS)
-    return beside(documents, settle(hits.select(*IDENTITY), "contaminated"), "left_anti")[0]
+    return beside(documents, settle_verdicts(hits.select(*IDENTITY), "contaminated"), "left_anti")[0]
 
 
 def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -17,6 +17,9 @@ from wardflow.sources.scratch import stage_measured
 # What tells one document from another even if ids are null or repeated.
 IDENTITY = ["doc_id", "text_key"]
 
+# Up to this many verdicts of a few numbers each, some tens of megabytes, are broadcast.
+MAX_BROADCAST_VERDICTS = 1_000_000
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -66,6 +69,12 @@ def settle_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return stored, facts["rows"]
 
 
+def settle_verdicts(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store rows of fixed width for :func:`beside`. If their count allows a broadcast, no text will be shuffled."""
+    stored, count = settle_counted(rows, purpose)
+    return F.broadcast(stored) if count <= MAX_BROADCAST_VERDICTS else stored
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """``doc_id`` and ``label`` of at most ``size`` labelled documents, drawn by a hash of their id.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.domains import DomainClassifier, domain_posteriors
-from wardflow.llm.frames import IDENTITY, beside, once_per_row, settle
+from wardflow.llm.frames import IDENTITY, beside, once_per_row, settle, settle_verdicts
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ class Mixture:
 
     def resample(self, documents: DataFrame, seed: int = 0) -> DataFrame:
         """The ``documents`` that the mixture was fitted to, unchanged, each as many times as it has ``copies``."""
-        changed = settle(self._drawn(seed).where("copies != 1").select(*IDENTITY, "copies"), "copies")
+        changed = settle_verdicts(self._drawn(seed).where("copies != 1").select(*IDENTITY, "copies"), "copies")
         joined, drawn = beside(documents, changed)
         return joined.withColumn(drawn, F.explode(F.expr(f"array_repeat(0, coalesce({drawn}.copies, 1))"))).drop(drawn)
 

@@ -33,7 +33,7 @@ from wardflow.llm.arrays import (
     rows_as_binaries,
     scrambled,
 )
-from wardflow.llm.frames import IDENTITY, beside, settle, settle_counted, text_function, texts_of
+from wardflow.llm.frames import IDENTITY, beside, settle, settle_counted, settle_verdicts, text_function, texts_of
 from wardflow.llm.set_sketch import (
     REGISTER_TYPE,
     REGISTERS,
@@ -72,7 +72,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that :func:`near_duplicate_groups` keeps, unchanged. Of rows that repeat id and text, one stays."""
     verdicts = _grouped(documents, width, threshold, TILE_SIZE).groupBy(*IDENTITY, "kept").count()
-    surplus = settle(verdicts.where("NOT kept OR count > 1").drop("count"), "surplus-documents")
+    surplus = settle_verdicts(verdicts.where("NOT kept OR count > 1").drop("count"), "surplus-documents")
     remaining = beside(documents, surplus, "left_anti")[0]
     if surplus.where("kept").isEmpty():
         return remaining
@@ -94,7 +94,7 @@ def _grouped(documents: DataFrame, width: int, threshold: float, tile_size: int)
     copies = lookup(linkable.selectExpr("set_key", "doc_id AS a"), copied, "set_key", spread_by="a", how="inner")
 
     tiles = _Tiles(_followers(texts, sets, registers_per_band(threshold)), width, threshold, tile_size)
-    components = connected_components(tiles.links_inside().union(copies.select("a", "b")))
+    components = connected_components(settle(tiles.links_inside(), "links").union(copies.select("a", "b")))
     if tiles.has_crowds:
         components = settle(components.drop("size"), "early-components")
         further, count = settle_counted(tiles.links_of_outsiders(components), "further-links")
@@ -117,8 +117,9 @@ def _followers(texts: DataFrame, sets: DataFrame, band_width: int) -> DataFrame:
     led = lookup(bands, settle(shared.drop("size"), "shared-bands"), "band", spread_by="doc_id", how="inner")
     leaders = led.groupBy("doc_id", "set_no").agg(F.collect_set("leader").alias("leaders"))
     wanted = numbered_sets.join(leaders, ["doc_id", "set_no"]).select(*IDENTITY, "n_shingles", "registers", "leaders")
-    found, facts = beside(texts, settle(wanted, "candidates"), "inner")
-    fetched = found.selectExpr(f"{facts}.*", "text", "octet_length(text) AS n_bytes").dropDuplicates(IDENTITY)
+    wanted = settle(wanted, "candidates")
+    found, _ = beside(texts, settle_verdicts(wanted.select(IDENTITY), "candidate-ids"), "left_semi")
+    fetched = found.dropDuplicates(IDENTITY).join(wanted, IDENTITY).selectExpr("*", "octet_length(text) AS n_bytes")
     return settle(fetched, "candidate-texts").selectExpr("* EXCEPT (text_key, leaders)", "explode(leaders) AS leader")
 
 

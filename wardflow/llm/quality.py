@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import as_bytes, bounds_of, is_first, numbered, owners, per_list
-from wardflow.llm.frames import IDENTITY, beside, settle, text_function, texts_of
+from wardflow.llm.frames import IDENTITY, beside, settle_verdicts, text_function, texts_of
 from wardflow.llm.words import Words, split_words
 
 MEASUREMENTS = {
@@ -111,7 +111,7 @@ def drop_failing(
     documents: DataFrame, ledger: DataFrame, policy: Policy, rules: Mapping[str, str] = RULES
 ) -> DataFrame:
     """The documents, unchanged, without those that the ledger shows to fail the policy."""
-    failing = settle(ledger.where(fails(policy, rules)).select(*IDENTITY).distinct(), "failing")
+    failing = settle_verdicts(ledger.where(fails(policy, rules)).select(*IDENTITY).distinct(), "failing")
     return beside(documents, failing, "left_anti")[0]
 
 
