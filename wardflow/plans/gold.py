@@ -64,7 +64,7 @@ def update_marts(warehouse: Warehouse, run: Run) -> Tables:
 
     def place(name: str) -> DataFrame:
         owed = as_owed(name, added[name], stored)
-        if name in refresh.facts["waiting"]:
+        if name in refresh.facts.get("waiting", ()):
             waiting = warehouse.spark.read.schema(owed.schema).parquet(f"{refresh.path}/waiting/{name}")
         else:
             before = _read_state(warehouse, {table: state[table][: len(covered[table])] for table in state})

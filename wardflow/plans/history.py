@@ -45,14 +45,15 @@ def start_history(warehouse: Warehouse, patients: DataFrame) -> None:
 def update_history(warehouse: Warehouse, bronze: DataFrame, run: Run) -> None:
     """Validate raw patient rows, log the rejects, and add the versions that the valid ones bring.
 
-    Records go by time of receipt, then ``row_no``. One that differs in any detail from the record before it
+    Records are known and ordered by time of receipt and ``row_no``. One that differs from the record before it
     closes that version and opens the next, even if it returns to earlier values or the version lasted no time.
     After a failure, repeat the call with the same ``run``.
     """
     verdicts = store_verdicts(warehouse, PATIENTS, bronze, run).rows
     quarantine_rejects(warehouse, {PATIENTS.name: verdicts}, run)
     records, history = _records(warehouse), patient_history(warehouse)
-    added = records.append(without_keys_of(verdicts.where("rule_name IS NULL"), records.read(), ["row_no"]), run.run_id)
+    unseen = without_keys_of(verdicts.where("rule_name IS NULL"), records.read(), ["received_at", "row_no"])
+    added = records.append(unseen, run.run_id)
     if added.facts["rows"]:
         touched = records.read([added]).select("patient_id").distinct()
         theirs = lookup(records.read(), touched, "patient_id", spread_by="row_no", how="left_semi")
