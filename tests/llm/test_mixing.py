@@ -105,3 +105,13 @@ def test_the_sample_corpus_without_python_on_the_executors(spark, sample_dir, se
     weights = [queries.LANGUAGE_WEIGHTS[language] for language in sorted(queries.LANGUAGE_WEIGHTS)]
     assert rates @ tokens / tokens.sum() == pytest.approx(weights, abs=2e-3)
     assert not re.search("Python|Pandas|Arrow", "".join(settled_plans.values()))
+
+
+def test_a_few_examples_of_each_language_are_enough_to_thin_by(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    rows = queries.read_corpus_table(spark, folder, "documents")
+    mixture = fit_mixture(rows, queries.language_classifier(spark, folder), queries.LANGUAGE_WEIGHTS, max_rate=1)
+    rates = mixture.rates().join(rows, "doc_id").collect()
+    assert np.mean([row.posteriors[row.lang] > 0.5 for row in rates]) > 0.9
+    assert np.mean([row.copies for row in rates]) > 0.25
+    assert mixture.expected == pytest.approx(mixture.targets, rel=0.01)

@@ -20,7 +20,9 @@ MAX_DOMAINS = 64
 # text's mean evidence as that of at most this many words keeps its membership soft.
 EVIDENCE_WORDS = 3
 
-_SMOOTHING = 0.5
+# This share of each domain's word distribution is the mean of all domains'. Unlike added counts, it does not
+# favour the largest domain when examples are few.
+_SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
@@ -52,15 +54,16 @@ def fit_domain_classifier(
     if len(domains) > MAX_DOMAINS:
         raise ValueError(f"There are more than {MAX_DOMAINS} domains.")
 
-    def log_likelihood(domain) -> Column:
-        uses = F.sum(F.when(F.col("label") == domain.label, F.col("uses")).otherwise(0))
-        return F.ln((uses + _SMOOTHING) / (domain.uses + _SMOOTHING * BUCKETS))
+    def frequency(domain) -> Column:
+        return F.sum(F.when(F.col("label") == domain.label, F.col("uses")).otherwise(0)) / domain.uses
 
-    log_likelihoods = F.array(*map(log_likelihood, domains)).cast("array<double>").alias("log_likelihoods")
+    frequencies = F.array(*map(frequency, domains)).cast("array<double>").alias("frequencies")
+    mean = "aggregate(frequencies, 0D, (sum, one) -> sum + one) / size(frequencies)"
+    smoothed = f"transform(frequencies, own -> ln({1 - _SMOOTHING} * own + {_SMOOTHING} * {mean}))"
     return DomainClassifier(
         [domain.label for domain in domains],
         [math.log(domain.texts) for domain in domains],
-        counts.groupBy("bucket").agg(log_likelihoods),
+        counts.groupBy("bucket").agg(frequencies).selectExpr("bucket", f"{smoothed} AS log_likelihoods"),
     )
 
 

@@ -29,6 +29,8 @@ MAX_STEPS = 60
 TOLERANCE = 1e-3
 
 _STEPS_PER_STAGE = 8
+# However unsure the classifier is, this share of a domain's tokens counts as lying in its own documents.
+_LEAST_OWN_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,8 @@ def _targets(
         return natural
     shares = [weight / sum(weights) for weight in weights]
     if tokens is None:
-        own = _expected_tokens(rates, len(natural), power=2)
+        sure = _expected_tokens(rates, len(natural), power=2)
+        own = [max(part, _LEAST_OWN_SHARE * whole) for part, whole in zip(sure, natural)]
         tokens = min(sum(natural), *(max_rate * size / share for size, share in zip(own, shares) if share))
     return [tokens * share for share in shares]
 
