@@ -7,9 +7,11 @@ import json
 import time
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, assert_same, plain_rows, read_rows, with_clashing_columns
+from wardflow.llm import web_pages
 from wardflow.llm.derivatives import build_derivatives, derivatives_of, write_derivatives
 from wardflow.llm.responses import read_responses
 from wardflow.llm.web_archives import parse_message, read_archives, write_archives
@@ -27,6 +29,10 @@ def sha1(content):
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def compressed(content, codec):
+    return pa.compress(content, codec, asbytes=True)
+
+
 def format_record(fields, block):
     head = "".join(f"{name}: {value}\r\n" for name, value in fields if value)
     return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
@@ -90,6 +96,10 @@ def test_codings_damage_and_odd_records(spark):
     cases = [
         (response(chunked, *codings, Payload_Digest=sha1(packed)), None, TEXT),
         (response(zlib.compress(page, wbits=-15), "Content-Encoding: deflate"), None, TEXT),
+        (response(compressed(page, "brotli"), "Content-Encoding: br"), None, TEXT),
+        (response(compressed(page, "zstd"), "Content-Encoding: zstd"), None, TEXT),
+        (response(compressed(packed, "brotli"), "Content-Encoding: gzip, BR"), None, TEXT),
+        (response(b"", "Content-Encoding: gzip"), None, ""),
         (response(PAGE.encode("latin-1"), "Content-Type: text/html; charset=ISO-8859-1"), None, TEXT),
         (response(("<meta charset='cp1252'>" + PAGE).encode("cp1252")), None, TEXT),
         (response(PAGE.encode("utf-16"), "Content-Type: text/html; charset=ascii"), None, TEXT),
@@ -104,6 +114,9 @@ def test_codings_damage_and_odd_records(spark):
         (response(page, Payload_Digest=sha1(b"other")), "wrong_digest", TEXT),
         (response(b"cut short here")[:-9], "truncated", "cut short"),
         (response(packed[:-20], "Content-Encoding: gzip"), "undecodable", None),
+        (response(compressed(page, "brotli")[:-20], "Content-Encoding: br"), "undecodable", None),
+        (response(page, "Content-Encoding: gzip, zstd"), "undecodable", None),
+        (response(page, "Content-Encoding: compress"), "undecodable", None),
         (format_record([("WARC-Type", "response")], b"example.org. IN A 192.0.2.1"), "not_http", None),
     ]
     others = [response(page, Type="request"), None, b"", b"\xff junk"]
@@ -117,6 +130,13 @@ def test_codings_damage_and_odd_records(spark):
     assert all(row.refers_to and row.source_payload_digest for row in rows if row.record)
 
 
+@pytest.mark.parametrize(("coding", "codec"), [("gzip", "gzip"), ("br", "brotli"), ("zstd", "zstd")])
+def test_a_body_that_would_fill_the_memory_is_not_unpacked(monkeypatch, coding, codec):
+    monkeypatch.setattr(web_pages, "MAX_UNPACKED_BYTES", 2**20)
+    assert web_pages.unpacked(compressed(bytes(2**20 - 1), codec), coding) == bytes(2**20 - 1)
+    assert web_pages.unpacked(compressed(bytes(2**20 + 1), codec), coding) is None
+
+
 def test_a_repeated_response_gives_the_same_bytes_and_an_empty_table_none(spark):
     once = plain_rows(build_derivatives(records(spark, [response(b"page")])))
     assert_same(build_derivatives(records(spark, [response(b"page")] * 2)), once * 2)

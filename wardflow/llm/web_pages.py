@@ -8,8 +8,15 @@ import zlib
 from html import unescape
 from typing import NamedTuple
 
+import pyarrow as pa
+
 # A small compressed body can unpack to any size. One that exceeds this is reported instead of filling the memory.
 MAX_UNPACKED_BYTES = 256 * 2**20
+_UNPACKED_AT_ONCE = 2**18
+
+# The HTTP content codings that zlib reads, and those that Arrow reads, with its names for them.
+_ZLIB_CODINGS = ("gzip", "x-gzip", "deflate")
+_ARROW_CODINGS = {"br": "brotli", "zstd": "zstd"}
 
 # The HTML elements that start a new line of text.
 _BLOCK_ELEMENTS = frozenset(
@@ -52,11 +59,35 @@ def without_chunking(body: bytes) -> bytes:
     return b"".join(chunks) if chunks else body
 
 
-def unpacked(payload: bytes, coding: str) -> bytes | None:
-    """A payload without its gzip or deflate content coding. None if that is damaged, too large or of another kind."""
-    if coding in ("", "identity"):
-        return payload
-    for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS) if coding in ("gzip", "x-gzip", "deflate") else ():
+def unpacked(payload: bytes, codings: str) -> bytes | None:
+    """A payload without its gzip, deflate, Brotli or Zstandard ``codings``, which are listed as they were applied.
+
+    None if one of them is damaged, too large or of another kind. An empty payload, as of a redirect, stays empty.
+    """
+    for coding in map(str.strip, reversed(codings.split(","))):
+        if not payload or coding in ("", "identity"):
+            continue
+        if coding in _ZLIB_CODINGS:
+            payload = _inflated(payload)
+        elif coding in _ARROW_CODINGS:
+            payload = _decompressed(payload, _ARROW_CODINGS[coding])
+        else:
+            return None
+    return payload
+
+
+def _decompressed(payload: bytes, codec: str) -> bytes | None:
+    stream, content = pa.CompressedInputStream(pa.BufferReader(payload), codec), bytearray()
+    try:
+        while len(content) <= MAX_UNPACKED_BYTES and (part := stream.read(_UNPACKED_AT_ONCE)):
+            content += part
+    except OSError:
+        return None
+    return bytes(content) if len(content) <= MAX_UNPACKED_BYTES else None
+
+
+def _inflated(payload: bytes) -> bytes | None:
+    for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
         stream = zlib.decompressobj(window_bits)
         try:
             content = stream.decompress(payload, MAX_UNPACKED_BYTES)
