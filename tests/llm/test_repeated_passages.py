@@ -99,6 +99,13 @@ def test_cutting_leaves_valid_text(spark):
     assert_same(cut_repeated_passages(with_clashing_columns(documents(spark, rows))), with_clashing_values(expected))
 
 
+def test_cutting_takes_split_characters_of_any_width_and_no_others(spark):
+    passage = prose(7, 80)
+    rows = [(1, f"�1{passage}1�"), (2, f"a�2{passage}2�b"), (3, f"c😀{passage}😀d"), (4, f"e☀{passage}😁f")]
+    expected = [(1, "�11�"), (2, "a�22�b"), (3, "cd"), (4, "ef"), (5, "")]
+    assert_same(cut_repeated_passages(documents(spark, [*rows, (5, passage)])), expected)
+
+
 def test_an_empty_table(spark):
     assert_same(repeated_passages(documents(spark, [])), [])
 

@@ -86,8 +86,19 @@ def cut_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFra
     A character that a span cuts in two goes too, so the text stays valid. Null texts stay null.
     """
     joined, cut = beside(documents, _spans(documents, length, SHARD_BYTES, WINDOWS_PER_MERGE))
-    whole = f"transform({_between(f'{cut}.spans')}, kept -> btrim(make_valid_utf8(kept), '\N{REPLACEMENT CHARACTER}'))"
-    return joined.withColumn("text", F.expr(f"if({cut} IS NULL, text, array_join({whole}, ''))")).drop(cut)
+    widened = f"struct({_character_edge('span.start', -1)} AS start, {_character_edge('span.end', 1)} AS end)"
+    return (
+        joined.withColumn(cut, F.expr(_with_bytes(f"transform({cut}.spans, span -> {widened})")))
+        .withColumn("text", F.expr(f"if({cut} IS NULL, text, array_join({_between(cut)}, ''))"))
+        .drop(cut)
+    )
+
+
+def _character_edge(place: str, step: int) -> str:
+    """SQL for the first place between two characters of ``bytes``, going from ``place`` by ``step``."""
+    byte = "substring(bytes, edge + 1, 1)"
+    is_inside = f"edge > 0 AND {byte} >= X'80' AND {byte} <= X'BF'"
+    return f"aggregate(array_repeat({step}, 3), {place}, (edge, step) -> if({is_inside}, edge + step, edge))"
 
 
 def _between(spans: str) -> str:
