@@ -140,6 +140,20 @@ def test_history_is_the_same_however_late_or_often_its_records_come(spark, wareh
     assert not warehouse.reject_log.read().isEmpty()
 
 
+def test_a_history_load_writes_only_its_own_patients(spark, warehouse, bronze, sample_dir):
+    patients = silver_tables(spark, sample_dir)["patients"]
+    history.start_history(warehouse, patients)
+    changed = bronze(patients=[patient(str(patients.first().patient_id))])["patients"]
+    history.update_history(warehouse, changed, Run(TODAY))
+    stored, count = history.patient_history(warehouse), patients.count()
+    assert [batch.facts["rows"] for batch in stored.batches()] == [count, 2]
+
+    versions = rows_of(stored.read())
+    history.compact_history(warehouse, Run(TODAY))
+    assert [batch.facts["rows"] for batch in stored.batches()] == [count + 1]
+    assert rows_of(stored.read()) == versions
+
+
 @pytest.mark.parametrize(
     ("entity", "stored"),
     [(DOCTORS, [(1, None, None, None), (2, None, None, None)]), (DOCTORS_IN_FULL, [(1, 5, "Ward", "Available")])],

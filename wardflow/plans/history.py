@@ -1,12 +1,14 @@
 """A dated history of every patient's details, so that a report can use the values that held at a given time.
 
 Every valid record of a patient is kept, and the history is derived from those records. A load therefore works
-out versions only for the patients that it has new records of, a record that comes late falls into its place,
-and a record that comes twice changes nothing.
+out and writes versions only for the patients that it has new records of, a record that comes late falls into its
+place, and a record that comes twice changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +21,33 @@ from wardflow.plans.silver import quarantine_rejects, store_verdicts
 from wardflow.plans.warehouse import Run, Warehouse
 from wardflow.schemas import FLAG, INT, LONG, UTC_TIME, schema
 from wardflow.sources.scratch import stage
-from wardflow.sources.store import Table
+from wardflow.sources.store import Batch, Table
 
 _DETAILS = {column.name: column.dataType for column in schemas.SILVER["patients"][1:]}
 _RECORDS = schema(patient_id=LONG, **_DETAILS, received_at=UTC_TIME, row_no=LONG)
-_VERSIONS = schema(patient_id=LONG, version_no=INT, **_DETAILS, valid_from=UTC_TIME, valid_to=UTC_TIME, is_current=FLAG)
+_VERSIONS = schema(
+    patient_id=LONG, version_no=INT, **_DETAILS, valid_from=UTC_TIME, valid_to=UTC_TIME, is_current=FLAG, load_no=INT
+)
+
+
+class History(Table):
+    """Versions of patients, where those that a load writes for a patient stand in for all earlier ones."""
+
+    def restate(self, versions: DataFrame, label: str) -> Batch:
+        """Store all the ``versions`` of some patients, once per label. Other patients' rows are not rewritten."""
+        return self.append(versions.withColumn("load_no", F.lit(len(self.batches()))), label)
 
+    def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
+        """Each patient's versions as they were last stated, now or in the given batches."""
+        rows = super().read(batches)
+        restated = rows.where("load_no IS NOT NULL").groupBy("patient_id").agg(F.max("load_no").alias("last_load"))
+        dated = lookup(rows, restated, "patient_id", spread_by="version_no")
+        return dated.where("load_no <=> last_load").drop("load_no", "last_load")
 
-def patient_history(warehouse: Warehouse) -> Table:
+
+def patient_history(warehouse: Warehouse) -> History:
     """A row per patient and version. ``valid_from`` is null for the starting values, ``valid_to`` for current ones."""
-    return warehouse.table("history/patients", _VERSIONS)
+    return History(warehouse.spark, f"{warehouse.root}/history/patients", _VERSIONS)
 
 
 def _records(warehouse: Warehouse) -> Table:
@@ -57,8 +76,15 @@ def update_history(warehouse: Warehouse, bronze: DataFrame, run: Run) -> None:
     if added.facts["rows"]:
         touched = records.read([added]).select("patient_id").distinct()
         theirs = lookup(records.read(), touched, "patient_id", spread_by="row_no", how="left_semi")
-        untouched = history.read().join(touched, "patient_id", "left_anti")
-        history.replace(untouched.unionByName(_versions(theirs)), run.run_id)
+        history.restate(_versions(theirs), run.run_id)
+
+
+def compact_history(warehouse: Warehouse, run: Run) -> None:
+    """Rewrite the history without the rows that later loads have restated, so that readers need not skip them."""
+    history = patient_history(warehouse)
+    batches = history.batches()
+    if len(batches) > 1:
+        history.replace(history.read(batches), f"{run.run_id}-compacted", batches)
 
 
 def _versions(records: DataFrame) -> DataFrame:
