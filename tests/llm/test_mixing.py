@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     with_clashing_values,
 )
-from wardflow.llm import queries
+from wardflow.llm import mixing, queries
 from wardflow.llm.domains import domain_posteriors, fit_domain_classifier
 from wardflow.llm.mixing import fit_mixture
 
@@ -78,6 +78,23 @@ def test_thinning_repeats_nothing_and_reaches_the_weights(spark, classifier):
     assert dict(Counter(PURE[key % 360] for key in kept)) == pytest.approx(dict.fromkeys(ALPHABETS, 600), rel=0.12)
 
 
+def test_thinning_keeps_all_that_the_scarcest_domain_supplies(spark, classifier, caplog):
+    mixture = fit_mixture(documents(spark, ROWS), classifier, EVEN, max_rate=1)
+    tokens, rates = supplies(mixture.rates())
+    assert rates @ tokens == pytest.approx([tokens.sum(axis=0).min()] * 3, rel=0.005)
+    assert "instead of" not in caplog.text
+
+
+def test_the_budget_is_lowered_only_as_far_as_the_weights_require(spark, classifier, monkeypatch, caplog):
+    """Of 130 tokens of code, 30 come with 270 of the web. A share of 5 / 12 of those gives 112.5 of both."""
+    rows = [(1, 100, [1.0, 0.0, 0.0]), (2, 500, [0.0, 1.0, 0.0]), (3, 300, [0.1, 0.0, 0.9])]
+    known = spark.createDataFrame(rows, "doc_id bigint, n_tokens bigint, posteriors array<double>").coalesce(1)
+    monkeypatch.setattr(mixing, "domain_posteriors", lambda *_: known.selectExpr("*", "0L AS text_key", "1L AS n_rows"))
+    tokens, rates = supplies(fit_mixture(known, classifier, EVEN, max_rate=1).rates())
+    assert rates @ tokens == pytest.approx([112.5] * 3, rel=0.005)
+    assert "instead of" not in caplog.text
+
+
 def test_odd_rows(spark, classifier):
     rows = [*ODD_ROWS, *((100 + key, text) for key, text in ROWS[::6])]
     given = with_clashing_columns(documents(spark, rows))

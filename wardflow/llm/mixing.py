@@ -29,8 +29,8 @@ MAX_STEPS = 60
 TOLERANCE = 1e-3
 
 _STEPS_PER_STAGE = 8
-# However unsure the classifier is, this share of a domain's tokens counts as lying in its own documents.
-_LEAST_OWN_SHARE = 0.8
+# Weights that none of this many ever smaller budgets meets are taken to be out of reach.
+_BUDGETS_TRIED = 12
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,20 @@ class Mixture:
         return self.fitted.withColumn("copies", F.floor(F.col("rate") + uniform).cast("int"))
 
 
+@dataclass(frozen=True)
+class _Fit:
+    """Where a descent ended, and the distance that is ``allowed`` between ``expected`` tokens and their ``targets``."""
+
+    rates: DataFrame
+    targets: list[float]
+    expected: list[float]
+    allowed: float
+
+    @property
+    def is_met(self) -> bool:
+        return math.dist(self.expected, self.targets) <= self.allowed
+
+
 def fit_mixture(
     documents: DataFrame,
     classifier: DomainClassifier,
@@ -72,8 +86,9 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates so that the domains' expected tokens are in proportion to ``weights`` and add up to ``tokens``.
 
-    By default that is the size of the corpus, or less if the scarcest domain's own documents could not supply its
-    share at ``max_rate``. A domain without a weight has a target of 0. Weights of domains that the classifier does
+    By default that is the size of the corpus, or less if all tokens of the scarcest domain could not supply its share
+    at ``max_rate``. This budget is lowered only if ``max_steps`` leave the fit outside its ``tolerance``, and a lower
+    one then meets it. A domain without a weight has a target of 0. Weights of domains that the classifier does
     not know are left out; if none remains, or there are no tokens, the mixture is the corpus as it is. Texts without
     tokens keep their first rate, and repeated rows each count. Targets that cannot be met, or not within
     ``max_steps``, are approached as far as possible and a warning is logged.
@@ -83,44 +98,67 @@ def fit_mixture(
     domains = classifier.domains
     rates = settle(domain_posteriors(documents, classifier), "posteriors").selectExpr("*", "1D AS rate", "0D AS pace")
     natural = _expected_tokens(rates, len(domains))
-    targets = _targets(rates, natural, [weights.get(domain, 0) for domain in domains], tokens, max_rate)
-    allowed = tolerance * sum(targets)
-
-    expected = ahead = natural
-    for step in range(1, max_steps + 1):
-        slopes = [(now - target) / size if size else 0 for now, target, size in zip(ahead, targets, natural)]
-        rates = _descend(rates, slopes, max_rate, _momentum(step - 1))
-        if step % _STEPS_PER_STAGE == 0:
-            rates = settle(rates, "rates")
-        before, expected = expected, _expected_tokens(rates, len(domains))
-        ahead = [now + _momentum(step) * (now - then) for now, then in zip(expected, before)]
-        if math.dist(expected, targets) <= allowed or math.dist(expected, before) <= allowed / 100:
+    targets = _targets(natural, [weights.get(domain, 0) for domain in domains], tokens, max_rate)
+
+    def approach(rates: DataFrame, expected: list[float], targets: list[float]) -> _Fit:
+        ahead, allowed = expected, tolerance * sum(targets)
+        for step in range(1, max_steps + 1):
+            rates = _descend(rates, _slopes(ahead, targets, natural), max_rate, _momentum(step - 1))
+            if step % _STEPS_PER_STAGE == 0:
+                rates = settle(rates, "rates")
+            before, expected = expected, _expected_tokens(rates, len(domains))
+            ahead = [now + _momentum(step) * (now - then) for now, then in zip(expected, before)]
+            if math.dist(expected, targets) <= allowed:
+                break
+        return _Fit(rates, targets, expected, allowed)
+
+    fit = trial = approach(rates, natural, targets)
+    for _ in range(_BUDGETS_TRIED if tokens is None else 0):
+        if trial.is_met or not tolerance < (part := _part_in_reach(trial, natural, max_rate)) < 1:
             break
-    if math.dist(expected, targets) > allowed:
-        log.warning("The mixture gives %s tokens of %s instead of %s.", expected, domains, targets)
-    return Mixture(rates.drop("pace"), *(dict(zip(domains, totals)) for totals in (natural, targets, expected)))
+        trial = approach(settle(trial.rates, "rates"), trial.expected, [part * target for target in trial.targets])
+    if trial.is_met:
+        fit = trial
+    else:
+        log.warning("The mixture gives %s tokens of %s instead of %s.", fit.expected, domains, targets)
+    totals = (natural, fit.targets, fit.expected)
+    return Mixture(fit.rates.drop("pace"), *(dict(zip(domains, total)) for total in totals))
 
 
-def _expected_tokens(rates: DataFrame, domains: int, power: int = 1) -> list[float]:
-    """Each domain's tokens at the present rates. A ``power`` of 2 discounts its traces in other domains' documents."""
-    memberships = (f"pow(posteriors[{place}], {power})" for place in range(domains))
-    totals = [F.expr(f"coalesce(sum(n_rows * n_tokens * rate * {membership}), 0)") for membership in memberships]
-    return list(rates.agg(*totals).first()) if totals else []
+def _expected_tokens(rates: DataFrame, domains: int) -> list[float]:
+    totals = (F.expr(f"coalesce(sum(n_rows * n_tokens * rate * posteriors[{n}]), 0)") for n in range(domains))
+    return list(rates.agg(*totals).first()) if domains else []
 
 
-def _targets(
-    rates: DataFrame, natural: list[float], weights: list[float], tokens: float | None, max_rate: float
-) -> list[float]:
+def _targets(natural: list[float], weights: list[float], tokens: float | None, max_rate: float) -> list[float]:
     if not sum(weights) or not sum(natural):
         return natural
     shares = [weight / sum(weights) for weight in weights]
     if tokens is None:
-        sure = _expected_tokens(rates, len(natural), power=2)
-        own = [max(part, _LEAST_OWN_SHARE * whole) for part, whole in zip(sure, natural)]
-        tokens = min(sum(natural), *(max_rate * size / share for size, share in zip(own, shares) if share))
+        tokens = min(sum(natural), *(max_rate * size / share for size, share in zip(natural, shares) if share))
     return [tokens * share for share in shares]
 
 
+def _part_in_reach(fit: _Fit, natural: list[float], max_rate: float) -> float:
+    """The part of a missed budget to try next: what its shortest domain got, give or take half the tolerance.
+
+    A domain's tokens come with traces of the others, so even that may be out of reach. With each domain priced by
+    how much it lacks, no rates supply more worth than all documents of positive worth at ``max_rate``. Targets that
+    are worth more than that cannot be met. The budget falls by the miss at least, or it would only creep to that bound.
+    """
+    supplied = min((now + fit.allowed / 2) / target for now, target in zip(fit.expected, fit.targets) if target)
+    prices = [-slope for slope in _slopes(fit.expected, fit.targets, natural)]
+    wanted = sum(price * target for price, target in zip(prices, fit.targets))
+    worth = F.expr("n_rows * n_tokens") * sum(F.col("posteriors")[place] * price for place, price in enumerate(prices))
+    most = max_rate * fit.rates.agg(F.sum(F.greatest(worth, F.lit(0.0)))).first()[0]
+    miss = math.dist(fit.expected, fit.targets) / sum(fit.targets)
+    return round(min(supplied, most / wanted if wanted > 0 else 1, 1 / (1 + miss)), 9)
+
+
+def _slopes(expected: list[float], targets: list[float], natural: list[float]) -> list[float]:
+    return [(now - target) / size if size else 0 for now, target, size in zip(expected, targets, natural)]
+
+
 def _momentum(steps_done: int) -> float:
     """Nesterov's schedule."""
     return max(steps_done - 1, 0) / (steps_done + 2)
