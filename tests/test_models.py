@@ -175,6 +175,18 @@ def test_linkage_finds_faulty_copies_but_not_twins_namesakes_or_walk_ins(spark,
     assert len(found & true) >= 0.97 * len(found)
 
 
+def test_linkage_joins_records_behind_a_lookalike_with_a_lower_id(spark, warehouse, as_if_large):
+    # Made up for the test: triplets, of whom the last is registered again under an initial.
+    family = [("Wisbert", "M"), ("Ottokar", "M"), ("Marigold", "F"), ("M.", "F")]
+    records = people_registered_twice(random.Random(5), 600) + [
+        (key, f"{given} Quellhorn", gender, date(1980, 3, 17), None, "5550142")
+        for key, (given, gender) in enumerate(family, 9000)
+    ]
+    linked = linkage.link_patients(warehouse, spark.createDataFrame(records, schemas.SILVER["patients"]), Run())
+    people = linked.where("patient_id >= 9000").select("patient_id", "person_id")
+    assert_rows(people, [(9000, 9000), (9001, 9001), (9002, 9002), (9003, 9002)])
+
+
 def test_linkage_gives_every_patient_one_person(spark, data_dir):
     linked = learning.fuzzy_patient_linkage(spark, data_dir).toPandas()
     assert linked.patient_id.is_unique

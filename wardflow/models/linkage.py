@@ -1,8 +1,8 @@
 """Linking the records of one person despite a misspelt name, a swapped date or a changed detail.
 
 Each detail is reduced to values that its common faults leave unchanged, and records *match* when they share
-values of two different details. A record is paired only with the first record of each such match, so candidate
-pairs grow with the records. Following Fellegi and Sunter (1969), a pair is then weighed against two other
+values of two different details. All records of a match are paired with each other, unless its values are so common
+that they could link no pair. Following Fellegi and Sunter (1969), a pair is then weighed against two other
 explanations: strangers who share just these values by chance, which follows from how common the values are,
 and relatives or other lookalikes, which all details together decide (:mod:`wardflow.models.resemblance`).
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.text import sql_text, stripped_sql
 from wardflow.models import resemblance
 from wardflow.operators.graph import connected_components
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import balanced_join, lookup
 from wardflow.operators.sizes import spread_if_small
 from wardflow.plans.entities import OTHER_GENDER, PLACEHOLDER_BIRTH_DATE, PLACEHOLDER_NAME
 from wardflow.plans.networks import PHONE_DIGITS
@@ -45,10 +45,14 @@ def link_patients(
     match, accepted or not; it is null if nothing matched. ``reviews`` are clerks' verdicts, ``same_person``, on
     pairs of a ``patient_id`` and an ``other_patient_id``. They teach the weights, but as a few are wrong, they
     do not decide a pair. The learnt rates and weights are stored as the model.
+
+    Values too common to link anyone, such as a front desk's name and phone, pair a record only with their first
+    record. That changes no link, and can understate only a ``match_probability`` below ``min_probability``.
     """
     records, counts = stage_measured(_comparable_details(spread_if_small(patients, "patient_id")), "linkage-records")
     record_count = counts["rows"]
     matches = stage(_matches(records, record_count), "linkage-matches")
+    # Weights are learnt from the pairs with a match's first record, so that a crowd counts by its size, not its square.
     pairs = matches.where("patient_id != first_id").selectExpr("first_id AS a", "patient_id AS b", "rule", "strangers")
     graded = stage(_graded(records, pairs, reviews), "linkage-grades")
 
@@ -60,8 +64,12 @@ def link_patients(
 
     rates = "".join(f"WHEN rule = '{rule}' THEN {rate}D " for rule, rate in model["rates"].items() if rate > 0)
     odds_of_strangers = F.col("strangers") / F.expr(f"CASE {rates} END" if rates else "double(NULL)")
+    # However alike two records are, the odds of strangers alone bound their probability.
+    later_pairs = _later_pairs(matches.where(1 / (1 + odds_of_strangers) >= min_probability))
+    graded = graded.union(_graded(records, later_pairs.join(graded, ["a", "b"], "left_anti"), None))
     weighed = (
-        pairs.groupBy("a", "b")
+        pairs.union(later_pairs)
+        .groupBy("a", "b")
         .agg(F.min(odds_of_strangers).alias("by_chance"))
         .join(graded, ["a", "b"])
         .withColumn("probability", 1 / (1 + F.col("by_chance") + F.exp(-resemblance.log_odds(model["weights"]))))
@@ -87,6 +95,15 @@ def link_patients(
     return warehouse.store("scores/patient_linkage", linked, run)
 
 
+def _later_pairs(matches: DataFrame) -> DataFrame:
+    """Every two records ``a`` and ``b`` of a match of which neither is its first, by ``rule`` and ``strangers``."""
+    later = stage(matches.where("patient_id != first_id AND sharers > 2"), "linkage-later-records")
+    lower = later.selectExpr("one", "other", "patient_id AS a", "rule", "strangers")
+    higher = later.selectExpr("one", "other", "patient_id AS b")
+    pairs = balanced_join(lower, higher, ["one", "other"], spread_left_by="a", spread_right_by="b").where("a < b")
+    return stage(pairs.groupBy("a", "b", "rule").agg(F.expr("min(strangers) AS strangers")), "linkage-later-pairs")
+
+
 def _graded(records: DataFrame, pairs: DataFrame, reviews: DataFrame | None) -> DataFrame:
     """Each candidate or reviewed pair once, with its grades and the ``verdict`` on which its reviews agree, if any."""
     pairs = pairs.selectExpr("a", "b", "boolean(NULL) AS same_person")
@@ -141,10 +158,10 @@ def _values(records: DataFrame) -> DataFrame:
 
 
 def _matches(records: DataFrame, record_count: int) -> DataFrame:
-    """A row for each two values that a record shares with others.
+    """A row for each two values, ``one`` and ``other``, that a record shares with others.
 
-    It has the ``rule`` (which details agree), the lowest id among the sharers, and the number of
-    ``strangers`` expected to share both values by chance.
+    It has the ``rule`` (which details agree), the number of ``sharers`` and the lowest id among them, and the
+    number of ``strangers`` expected to share both values by chance.
     """
     values = stage(_values(records), "linkage-values")
     shared = values.groupBy("value").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
@@ -172,8 +189,7 @@ def _matches(records: DataFrame, record_count: int) -> DataFrame:
         .agg(F.expr("min(patient_id) AS first_id"), F.expr("count(*) AS sharers"))
         .where("sharers > 1")
     )
-    matches = lookup(keys, sharers, ["one", "other"], spread_by="patient_id", how="inner")
-    return matches.select("patient_id", "first_id", "rule", "strangers").distinct()
+    return lookup(keys, sharers, ["one", "other"], spread_by="patient_id", how="inner")
 
 
 def learn_repeat_rates(matches: DataFrame, record_count: int) -> dict[str, float]:
