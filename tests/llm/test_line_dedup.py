@@ -51,6 +51,12 @@ def test_each_line_finds_its_earliest_neighbour(spark, as_if_large, max_edits):
     assert_same(duplicate_lines(documents(spark, rows), max_edits, 6), brute_force.duplicate_lines(rows, max_edits, 6))
 
 
+def test_lines_match_within_an_edit_from_ten_characters_on(spark):
+    # The lines and their typing errors are made up for the test.
+    rows = [(1, "Read the rest.\nNext page.\nChapter 1"), (2, "Read, the rest.\nNext page!\nChapter 2")]
+    assert_same(duplicate_lines(documents(spark, rows)), [(2, 0, 1, 0, 1), (2, 1, 1, 1, 1)])
+
+
 def test_odd_rows(spark):
     line = "All rights reserved, 2024."
     cases = [
@@ -86,9 +92,9 @@ def test_the_sample_corpus(spark, sample_dir):
     for doc_id, text in sorted(read_rows(sample_dir, "documents", "doc_id", "text")):
         lines, kept = text.split("\n"), []
         for line in lines:
-            shorter = [line[:at] + line[at + 1 :] for at in range(len(line))] if len(line) >= 20 else []
+            shorter = [line[:at] + line[at + 1 :] for at in range(len(line))] if len(line) >= 10 else []
             replaced = {hash(pair) for pair in enumerate(shorter)}
-            long_enough = [one for one in shorter if len(one) >= 20]
+            long_enough = [one for one in shorter if len(one) >= 10]
             wanted = {hash(line), hash(("cut", line)), *map(hash, long_enough), *replaced}
             if not line.strip() or seen.isdisjoint(wanted):
                 kept.append(line)

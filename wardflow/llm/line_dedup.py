@@ -28,7 +28,7 @@ from wardflow.llm.frames import IDENTITY, arrow_schema, beside, settle, texts_of
 from wardflow.operators.joins import lookup
 
 MAX_EDITS = 1
-MIN_CHARS = 20
+MIN_CHARS = 10
 
 _VARIANTS = "rank bigint, variant bigint, cell bigint"
 _VARIANT_BLOCK_BYTES = 2**17
