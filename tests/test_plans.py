@@ -3,10 +3,14 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from wardflow.operators import joins
+from tests.support import rows_of, write_dataset
+from wardflow.operators import joins, sizes
 from wardflow.plans import extract
 from wardflow.plans.entities import BILLING
 from wardflow.plans.marts import MARTS
@@ -54,6 +58,20 @@ def test_the_bills_of_a_visit_are_counted_before_they_are_shuffled(spark, awkwar
     assert re.search(r"HashAggregate\(keys=\[appointment_id#\d+L\], functions=\[partial_count", plan)
 
 
+@pytest.mark.parametrize("visits", [1000, 3000])
+def test_more_visits_give_the_audit_more_tasks_not_larger_ones(spark, tmp_path, as_if_large, monkeypatch, visits):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    monkeypatch.setattr(sizes, "ROWS_PER_SORT", 100)
+    folder = write_dataset(
+        tmp_path,
+        appointments=[(key, 1, 1, date(2023, 1, 1), "Completed") for key in range(visits)],
+        billing=[(key, 2, key, Decimal(5), "Paid", "Cash") for key in range(0, visits, 2)],
+    )
+    per_task = reports.billing_integrity_audit(spark, folder).groupBy(F.spark_partition_id()).count()
+    findings = [count for _, count in rows_of(per_task)]
+    assert sum(findings) == visits and max(findings) <= 100
+
+
 def test_small_delivered_files_cross_no_exchange(spark, awkward_dir):
     small, large, _ = plan_of(ingestion.csv_to_bronze(spark, awkward_dir)).split("FileScan")
     assert "Exchange" not in small and "<= 500000" in small

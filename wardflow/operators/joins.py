@@ -42,6 +42,7 @@ def lookup(
     how: str = "left",
     skew_of: DataFrame | None = None,
     hot: Callable[[], list[int]] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may repeat any number of times, to a ``table`` with one row per key.
 
@@ -51,7 +52,7 @@ def lookup(
 
     Hot keys are looked for in ``skew_of`` if given: a cheaper table with the same keys as ``rows``. Several joins
     can share that search through ``hot``, which is called only if they are needed.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A shuffled join has at least ``tasks`` tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -59,17 +60,28 @@ def lookup(
     source = rows if skew_of is None else skew_of
     if fits_broadcast(source):
         return rows.join(table if how == "inner" else narrow_to(table, source, keys), keys, how)
-    return salted_join(rows, table, keys, hot() if hot else hot_keys(source, keys), spread_by=spread_by, how=how)
+    hashes = hot() if hot else hot_keys(source, keys)
+    return salted_join(rows, table, keys, hashes, spread_by=spread_by, how=how, tasks=tasks)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int], *, spread_by: str, how: str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot: list[int],
+    *,
+    spread_by: str,
+    how: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The shuffled form of :func:`lookup`, for callers that know the :func:`hot_keys` of ``rows``."""
-    if not hot:
-        return rows.join(table, list(keys), how)
-    rows, table = _salted(rows, table, _is_among(keys, hot), spread_by, "_salt")
-    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+    on = list(keys)
+    if hot:
+        rows, table = _salted(rows, table, _is_among(keys, hot), spread_by, "_salt")
+        on.append("_salt")
+    if tasks:
+        rows, table = rows.repartition(tasks, *on), table.repartition(tasks, *on)
+    return rows.join(table, on, how).drop("_salt")
 
 
 def balanced_join(

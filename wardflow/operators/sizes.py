@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark gives each task at least 4 MB of a file, which is seconds of work if the rows have to be parsed.
 _SMALLEST_SPLIT = 4 * 2**20
@@ -11,6 +11,9 @@ _MOST_BYTES_PER_TASK = 64 * 2**20
 # An estimate beyond a petabyte is Spark's way of saying that it does not know.
 _UNKNOWN_SIZE = 2**50
 
+# Sorting or hashing this many narrow rows takes about 100 MB.
+ROWS_PER_SORT = 1_000_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans by: measured for stored tables, and far too high after a join."""
@@ -36,6 +39,14 @@ def parsing_tasks(rows: DataFrame) -> int:
     return max(min(size // _LEAST_BYTES_PER_TASK, cores), size // _MOST_BYTES_PER_TASK, 1)
 
 
+def sorting_tasks(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share a sort or join of so many narrow rows, for each to need a fixed amount of memory.
+
+    Left alone, Spark sizes tasks by compressed bytes, and ids take some twenty times as much room in memory.
+    """
+    return max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_SORT + 1)
+
+
 def spread_if_small(rows: DataFrame, row_id: str) -> DataFrame:
     """Deal out an input that one or two tasks would parse alone. Larger inputs are not shuffled."""
     tasks = parsing_tasks(rows)

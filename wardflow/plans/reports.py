@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from wardflow.functions.numbers import percent, total, total_or_zero
 from wardflow.operators.baskets import recurring_pairs
 from wardflow.operators.distribution import hundredths, quartiles, value_counts
 from wardflow.operators.frames import union_all
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import hot_keys, lookup
+from wardflow.operators.sizes import sorting_tasks
 from wardflow.plans.marts import COMPLETED, PAID, PENDING, month_year
 from wardflow.plans.views import (
     billed_by_month_and_department,
@@ -96,14 +98,18 @@ def billing_integrity_audit(silver: Tables) -> DataFrame:
     """
     bills, appointments = silver["billing"], silver["appointments"]
     charge = ["appointment_id", "patient_id", "amount"]
+    tasks = sorting_tasks(bills.sparkSession, bills.count() + appointments.count())
+    hot = cache(lambda: hot_keys(bills, ["appointment_id"], charge))
+    look_up = partial(lookup, spread_by="bill_id", skew_of=bills, hot=hot, tasks=tasks)
+    billed = bills.groupBy("appointment_id").count()
     repeated = (
-        bills.groupBy(*charge)
+        look_up(bills, billed.where("count > 1"), "appointment_id", how="inner")
+        .groupBy(*charge)
         .agg(F.expr("min(bill_id) AS first_bill_id"), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
     visits = appointments.selectExpr("appointment_id", "patient_id AS visitor_id", "status")
-    traced = lookup(bills, repeated, charge, spread_by="bill_id")
-    traced = lookup(traced, visits, "appointment_id", spread_by="bill_id", skew_of=bills)
+    traced = look_up(look_up(bills, repeated, charge), visits, "appointment_id")
     findings = {
         "patient_mismatch": "patient_id != visitor_id",
         "paid_cancelled": f"{PAID} AND status = 'Cancelled'",
@@ -115,7 +121,8 @@ def billing_integrity_audit(silver: Tables) -> DataFrame:
     # Under an anti join Spark would drop the aggregation, and send all bills of a visit to one task.
     unbilled = (
         appointments.where(COMPLETED)
-        .join(bills.groupBy("appointment_id").count(), "appointment_id", "left")
+        .repartition(tasks, "appointment_id")
+        .join(billed.repartition(tasks, "appointment_id"), "appointment_id", "left")
         .where("count IS NULL")
         .selectExpr("'unbilled_visit' AS finding", "appointment_id")
     )
