@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import narrow_to
+from wardflow.operators.key_sets import compare_keys, is_worth_comparing
 
 
 def dedupe_first(rows: DataFrame, key: str, order_by: str, count_as: str | None = None) -> DataFrame:
@@ -39,7 +40,10 @@ def without_keys_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> D
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order_by: str) -> DataFrame:
     """The rows to append to ``target`` when the first write wins: the first row of each unseen key."""
-    return without_keys_of(dedupe_first(incoming, key, order_by), target, [key])
+    taken = target.select(key)
+    if is_worth_comparing(incoming.select(key), taken, key):
+        taken = compare_keys(incoming, taken, key).present()
+    return without_keys_of(dedupe_first(incoming, key, order_by), taken, [key])
 
 
 def upsert_latest(target: DataFrame, incoming: DataFrame, key: str, order_by: str) -> DataFrame:

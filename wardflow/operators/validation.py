@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import sql_list, sql_text
 from wardflow.operators.joins import hot_keys, lookup
+from wardflow.operators.key_sets import compare_keys, is_worth_comparing
 
 
 @dataclass(frozen=True)
@@ -87,12 +88,21 @@ def validate_split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def mark_known_keys(rows: DataFrame, parents: Mapping[str, DataFrame], *, spread_by: str) -> DataFrame:
-    """For each key and the parent whose primary key it is, add ``<key>_known``: true if it has the row's, else null."""
+    """For each key and the parent whose primary key it is, add ``<key>_known``: true if it has the row's, else null.
+
+    Many rows meet only the keys that a large parent lacks. While those can be broadcast, the rows are not shuffled.
+    """
     hot = cache(lambda: hot_keys(rows, *([key] for key in parents)))
+    look_up = partial(lookup, spread_by=spread_by, skew_of=rows, hot=hot)
     marked = rows
     for key, parent in parents.items():
-        known = parent.selectExpr(key, f"true AS {key}_known")
-        marked = lookup(marked, known, key, spread_by=spread_by, skew_of=rows, hot=hot)
+        overlap = compare_keys(rows, parent, key) if is_worth_comparing(rows, parent.select(key), key) else None
+        if overlap and overlap.is_unique:
+            marked = look_up(marked, overlap.absent().selectExpr(key, "true AS _absent"), key)
+            known = F.expr(f"if({key} IS NULL OR _absent, NULL, true)")
+            marked = marked.withColumn(f"{key}_known", known).drop("_absent")
+        else:
+            marked = look_up(marked, parent.selectExpr(key, f"true AS {key}_known"), key)
     return marked
 
 
