@@ -14,14 +14,14 @@ import math
 import unicodedata
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import sql_text, stripped_sql
 from wardflow.models import resemblance
 from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import balanced_join, lookup
-from wardflow.operators.sizes import spread_if_small
+from wardflow.operators.sizes import sorting_tasks, spread_if_small
 from wardflow.plans.entities import OTHER_GENDER, PLACEHOLDER_BIRTH_DATE, PLACEHOLDER_NAME
 from wardflow.plans.networks import PHONE_DIGITS
 from wardflow.plans.warehouse import Run, Warehouse
@@ -35,6 +35,18 @@ _UNACCENTED = "".join(unicodedata.normalize("NFKD", letter)[0] for letter in _AC
 
 _LEARNING_STEPS = 50
 
+# One task compares the records of a birth date or a phone, up to this many. Those of a larger crowd are dealt out.
+LARGEST_BLOCK = 20_000
+_USUAL_SPELLINGS = 18
+
+# A name is found as written, with its words sorted, and with any one letter left out. Two names that differ by a
+# wrong, missing or extra letter, or by two swapped neighbours, share one of the last kind. Leaving out either of a
+# double letter gives the same spelling, which must count only once.
+_SPELLING = """CASE WHEN name = '' THEN NULL
+                    WHEN place = -1 THEN nullif(sorted_name, name)
+                    WHEN place = 0 THEN name
+                    WHEN substr(name, place, 1) != substr(name, place + 1, 1) THEN overlay(name, '', place, 1) END"""
+
 
 def link_patients(
     warehouse: Warehouse, patients: DataFrame, run: Run, reviews: DataFrame | None = None, min_probability: float = 0.7
@@ -137,59 +149,91 @@ def _comparable_details(patients: DataFrame) -> DataFrame:
     )
 
 
-def _values(records: DataFrame) -> DataFrame:
-    """The hashed ``value``s by which each record can be found, with the ``detail`` that each stands for.
-
-    A name is found as written, with its words sorted, and with any one letter left out. Two names that
-    differ by a wrong, missing or extra letter, or by two swapped neighbours, share one of the last kind.
-    """
-    # Leaving out either of a double letter gives the same spelling, which must count only once.
-    spelling = """CASE WHEN place = -1 THEN nullif(sorted_name, name)
-                       WHEN place = 0 THEN name
-                       WHEN substr(name, place, 1) != substr(name, place + 1, 1) THEN overlay(name, '', place, 1) END"""
-    names = (
-        records.where("name != ''")
-        .selectExpr("*", "explode(sequence(-1, length(name))) AS place")
-        .selectExpr("patient_id", "'name' AS detail", f"{spelling} AS text")
-    )
-    others = records.selectExpr("patient_id", "explode(map('dob', dob, 'phone', phone)) AS (detail, text)")
-    texts = names.union(others).where("text IS NOT NULL")
-    return texts.selectExpr("patient_id", "detail", "xxhash64(detail, text) AS value")
-
-
 def _matches(records: DataFrame, record_count: int) -> DataFrame:
-    """A row for each two values, ``one`` and ``other``, that a record shares with others.
+    """A row for each two hashed values, ``one`` and ``other``, that a record shares with others.
 
     It has the ``rule`` (which details agree), the number of ``sharers`` and the lowest id among them, and the
     number of ``strangers`` expected to share both values by chance.
+
+    ``one`` is a birth date or a phone, whose records form a *block*. A record travels to each of its two blocks once,
+    and its name is spelt in all its ways only there, so the many combinations that match nothing are never shuffled.
     """
-    values = stage(_values(records), "linkage-values")
-    shared = values.groupBy("value").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
-    # A record has one value per letter of its name and a few more, so these lists are short.
-    per_record = (
-        lookup(values, shared, "value", spread_by="patient_id", how="inner")
-        .groupBy("patient_id")
-        .agg(F.expr("collect_list(struct(detail, value, others)) AS shared"))
+    tasks = sorting_tasks(records.sparkSession, 2 * _USUAL_SPELLINGS * record_count)
+    blocks, counts = stage_measured(
+        _in_blocks(records).groupBy("one").agg(F.expr("count(*) - 1 AS neighbours")).where("neighbours > 0"),
+        "linkage-blocks",
+        crowds=F.expr(f"count_if(neighbours >= {LARGEST_BLOCK})"),
+    )
+    crowds = F.broadcast(blocks.where(f"neighbours >= {LARGEST_BLOCK}"))
+    members = _in_blocks(_details_by_id(records, record_count))
+
+    figures = {"first_id": F.min("patient_id"), "sharers": F.count("*")}
+    match = Window.partitionBy("other", "one")
+    found = (
+        _keys(members.join(crowds, "one", "left_anti").repartition(tasks, "one").join(blocks, "one"))
+        .withColumns({name: figure.over(match) for name, figure in figures.items()})
+        .where("sharers > 1")
+    )
+    if counts["crowds"]:
+        keys = stage(_keys(members.join(crowds, "one")), "linkage-keys")
+        sharers = keys.groupBy("one", "other").agg(*(figure.alias(name) for name, figure in figures.items()))
+        in_crowds = lookup(keys, sharers.where("sharers > 1"), ["one", "other"], spread_by="patient_id", how="inner")
+        found = found.unionByName(in_crowds)
+    found, counts = stage_measured(found, "linkage-found")
+
+    shared = stage(_shared_spellings(records, tasks).union(blocks), "linkage-shared")
+    tasks = sorting_tasks(records.sparkSession, counts["rows"] + shared.count())
+    return lookup(found, shared, "other", spread_by="patient_id", how="inner", tasks=tasks).selectExpr(
+        *("one", "other", "patient_id", "rule", *figures),
+        f"double(neighbours) * others / {max(record_count - 1, 1)} AS strangers",
     )
-    keys = stage(
-        per_record.selectExpr("*", "explode(filter(shared, value -> value.detail != 'name')) AS one")
-        .selectExpr("patient_id", "one", "explode(shared) AS other")
-        .where("other.detail = 'name' OR one.detail < other.detail")
+
+
+def _details_by_id(records: DataFrame, record_count: int) -> DataFrame:
+    """Each id's ``dob`` and ``phone`` beside its names and ``other_phone``. Rows that repeat an id pool them."""
+    first, second = ["patient_id", "dob", "phone"], ["name", "sorted_name", "phone AS other_phone"]
+    if records.select("patient_id").distinct().count() == record_count:
+        return records.selectExpr(*first, *second)
+    return records.select(*first).join(records.selectExpr("patient_id AS id", *second), F.expr("patient_id <=> id"))
+
+
+def _in_blocks(records: DataFrame) -> DataFrame:
+    """Each record once for its birth date and once for its phone, with that ``detail`` and its hashed value ``one``."""
+    details = records.selectExpr("*", "explode(map('dob', dob, 'phone', phone)) AS (detail, text)")
+    return details.where("text IS NOT NULL").withColumn("one", F.xxhash64("detail", "text")).drop("text")
+
+
+def _keys(members: DataFrame) -> DataFrame:
+    """A row for each ``other`` value by which a block's members can match: a spelling or, for a date, the phone."""
+    places = "sequence(if(detail = 'dob', -2, -1), coalesce(length(name), 0))"
+    return (
+        members.selectExpr("*", f"explode({places}) AS place")
         .selectExpr(
-            "patient_id",
-            "one.detail || '+' || other.detail AS rule",
-            "one.value AS one",
-            "other.value AS other",
-            f"double(one.others) * other.others / {max(record_count - 1, 1)} AS strangers",
-        ),
-        "linkage-keys",
+            "*", "if(place = -2, 'phone', 'name') AS other_detail", f"if(place = -2, other_phone, {_SPELLING}) AS text"
+        )
+        .where("text IS NOT NULL")
+        .selectExpr(
+            *("patient_id", "one", "neighbours"),
+            "xxhash64(other_detail, text) AS other",
+            "detail || '+' || other_detail AS rule",
+        )
     )
-    sharers = (
-        keys.groupBy("one", "other")
-        .agg(F.expr("min(patient_id) AS first_id"), F.expr("count(*) AS sharers"))
-        .where("sharers > 1")
+
+
+def _shared_spellings(records: DataFrame, tasks: int) -> DataFrame:
+    """Each hashed spelling, ``other``, that several records have, and how many ``others`` each of them meets in it."""
+    return (
+        records.groupBy("name", "sorted_name")
+        .count()
+        .selectExpr("*", "explode(sequence(-1, length(name))) AS place")
+        .selectExpr("count", f"{_SPELLING} AS text")
+        .where("text IS NOT NULL")
+        .selectExpr("xxhash64('name', text) AS other", "count")
+        .repartition(tasks, "other")
+        .groupBy("other")
+        .agg(F.expr("sum(count) - 1 AS others"))
+        .where("others > 0")
     )
-    return lookup(keys, sharers, ["one", "other"], spread_by="patient_id", how="inner")
 
 
 def learn_repeat_rates(matches: DataFrame, record_count: int) -> dict[str, float]:
