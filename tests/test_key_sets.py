@@ -17,6 +17,7 @@ from wardflow.queries import etl, loading
 LOADS = [
     loading.silver_incremental_runs,
     etl.etl_restart_after_stop,
+    etl.etl_full_run,
 ]
 
 
