@@ -12,12 +12,13 @@ from wardflow.operators.key_sets import compare_keys
 from wardflow.operators.keys import insert_if_absent
 from wardflow.operators.validation import mark_known_keys
 from wardflow.plans import silver
-from wardflow.queries import etl, loading
+from wardflow.queries import etl, loading, publishing
 
 LOADS = [
     loading.silver_incremental_runs,
     etl.etl_restart_after_stop,
     etl.etl_full_run,
+    publishing.dashboard_feed_refresh,
 ]
 
 
