@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.functions.numbers import total_or_zero
 from wardflow.operators.frames import union_all, union_labelled
-from wardflow.plans.increments import as_owed, child_tables, still_waiting, updated_mart, with_parents
+from wardflow.plans.increments import as_owed, child_tables, find_waiting, still_waiting, updated_mart, with_parents
 from wardflow.plans.marts import MARTS, Mart, paid_visits
 from wardflow.plans.warehouse import Run, Warehouse, is_correction
 from wardflow.session import concurrently
@@ -36,11 +36,11 @@ def refresh_marts(warehouse: Warehouse, run: Run, names: Iterable[str] = MARTS,
     state = _silver_state(warehouse)
     silver = _read_state(warehouse, state)
     children = child_tables(names) if for_updates else []
-    placed = {name: with_parents(name, as_owed(name, silver[name], names), silver) for name in children}
+    waiting = LazyTables(children, lambda name: find_waiting(name, silver, names))
     # Spark recognises the cached plan inside both marts, so their large join runs once.
     shared = [paid_visits(silver).persist()] if _BUILT_ON_PAID_VISITS.issubset(names) else []
     try:
-        return _publish(warehouse, run, names, state, placed, lambda mart: mart.build(silver, run.today))
+        return _publish(warehouse, run, names, state, waiting, lambda mart: mart.build(silver, run.today))
     finally:
         for rows in shared:
             rows.unpersist()
@@ -68,8 +68,7 @@ def update_marts(warehouse: Warehouse, run: Run) -> Tables:
             waiting = warehouse.spark.read.schema(owed.schema).parquet(f"{refresh.path}/waiting/{name}")
         else:
             before = _read_state(warehouse, {table: state[table][: len(covered[table])] for table in state})
-            waiting = still_waiting(name, with_parents(name, as_owed(name, before[name], stored), before))
-            waiting = stage(waiting, f"waiting-{name}")
+            waiting = stage(find_waiting(name, before, stored), f"waiting-{name}")
         return stage(with_parents(name, owed.unionByName(waiting), silver), f"placed-{name}")
 
     children = child_tables(stored)
@@ -78,7 +77,8 @@ def update_marts(warehouse: Warehouse, run: Run) -> Tables:
     def update(mart: Mart) -> DataFrame:
         return updated_mart(mart, stored[mart.name], added, placed, silver, run.today)
 
-    return _publish(warehouse, run, list(stored), state, placed, update)
+    left_waiting = {name: still_waiting(name, rows) for name, rows in placed.items()}
+    return _publish(warehouse, run, list(stored), state, left_waiting, update)
 
 
 def _silver_state(warehouse: Warehouse) -> SilverState:
@@ -94,7 +94,7 @@ def _publish(
     run: Run,
     names: Sequence[str],
     state: SilverState,
-    placed: Tables,
+    waiting: Tables,
     build: Callable[[Mart], DataFrame],
 ) -> Tables:
     def write_all(path: str) -> Facts:
@@ -104,10 +104,10 @@ def _publish(
             log.info("gold.%s: %d rows", name, written["rows"])
             return written["rows"]
 
-        for name, rows in placed.items():
-            still_waiting(name, rows).write.parquet(f"{path}/waiting/{name}")
+        for name, rows in waiting.items():
+            rows.write.parquet(f"{path}/waiting/{name}")
         return {
-            "waiting": list(placed),
+            "waiting": list(waiting),
             "row_counts": dict(zip(names, concurrently(warehouse.spark, write, names))),
             "silver": {name: [batch.label for batch in batches] for name, batches in state.items()},
         }

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.functions.numbers import total
 from wardflow.operators.joins import lookup
+from wardflow.operators.key_sets import compare_keys
+from wardflow.operators.sizes import fits_broadcast
 from wardflow.plans.marts import PAID, PENDING, Mart, completion_counts, completion_rate, month_year
 from wardflow.schemas import LONG, TOTAL
 from wardflow.sources.dataset import Tables
+from wardflow.sources.scratch import stage
 
 # The marts that read each table on its own. Distinct counts, rankings and ages cannot be added to, so
 # doctor_performance and patient_insights are neither here nor below.
@@ -90,6 +93,34 @@ def with_parents(table: str, owed: DataFrame, silver: Tables) -> DataFrame:
     return rows
 
 
+def find_waiting(table: str, silver: Tables, marts: Collection[str]) -> DataFrame:
+    """The rows of a whole child table that are :func:`still_waiting`. Of a large one, only orphans meet the parents."""
+    rows = silver[table] if fits_broadcast(silver[table]) else _orphans(table, silver)
+    return still_waiting(table, with_parents(table, as_owed(table, rows, marts), silver))
+
+
+def _orphans(table: str, silver: Tables) -> DataFrame:
+    """The rows of a child table that do not reach one of their parents, found by comparing keys."""
+    rows, visits = silver[table], silver["appointments"]
+    doctors = {"doctor_id": compare_keys(visits, silver["doctors"], "doctor_id").absent()}
+    patients = {"patient_id": compare_keys(rows, silver["patients"], "patient_id").absent()}
+    if table == "appointments":
+        return _referring_to(rows, doctors | patients)
+    unattended = _referring_to(visits.select("appointment_id", "doctor_id"), doctors).select("appointment_id")
+    dead_ends = compare_keys(rows, visits, "appointment_id").absent().union(unattended).distinct()
+    return _referring_to(rows, patients | {"appointment_id": stage(dead_ends, "dead-ends")})
+
+
+def _referring_to(rows: DataFrame, dead_ends: Tables) -> DataFrame:
+    """The rows in which any of the key columns is null or among its ``dead_ends``."""
+    marked = rows
+    for key, values in dead_ends.items():
+        listed = values.selectExpr(key, f"true AS {key}_listed")
+        marked = lookup(marked, listed, key, spread_by=rows.columns[0], skew_of=rows)
+    is_orphan = " OR ".join(f"{key} IS NULL OR {key}_listed" for key in dead_ends)
+    return stage(marked.where(is_orphan).select(*rows.columns), "orphans")
+
+
 def still_waiting(table: str, placed: DataFrame) -> DataFrame:
     """The rows of :func:`with_parents` that some mart cannot count yet."""
     unknown = " ".join(
