@@ -41,7 +41,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Rows without words stay, and repeated rows stay or go together.
     """
-    return fit_mixture(docs, language_classifier(spark, sf_dir), LANGUAGE_WEIGHTS, max_rate=1.0).resample(docs)
+    mixture = fit_mixture(docs, language_classifier(spark, sf_dir), LANGUAGE_WEIGHTS, max_rate=1.0)
+    return mixture.resample(docs, systematic=True)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

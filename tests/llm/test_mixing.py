@@ -95,6 +95,18 @@ def test_the_budget_is_lowered_only_as_far_as_the_weights_require(spark, classif
     assert "instead of" not in caplog.text
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_systematic_draw_is_within_one_document_of_the_expected_tokens(spark, as_if_large, seed):
+    rows = spark.range(2000).selectExpr(
+        *("id AS doc_id", "'' AS text", "xxhash64('') AS text_key", "1 + id % 97 AS n_tokens"),
+        *("array(double(id % 2), double(1 - id % 2)) AS posteriors", "0.2D + id % 7 / 5 AS rate"),
+    )
+    drawn = mixing.Mixture(rows, {}, {}, {}).resample(rows, seed, systematic=True)
+    tokens = dict(drawn.groupBy(drawn.doc_id % 2).sum("n_tokens").collect())
+    expected = rows.selectExpr("doc_id % 2 AS domain", "n_tokens * rate AS tokens").groupBy("domain").sum("tokens")
+    assert tokens == pytest.approx(dict(expected.collect()), abs=97)
+
+
 def test_odd_rows(spark, classifier):
     rows = [*ODD_ROWS, *((100 + key, text) for key, text in ROWS[::6])]
     given = with_clashing_columns(documents(spark, rows))

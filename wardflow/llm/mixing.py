@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.domains import DomainClassifier, domain_posteriors
 from wardflow.llm.frames import IDENTITY, beside, once_per_row, settle, settle_verdicts
+from wardflow.operators.ordering import total_before
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,8 @@ TOLERANCE = 1e-3
 _STEPS_PER_STAGE = 8
 # Weights that none of this many ever smaller budgets meets are taken to be out of reach.
 _BUDGETS_TRIED = 12
+# Fractions of a copy are added up as whole numbers, so that the order of summation cannot show in a draw.
+_PARTS_PER_COPY = 2**24
 
 
 @dataclass(frozen=True)
@@ -48,9 +51,13 @@ class Mixture:
         drawn = self._drawn(seed).withColumn("posteriors", by_domain)
         return once_per_row(drawn.select("doc_id", "n_tokens", "posteriors", "rate", "copies", "n_rows"))
 
-    def resample(self, documents: DataFrame, seed: int = 0) -> DataFrame:
-        """The ``documents`` that the mixture was fitted to, unchanged, each as many times as it has ``copies``."""
-        changed = settle_verdicts(self._drawn(seed).where("copies != 1").select(*IDENTITY, "copies"), "copies")
+    def resample(self, documents: DataFrame, seed: int = 0, *, systematic: bool = False) -> DataFrame:
+        """The ``documents`` that the mixture was fitted to, unchanged, each as many times as it has ``copies``.
+
+        A ``systematic`` draw has the same chances as that of :meth:`rates`, but stays closer to the expected tokens.
+        """
+        copies = self._drawn_systematically(seed) if systematic else self._drawn(seed)
+        changed = settle_verdicts(copies.where("copies != 1").select(*IDENTITY, "copies"), "copies")
         joined, drawn = beside(documents, changed)
         return joined.withColumn(drawn, F.explode(F.expr(f"array_repeat(0, coalesce({drawn}.copies, 1))"))).drop(drawn)
 
@@ -59,6 +66,20 @@ class Mixture:
         uniform = F.shiftrightunsigned(F.xxhash64(*IDENTITY, F.lit(seed)), 32) / 2**32
         return self.fitted.withColumn("copies", F.floor(F.col("rate") + uniform).cast("int"))
 
+    def _drawn_systematically(self, seed: int) -> DataFrame:
+        """Like :meth:`_drawn`, where the luck of a few long documents can upset the weights, but evenly spaced.
+
+        The documents of each likeliest domain line up by length. From a hashed start, one is rounded up whenever
+        their fractions have added up to another copy.
+        """
+        domain = F.expr("coalesce(array_position(posteriors, array_max(posteriors)), 0)")
+        rows = self.fitted.withColumns({"domain": domain, "parts": F.floor(F.col("rate") % 1 * _PARTS_PER_COPY)})
+        order = [F.desc("n_tokens"), F.xxhash64(*IDENTITY, F.lit(seed))]
+        start = F.pmod(F.xxhash64("domain", F.lit(seed)), _PARTS_PER_COPY)
+        is_rounded_up = (start + F.col("parts_before")) % _PARTS_PER_COPY + F.col("parts") >= _PARTS_PER_COPY
+        lined_up = total_before(rows, order, "parts", "parts_before", within=["domain"])
+        return lined_up.withColumn("copies", F.floor("rate").cast("int") + is_rounded_up.cast("int"))
+
 
 @dataclass(frozen=True)
 class _Fit:
