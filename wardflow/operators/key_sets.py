@@ -17,6 +17,29 @@ from wardflow.operators.sizes import fits_broadcast
 from wardflow.sources.scratch import stage, stage_measured
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """Values of the column ``key``, stored as ``words``. Rows are tested against a small set where they lie."""
+
+    key: str
+    words: DataFrame
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the words can be broadcast."""
+        return fits_broadcast(self.words)
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: whether the row's key is in the set. False for a null key."""
+        beside = rows.join(self.words, F.expr(f"{_word(self.key)} = _word"), "left")
+        is_member = F.expr(f"coalesce(_bits & {_bit(self.key)}, 0) != 0")
+        return beside.withColumn(name, is_member).drop("_word", "_bits")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Prepare ``rows`` for a join on these keys by dropping all others. A large set drops nothing."""
+        return self.mark(rows, "_wanted").where("_wanted").drop("_wanted") if self.is_small else rows
+
+
 @dataclass(frozen=True)
 class KeyOverlap:
     """The result of :func:`compare_keys`. If ``is_unique``, none of the rows' keys is in the table twice."""
@@ -33,6 +56,14 @@ class KeyOverlap:
         """Each key of the rows that the table lacks, once. Null is no key."""
         return self._unpacked("wanted & ~held", "absent-keys")
 
+    def present_set(self) -> KeySet:
+        """:meth:`present`, left packed."""
+        return _stored_set(self.key, self.words, "wanted & held")
+
+    def absent_set(self) -> KeySet:
+        """:meth:`absent`, left packed."""
+        return _stored_set(self.key, self.words, "wanted & ~held")
+
     def _unpacked(self, bits: str, purpose: str) -> DataFrame:
         keys = (
             self.words.selectExpr("word", f"{bits} AS bits")
@@ -44,19 +75,67 @@ class KeyOverlap:
         return stage(keys, purpose)
 
 
+def _word(key: str) -> str:
+    return f"shiftright(bigint({key}), 6)"
+
+
+def _bit(key: str) -> str:
+    return f"shiftleft(1L, int({key} & 63))"
+
+
+def _packed(rows: DataFrame, key: str, name: str) -> DataFrame:
+    return rows.selectExpr(f"{_word(key)} AS word", f"{_bit(key)} AS {name}")
+
+
+def _stored_set(key: str, words: DataFrame, bits: str) -> KeySet:
+    filled = words.selectExpr("word AS _word", f"{bits} AS _bits").where("_bits != 0")
+    return KeySet(key, stage(filled.sortWithinPartitions("_word"), "key-set", compression="zstd"))
+
+
+def is_worth_packing(rows: DataFrame, key: str) -> bool:
+    """Whether the keys are integers, and the rows too many for a join to broadcast them."""
+    return isinstance(rows.schema[key].dataType, IntegralType) and not fits_broadcast(rows)
+
+
 def is_worth_comparing(rows: DataFrame, table: DataFrame, key: str) -> bool:
     """Whether the keys are integers, and neither side is so small that a join could broadcast it."""
-    return all(isinstance(one.schema[key].dataType, IntegralType) and not fits_broadcast(one) for one in (rows, table))
+    return is_worth_packing(rows, key) and is_worth_packing(table, key)
 
 
-def compare_keys(rows: DataFrame, table: DataFrame, key: str) -> KeyOverlap:
-    """Which keys of ``rows`` are in ``table``, from one pass over the key column of each."""
+def keys_of(rows: DataFrame, key: str) -> KeySet:
+    """The keys that ``rows`` have."""
+    words = _packed(rows, key, "bit").groupBy("word").agg(F.expr("bit_or(bit) AS seen"))
+    return _stored_set(key, words, "seen")
 
-    def packed(some: DataFrame, name: str) -> DataFrame:
-        return some.selectExpr(f"shiftright(bigint({key}), 6) AS word", f"shiftleft(1L, int({key} & 63)) AS {name}")
 
+def repeated_keys(rows: DataFrame, key: str) -> KeySet:
+    """A set with every key that several ``rows`` have, and few others.
+
+    A key that comes an even number of times cancels out of its word's exclusive or. If one more row for each of those
+    does not account for all rows of the word, some key comes three times or more, and the whole word is taken.
+    """
+    words = (
+        _packed(rows, key, "bit")
+        .groupBy("word")
+        .agg(F.expr("count(*) AS size"), F.expr("bit_or(bit) AS seen"), F.expr("bit_or(bit) & ~bit_xor(bit) AS even"))
+    )
+    return _stored_set(key, words, "if(size = bit_count(seen) + bit_count(even), even, seen)")
+
+
+def count_keys(rows: DataFrame, key: str) -> DataFrame:
+    """One row with the ``row_count`` and the exact number of ``distinct_keys``. Null is no key."""
+    return (
+        _packed(rows, key, "bit")
+        .groupBy("word")
+        .agg(F.expr("count(*) AS size"), F.expr("bit_count(bit_or(bit)) AS keys"))
+        .selectExpr("coalesce(sum(size), 0) AS row_count", "coalesce(sum(keys), 0) AS distinct_keys")
+    )
+
+
+def compare_keys(rows: DataFrame, table: DataFrame, key: str) -> KeyOverlap:
+    """Which keys of ``rows`` are in ``table``, from one pass over the key column of each."""
     words = (
-        union_all([packed(rows, "wanted"), packed(table, "held")])
+        union_all([_packed(rows, key, "wanted"), _packed(table, key, "held")])
         .groupBy("word")
         .agg(
             F.expr("bit_or(wanted) AS wanted"),

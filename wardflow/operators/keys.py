@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import narrow_to
-from wardflow.operators.key_sets import compare_keys, is_worth_comparing
+from wardflow.operators.key_sets import compare_keys, is_worth_comparing, is_worth_packing, repeated_keys
 
 
 def dedupe_first(rows: DataFrame, key: str, order_by: str, count_as: str | None = None) -> DataFrame:
@@ -40,10 +40,25 @@ def without_keys_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> D
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order_by: str) -> DataFrame:
     """The rows to append to ``target`` when the first write wins: the first row of each unseen key."""
-    taken = target.select(key)
-    if is_worth_comparing(incoming.select(key), taken, key):
-        taken = compare_keys(incoming, taken, key).present()
-    return without_keys_of(dedupe_first(incoming, key, order_by), taken, [key])
+    firsts, taken = _first_arrivals(incoming, key, order_by), target.select(key)
+    if is_worth_comparing(incoming, taken, key):
+        overlap = compare_keys(incoming, taken, key)
+        present = overlap.present_set()
+        if present.is_small:
+            return present.mark(firsts, "_taken").where("NOT _taken").drop("_taken")
+        taken = overlap.present()
+    return without_keys_of(firsts, taken, [key])
+
+
+def _first_arrivals(rows: DataFrame, key: str, order_by: str) -> DataFrame:
+    """:func:`dedupe_first` for a load, in which most keys come once. Their rows are not shuffled."""
+    repeated = repeated_keys(rows, key) if is_worth_packing(rows, key) else None
+    if not (repeated and repeated.is_small):
+        return dedupe_first(rows, key, order_by)
+    marked = repeated.mark(rows, "_repeated")
+    is_single = F.expr(f"NOT _repeated AND {key} IS NOT NULL") & F.col(order_by).isNotNull()
+    singles, others = (marked.where(side).drop("_repeated") for side in (is_single, ~is_single))
+    return dedupe_first(others, key, order_by).unionByName(singles)
 
 
 def upsert_latest(target: DataFrame, incoming: DataFrame, key: str, order_by: str) -> DataFrame:

@@ -98,7 +98,11 @@ def mark_known_keys(rows: DataFrame, parents: Mapping[str, DataFrame], *, spread
     for key, parent in parents.items():
         overlap = compare_keys(rows, parent, key) if is_worth_comparing(rows, parent.select(key), key) else None
         if overlap and overlap.is_unique:
-            marked = look_up(marked, overlap.absent().selectExpr(key, "true AS _absent"), key)
+            absent = overlap.absent_set()
+            if absent.is_small:
+                marked = absent.mark(marked.select(key, *marked.drop(key).columns), "_absent")
+            else:
+                marked = look_up(marked, overlap.absent().selectExpr(key, "true AS _absent"), key)
             known = F.expr(f"if({key} IS NULL OR _absent, NULL, true)")
             marked = marked.withColumn(f"{key}_known", known).drop("_absent")
         else:

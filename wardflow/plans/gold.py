@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from wardflow.plans.warehouse import Run, Warehouse, is_correction
 from wardflow.session import concurrently
 from wardflow.sources.dataset import LazyTables, Tables
 from wardflow.sources.scratch import stage
-from wardflow.sources.store import Batch, Facts, write_parquet
+from wardflow.sources.store import Batch, BatchFolder, Facts, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ def refresh_marts(warehouse: Warehouse, run: Run, names: Iterable[str] = MARTS,
 
     Until the last of them is written, readers see the whole of the previous refresh. ``for_updates`` also notes
     the rows that wait for a parent, which the first :func:`update_marts` would otherwise have to search for.
+    A run that was stopped keeps the marts that it had finished, unless silver has changed since.
     """
     names = list(names)
     state = _silver_state(warehouse)
@@ -65,7 +67,7 @@ def update_marts(warehouse: Warehouse, run: Run) -> Tables:
     def place(name: str) -> DataFrame:
         owed = as_owed(name, added[name], stored)
         if name in refresh.facts.get("waiting", ()):
-            waiting = warehouse.spark.read.schema(owed.schema).parquet(f"{refresh.path}/waiting/{name}")
+            waiting = warehouse.spark.read.schema(owed.schema).parquet(_part_path(refresh, f"waiting/{name}"))
         else:
             before = _read_state(warehouse, {table: state[table][: len(covered[table])] for table in state})
             waiting = stage(find_waiting(name, before, stored), f"waiting-{name}")
@@ -97,22 +99,34 @@ def _publish(
     waiting: Tables,
     build: Callable[[Mart], DataFrame],
 ) -> Tables:
+    covered = {name: [batch.label for batch in batches] for name, batches in state.items()}
+
     def write_all(path: str) -> Facts:
+        parts = BatchFolder(warehouse.spark, path)
+
         def write(name: str) -> int:
             run.before_step(f"gold.{name}")
-            written = write_parquet(build(MARTS[name]).to(MARTS[name].schema), f"{path}/{name}")
+            mart = MARTS[name]
+            written = parts.add_named(name, lambda folder: write_parquet(build(mart).to(mart.schema), folder)).facts
             log.info("gold.%s: %d rows", name, written["rows"])
             return written["rows"]
 
         for name, rows in waiting.items():
-            rows.write.parquet(f"{path}/waiting/{name}")
+            parts.add_named(f"waiting/{name}", partial(write_parquet, rows))
         return {
             "waiting": list(waiting),
             "row_counts": dict(zip(names, concurrently(warehouse.spark, write, names))),
-            "silver": {name: [batch.label for batch in batches] for name, batches in state.items()},
+            "silver": covered,
+            "paths": {part.label: part.path for part in parts.batches()},
         }
 
-    return stored_marts(warehouse, warehouse.gold.replace_all(run.run_id, write_all))
+    sources = [batch.path for batches in state.values() for batch in batches]
+    inputs = {"silver": sources, "marts": list(names), "today": run.today.isoformat()}
+    return stored_marts(warehouse, warehouse.gold.replace_all(run.run_id, write_all, inputs))
+
+
+def _part_path(refresh: Batch, name: str) -> str:
+    return refresh.facts.get("paths", {}).get(name, f"{refresh.path}/{name}")
 
 
 def stored_marts(warehouse: Warehouse, refresh: Batch | None = None) -> Tables:
@@ -120,7 +134,7 @@ def stored_marts(warehouse: Warehouse, refresh: Batch | None = None) -> Tables:
     refresh = refresh or warehouse.gold.latest()
     return LazyTables(
         refresh.facts["row_counts"],
-        lambda name: warehouse.spark.read.schema(MARTS[name].schema).parquet(f"{refresh.path}/{name}"),
+        lambda name: warehouse.spark.read.schema(MARTS[name].schema).parquet(_part_path(refresh, name)),
     )
 
 

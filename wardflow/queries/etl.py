@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.frames import union_all, union_labelled
+from wardflow.operators.key_sets import count_keys
 from wardflow.plans import bronze
 from wardflow.plans.entities import ENTITIES
 from wardflow.plans.etl import Load, last_run
@@ -69,7 +70,7 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, today: date = AS_
     load.run(run, DRILL_STAGES)
 
     sizes = {
-        name: rows.selectExpr("count(*) AS stored_rows", f"count(DISTINCT {ENTITIES[name].key}) AS distinct_keys")
+        name: count_keys(rows, ENTITIES[name].key).withColumnRenamed("row_count", "stored_rows")
         for name, rows in warehouse.silver().items()
     }
     logged = warehouse.reject_log.read().where(F.col("run_id") == run.run_id).groupBy("table_name").count()

@@ -42,15 +42,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wardflow-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to scratch space and read them back.
+def stage(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write ``rows`` to scratch space, with the Parquet writer's ``options``, and read them back.
 
     The result is computed once, survives the loss of any executor, and has a measured size that later
     joins can go by. Unlike ``checkpoint()``, it can still be read column by column.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ One application at a time may write to a folder; any number may read.
 from __future__ import annotations
 
 import bisect
+import hashlib
 import json
 import threading
 import uuid
@@ -73,22 +74,34 @@ class BatchFolder:
     def superseded(self) -> list[str]:
         """Own subfolders that are not current: replaced batches, and writes that failed or are under way."""
         current = {self._markers.path, *(batch.path for batch in self.batches())}
-        return [path for path in Folder(self.spark, self.root).find("*") if path not in current]
+        found = Folder(self.spark, self.root).find("*")
+        return [path for path in found if not any(f"{used}/".startswith(f"{path}/") for used in current)]
 
-    def add(self, label: str, write: Callable[[str], Facts], replaces: Sequence[Batch] = ()) -> Batch:
+    def add(
+        self, label: str, write: Callable[[str], Facts], replaces: Sequence[Batch] = (), inputs: Facts | None = None
+    ) -> Batch:
         """Let ``write`` fill a new folder, then make it current in place of the batches it ``replaces``.
 
         If a batch with this label is current already, the work was done before and is not repeated.
+        Attempts that name the same ``inputs`` get the same folder, so that one can go on where another stopped.
         """
         done = self.find(label)
         if done:
             return done
-        path = f"{self.root}/{label}-{uuid.uuid4().hex[:8]}"
+        suffix = hashlib.sha256(json.dumps(inputs).encode()).hexdigest()[:12] if inputs else uuid.uuid4().hex[:8]
+        path = f"{self.root}/{label}-{suffix}"
         return self._publish(Batch(label, path, write(path)), replaces)
 
-    def replace_all(self, label: str, write: Callable[[str], Facts]) -> Batch:
+    def replace_all(self, label: str, write: Callable[[str], Facts], inputs: Facts | None = None) -> Batch:
         """Like :meth:`add`, with the new batch as the only current one."""
-        return self.add(label, write, self.batches())
+        return self.add(label, write, self.batches(), inputs)
+
+    def add_named(self, label: str, write: Callable[[str], Facts]) -> Batch:
+        """Like :meth:`add`, in the subfolder called ``label`` unless an earlier attempt has used it."""
+        if Folder(self.spark, self.root).has(label):
+            return self.add(label, write)
+        path = f"{self.root}/{label}"
+        return self.find(label) or self._publish(Batch(label, path, write(path)), ())
 
     def adopt(self, label: str, path: str) -> Batch:
         """Count files that lie elsewhere as a batch, without copying or ever changing them."""
