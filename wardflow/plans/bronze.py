@@ -26,7 +26,7 @@ from wardflow.sources.deliveries import FAILED, IGNORED, LOADED, MISSING, split_
 from wardflow.sources.files import Folder
 from wardflow.sources.scratch import stage
 from wardflow.sources.store import Batch, Facts, no_rows
-from wardflow.sources.whole_files import read_pieces
+from wardflow.sources.whole_files import is_evenly_cut, read_pieces
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +111,8 @@ def load_folder(warehouse: Warehouse, folder: str, run: Run, truncate: bool = Fa
 def _write_records(spark: SparkSession, file: str, name: str, origin: dict[str, Column], path: str) -> Facts:
     """Write one CSV table's records to ``path``. Gives its checksum, and says whether they are fit to be used."""
     pieces = read_pieces(spark, file).withColumn("file_name", F.lit(name))
-    rows = split_files(pieces, {name: ["row_no", *schemas.SILVER[name].names]})
+    layouts = {name: ["row_no", *schemas.SILVER[name].names]}
+    rows = split_files(pieces, layouts, deal_out=not is_evenly_cut(spark, file))
     rows = rows.selectExpr("*", "record_no > 0 AS is_record")
     if "row_no" in (column.strip('"\r') for column in read_header(spark, file)):
         rows = rows.selectExpr("*", "try_cast(row_no AS bigint) AS number")

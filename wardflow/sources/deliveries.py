@@ -23,7 +23,9 @@ RECORDS_PER_CHUNK = 5_000
 _USUAL_RECORD_BYTES = 100
 
 
-def split_files(files: DataFrame, layouts: Layouts, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:
+def split_files(
+    files: DataFrame, layouts: Layouts, records_per_chunk: int = RECORDS_PER_CHUNK, deal_out: bool = True
+) -> DataFrame:
     """Take each file's ``content`` apart. Small files are parsed where they are read; only large ones are dealt out.
 
     Every file gives a row with ``record_no`` 0, which has its ``checksum``, ``row_count`` and ``file_status``:
@@ -31,6 +33,7 @@ def split_files(files: DataFrame, layouts: Layouts, records_per_chunk: int = REC
     header name, or a record with surplus fields. A ``loaded`` file is followed by its records, numbered
     from 1. They have a column for each name in any layout, null where absent, empty or a null token.
     If ``files`` has a ``length`` or ``checksum``, it is taken as given. Its other columns are kept.
+    Without ``deal_out``, for files that keep all cores busy as they are, nothing is shuffled.
     """
     kept = [name for name in files.columns if name not in ("content", "length", "checksum")]
     about_file = ["file_status", "row_count", "checksum"]
@@ -51,8 +54,11 @@ def split_files(files: DataFrame, layouts: Layouts, records_per_chunk: int = REC
             )
         )
 
-    dealt_out = in_chunks(files.where(~is_small)).repartition(parsing_tasks(files), *kept, "chunk_start")
-    chunks = in_chunks(files.where(is_small)).union(dealt_out)
+    if deal_out:
+        dealt_out = in_chunks(files.where(~is_small)).repartition(parsing_tasks(files), *kept, "chunk_start")
+        chunks = in_chunks(files.where(is_small)).union(dealt_out)
+    else:
+        chunks = in_chunks(files)
     return (
         chunks.selectExpr("*", *(f"int(array_position(header, '{name}')) - 1 AS place_of_{name}" for name in columns))
         .selectExpr("*", "posexplode_outer(records) AS (place, record)")

@@ -59,6 +59,13 @@ def read_pieces(spark: SparkSession, path: str) -> DataFrame:
     return pieces.unionByName(cut_into_pieces(spark, [file.path for file in large])) if large else pieces
 
 
+def is_evenly_cut(spark: SparkSession, path: str) -> bool:
+    """Whether no piece of a file or of a folder's files is more than twice a core's share of their bytes."""
+    sizes, limit = [file.size for file in Folder(spark, path).files(lambda size: size > 0)], largest_whole_file(spark)
+    largest = max((size for size in sizes if size <= limit), default=0)
+    return largest * spark.sparkContext.defaultParallelism <= 2 * sum(sizes)
+
+
 def cut_into_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The pieces of large files, stored in the shared folder so that each file is streamed only once."""
     lines = session_with(spark, _NEVER_SPLIT).read.text(list(map(literal_path, paths)), lineSep="\n")
