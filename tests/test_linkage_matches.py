@@ -12,6 +12,7 @@ from tests.support import assert_rows, write_dataset
 from tests.test_models import people_registered_twice
 from wardflow import schemas
 from wardflow.models import linkage
+from wardflow.plans.warehouse import Run
 from wardflow.queries import learning
 from wardflow.sources.scratch import stage
 
@@ -68,3 +69,25 @@ def test_spellings_that_match_nothing_are_not_stored(spark, tmp_path, monkeypatc
     linked = query(spark, write_dataset(tmp_path, patients=people))
     assert_rows(linked, [(key, key, 1, None) for key in range(100)])
     assert max(spark.read.parquet(path).count() for path in paths) == 100
+
+
+def test_only_matched_records_and_spellings_are_joined(spark, warehouse, as_if_large, monkeypatch):
+    # Made up for the test: namesakes in twos with nothing else in common, of whom twenty are registered twice.
+    rng = random.Random(2)
+    names = ["".join(rng.sample(ascii_lowercase, 16)) for _ in range(500)]
+    people = [(key, names[key % 500], "F", date(1901 + key // 12, key % 12 + 1, 13), None, None) for key in range(1000)]
+    people += [(1000 + key, *people[key][1:]) for key in range(20)]
+    patients = stage(spark.createDataFrame(people, schemas.SILVER["patients"]), "patients")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "15000")
+    joined, lookup = defaultdict(list), linkage.lookup
+
+    def note_and_look_up(rows, table, on, **options):
+        joined[on].append(table.collect())
+        return lookup(rows, table, on, **options)
+
+    monkeypatch.setattr(linkage, "lookup", note_and_look_up)
+    linked = linkage.link_patients(warehouse, patients, Run())
+    twice = [*range(20), *range(1000, 1020)]
+    assert_rows(linked.where("record_count > 1").select("patient_id", "person_id"), zip(twice, [*range(20)] * 2))
+    assert Counter(row.others for row in joined["other"][0]) == {1: 20, 2: 17 * 20}
+    assert sorted(row.a for row in joined["a"][0]) == twice

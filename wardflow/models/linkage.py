@@ -21,6 +21,7 @@ from wardflow.functions.text import sql_text, stripped_sql
 from wardflow.models import resemblance
 from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import balanced_join, lookup
+from wardflow.operators.key_sets import is_worth_packing, keys_of
 from wardflow.operators.sizes import sorting_tasks, spread_if_small
 from wardflow.plans.entities import OTHER_GENDER, PLACEHOLDER_BIRTH_DATE, PLACEHOLDER_NAME
 from wardflow.plans.networks import PHONE_DIGITS
@@ -38,6 +39,8 @@ _LEARNING_STEPS = 50
 # One task compares the records of a birth date or a phone, up to this many. Those of a larger crowd are dealt out.
 LARGEST_BLOCK = 20_000
 _USUAL_SPELLINGS = 18
+# The leading 25 bits of a hashed value. A set of them has at most 4 MB of bits, however many records there are.
+_SLOT = "shiftright(other, 39) AS slot"
 
 # A name is found as written, with its words sorted, and with any one letter left out. Two names that differ by a
 # wrong, missing or extra letter, or by two swapped neighbours, share one of the last kind. Leaving out either of a
@@ -124,6 +127,8 @@ def _graded(records: DataFrame, pairs: DataFrame, reviews: DataFrame | None) ->
         pairs = pairs.union(reviews.selectExpr(f"least({ids})", f"greatest({ids})", "same_person"))
     verdict = F.expr("if(min(same_person) = max(same_person), min(same_person), NULL) AS verdict")
     both = distinct = stage(pairs.groupBy("a", "b").agg(verdict), "linkage-candidates")
+    if is_worth_packing(records, "patient_id"):
+        records = keys_of(distinct.selectExpr("explode(array(a, b)) AS patient_id"), "patient_id").narrow(records)
     for end, other_end, role in (("a", "b", "one"), ("b", "a", "other")):
         details = records.selectExpr(f"patient_id AS {end}", f"struct(*) AS {role}")
         both = lookup(both, details, end, spread_by=other_end, how="inner", skew_of=distinct)
@@ -181,7 +186,7 @@ def _matches(records: DataFrame, record_count: int) -> DataFrame:
         found = found.unionByName(in_crowds)
     found, counts = stage_measured(found, "linkage-found")
 
-    shared = stage(_shared_spellings(records, tasks).union(blocks), "linkage-shared")
+    shared = stage(_shared_spellings(records, found, tasks).union(blocks), "linkage-shared")
     tasks = sorting_tasks(records.sparkSession, counts["rows"] + shared.count())
     return lookup(found, shared, "other", spread_by="patient_id", how="inner", tasks=tasks).selectExpr(
         *("one", "other", "patient_id", "rule", *figures),
@@ -220,15 +225,24 @@ def _keys(members: DataFrame) -> DataFrame:
     )
 
 
-def _shared_spellings(records: DataFrame, tasks: int) -> DataFrame:
-    """Each hashed spelling, ``other``, that several records have, and how many ``others`` each of them meets in it."""
-    return (
+def _shared_spellings(records: DataFrame, found: DataFrame, tasks: int) -> DataFrame:
+    """Hashed spellings, ``other``, that several records have, and how many ``others`` each of them meets in it.
+
+    Only those by which a match was ``found`` are needed. The rest are dropped before the shuffle, unless they share
+    a slot with one. All records of a spelling pass or fail that test together, so every count is whole.
+    """
+    spellings = (
         records.groupBy("name", "sorted_name")
         .count()
         .selectExpr("*", "explode(sequence(-1, length(name))) AS place")
         .selectExpr("count", f"{_SPELLING} AS text")
         .where("text IS NOT NULL")
         .selectExpr("xxhash64('name', text) AS other", "count")
+    )
+    return (
+        keys_of(found.where("patient_id <=> first_id").selectExpr(_SLOT), "slot")
+        .narrow(spellings.selectExpr("*", _SLOT))
+        .drop("slot")
         .repartition(tasks, "other")
         .groupBy("other")
         .agg(F.expr("sum(count) - 1 AS others"))
