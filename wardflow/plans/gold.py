@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import threading
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.functions.numbers import total_or_zero
 from wardflow.operators.frames import union_all, union_labelled
+from wardflow.operators.key_sets import is_worth_comparing, keys_of
 from wardflow.plans.increments import as_owed, child_tables, find_waiting, still_waiting, updated_mart, with_parents
-from wardflow.plans.marts import MARTS, Mart, paid_visits
+from wardflow.plans.marts import MARTS, PAID, Mart, paid_visits
 from wardflow.plans.warehouse import Run, Warehouse, is_correction
 from wardflow.session import concurrently
 from wardflow.sources.dataset import LazyTables, Tables
@@ -39,15 +42,37 @@ def refresh_marts(warehouse: Warehouse, run: Run, names: Iterable[str] = MARTS,
     silver = _read_state(warehouse, state)
     children = child_tables(names) if for_updates else []
     waiting = LazyTables(children, lambda name: find_waiting(name, silver, names))
-    # Spark recognises the cached plan inside both marts, so their large join runs once.
-    shared = [paid_visits(silver).persist()] if _BUILT_ON_PAID_VISITS.issubset(names) else []
+    shared, lock = [], threading.Lock()
+
+    @cache
+    def for_paid_visits() -> Tables:
+        tables = _without_unpaid_visits(silver)
+        if _BUILT_ON_PAID_VISITS.issubset(names):
+            # Spark recognises the cached plan inside both marts, so their large join runs once.
+            shared.append(paid_visits(tables).persist())
+        return tables
+
+    def build(mart: Mart) -> DataFrame:
+        if mart.name not in _BUILT_ON_PAID_VISITS:
+            return mart.build(silver, run.today)
+        with lock:
+            return mart.build(for_paid_visits(), run.today)
+
     try:
-        return _publish(warehouse, run, names, state, waiting, lambda mart: mart.build(silver, run.today))
+        return _publish(warehouse, run, names, state, waiting, build)
     finally:
         for rows in shared:
             rows.unpersist()
 
 
+def _without_unpaid_visits(silver: Tables) -> Tables:
+    """Silver for :func:`paid_visits`. If that join is shuffled, appointments without a paid bill stay out of it."""
+    paid = silver["billing"].where(PAID).select("appointment_id", "amount")
+    if not is_worth_comparing(paid, silver["appointments"], "appointment_id"):
+        return silver
+    return ChainMap({"appointments": keys_of(paid, "appointment_id").narrow(silver["appointments"])}, silver)
+
+
 def update_marts(warehouse: Warehouse, run: Run) -> Tables:
     """Bring the stored marts up to date with the result of a full rebuild, from the rows that silver has gained.
 

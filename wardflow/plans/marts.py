@@ -1,6 +1,6 @@
 """The 13 gold marts, each a function of the silver tables.
 
-Detail rows are always reduced to one row per join key before they are joined. Parent keys are unique,
+Detail rows are always reduced to one row per join key before a shuffled join. Parent keys are unique,
 so the result is the same, less is shuffled, and a hot doctor, patient or visit is a single row by the
 time it reaches a join.
 """
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from wardflow.functions.dates import completed_years
 from wardflow.functions.numbers import percent, total, total_or_zero
 from wardflow.operators.frames import union_all
+from wardflow.operators.sizes import fits_broadcast
 from wardflow.schemas import DATE, LONG, RATE, TEXT, TOTAL, schema
 from wardflow.sources.dataset import Tables
 
@@ -48,12 +49,10 @@ def paid_visits(silver: Tables) -> DataFrame:
 
 def revenue_by_department(silver: Tables) -> DataFrame:
     """Paid revenue per department. Bills of unknown appointments or doctors are left out."""
-    per_doctor = paid_visits(silver).groupBy("doctor_id").agg(total("paid").alias("paid"))
-    return (
-        per_doctor.join(departments(silver), "doctor_id")
-        .groupBy("department")
-        .agg(total("paid").alias("total_revenue"))
-    )
+    paid, doctors = paid_visits(silver), departments(silver)
+    if not fits_broadcast(doctors):
+        paid = paid.groupBy("doctor_id").agg(total("paid").alias("paid"))
+    return paid.join(doctors, "doctor_id").groupBy("department").agg(total("paid").alias("total_revenue"))
 
 
 def revenue_by_payment_method(silver: Tables) -> DataFrame:
