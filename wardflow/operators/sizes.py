@@ -13,6 +13,8 @@ _UNKNOWN_SIZE = 2**50
 
 # Sorting or hashing this many narrow rows takes about 100 MB.
 ROWS_PER_SORT = 1_000_000
+# This many narrow rows come to about 1 MB, which adaptive execution gives to a single task after a shuffle anyway.
+TINY_ROWS = 10_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -47,6 +49,11 @@ def sorting_tasks(spark: SparkSession, row_count: int) -> int:
     return max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_SORT + 1)
 
 
+def gather_if_tiny(rows: DataFrame, row_count: int) -> DataFrame:
+    """Read a stored table of very few rows in one task, so that it is grouped or sorted without a shuffle."""
+    return rows.coalesce(1) if row_count <= TINY_ROWS and fits_broadcast(rows) else rows
+
+
 def spread_if_small(rows: DataFrame, row_id: str) -> DataFrame:
     """Deal out an input that one or two tasks would parse alone. Larger inputs are not shuffled."""
     tasks = parsing_tasks(rows)

@@ -15,12 +15,13 @@ from wardflow import schemas
 from wardflow.functions.numbers import total_or_zero
 from wardflow.operators.frames import union_all, union_labelled
 from wardflow.operators.key_sets import is_worth_comparing, keys_of
+from wardflow.operators.sizes import gather_if_tiny
 from wardflow.plans.increments import as_owed, child_tables, find_waiting, still_waiting, updated_mart, with_parents
-from wardflow.plans.marts import MARTS, PAID, Mart, paid_visits
+from wardflow.plans.marts import MARTS, PAID, SUBTOTALS, Mart, paid_visits
 from wardflow.plans.warehouse import Run, Warehouse, is_correction
 from wardflow.session import concurrently
 from wardflow.sources.dataset import LazyTables, Tables
-from wardflow.sources.scratch import stage
+from wardflow.sources.scratch import stage, stage_measured
 from wardflow.sources.store import Batch, BatchFolder, Facts, write_parquet
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,7 @@ def refresh_marts(warehouse: Warehouse, run: Run, names: Iterable[str] = MARTS,
     silver = _read_state(warehouse, state)
     children = child_tables(names) if for_updates else []
     waiting = LazyTables(children, lambda name: find_waiting(name, silver, names))
+    with_subtotals = _with_subtotals(silver, names, run)
     shared, lock = [], threading.Lock()
 
     @cache
@@ -54,7 +56,7 @@ def refresh_marts(warehouse: Warehouse, run: Run, names: Iterable[str] = MARTS,
 
     def build(mart: Mart) -> DataFrame:
         if mart.name not in _BUILT_ON_PAID_VISITS:
-            return mart.build(silver, run.today)
+            return mart.build(with_subtotals, run.today)
         with lock:
             return mart.build(for_paid_visits(), run.today)
 
@@ -65,6 +67,22 @@ def refresh_marts(warehouse: Warehouse, run: Run, names: Iterable[str] = MARTS,
             rows.unpersist()
 
 
+def _with_subtotals(silver: Tables, marts: Sequence[str], run: Run) -> Tables:
+    """Silver and the subtotals that these marts share. Each is stored once, when the first mart asks for it."""
+    locks = {name: threading.Lock() for name, subtotal in SUBTOTALS.items() if set(subtotal.marts).issubset(marts)}
+
+    @cache
+    def store(name: str) -> DataFrame:
+        rows, facts = stage_measured(SUBTOTALS[name].build(silver, run.today), f"subtotal-{name}")
+        return gather_if_tiny(rows, facts["rows"])
+
+    def read(name: str) -> DataFrame:
+        with locks[name]:
+            return store(name)
+
+    return ChainMap(LazyTables(locks, read), silver)
+
+
 def _without_unpaid_visits(silver: Tables) -> Tables:
     """Silver for :func:`paid_visits`. If that join is shuffled, appointments without a paid bill stay out of it."""
     paid = silver["billing"].where(PAID).select("appointment_id", "amount")

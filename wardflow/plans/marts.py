@@ -3,6 +3,9 @@
 Detail rows are always reduced to one row per join key before a shuffled join. Parent keys are unique,
 so the result is the same, less is shuffled, and a hot doctor, patient or visit is a single row by the
 time it reaches a join.
+
+Marts that are built together can be handed :data:`SUBTOTALS` among their tables, and then add those up
+instead of each reading the detail rows.
 """
 
 from __future__ import annotations
@@ -55,14 +58,26 @@ def revenue_by_department(silver: Tables) -> DataFrame:
     return paid.join(doctors, "doctor_id").groupBy("department").agg(total("paid").alias("total_revenue"))
 
 
+def amounts_by_method(silver: Tables) -> DataFrame:
+    """The ``amount`` of the paid and of the pending bills, per payment method."""
+    bills = silver["billing"].where(f"{PAID} OR {PENDING}")
+    return bills.groupBy("payment_status", "payment_method").agg(total("amount").alias("amount"))
+
+
+def _amounts(silver: Tables) -> DataFrame:
+    return silver["amounts_by_method" if "amounts_by_method" in silver else "billing"]
+
+
 def revenue_by_payment_method(silver: Tables) -> DataFrame:
     """Paid revenue per payment method. A missing method is a group of its own."""
+    if "amounts_by_method" in silver:
+        return silver["amounts_by_method"].where(PAID).selectExpr("payment_method", "amount AS total_revenue")
     return silver["billing"].where(PAID).groupBy("payment_method").agg(total("amount").alias("total_revenue"))
 
 
 def total_revenue(silver: Tables) -> DataFrame:
     """All paid revenue in one row; null if nothing is paid."""
-    return silver["billing"].where(PAID).agg(total("amount").alias("total_revenue"))
+    return _amounts(silver).where(PAID).agg(total("amount").alias("total_revenue"))
 
 
 def revenue_monthly(silver: Tables) -> DataFrame:
@@ -82,11 +97,26 @@ def completion_rate() -> Column:
     return percent("completed_appointments", "total_appointments").alias("completion_rate")
 
 
+def completions_by(silver: Tables, role: str) -> DataFrame:
+    """The :func:`completion_counts` per doctor or patient, unknown and missing ones included."""
+    if f"completions_by_{role}" in silver:
+        return silver[f"completions_by_{role}"]
+    return silver["appointments"].groupBy(f"{role}_id").agg(*completion_counts())
+
+
+def _completion_totals(silver: Tables) -> DataFrame:
+    if "completions_by_doctor" in silver:
+        return silver["completions_by_doctor"].selectExpr(
+            "coalesce(sum(total_appointments), 0) AS total_appointments",
+            "sum(completed_appointments) AS completed_appointments",
+        )
+    return silver["appointments"].agg(*completion_counts())
+
+
 def _utilization(silver: Tables, role: str, people: str) -> DataFrame:
     key = f"{role}_id"
-    counts = silver["appointments"].groupBy(key).agg(*completion_counts())
     names = silver[people].selectExpr(key, f"name AS {role}_name")
-    return names.join(counts, key).select("*", completion_rate())
+    return names.join(completions_by(silver, role), key).select("*", completion_rate())
 
 
 def appointment_utilization_doctor(silver: Tables) -> DataFrame:
@@ -122,6 +152,8 @@ def doctor_performance(silver: Tables, top: int = 2) -> DataFrame:
 
 def patient_insights(silver: Tables, today: date) -> DataFrame:
     """Patients by age group on ``today`` and gender."""
+    if "patient_groups" in silver:
+        return silver["patient_groups"]
     aged = silver["patients"].select("gender", completed_years(F.col("dob"), F.lit(today)).alias("age"))
     groups = " ".join(f"WHEN age <= {oldest} THEN '{label}'" for oldest, label in AGE_GROUPS)
     age_group = F.expr(f"CASE {groups} ELSE '{OLDEST_AGE_GROUP}' END AS age_group")
@@ -142,22 +174,24 @@ def outstanding_revenue(silver: Tables) -> DataFrame:
 
 def appointments_summary(silver: Tables) -> DataFrame:
     """All appointments and the percent completed; 0, null, null if there are none."""
-    return silver["appointments"].agg(*completion_counts()).select("*", completion_rate())
+    return _completion_totals(silver).select("*", completion_rate())
 
 
 def total_patients(silver: Tables) -> DataFrame:
     """The number of registered patients."""
+    if "patient_groups" in silver:
+        return silver["patient_groups"].selectExpr("coalesce(sum(patient_count), 0) AS total_patients")
     return silver["patients"].selectExpr("count(*) AS total_patients")
 
 
 def dashboard_summary(silver: Tables) -> DataFrame:
-    """The headline figures in one row, from one scan of each table. Missing counts and sums are 0."""
+    """The headline figures in one row, from at most one scan of each table. Missing counts and sums are 0."""
     figures = union_all(
         [
             total_patients(silver),
             silver["doctors"].selectExpr("count(*) AS total_doctors"),
-            silver["appointments"].agg(*completion_counts()),
-            silver["billing"].agg(total("amount", PAID).alias("paid"), total("amount", PENDING).alias("pending")),
+            _completion_totals(silver),
+            _amounts(silver).agg(total("amount", PAID).alias("paid"), total("amount", PENDING).alias("pending")),
         ]
     )
     counts = ["total_patients", "total_doctors", "total_appointments", "completed_appointments"]
@@ -197,6 +231,26 @@ class Mart:
         return leading + [F.asc_nulls_last(name) for name in self.schema.names[:2]]
 
 
+@dataclass(frozen=True)
+class Subtotal:
+    """A grouping of one silver table that the first of its ``marts`` needs anyway, and the others can add up."""
+
+    build: Callable[[Tables, date], DataFrame]
+    marts: tuple[str, ...]
+
+
+SUBTOTALS = {
+    "amounts_by_method": Subtotal(
+        lambda silver, today: amounts_by_method(silver),
+        ("revenue_by_payment_method", "total_revenue", "dashboard_summary"),
+    ),
+    "completions_by_doctor": Subtotal(
+        lambda silver, today: completions_by(silver, "doctor"),
+        ("appointment_utilization_doctor", "appointments_summary", "dashboard_summary"),
+    ),
+    "patient_groups": Subtotal(patient_insights, ("patient_insights", "total_patients", "dashboard_summary")),
+}
+
 _COMPLETION = {"total_appointments": LONG, "completed_appointments": LONG, "completion_rate": RATE}
 
 MARTS = {
