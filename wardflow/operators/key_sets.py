@@ -6,9 +6,10 @@ shuffled. That is exact for any keys: scattered ones take a word each, and neigh
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -42,11 +43,15 @@ class KeySet:
 
 @dataclass(frozen=True)
 class KeyOverlap:
-    """The result of :func:`compare_keys`. If ``is_unique``, none of the rows' keys is in the table twice."""
+    """The result of :func:`compare_keys`. If ``is_unique``, none of the rows' keys is in the table twice.
+
+    ``children`` has the overlap of each child table with the table as it will be once the rows' keys are added.
+    """
 
     key: str
     words: DataFrame
     is_unique: bool
+    children: Mapping[str, KeyOverlap] = field(default_factory=dict)
 
     def present(self) -> DataFrame:
         """Each key of the rows that the table has, once."""
@@ -87,6 +92,11 @@ def _packed(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.selectExpr(f"{_word(key)} AS word", f"{_bit(key)} AS {name}")
 
 
+def _repeated(bit: str) -> Column:
+    seen, even = f"bit_or({bit})", f"bit_or({bit}) & ~bit_xor({bit})"
+    return F.expr(f"if(count({bit}) = bit_count({seen}) + bit_count({even}), {even}, {seen}) AS repeated")
+
+
 def _stored_set(key: str, words: DataFrame, bits: str) -> KeySet:
     filled = words.selectExpr("word AS _word", f"{bits} AS _bits").where("_bits != 0")
     return KeySet(key, stage(filled.sortWithinPartitions("_word"), "key-set", compression="zstd"))
@@ -108,18 +118,15 @@ def keys_of(rows: DataFrame, key: str) -> KeySet:
     return _stored_set(key, words, "seen")
 
 
-def repeated_keys(rows: DataFrame, key: str) -> KeySet:
+def repeated_keys(rows: DataFrame, key: str, overlap: KeyOverlap | None = None) -> KeySet:
     """A set with every key that several ``rows`` have, and few others.
 
     A key that comes an even number of times cancels out of its word's exclusive or. If one more row for each of those
     does not account for all rows of the word, some key comes three times or more, and the whole word is taken.
+    Given their ``overlap`` from :func:`compare_keys` with ``find_repeats``, the rows are not read again.
     """
-    words = (
-        _packed(rows, key, "bit")
-        .groupBy("word")
-        .agg(F.expr("count(*) AS size"), F.expr("bit_or(bit) AS seen"), F.expr("bit_or(bit) & ~bit_xor(bit) AS even"))
-    )
-    return _stored_set(key, words, "if(size = bit_count(seen) + bit_count(even), even, seen)")
+    words = overlap.words if overlap else _packed(rows, key, "bit").groupBy("word").agg(_repeated("bit"))
+    return _stored_set(key, words, "repeated")
 
 
 def count_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -132,17 +139,37 @@ def count_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def compare_keys(rows: DataFrame, table: DataFrame, key: str) -> KeyOverlap:
-    """Which keys of ``rows`` are in ``table``, from one pass over the key column of each."""
+def compare_keys(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    find_repeats: bool = False,
+    children: Mapping[str, DataFrame] | None = None,
+) -> KeyOverlap:
+    """Which keys of ``rows`` are in ``table``, from one pass over the key column of each.
+
+    For rows that are about to be added to the table, the same pass can ``find_repeats`` among them, and look up
+    the keys by which the named ``children`` refer to the table.
+    """
+    referring = {f"wanted_by_{name}": child for name, child in (children or {}).items()}
+    asking = {"wanted": rows, **referring}
     words = (
-        union_all([_packed(rows, key, "wanted"), _packed(table, key, "held")])
+        union_all(_packed(side, key, name) for name, side in {**asking, "held": table}.items())
         .groupBy("word")
         .agg(
-            F.expr("bit_or(wanted) AS wanted"),
+            *(F.expr(f"bit_or({name}) AS {name}") for name in asking),
             F.expr("coalesce(bit_or(held), 0) AS held"),
             F.expr("count(held) > bit_count(bit_or(held)) AS has_repeats"),
+            *([_repeated("wanted")] if find_repeats else []),
         )
-        .where("wanted IS NOT NULL")
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in asking))
     )
     words, counts = stage_measured(words, "key-words", repeats=F.count_if("has_repeats"))
-    return KeyOverlap(key, words, not counts["repeats"])
+    is_unique = not counts["repeats"]
+
+    def of_child(name: str) -> KeyOverlap:
+        after_insert = words.selectExpr("word", f"wanted_by_{name} AS wanted", "held | coalesce(wanted, 0) AS held")
+        return KeyOverlap(key, after_insert, is_unique)
+
+    return KeyOverlap(key, words, is_unique, {name: of_child(name) for name in children or ()})

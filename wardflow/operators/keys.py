@@ -6,13 +6,13 @@ where they are read and never meet in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import narrow_to
-from wardflow.operators.key_sets import compare_keys, is_worth_comparing, is_worth_packing, repeated_keys
+from wardflow.operators.key_sets import KeyOverlap, compare_keys, is_worth_comparing, is_worth_packing, repeated_keys
 
 
 def dedupe_first(rows: DataFrame, key: str, order_by: str, count_as: str | None = None) -> DataFrame:
@@ -38,11 +38,30 @@ def without_keys_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> D
     return rows.join(narrow_to(table.select(*keys), rows, keys), list(keys), "left_anti")
 
 
-def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order_by: str) -> DataFrame:
-    """The rows to append to ``target`` when the first write wins: the first row of each unseen key."""
-    firsts, taken = _first_arrivals(incoming, key, order_by), target.select(key)
-    if is_worth_comparing(incoming, taken, key):
-        overlap = compare_keys(incoming, taken, key)
+def compare_for_insert(
+    target: DataFrame, incoming: DataFrame, key: str, children: Mapping[str, DataFrame]
+) -> KeyOverlap | None:
+    """One pass over the keys for :func:`insert_if_absent` and for the ``children`` that are checked after it.
+
+    Tables that a join could broadcast are left to that join: None if ``target`` or ``incoming`` is one.
+    """
+    taken = target.select(key)
+    if not is_worth_comparing(incoming, taken, key):
+        return None
+    large = {name: rows for name, rows in children.items() if is_worth_packing(rows, key)}
+    return compare_keys(incoming, taken, key, find_repeats=True, children=large)
+
+
+def insert_if_absent(
+    target: DataFrame, incoming: DataFrame, key: str, order_by: str, overlap: KeyOverlap | None = None
+) -> DataFrame:
+    """The rows to append to ``target`` when the first write wins: the first row of each unseen key.
+
+    ``overlap`` is the result of :func:`compare_for_insert`, if the caller has it already.
+    """
+    overlap = overlap or compare_for_insert(target, incoming, key, children={})
+    firsts, taken = _first_arrivals(incoming, key, order_by, overlap), target.select(key)
+    if overlap:
         present = overlap.present_set()
         if present.is_small:
             return present.mark(firsts, "_taken").where("NOT _taken").drop("_taken")
@@ -50,9 +69,9 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order_by:
     return without_keys_of(firsts, taken, [key])
 
 
-def _first_arrivals(rows: DataFrame, key: str, order_by: str) -> DataFrame:
+def _first_arrivals(rows: DataFrame, key: str, order_by: str, overlap: KeyOverlap | None) -> DataFrame:
     """:func:`dedupe_first` for a load, in which most keys come once. Their rows are not shuffled."""
-    repeated = repeated_keys(rows, key) if is_worth_packing(rows, key) else None
+    repeated = repeated_keys(rows, key, overlap) if is_worth_packing(rows, key) else None
     if not (repeated and repeated.is_small):
         return dedupe_first(rows, key, order_by)
     marked = repeated.mark(rows, "_repeated")

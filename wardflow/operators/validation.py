@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.text import sql_list, sql_text
 from wardflow.operators.joins import hot_keys, lookup
-from wardflow.operators.key_sets import compare_keys, is_worth_comparing
+from wardflow.operators.key_sets import KeyOverlap, compare_keys, is_worth_comparing
 
 
 @dataclass(frozen=True)
@@ -87,16 +87,25 @@ def validate_split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where("rule_name IS NULL"), judged.where("rule_name IS NOT NULL")
 
 
-def mark_known_keys(rows: DataFrame, parents: Mapping[str, DataFrame], *, spread_by: str) -> DataFrame:
+def mark_known_keys(
+    rows: DataFrame,
+    parents: Mapping[str, DataFrame],
+    *,
+    spread_by: str,
+    compared: Mapping[str, KeyOverlap] | None = None,
+) -> DataFrame:
     """For each key and the parent whose primary key it is, add ``<key>_known``: true if it has the row's, else null.
 
     Many rows meet only the keys that a large parent lacks. While those can be broadcast, the rows are not shuffled.
+    Keys that were ``compared`` with their parent already are not compared again.
     """
     hot = cache(lambda: hot_keys(rows, *([key] for key in parents)))
     look_up = partial(lookup, spread_by=spread_by, skew_of=rows, hot=hot)
     marked = rows
     for key, parent in parents.items():
-        overlap = compare_keys(rows, parent, key) if is_worth_comparing(rows, parent.select(key), key) else None
+        overlap = (compared or {}).get(key)
+        if not overlap and is_worth_comparing(rows, parent.select(key), key):
+            overlap = compare_keys(rows, parent, key)
         if overlap and overlap.is_unique:
             absent = overlap.absent_set()
             if absent.is_small:
