@@ -14,6 +14,7 @@ from wardflow.functions.cells import cell_text, fingerprint
 from wardflow.functions.text import sql_text
 from wardflow.operators.frames import union_labelled
 from wardflow.operators.ordering import number_rows
+from wardflow.operators.sizes import gather_if_tiny
 from wardflow.plans.gold import stored_marts
 from wardflow.plans.marts import MARTS, Mart
 from wardflow.plans.warehouse import Run, Warehouse, utc_now
@@ -90,8 +91,8 @@ def publish_extracts(warehouse: Warehouse, run: Run, caps: Mapping[str, int] | N
     def write_all(path: str) -> Facts:
         def publish(name: str) -> Facts:
             row_count = refresh.facts["row_counts"][name]
-            rows = export_row_cap(marts[name], MARTS[name], row_count, caps.get(name))
-            return _write_extract(rows, MARTS[name], f"{path}/{name}")
+            rows = export_row_cap(gather_if_tiny(marts[name], row_count), MARTS[name], row_count, caps.get(name))
+            return _write_extract(rows, MARTS[name], row_count, f"{path}/{name}")
 
         extracts = dict(zip(marts, concurrently(warehouse.spark, publish, marts)))
         return {"extracts": extracts, "has_marker": _write_marker(warehouse.spark, path, len(extracts))}
@@ -99,9 +100,10 @@ def publish_extracts(warehouse: Warehouse, run: Run, caps: Mapping[str, int] | N
     return warehouse.extracts.replace_all(run.run_id, write_all)
 
 
-def _write_extract(rows: DataFrame, mart: Mart, path: str) -> Facts:
+def _write_extract(rows: DataFrame, mart: Mart, row_count: int, path: str) -> Facts:
     written = Observation()
-    write_csv(export_format(rows.orderBy(mart.order()).observe(written, *_size_and_fingerprint(rows))), path)
+    in_order = rows.orderBy(mart.order()) if row_count > 1 else rows
+    write_csv(export_format(in_order.observe(written, *_size_and_fingerprint(rows))), path)
     facts = {name: int(value) for name, value in written.get.items()}
     log.info("Published %s: %d rows, fingerprint %d", mart.name, facts["row_count"], facts["fingerprint"])
     return facts
