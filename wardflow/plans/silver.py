silver_incremental_runs: take table sizes from recorded batch counts

Symptom: The quality counts of every run counted all five silver tables afresh, although each load records how many rows it wrote.
Evidence: On the large input the counts of the three runs read 21,777,268 rows in 15 scans, 16 stages and 96 tasks.
Fix: A table's size is its recorded batch counts plus a count of the adopted rows, which Spark shares among the runs. A table with corrections is still counted in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1754 -> 1598 s, shuffle 0.66 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 240 -> 240 MB; at 6 GB of input CPU 5828 -> 4544 s, shuffle 5.28 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 35.54 -> 31.23 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1840 -> 1788 s, shuffle 0.67 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 5.07 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 241 -> 241 MB.

@@ -209,13 +209,13 @@ def dq_counts(warehouse: Warehouse, loads: Mapping[str, TableLoad]) -> DataFrame
     """Per table, a run's ``checked``, ``loaded``, ``rejected`` and ``inserted`` rows and the size it left."""
     counts = {
         name: warehouse.silver_table(name)
-        .read()
+        .size()
         .selectExpr(
             f"{done.checked}L AS checked",
             f"{done.loaded}L AS loaded",
             f"{done.rejected}L AS rejected",
             f"{done.inserted}L AS inserted",
-            "count(*) AS stored_rows",
+            "stored_rows",
         )
         for name, done in loads.items()
     }

@@ -85,6 +85,16 @@ class SilverTable(Table):
         corrections = super().read(list(filter(is_correction, chosen)))
         return rows.join(corrections, key, "left_anti").unionByName(dedupe_first(corrections, key, "row_no"))
 
+    def size(self) -> DataFrame:
+        """One row with the number of ``stored_rows``. Batches that were counted as they were written are not read.
+
+        Corrections stand in for other rows, so a table that has any is counted in full.
+        """
+        batches = self.batches()
+        counted = [] if any(map(is_correction, batches)) else [batch for batch in batches if "rows" in batch.facts]
+        others = self.read([batch for batch in batches if batch not in counted])
+        return others.selectExpr(f"count(*) + {sum(batch.facts['rows'] for batch in counted)}L AS stored_rows")
+
 
 class Warehouse:
     """All layers of one warehouse, under one root folder."""
